@@ -1,0 +1,20 @@
+"""The leading rows of each key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
+    """The first ``n`` rows of each key in the given order, numbered from 1 in the column ``rank``.
+
+    Spark applies the rank limit in every map task before the shuffle, so a hot key sends ``n`` rows per task.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, position).where(F.col(rank) <= n)
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The one row of each key that comes first in the given order."""
+    return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
