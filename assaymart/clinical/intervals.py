@@ -1,7 +1,10 @@
 """Reference intervals from routine results, by removing outliers until none is left."""
 
+import itertools
+import math
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +16,17 @@ from assaymart.sources.scratch import materialize
 _GROUP = ["parametr_name", "unit", "sex"]
 _SIGMAS = 3
 _CENTRAL_95_PERCENT = 1.96
+_SQUARE_PARTS = ("units_squared", "mixed", "millionths_squared")
 _TRIMMED = (
     "parametr_name string, unit string, sex string, results bigint, rounds int, kept bigint, kept_mean double, "
-    "kept_sd double, low decimal(18,6), high decimal(18,6), is_settled boolean"
+    "kept_sd double, low bigint, high bigint, is_settled boolean"
 )
 
 
 def trimmed_intervals(results: Results, least_results: int = 20, tail_values: int = 10_000) -> DataFrame:
     """Per parameter, unit and sex: mean and limits of the values that survive repeated trimming at three sigmas.
 
-    One Spark pass per trimming round would be slow, and one task per group would not be bounded. Trimming only ever
+    One Spark pass per trimming step would be slow, and one task per group would not be bounded. Trimming only ever
     eats into the ends of a distribution, so a task gets the ``tail_values`` lowest and highest distinct values and a
     single summary of all between, and trims until it is done or reaches the summary. A group that is not done goes
     into another pass with what is left of it.
@@ -37,7 +41,8 @@ def trimmed_intervals(results: Results, least_results: int = 20, tail_values: in
         unsettled = passes[-1].where(~F.col("is_settled")).select(*_GROUP, "low", "high")
         if unsettled.isEmpty():
             break
-        counts = join_on(counts, unsettled, _GROUP).where("value BETWEEN low AND high").drop("low", "high")
+        counts = join_on(counts, unsettled, _GROUP).where("value * 1000000 BETWEEN low AND high")
+        counts = counts.drop("low", "high")
 
     margin = _CENTRAL_95_PERCENT * F.col("kept_sd")
     return (
@@ -75,38 +80,28 @@ def _bins(counts: DataFrame, tail_values: int) -> DataFrame:
 
 
 def _trimmer():
-    """The work of one task. It is a closure, so that workers need not import this package."""
-
-    def trim(bins):
-        bins = bins.sort_values("low")
-        counts, sums = bins["n"].tolist(), [int(value) for value in bins["sum"]]
-        parts = zip(bins["units_squared"], bins["mixed"], bins["millionths_squared"])
-        squares = [int(a) * 10**12 + 2 * int(b) * 10**6 + int(c) for a, b, c in parts]
-        lows, highs = ([int(value * 10**6) for value in bins[bound]] for bound in ("low", "high"))
-        start, end, rounds = 0, len(bins), 0
-        while True:
-            n, value_sum = sum(counts[start:end]), sum(sums[start:end])
-            spread = n * sum(squares[start:end]) - value_sum**2
-
-            def side(value: int) -> int:
-                deviation = n * value - value_sum
-                return (deviation**2 * (n - 1) > _SIGMAS**2 * n * spread) * (1 if deviation > 0 else -1)
-
-            first = next(i for i in range(start, end) if side(highs[i]) >= 0)
-            last = next(i for i in reversed(range(start, end)) if side(lows[i]) <= 0)
-            cuts_a_bin = side(lows[first]) != 0 or side(highs[last]) != 0
-            if cuts_a_bin or (first, last + 1) == (start, end):
-                break
-            start, end, rounds = first, last + 1, rounds + 1
-        return bins[_GROUP].head(1).assign(
-            results=sum(counts),
-            rounds=rounds,
-            kept=n,
-            kept_mean=value_sum / (n * 10**6),
-            kept_sd=(spread / (n * (n - 1) * 10**12)) ** 0.5 if n > 1 else None,
-            low=bins["low"].iloc[start],
-            high=bins["high"].iloc[end - 1],
-            is_settled=not cuts_a_bin,
-        )
+    """The work of one task, in whole millionths. It is a closure, so that workers need not import this package."""
+
+    def trim(bins: pd.DataFrame) -> pd.DataFrame:
+        group = bins[_GROUP].head(1).assign(results=bins["n"].sum())
+        bins = bins.assign(low=(bins["low"] * 10**6).astype("int64"), high=(bins["high"] * 10**6).astype("int64"))
+        for rounds in itertools.count():
+            n, value_sum, *parts = (sum(map(int, bins[name])) for name in ("n", "sum", *_SQUARE_PARTS))
+            spread = n * (parts[0] * 10**12 + 2 * parts[1] * 10**6 + parts[2]) - value_sum**2
+            reach = math.isqrt(_SIGMAS**2 * n * spread // max(n - 1, 1))
+            low, high = -((reach - value_sum) // n), (value_sum + reach) // n
+            is_inside = (bins["low"] >= low) & (bins["high"] <= high)
+            is_cut = ~is_inside & (bins["high"] >= low) & (bins["low"] <= high)
+            if is_inside.all() or is_cut.any():
+                return group.assign(
+                    rounds=rounds + int(is_cut.any()),
+                    kept=n,
+                    kept_mean=value_sum / (n * 10**6),
+                    kept_sd=math.sqrt(spread / (n * max(n - 1, 1) * 10**12)),
+                    low=max(low, bins["low"].min()),
+                    high=min(high, bins["high"].max()),
+                    is_settled=is_inside.all(),
+                )
+            bins = bins[is_inside]
 
     return trim

@@ -19,7 +19,7 @@ DAY = timedelta(days=1)
 
 def timestamp_literal(moment: datetime) -> Column:
     """``moment`` as a constant without a time zone."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def elapsed(start: Column, end: Column, unit: timedelta) -> Column:

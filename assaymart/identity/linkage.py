@@ -1,0 +1,248 @@
+"""Probabilistic linkage of orders to patients, after Fellegi and Sunter, "A Theory for Record Linkage" (1969).
+
+Two records are compared field by field. Each outcome has a weight: the logarithm of how much more often it occurs
+for one person than for two. The rates for two people are counted on random pairs, and those for one person are learned
+without labels, by expectation-maximisation on the counted outcomes of the candidate pairs.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from itertools import combinations
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from assaymart.functions.identity import clean_name, modal_value, pseudonymize
+from assaymart.functions.labels import first_that_applies
+from assaymart.functions.rules import live_strict, order_identity
+from assaymart.mart.patients import is_identified
+from assaymart.operators.components import connected_components
+from assaymart.operators.incremental import LoadWindow
+from assaymart.operators.joins import join_on
+from assaymart.operators.similarity import CROWD, similar_texts
+from assaymart.sources.lab import LabSource
+from assaymart.sources.scratch import materialize
+
+FIELDS = ("first", "last", "middle", "birth", "sex", "name_order")
+OUTCOMES = ("same", "close", "initial", "different")
+_SAME, _CLOSE, _INITIAL, _DIFFERENT = range(len(OUTCOMES))
+_MISSING = len(OUTCOMES)
+_BLOCKING_FIELDS = ("first", "last", "middle", "birth")
+_ITERATIONS = 50
+
+
+@dataclass(frozen=True)
+class Linkage:
+    """A fitted model. A record is one way in which an identity was typed, so a busy patient is compared only once."""
+
+    orders: DataFrame
+    records: DataFrame
+    comparisons: DataFrame
+    one_person: np.ndarray
+    two_people: np.ndarray
+    patient_count: int
+
+    @classmethod
+    def fit(cls, source: LabSource, window: LoadWindow, crowd: int = CROWD) -> Linkage:
+        """Learn the weights from the live orders. Patients are those that a load with ``window`` finds."""
+        orders = source.orders.where(live_strict()).withColumn("record_id", _record_id())
+        records = materialize(_records(orders, window, source.salt()))
+        record_count, patient_count, repeats = records.agg(
+            F.count("*"), F.count("pseudonym"), F.zeroifnull(F.sum(F.col("orders") - 1))
+        ).collect()[0]
+        pairs = _candidates(records, crowd)
+        for side in ("own", "other"):
+            sides = records.select(F.col("record_id").alias(f"{side}_id"), F.struct("*").alias(side))
+            pairs = join_on(pairs, sides, [f"{side}_id"])
+        # Links lead from a rarer spelling to a better established patient, so they cannot form a cycle.
+        comparisons = materialize(
+            pairs.where("other.pseudonym IS NOT NULL AND other.standing < own.standing").select(
+                F.col("own.standing").alias("own"),
+                F.col("other.standing").alias("other"),
+                F.col("own.orders").alias("own_orders"),
+                F.col("other.orders").alias("other_orders"),
+                _compare("own", "other").alias("outcomes"),
+            )
+        )
+        two_people = _rates(*_count_outcomes(_random_comparisons(records, record_count), F.count("*")))
+        prior_odds = (record_count + repeats) / max(patient_count, 1) ** 2
+        one_person = _learn_rates(*_count_outcomes(comparisons, F.sum("own_orders")), two_people, repeats, prior_odds)
+        return cls(orders, records, comparisons, one_person, two_people, patient_count)
+
+    @property
+    def weights(self) -> np.ndarray:
+        """The weight in bits of each field and outcome."""
+        return np.log2(self.one_person / self.two_people)
+
+    def weight_table(self) -> DataFrame:
+        """The learned rates and weights, one row per field and possible outcome."""
+        rows = [
+            (field, outcome, *(float(table[i, j]) for table in (self.one_person, self.two_people, self.weights)))
+            for i, field in enumerate(FIELDS)
+            for j, outcome in enumerate(OUTCOMES)
+            if j in (_SAME, _DIFFERENT) or field in _BLOCKING_FIELDS and (field, j) != ("birth", _INITIAL)
+        ]
+        schema = "field string, outcome string, one_person_rate double, two_people_rate double, weight double"
+        return self.orders.sparkSession.createDataFrame(rows, schema)
+
+    def links(self) -> DataFrame:
+        """One row per live order, with the pseudonym of its identity as typed and that of its most probable patient.
+
+        ``link`` is ``probable`` if the order is more likely than not a variant of a better established patient,
+        otherwise ``exact`` if it is a patient as typed, and otherwise ``none``.
+        """
+        table = F.lit([[*row, 0.0] for row in self.weights.tolist()])
+        weight = sum(table[i][F.col("outcomes")[i]] for i in range(len(FIELDS)))
+        # A patient attracts orders in proportion to those they have; a newcomer, to the number of patients.
+        odds = F.pow(2.0, "match_weight") * F.col("other_orders") / max(self.patient_count, 1)
+        best = materialize(
+            self.comparisons.withColumn("match_weight", weight)
+            .withColumn("odds", odds)
+            .groupBy(F.col("own").alias("standing"))
+            .agg(F.max(F.struct("odds", "other", "match_weight")).alias("best"), F.sum("odds").alias("all_odds"))
+            .selectExpr("standing", "best.other", "best.match_weight", "best.odds / (1 + all_odds) AS match_probability")
+            .where(F.col("match_probability") > 0.5)
+        )
+        roots = self.records.selectExpr("standing AS component", "pseudonym AS linked_pseudonym")
+        linked = join_on(connected_components(best, "standing", "other"), roots, ["component"])
+        decided = self.records.join(best.join(linked, best["standing"] == linked["node"]), "standing", "left").select(
+            "record_id",
+            F.col("pseudonym").alias("typed_pseudo_id"),
+            F.coalesce("linked_pseudonym", "pseudonym").alias("patient_pseudo_id"),
+            first_that_applies(
+                probable=F.col("linked_pseudonym").isNotNull(), exact=F.col("pseudonym").isNotNull(), none=F.lit(True)
+            ).alias("link"),
+            "match_weight",
+            "match_probability",
+        )
+        return join_on(self.orders.selectExpr("id AS order_id", "record_id"), decided, ["record_id"]).drop("record_id")
+
+
+def _record_id() -> Column:
+    names = [clean_name(F.col(name)) for name in ("firstname", "lastname", "middlename")]
+    partial = F.to_json(F.array(*names, F.col("birthdate").cast("string")))
+    return F.sha2(F.coalesce(order_identity(), partial), 256)
+
+
+def _folded(name: str) -> Column:
+    """A name without what typists vary freely: case, white space, full stops, stress marks and the dots on ё."""
+    letters = F.regexp_replace(F.translate(F.lower(name), "ё", "е"), r"[\p{M}\p{Z}\s.]", "")
+    return F.nullif(letters, F.lit(""))
+
+
+def _records(orders: DataFrame, window: LoadWindow, salt: Column) -> DataFrame:
+    typed = orders.groupBy("record_id").agg(
+        F.min(F.struct("firstname", "lastname", "middlename", "birthdate")).alias("typed"),
+        modal_value(F.nullif("sex", F.lit(0))).alias("sex"),
+        F.count("*").alias("orders"),
+        F.bool_or(is_identified(window)).alias("is_patient"),
+    )
+    is_patient = F.col("is_patient").eqNullSafe(True)
+    return typed.select("*", "typed.*").select(
+        "record_id",
+        *(_folded(f"{field}name").alias(field) for field in ("first", "last", "middle")),
+        F.col("birthdate").cast("string").alias("birth"),
+        "sex",
+        "orders",
+        F.when(is_patient, pseudonymize(order_identity(), salt)).alias("pseudonym"),
+        F.struct((~is_patient).alias("unknown"), (-F.col("orders")).alias("rarity"), "record_id").alias("standing"),
+    )
+
+
+def _candidates(records: DataFrame, crowd: int) -> DataFrame:
+    """Pairs of records that agree on two fields, in whichever place each name stands.
+
+    Agreement says little where a crowd shares it, so a crowded pair of fields is narrowed by a third. A crowd that
+    agrees on three is searched exactly for near matches in the fourth.
+    """
+    keys = [
+        F.struct(
+            F.when(F.concat(*shared).isNotNull(), F.xxhash64(F.sort_array(F.array(*shared)))).alias("block"),
+            F.lit(size).alias("size"),
+            F.concat_ws("", *(field for field in _BLOCKING_FIELDS if field not in shared)).alias("rest"),
+        )
+        for size in (2, 3)
+        for shared in combinations(_BLOCKING_FIELDS, size)
+    ]
+    members = records.select("record_id", F.inline(F.array_distinct(F.array(*keys)))).dropna(subset="block")
+    sizes = members.groupBy("block").agg(F.count("*").alias("members")).where(F.col("members") > 1)
+    members = materialize(join_on(members, sizes, ["block"]))
+
+    few = members.where(F.col("members") <= crowd)
+    pairs = few.selectExpr("block", "record_id AS a").join(few.selectExpr("block", "record_id AS b"), "block")
+    pairs = pairs.select("a", "b")
+    crowded = members.where((F.col("members") > crowd) & (F.col("size") == 3))
+    if not crowded.isEmpty():
+        near = similar_texts(crowded.withColumn("key", F.struct("block", "record_id")), "key", "block", "rest", crowd)
+        near = near.select("key_a.record_id", "key_b.record_id").toDF("a", "b")
+        pairs = pairs.union(near).union(near.select("b", "a"))
+    return pairs.where("a != b").distinct().toDF("own_id", "other_id")
+
+
+def _compare(one: str, other: str) -> Column:
+    """The outcome of each of ``FIELDS`` for two record structs."""
+    a, b = F.col(one), F.col(other)
+    is_swapped = F.coalesce(((a["first"] == b["last"]) | (a["last"] == b["first"])) & (b["first"] != b["last"]), F.lit(False))
+    first, last = (F.when(is_swapped, b[x]).otherwise(b[y]) for x, y in (("last", "first"), ("first", "last")))
+    return F.array(
+        _compare_names(a["first"], first),
+        _compare_names(a["last"], last),
+        _compare_names(a["middle"], b["middle"]),
+        _outcome(a["birth"], b["birth"], _is_near_date(a["birth"], b["birth"])),
+        _outcome(a["sex"], b["sex"]),
+        _outcome(is_swapped, F.lit(False)),
+    )
+
+
+def _compare_names(a: Column, b: Column) -> Column:
+    shorter = F.least(F.length(a), F.length(b))
+    starts_alike = F.startswith(a, b) | F.startswith(b, a)
+    edits = F.levenshtein(a, b, 2)
+    is_close = (shorter > 2) & (starts_alike | edits.between(1, F.when(shorter > 5, 2).otherwise(1)))
+    return _outcome(a, b, is_close, starts_alike)
+
+
+def _is_near_date(a: Column, b: Column) -> Column:
+    """One of year, month and day differs, or month and day are exchanged."""
+    parts_a, parts_b = F.split(a, "-"), F.split(b, "-")
+    differing = F.size(F.array_remove(F.zip_with(parts_a, parts_b, lambda x, y: x == y), True))
+    return (differing == 1) | (F.sort_array(parts_a) == F.sort_array(parts_b))
+
+
+def _outcome(a: Column, b: Column, is_close: Column | bool = False, is_initial: Column | bool = False) -> Column:
+    outcome = F.when(a.isNull() | b.isNull(), _MISSING).when(a == b, _SAME)
+    return outcome.when(F.lit(is_close), _CLOSE).when(F.lit(is_initial), _INITIAL).otherwise(_DIFFERENT)
+
+
+def _random_comparisons(records: DataFrame, record_count: int) -> DataFrame:
+    """The records thrown into lots of about two, and two of each lot compared."""
+    lot = F.pmod(F.xxhash64("record_id"), F.lit(record_count // 2 + 1))
+    record = F.struct(*records.columns)
+    lots = records.groupBy(lot).agg(F.min(record).alias("own"), F.max(record).alias("other"))
+    return lots.where("own.record_id != other.record_id").select(_compare("own", "other").alias("outcomes"))
+
+
+def _count_outcomes(comparisons: DataFrame, amount: Column) -> tuple[np.ndarray, np.ndarray]:
+    """Indicators by combination, field and outcome, and the amount of each of the few thousand possible combinations."""
+    counted = sorted(comparisons.groupBy("outcomes").agg(amount).collect())
+    outcomes = np.array([outcomes for outcomes, _ in counted]).reshape(-1, len(FIELDS))
+    return outcomes[:, :, None] == np.arange(len(OUTCOMES)), np.array([amount for _, amount in counted], dtype=float)
+
+
+def _rates(indicators: np.ndarray, amounts: np.ndarray, agreements: float = 0) -> np.ndarray:
+    counts = np.einsum("c,cfo->fo", amounts, indicators) + 0.5
+    counts[:, _SAME] += agreements
+    return counts / counts.sum(axis=1, keepdims=True)
+
+
+def _learn_rates(
+    indicators: np.ndarray, amounts: np.ndarray, two_people: np.ndarray, repeats: int, prior_odds: float
+) -> np.ndarray:
+    """The outcome rates for one person. The ``repeats``, orders typed exactly like an earlier one, are sure matches."""
+    one_person = np.tile([0.9, 0.05, 0.02, 0.03], (len(FIELDS), 1))
+    for _ in range(_ITERATIONS):
+        odds = prior_odds * np.exp(np.einsum("cfo,fo->c", indicators, np.log(one_person / two_people)))
+        one_person = _rates(indicators, amounts * odds / (1 + odds), repeats)
+    return one_person

@@ -47,7 +47,12 @@ def linked_identities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def probabilistic_linkage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each live order's most probable patient, also where its identity is mistyped, swapped or incomplete."""
-    return linkage.link_orders(LabSource.from_folder(spark, source_dir), FIRST_LOAD)
+    return linkage.Linkage.fit(LabSource.from_folder(spark, source_dir), FIRST_LOAD).links()
+
+
+def linkage_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the linkage has learned: how often each field is mistyped, and what its agreement is worth."""
+    return linkage.Linkage.fit(LabSource.from_folder(spark, source_dir), FIRST_LOAD).weight_table()
 
 
 def _identified(spark: SparkSession, source_dir: str) -> DataFrame:

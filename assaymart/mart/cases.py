@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaymart.functions.documents import collect_panel, result_record
-from assaymart.functions.times import plausible_age
+from assaymart.functions.rules import age_at_collection
 from assaymart.mart.log import Load
 from assaymart.mart.store import Mart
 from assaymart.mart.tables import CASES, MEASUREMENTS, PATIENTS, UPDATED_AT
+from assaymart.operators.grouping import first_per_key, regroup
 from assaymart.operators.incremental import LoadWindow
-from assaymart.operators.joins import join_on, rows_of_touched
+from assaymart.operators.joins import TouchedKeys, join_on
 
 _HEADER = ("order_id", "patient_pseudo_id", "collected_at", "assay_id", "assay_name", "assay_standardcode")
 
@@ -26,17 +27,17 @@ def build_panels(measurements: DataFrame) -> DataFrame:
     recently updated one supplies it. Repeats are reduced before the shuffle, so even a control line with millions
     of measurements arrives as one row per parameter.
     """
-    header = F.struct(UPDATED_AT, "measurecontext_id", *_HEADER)
-    entries = (
-        named_parameters(measurements)
-        .groupBy("orderline_id", "parametr_name")
-        .agg(F.max_by(result_record(), "measurecontext_id").alias("result"), F.max(header).alias("header"))
+    named, newest_first = named_parameters(measurements), F.desc("measurecontext_id")
+    entries = first_per_key(named, ["orderline_id", "parametr_name"], [newest_first])
+    panels = regroup(entries, "orderline_id").agg(
+        collect_panel(F.col("parametr_name"), result_record()).alias("indices_json")
     )
-    panels = entries.groupBy("orderline_id").agg(
-        collect_panel(F.col("parametr_name"), F.col("result")).alias("indices_json"), F.max("header").alias("header")
+    variants = named.groupBy("orderline_id", *_HEADER, UPDATED_AT).agg(
+        F.max("measurecontext_id").alias("measurecontext_id")
     )
-    return panels.select(
-        F.col("orderline_id").alias("case_id"), "orderline_id", *(f"header.{name}" for name in _HEADER), "indices_json"
+    headers = first_per_key(variants, ["orderline_id"], [F.desc(UPDATED_AT), newest_first])
+    return panels.join(headers.hint("merge"), "orderline_id").selectExpr(
+        "orderline_id AS case_id", "orderline_id", *_HEADER, "indices_json"
     )
 
 
@@ -48,7 +49,7 @@ def attach_demographics(rows: DataFrame, patients: DataFrame) -> DataFrame:
         .select("patient_pseudo_id", "person.birthdate", F.col("person.sex_normalized").alias("sex"))
     )
     joined = join_on(rows, people, ["patient_pseudo_id"], "left")
-    return joined.withColumn("age_years", plausible_age(F.col("birthdate"), F.col("collected_at"))).drop("birthdate")
+    return joined.withColumn("age_years", age_at_collection()).drop("birthdate")
 
 
 def unfold_panels(cases: DataFrame) -> DataFrame:
@@ -71,9 +72,9 @@ def unfold_panels(cases: DataFrame) -> DataFrame:
 
 def load_cases(mart: Mart, window: LoadWindow) -> list[Load]:
     """Rebuild the whole panel of every line that has a measurement changed in the window."""
-    touched = mart.changed_since(MEASUREMENTS, window).select("orderline_id").distinct()
-    measurements, patients = mart.read(MEASUREMENTS), mart.read(PATIENTS)
+    touched = TouchedKeys(mart.changed_since(MEASUREMENTS, window).select("orderline_id").distinct(), "orderline_id")
+    measurements = mart.read(MEASUREMENTS)
     if not mart.is_all_changed(MEASUREMENTS, window):
-        measurements = rows_of_touched(measurements, touched, "orderline_id")
-    cases = attach_demographics(build_panels(measurements), patients)
-    return [mart.merge(CASES, cases, window.end, keys=touched.withColumnRenamed("orderline_id", "case_id"))]
+        measurements = touched.rows_of(measurements, "orderline_id")
+    cases = attach_demographics(build_panels(measurements), mart.read(PATIENTS))
+    return [mart.merge(CASES, cases, window.end, touched)]

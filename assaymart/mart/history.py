@@ -1,5 +1,7 @@
 """The history fact: each case's previous cases, and how its values changed since the last one."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +10,15 @@ from assaymart.mart.log import Load
 from assaymart.mart.store import Mart
 from assaymart.mart.tables import CASES, HISTORIES, UPDATED_AT
 from assaymart.operators.asof import top_n_before
+from assaymart.operators.grouping import top_per_key
 from assaymart.operators.incremental import LoadWindow
-from assaymart.operators.joins import join_on, rows_of_touched
+from assaymart.operators.joins import TouchedKeys, join_on
 from assaymart.operators.series import Series
 from assaymart.settings import HISTORY_DEPTH
+from assaymart.sources.scratch import materialize
 
 
+@cache
 def on_timeline() -> Column:
     """Whether a case has a place in a patient's timeline. Others have no history and appear in none."""
     return F.col("patient_pseudo_id").isNotNull() & F.col("collected_at").isNotNull()
@@ -33,28 +38,48 @@ def with_history(cases: DataFrame, depth: int = HISTORY_DEPTH) -> DataFrame:
     item = F.struct("collected_at", F.col("indices_json").alias("indices"))
     placed = (
         top_n_before(timelines(cases), "historical_results", item, depth)
-        .withColumn("delta_check", delta_check(F.col("indices_json"), F.get("historical_results", 0)["indices"]))
+        .withColumn("delta_check", _deltas_since_previous())
         .withColumns({name: null_if_empty(F.col(name)) for name in HISTORIES.mutable})
     )
     return placed.unionByName(cases.where(~on_timeline()), allowMissingColumns=True)
 
 
+def recomputation_scope(mart: Mart, window: LoadWindow, depth: int = HISTORY_DEPTH) -> DataFrame:
+    """The ids of the cases that a run must look at.
+
+    ``is_affected`` marks the cases changed in the window and every later case of the same patients. The others are
+    the few earlier cases that can appear in their histories, so a long timeline is not read back to its beginning.
+    """
+    changed = mart.changed_since(CASES, window)
+    first_changes = (
+        changed.where(on_timeline()).groupBy("patient_pseudo_id").agg(F.min("collected_at").alias("first_change"))
+    )
+    cases = mart.read_around(CASES, TouchedKeys(first_changes, "patient_pseudo_id"), "patient_pseudo_id")
+    theirs = join_on(cases, first_changes, ["patient_pseudo_id"]).withColumn(
+        "is_affected", window.contains(F.col(UPDATED_AT)) | F.expr("collected_at > first_change")
+    )
+    newest_first = [F.desc("collected_at"), F.desc("case_id")]
+    earlier = top_per_key(theirs.where("collected_at < first_change"), ["patient_pseudo_id"], newest_first, depth, "n")
+    return (
+        theirs.where("collected_at >= first_change")
+        .select("case_id", "is_affected")
+        .union(earlier.select("case_id", "is_affected"))
+        .union(changed.where(~on_timeline()).selectExpr("case_id", "true"))
+    )
+
+
 def load_history(mart: Mart, window: LoadWindow) -> list[Load]:
     """Recompute the cases changed in the window, and every later case of the same patients."""
-    cases, affected = mart.read(CASES), F.lit(True)
-    if not mart.is_all_changed(CASES, window):
-        changed = mart.changed_since(CASES, window)
-        first_changes = (
-            changed.where(on_timeline()).groupBy("patient_pseudo_id").agg(F.min("collected_at").alias("first_change"))
-        )
-        their_cases = rows_of_touched(cases.where(on_timeline()), first_changes, "patient_pseudo_id")
-        cases = join_on(their_cases, first_changes, ["patient_pseudo_id"]).unionByName(
-            changed.where(~on_timeline()), allowMissingColumns=True
-        )
-        affected = window.contains(F.col(UPDATED_AT)) | (F.col("collected_at") > F.col("first_change"))
-    return [mart.merge(HISTORIES, with_history(cases).where(affected), window.end, keys=cases.where(affected))]
+    if mart.is_all_changed(CASES, window):
+        cases = mart.read(CASES)
+        return [mart.merge(HISTORIES, with_history(cases), window.end, TouchedKeys(cases, "case_id"))]
+    scope = materialize(recomputation_scope(mart, window))
+    needed, affected = TouchedKeys(scope, "case_id"), TouchedKeys(scope.where("is_affected"), "case_id")
+    histories = with_history(needed.rows_of(mart.read(CASES), "case_id"))
+    return [mart.merge(HISTORIES, affected.rows_of(histories, "case_id"), window.end, affected)]
 
 
+@cache
 def history_summary() -> dict[str, Column]:
     """Flat figures that describe a history row."""
     earlier, deltas = F.col("historical_results"), F.col("delta_check")
@@ -79,3 +104,8 @@ def unfold_deltas(histories: DataFrame) -> DataFrame:
         "oldest_at",
         UPDATED_AT,
     )
+
+
+@cache
+def _deltas_since_previous() -> Column:
+    return delta_check(F.col("indices_json"), F.get("historical_results", 0)["indices"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from assaymart.functions.rules import abnormal_flag, collection_time, is_ready_in, live_lenient, live_strict, ready_time
 from assaymart.mart.log import Load
 from assaymart.mart.store import Mart
-from assaymart.mart.tables import MEASUREMENTS, ORDER_MAP
+from assaymart.mart.tables import MEASUREMENTS, ORDER_MAP, UPDATED_AT
 from assaymart.operators.incremental import LoadWindow
 from assaymart.operators.joins import TouchedKeys, join_on, rows_of_touched
 from assaymart.sources import schemas
@@ -120,17 +120,15 @@ def load_measurements(source: LabSource, mart: Mart, window: LoadWindow, stamp:
     Changed rows get ``stamp`` as their ``updated_at``, by default the end of the window.
     """
     lines = live_lines(source.lines.where(is_ready_in(window)))
-    orders = live_orders(source.orders)
-    order_map = mart.read(ORDER_MAP).select(*ORDER_MAP.columns)
-    measurements = live_measurements(source.measurements)
-    is_increment = not mart.is_empty(MEASUREMENTS)
-    if is_increment:
+    orders, measurements = live_orders(source.orders), live_measurements(source.measurements)
+    order_map = mart.read(ORDER_MAP).drop(UPDATED_AT)
+    is_narrowed = mart.is_large(MEASUREMENTS)
+    if is_narrowed:
         lines = materialize(lines)
         their_orders = TouchedKeys(lines, "order_id")
         orders, order_map = their_orders.rows_of(orders, "order_id"), their_orders.rows_of(order_map, "order_id")
         measurements = rows_of_touched(measurements, lines, "orderline_id")
-    rows = denormalize(source, measurements, join_order_chain(source, lines, orders.join(order_map, "order_id", "left")))
-    if is_increment:
-        # The merge reads its input twice, and a live source may change in between.
-        rows = materialize(rows.select(*MEASUREMENTS.columns))
-    return [mart.merge(MEASUREMENTS, rows, stamp or window.end)]
+    headers = join_order_chain(source, lines, orders.join(order_map, "order_id", "left"))
+    rows = denormalize(source, measurements, headers).select(*MEASUREMENTS.columns)
+    # A merge into a large table reads its input twice, and a live source may change in between.
+    return [mart.merge(MEASUREMENTS, materialize(rows) if is_narrowed else rows, stamp or window.end)]

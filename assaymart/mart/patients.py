@@ -5,6 +5,7 @@ carry it. Names and the salt are never stored.
 """
 
 from datetime import datetime
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +15,16 @@ from assaymart.functions.rules import collection_time, has_identity, live_strict
 from assaymart.mart.log import Load
 from assaymart.mart.store import Mart
 from assaymart.mart.tables import ORDER_MAP, PATIENT_ORDERS, PATIENTS, UPDATED_AT
+from assaymart.operators.grouping import first_per_key
 from assaymart.operators.incremental import LoadWindow
-from assaymart.operators.joins import join_on, rows_of_touched
+from assaymart.operators.joins import TouchedKeys, join_on
 from assaymart.operators.merge import ACTION, INSERTED, UPDATED, insert_if_absent, with_action
-from assaymart.operators.ranking import first_per_key
+from assaymart.session import concurrently
 from assaymart.sources.lab import LabSource
 from assaymart.sources.scratch import materialize
 
 
+@lru_cache
 def is_identified(window: LoadWindow) -> Column:
     """Whether an order gets a patient in a run with this window."""
     return live_strict() & has_identity() & window.contains(F.col("creationtimestamp"))
@@ -57,14 +60,14 @@ def resolve_patients(orders: DataFrame, *attributes: str, **aggregates: Column)
 
 def upsert_accumulate(stored: DataFrame, gained: DataFrame) -> DataFrame:
     """The changes to the dimension, given patients that were resolved from their newly gained orders only."""
-    known = F.col("_old").isNotNull()
-    old = stored.select("natural_key_hash", F.struct(*PATIENTS.frozen, "orders_matched_count").alias("_old"))
-    return gained.join(old, "natural_key_hash", "left").select(
+    old = stored.select("natural_key_hash", F.struct(*PATIENTS.frozen, "orders_matched_count").alias("old"))
+    merged = gained.join(old, "natural_key_hash", "left").selectExpr(
         "natural_key_hash",
-        *(F.when(known, F.col(f"_old.{name}")).otherwise(F.col(name)).alias(name) for name in PATIENTS.frozen),
-        (F.col("orders_matched_count") + F.zeroifnull("_old.orders_matched_count")).alias("orders_matched_count"),
-        F.when(known, UPDATED).otherwise(INSERTED).alias(ACTION),
+        *(f"IF(old IS NULL, {name}, old.{name}) AS {name}" for name in PATIENTS.frozen),
+        "orders_matched_count + zeroifnull(old.orders_matched_count) AS orders_matched_count",
+        f"IF(old IS NULL, '{INSERTED}', '{UPDATED}') AS {ACTION}",
     )
+    return merged.withColumn("needs_manual_review", review_flag(F.col("orders_matched_count")))
 
 
 def load_patients(source: LabSource, mart: Mart, window: LoadWindow, stamp: datetime | None = None) -> list[Load]:
@@ -74,16 +77,17 @@ def load_patients(source: LabSource, mart: Mart, window: LoadWindow, stamp: date
     """
     stamp = stamp or window.end
     claims = pseudonymized_orders(source, window).select(*PATIENT_ORDERS.key, "patient_pseudo_id", "birthdate", "sex")
-    if mart.is_empty(PATIENTS):
-        claims = materialize(with_action(claims, INSERTED))
-        patients = with_action(resolve_patients(claims, "patient_pseudo_id", "birthdate"), INSERTED)
-    else:
-        stored_claims = rows_of_touched(mart.read(PATIENT_ORDERS), claims, "order_id")
-        claims = materialize(insert_if_absent(stored_claims, claims, PATIENT_ORDERS.key))
-        stored = rows_of_touched(mart.read(PATIENTS), claims, "natural_key_hash")
-        patients = upsert_accumulate(stored, resolve_patients(claims, "patient_pseudo_id", "birthdate"))
-    patients = patients.withColumn("needs_manual_review", review_flag(F.col("orders_matched_count")))
-    return [mart.write(PATIENTS, patients, stamp), mart.write(PATIENT_ORDERS, claims, stamp)]
+    if not mart.is_empty(PATIENTS):
+        claims = materialize(claims) if mart.is_large(PATIENT_ORDERS) else claims
+        known = mart.read_around(PATIENT_ORDERS, TouchedKeys(claims, "order_id"), "order_id")
+        claims = insert_if_absent(known, claims, PATIENT_ORDERS.key)
+    claims = materialize(with_action(claims, INSERTED))
+    stored = mart.read_around(PATIENTS, TouchedKeys(claims, "natural_key_hash"), "natural_key_hash")
+    changes = {
+        PATIENTS: upsert_accumulate(stored, resolve_patients(claims, "patient_pseudo_id", "birthdate")),
+        PATIENT_ORDERS: claims,
+    }
+    return concurrently(mart.spark, lambda table: mart.write(table, changes[table], stamp), changes)
 
 
 def load_order_map(mart: Mart, window: LoadWindow) -> list[Load]:
@@ -93,12 +97,10 @@ def load_order_map(mart: Mart, window: LoadWindow) -> list[Load]:
     among those the smallest pseudonym.
     """
     changed = mart.changed_since(PATIENTS, window).select("natural_key_hash", "patient_pseudo_id", UPDATED_AT)
-    claims = mart.read(PATIENT_ORDERS).drop(UPDATED_AT)
-    if not mart.is_all_changed(PATIENTS, window):
-        claims = rows_of_touched(claims, changed, "natural_key_hash")
-    pairs = join_on(claims, changed, ["natural_key_hash"])
+    claims = mart.read_around(PATIENT_ORDERS, TouchedKeys(changed, "natural_key_hash"), "natural_key_hash")
+    pairs = join_on(claims.drop(UPDATED_AT), changed, ["natural_key_hash"])
     winners = first_per_key(pairs, ["order_id"], [F.desc(UPDATED_AT), "patient_pseudo_id"])
-    return [mart.merge(ORDER_MAP, winners, window.end, keys=claims)]
+    return [mart.merge(ORDER_MAP, winners, window.end, TouchedKeys(claims, "order_id"))]
 
 
 def patients_with_order_ids(mart: Mart) -> DataFrame:

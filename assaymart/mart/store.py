@@ -17,10 +17,12 @@ from assaymart.functions.times import timestamp_literal
 from assaymart.mart.log import Load, LoadLog
 from assaymart.mart.tables import UPDATED_AT, Table
 from assaymart.operators.incremental import LoadWindow
-from assaymart.operators.joins import broadcast_if_few, rows_of_touched
+from assaymart.operators.joins import TouchedKeys, broadcast_if_few
 from assaymart.operators.merge import ACTION, INSERTED, UPDATED, upsert_changed, with_action
 from assaymart.sources.schemas import ddl
 
+SMALL_TABLE_SETTING = "spark.assaymart.mart.smallTableRows"
+_SMALL_TABLE_ROWS = 100_000
 _LOAD_NUMBER = "load_number"
 
 
@@ -41,6 +43,11 @@ class Mart:
         recent = [load for load in self.log.loads_of(table.target) if load.run_time > window.start]
         return self._current(table, recent).where(window.contains(F.col(UPDATED_AT)))
 
+    def read_around(self, table: Table, touched: TouchedKeys, key: str) -> DataFrame:
+        """At least the current rows whose ``key`` is touched, for a join that discards any others."""
+        rows = self.read(table)
+        return touched.rows_of(rows, key) if self.is_large(table) else rows
+
     def read_load(self, table: Table, load: Load) -> DataFrame:
         """The rows of one load, committed or not."""
         return self._current(table, [load])
@@ -49,6 +56,11 @@ class Mart:
         """Whether the table has no rows, judged from the log alone."""
         return self.log.stored_rows(table.target) == 0
 
+    def is_large(self, table: Table) -> bool:
+        """Whether picking a batch's rows out of the table costs less than joining all of it."""
+        small_table_rows = int(self.spark.conf.get(SMALL_TABLE_SETTING, str(_SMALL_TABLE_ROWS)))
+        return self.log.stored_rows(table.target) > small_table_rows
+
     def is_all_changed(self, table: Table, window: LoadWindow) -> bool:
         """Whether the log proves that every row was changed in the window, as it is on a first load."""
         loads = self.log.loads_of(table.target)
@@ -59,18 +71,17 @@ class Mart:
         table: Table,
         incoming: DataFrame,
         run_time: datetime,
-        keys: DataFrame | None = None,
+        keys: TouchedKeys | None = None,
         version: Sequence[str] = (),
     ) -> Load:
         """Write the incoming rows that are new or changed. They stay invisible until the load is committed.
 
-        Only stored rows that share the first key column with ``keys`` are compared. ``keys`` must cover
-        ``incoming`` and is worth passing if it is cheaper to compute.
+        ``keys`` must cover the first key column of ``incoming``. Pass it where it is cheaper to compute.
         """
         incoming = incoming.select(*table.columns)
         if self.is_empty(table):
             return self.write(table, with_action(incoming, INSERTED), run_time)
-        stored = rows_of_touched(self.read(table), incoming if keys is None else keys, table.key[0])
+        stored = self.read_around(table, keys or TouchedKeys(incoming, table.key[0]), table.key[0])
         return self.write(table, upsert_changed(stored, incoming, table.key, table.mutable, version), run_time)
 
     def write(self, table: Table, changes: DataFrame, run_time: datetime) -> Load:
@@ -88,7 +99,7 @@ class Mart:
         number = max((load.number + 1 for load in self.log.loads_of(table.target)), default=0)
         folder = f"{table.name}/{run_time:%Y%m%dT%H%M%S}-{uuid4().hex}"
         tally = Observation()
-        counts = (F.count_if(F.col(ACTION) == action).alias(action) for action in (INSERTED, UPDATED))
+        counts = (F.expr(f"count_if({ACTION} = '{action}') AS {action}") for action in (INSERTED, UPDATED))
         stored = rows.select(*table.columns, UPDATED_AT, ACTION, F.lit(number).alias(_LOAD_NUMBER))
         stored.observe(tally, *counts).write.parquet(f"{self.location}/{folder}")
         return Load(table.target, folder, number, run_time, **tally.get)
@@ -107,5 +118,5 @@ class Mart:
     def _scan(self, table: Table, loads: Sequence[Load]) -> DataFrame:
         columns = {**table.columns, UPDATED_AT: "timestamp_ntz", ACTION: "string", _LOAD_NUMBER: "int"}
         if not loads:
-            return self.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in columns.items()))
+            return self.spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) {name}" for name, kind in columns.items()))
         return self.spark.read.schema(ddl(columns)).parquet(*(f"{self.location}/{load.folder}" for load in loads))

@@ -1 +1,57 @@
 """Ready-made models on a folder of source tables."""
+
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from assaymart.mart.results import first_load_results
+from assaymart.models import age_curves, blood, corrections, mixups, patterns, workload
+from assaymart.sources.lab import LabSource
+
+TRAINING_CUTOFF = datetime(2026, 2, 15)
+FORECAST_START = date(2026, 3, 1)
+
+
+def similar_blood_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every blood count, the five most similar ones of other patients."""
+    return patterns.look_alikes(first_load_results(spark, source_dir))
+
+
+def cluster_blood_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The blood counts grouped into five typical patterns."""
+    return patterns.clusters(first_load_results(spark, source_dir))
+
+
+def blood_count_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How implausible each blood count's combination of values is."""
+    return patterns.outliers(first_load_results(spark, source_dir))
+
+
+def predict_sex(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The probability that each blood count is a man's."""
+    return blood.sex_scores(first_load_results(spark, source_dir))
+
+
+def predict_next_hgb(spark: SparkSession, source_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+    """Each haemoglobin as expected from the patient's earlier blood counts."""
+    return blood.expected_haemoglobin(first_load_results(spark, source_dir), cutoff)
+
+
+def predict_corrections(spark: SparkSession, source_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+    """The probability that each newly stored value is later corrected."""
+    return corrections.correction_risk(LabSource.from_folder(spark, source_dir), cutoff)
+
+
+def forecast_workload(spark: SparkSession, source_dir: str, start: date = FORECAST_START) -> DataFrame:
+    """Each assay's daily order lines, three weeks ahead."""
+    return workload.forecast_lines(LabSource.from_folder(spark, source_dir), start)
+
+
+def age_reference_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Smooth reference limits by age and sex for each parameter."""
+    return age_curves.reference_curves(first_load_results(spark, source_dir))
+
+
+def detect_sample_mixups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How probable it is that each case's tube came from someone else."""
+    return mixups.mixup_scores(first_load_results(spark, source_dir))

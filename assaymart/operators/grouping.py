@@ -1,8 +1,8 @@
-"""The leading rows of each key."""
+"""Grouping rows by key: the leading rows of each group, and groups that are gathered into one row."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 
@@ -18,3 +18,12 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The one row of each key that comes first in the given order."""
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def regroup(reduced: DataFrame, *keys: str) -> GroupedData:
+    """Group the output of a finer aggregation, which has already cut every group down to a few rows.
+
+    Those rows lie in different partitions, so a partial aggregate would only serialise them one by one. They are
+    shuffled as they are.
+    """
+    return reduced.repartition(*keys).groupBy(*keys)

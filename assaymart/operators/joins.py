@@ -1,8 +1,9 @@
 """Joins that stay balanced when one key is hot and cheap when one side is small."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 BROADCAST_KEYS = 1_000_000
@@ -16,7 +17,7 @@ def join_on(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "in
     aggregation on the same keys fails both conditions; a null-safe one is partitioned differently and meets them.
     """
     aliases = {key: f"_other_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return many.join(one.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
@@ -34,22 +35,25 @@ class TouchedKeys:
     """
 
     def __init__(self, batch: DataFrame, key: str, limit: int = BROADCAST_KEYS):
-        self._keys = batch.select(F.col(key).alias("_key")).dropna()
+        self._keys = batch.selectExpr(f"{key} AS _key").dropna()
         self._limit = limit
-        self._count, self._low, self._high = self._keys.agg(F.count("*"), F.min("_key"), F.max("_key")).collect()[0]
 
     def rows_of(self, table: DataFrame, key: str) -> DataFrame:
         """The rows of ``table`` whose ``key`` is touched."""
-        if self._count == 0:
-            return table.where(F.lit(False))
-        if isinstance(self._low, int):
-            table = table.where(F.col(key).between(self._low, self._high))
-            if self._count > self._limit:
-                bits = min(((self._high - self._low) // self._limit).bit_length(), 63)
+        count, low, high = self._extent
+        if count == 0:
+            return table.where("false")
+        if isinstance(low, int):
+            table = table.where(f"{key} >= {low} AND {key} <= {high}")
+            if count > self._limit:
+                bits = min(((high - low) // self._limit).bit_length(), 63)
                 blocks = self._keys.select(F.shiftright("_key", bits).alias("_block")).distinct()
                 table = table.join(F.broadcast(blocks), F.shiftright(key, bits) == F.col("_block"), "left_semi")
-        keys = broadcast_if_few(self._keys, self._count, self._limit)
-        return table.join(keys, F.col(key) == F.col("_key"), "left_semi")
+        return table.join(broadcast_if_few(self._keys, count, self._limit), F.expr(f"{key} <=> _key"), "left_semi")
+
+    @cached_property
+    def _extent(self) -> Row:
+        return self._keys.selectExpr("count(*)", "min(_key)", "max(_key)").collect()[0]
 
 
 def rows_of_touched(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:

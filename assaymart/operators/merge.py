@@ -8,15 +8,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField
 
-from assaymart.functions.documents import comparable
+from assaymart.functions.documents import comparable, holds_map
+from assaymart.functions.labels import first_that_applies
 from assaymart.operators.joins import join_on
 
 ACTION = "action"
 INSERTED = "inserted"
 UPDATED = "updated"
 
+_OLD = "_old_"
+_IS_STORED = "_is_stored"
+
 
 def with_action(rows: DataFrame, action: str) -> DataFrame:
     """``rows`` as changes of one kind."""
@@ -38,45 +42,42 @@ def upsert_changed(
 
     Keys must be unique on both sides. Parts of a composite key may be null.
     """
-    others = [name for name in incoming.columns if name not in key]
-    new, old = _packed(incoming, key, others, "_new"), _packed(stored, key, others, "_old")
-    paired = new.join(old, key[0], "left") if len(key) == 1 else join_on(new, old, key, "left")
-    is_new = F.col("_old").isNull()
-    replaces = is_changed("_old", "_new", incoming.select(*mutable).schema)
+    old = _renamed(stored.select(*incoming.columns), key)
+    paired = incoming.join(old, key[0], "left") if len(key) == 1 else join_on(incoming, old, key, "left")
+    replaces = is_changed([incoming.schema[name] for name in mutable])
     if version:
-        replaces &= _fields("_new", version) > _fields("_old", version)
-    origin_of_frozen = F.coalesce("_old", "_new")
-    return paired.where(is_new | replaces).select(
-        *key,
-        *(f"_new.{name}" if name in mutable else origin_of_frozen[name].alias(name) for name in others),
-        F.when(is_new, INSERTED).otherwise(UPDATED).alias(ACTION),
+        replaces &= F.struct(*version) > F.struct(*(F.col(_OLD + name).alias(name) for name in version))
+    values = (
+        name if name in (*key, *mutable) else f"IF({_IS_STORED}, {_OLD}{name}, {name}) AS {name}"
+        for name in incoming.columns
     )
+    action = f"IF({_IS_STORED}, '{UPDATED}', '{INSERTED}') AS {ACTION}"
+    return paired.where(F.isnull(_IS_STORED) | replaces).selectExpr(*values, action)
 
 
 def differences(kept: DataFrame, expected: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """The keys on which two tables disagree, with ``drift``: ``missing`` from ``kept``, ``extra`` or ``different``."""
-    paired = _packed(kept, key, compared, "_old").join(_packed(expected, key, compared, "_new"), list(key), "full")
-    drift = (
-        F.when(F.col("_old").isNull(), "missing")
-        .when(F.col("_new").isNull(), "extra")
-        .when(is_changed("_old", "_new", kept.select(*compared).schema), "different")
+    paired = expected.withColumn("_is_expected", F.lit(True)).join(_renamed(kept, key), list(key), "full")
+    drift = first_that_applies(
+        missing=F.isnull(_IS_STORED),
+        extra=F.isnull("_is_expected"),
+        different=is_changed([expected.schema[name] for name in compared if name not in key]),
     )
     return paired.select(*key, drift.alias("drift")).dropna(subset="drift")
 
 
-def is_changed(old: str, new: str, compared: StructType) -> Column:
-    """Whether two struct columns differ in a compared field. Nulls are equal, and map order does not count."""
-
-    def content(row: str) -> Column:
-        return F.struct(*(comparable(F.col(f"{row}.{f.name}"), f.dataType).alias(f.name) for f in compared))
-
-    return ~content(old).eqNullSafe(content(new))
+def is_changed(compared: Sequence[StructField]) -> Column:
+    """Whether a row differs from the stored one beside it in any field. Nulls are equal; map order does not count."""
+    plain = [f"{field.name} <=> {_OLD}{field.name}" for field in compared if not holds_map(field.dataType)]
+    is_same = F.expr(" AND ".join(["true", *plain]))
+    for field in compared:
+        if holds_map(field.dataType):
+            new, old = (comparable(F.col(prefix + field.name), field.dataType) for prefix in ("", _OLD))
+            is_same &= new.eqNullSafe(old)
+    return ~is_same
 
 
-def _packed(rows: DataFrame, key: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
+def _renamed(stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    columns = (name if name in key else f"{name} AS {_OLD}{name}" for name in stored.columns)
     # Nested rows take far more memory than their files suggest, so Spark must not choose to broadcast them.
-    return rows.select(*key, F.struct(*columns).alias(name)).hint("merge")
-
-
-def _fields(row: str, names: Sequence[str]) -> Column:
-    return F.struct(*(f"{row}.{name}" for name in names))
+    return stored.selectExpr(*columns, f"true AS {_IS_STORED}").hint("merge")

@@ -15,8 +15,8 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from assaymart.operators.grouping import top_per_key
 from assaymart.operators.joins import join_on
-from assaymart.operators.ranking import top_per_key
 
 MIN_SLICE_SETTING = "spark.assaymart.series.minSliceRows"
 _MIN_SLICE_ROWS = 2_000
@@ -66,6 +66,10 @@ class Running:
         """The aggregate of a whole slice, whose rows arrive in any order."""
         return self.aggregate(self.value)
 
+    def with_carry(self, within: Column, carried: Column) -> Column:
+        """The final result. Nothing is carried for a series that was not cut."""
+        return F.coalesce(carried, within) if self.reach is Reach.ALL else self.combine(within, carried)
+
 
 class _Nearest(Running):
     def of_slice(self, position: Column) -> Column:
@@ -133,10 +137,7 @@ class Series:
 
     def running(self, **aggregates: Running) -> Series:
         """Add one column for each named aggregate."""
-        within = {
-            name: each.aggregate(each.value).over(each.reach.window(self._partition, self.order))
-            for name, each in aggregates.items()
-        }
+        within = {name: each.within(self._partition, self.order) for name, each in aggregates.items()}
         if not self.has_cuts:
             return self._with(self.sliced.withColumns(within))
 
@@ -148,12 +149,7 @@ class Series:
             each.aggregate(F.col(name)).over(each.reach.among_slices.window(self.keys, [_SLICE])).alias(name)
             for name, each in aggregates.items()
         ]
-        whole = {
-            name: F.col(f"_carry.{name}")
-            if each.reach is Reach.ALL
-            else each.combine(F.col(name), F.col(f"_carry.{name}"))
-            for name, each in aggregates.items()
-        }
+        whole = {name: each.with_carry(F.col(name), F.col(f"_carry.{name}")) for name, each in aggregates.items()}
         return self._carry(within, slices, F.struct(*beyond), whole)
 
     def preceding(self, name: str, item: Column, n: int) -> Series:

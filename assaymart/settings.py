@@ -18,6 +18,10 @@ MAX_AGE = 120
 HISTORY_DEPTH = 5
 DELTA_SUFFIX = "_delta_pct"
 
+# The source's codes for sex, as the mart stores them.
+MALE = "1"
+FEMALE = "2"
+
 # Standard codes of the assays that reports single out.
 BLOOD_COUNT_CODE = "CBC"
 CHEMISTRY_CODE = "BIO"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaymart.functions.times import timestamp_literal
-from assaymart.operators.ranking import first_per_key
+from assaymart.operators.grouping import first_per_key
 
 
 def rows_as_of(current: DataFrame, audit: DataFrame, moment: datetime) -> DataFrame:

@@ -13,10 +13,10 @@ from assaymart.mart.patients import load_patients
 from assaymart.mart.results import SourceResults
 from assaymart.mart.store import Mart
 from assaymart.mart.tables import CASES, HISTORIES, LOG_TARGETS, MEASUREMENTS, Table
+from assaymart.operators.grouping import first_per_key
 from assaymart.operators.incremental import LoadWindow
-from assaymart.operators.joins import rows_of_touched
+from assaymart.operators.joins import TouchedKeys
 from assaymart.operators.merge import ACTION, INSERTED, UPDATED
-from assaymart.operators.ranking import first_per_key
 from assaymart.plans.refresh import run_step
 from assaymart.sources import schemas
 from assaymart.sources.lab import LabSource
@@ -41,7 +41,7 @@ def accumulate_patients(orders: DataFrame, source: LabSource, mart: Mart, window
     source.require_salt()
 
     def apply(batch: DataFrame, stamp: datetime) -> None:
-        mart.log.commit(load_patients(source.replacing({schemas.ORDERS: batch}), mart, window, stamp))
+        mart.log.commit(load_patients(source.replacing({schemas.ORDERS: _once_each(batch)}), mart, window, stamp))
 
     return into_mart(orders, mart, apply)
 
@@ -54,9 +54,8 @@ def refresh_facts(lines: DataFrame, source: LabSource, mart: Mart, window: LoadW
     """
 
     def apply(batch: DataFrame, stamp: datetime) -> None:
-        newest = first_per_key(batch, ["id"], [F.desc("committed_at")])
         mart.log.seed(LOG_TARGETS, stamp)
-        mart.log.commit(load_measurements(source.replacing({schemas.LINES: newest}), mart, window, stamp))
+        mart.log.commit(load_measurements(source.replacing({schemas.LINES: _once_each(batch)}), mart, window, stamp))
         for table in (CASES, HISTORIES):
             run_step(table, source, mart, stamp, overlap=timedelta(0))
 
@@ -78,7 +77,7 @@ def upsert_versions(versions: DataFrame, source: LabSource, mart: Mart, window:
         live = live_measurements(batch, "committed_at AS version_at", "is_current")
         loadable = denormalize(source, live, SourceResults(source, window).headers(MEASUREMENTS.columns))
         newest = first_per_key(loadable, MEASUREMENTS.key, [F.desc(name) for name in _VERSION])
-        mart.log.commit([mart.merge(VERSIONED_MEASUREMENTS, newest, stamp, keys=live, version=_VERSION)])
+        mart.log.commit([mart.merge(VERSIONED_MEASUREMENTS, newest, stamp, TouchedKeys(batch, "id"), _VERSION)])
 
     return into_mart(versions, mart, apply)
 
@@ -91,7 +90,7 @@ def assemble_panels(measurements: DataFrame, source: LabSource, mart: Mart, wind
 
     def apply(batch: DataFrame, stamp: datetime) -> None:
         arrived = SourceResults(source.replacing({schemas.MEASUREMENTS: batch}), window)
-        stored = rows_of_touched(mart.read(LIVE_PANELS), batch.selectExpr("measureorderline_id AS case_id"), "case_id")
+        stored = mart.read_around(LIVE_PANELS, TouchedKeys(batch, "measureorderline_id"), "case_id")
         old = F.col("stored")
         merged = F.map_zip_with(old, "indices_json", lambda _, kept, new: F.greatest(kept, new))
         changes = (
@@ -115,3 +114,8 @@ def live_panel_entries(mart: Mart) -> DataFrame:
         .select("case_id", F.explode(panel).alias("parametr_name", "result"), "panel_size")
         .select("case_id", "parametr_name", "result.*", "panel_size")
     )
+
+
+def _once_each(batch: DataFrame) -> DataFrame:
+    """A stream, unlike a table, may hold an id more than once."""
+    return first_per_key(batch, ["id"], [F.desc("committed_at")])

@@ -12,7 +12,7 @@ from assaymart.mart.patients import pseudonymized_orders
 from assaymart.mart.store import Mart
 from assaymart.mart.tables import UPDATED_AT, Table
 from assaymart.operators.incremental import LoadWindow
-from assaymart.operators.joins import TouchedKeys, join_on, rows_of_touched
+from assaymart.operators.joins import TouchedKeys, join_on
 from assaymart.session import concurrently
 from assaymart.sources import schemas
 from assaymart.sources.lab import LabSource
@@ -65,7 +65,7 @@ def match_answers(orders: DataFrame, lines: DataFrame, mart: Mart) -> DataStream
         timely = join_on(their_lines, their_orders.drop(UPDATED_AT), ["order_id"]).where(
             wait.between(F.lit(timedelta(0)), F.lit(ANSWER_DEADLINE))
         )
-        mart.log.commit([mart.merge(TIMELY_LINES, timely, stamp, keys=their_lines)])
+        mart.log.commit([mart.merge(TIMELY_LINES, timely, stamp, TouchedKeys(their_lines, "orderline_id"))])
 
     return into_mart(arrivals, mart, apply)
 
@@ -93,7 +93,7 @@ def track_visits(orders: DataFrame, source: LabSource, mart: Mart, window: LoadW
     def apply(batch: DataFrame, stamp: datetime) -> None:
         arrived = pseudonymized_orders(source.replacing({schemas.ORDERS: batch}), window)
         arrived = arrived.withColumnRenamed("creationtimestamp", "created_at").select(*VISIT_ORDERS.columns)
-        unseen = mart.merge(VISIT_ORDERS, arrived.distinct(), stamp, keys=batch.selectExpr("id AS order_id"))
+        unseen = mart.merge(VISIT_ORDERS, arrived.distinct(), stamp, TouchedKeys(batch, "id"))
         additions = mart.read_load(VISIT_ORDERS, unseen).select(
             "patient_pseudo_id",
             elapsed(timestamp_literal(datetime.min), F.col("created_at"), VISIT_GAP).alias("period"),
@@ -102,9 +102,10 @@ def track_visits(orders: DataFrame, source: LabSource, mart: Mart, window: LoadW
             F.lit(1).alias("order_count"),
             F.col("order_id").alias("first_order_id"),
         )
-        stored = rows_of_touched(mart.read(VISIT_PARTS).drop(UPDATED_AT), additions, "patient_pseudo_id")
+        patients = TouchedKeys(additions, "patient_pseudo_id")
+        stored = mart.read_around(VISIT_PARTS, patients, "patient_pseudo_id").drop(UPDATED_AT)
         parts = _combine(stored.unionByName(additions), "period")
-        mart.log.commit([unseen, mart.merge(VISIT_PARTS, parts, stamp, keys=additions)])
+        mart.log.commit([unseen, mart.merge(VISIT_PARTS, parts, stamp, patients)])
 
     return into_mart(orders, mart, apply)
 
