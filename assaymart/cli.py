@@ -13,9 +13,10 @@ from assaymart.estimates import patients, values
 from assaymart.mart.log import utc_now
 from assaymart.mart.results import Results, StoredResults
 from assaymart.mart.store import Mart
+from assaymart.mart.tables import STORED_TABLES
 from assaymart.models import age_curves, blood, mixups, patterns
 from assaymart.operations import analysers
-from assaymart.plans import maintenance, publishing, refresh, rotation
+from assaymart.plans import delivery, maintenance, publishing, refresh, rotation
 from assaymart.quality import mart_checks, result_checks
 from assaymart.session import build_session
 from assaymart.settings import FIRST_WATERMARK, OVERLAP, RETRY_DELAY
@@ -116,9 +117,15 @@ def _report(mart: Mart, options: argparse.Namespace) -> None:
     REPORTS[options.name](StoredResults(mart)).write.parquet(options.output)
 
 
-def _compact(mart: Mart, _: argparse.Namespace) -> None:
-    """Fold each table's loads into one."""
-    maintenance.compact(mart)
+def _deliver(mart: Mart, options: argparse.Namespace) -> None:
+    """Upsert the rows changed since the last delivery into the tables of a relational database."""
+    for table in STORED_TABLES:
+        delivery.deliver(mart, table, _database(options.database), f"{options.schema}.{table.name}")
+
+
+def _compact(mart: Mart, options: argparse.Namespace) -> None:
+    """Fold each table's recent loads into one."""
+    maintenance.compact(mart, fully=options.fully)
 
 
 def _status(mart: Mart, _: argparse.Namespace) -> None:
@@ -132,11 +139,14 @@ def _unlock(mart: Mart, _: argparse.Namespace) -> None:
 
 
 def _source(mart: Mart, options: argparse.Namespace) -> LabSource:
-    if not options.source.startswith("jdbc:"):
-        return LabSource.from_folder(mart.spark, options.source)
+    if options.source.startswith("jdbc:"):
+        return _database(options.source).as_source(mart.spark, dict(options.table))
+    return LabSource.from_folder(mart.spark, options.source)
+
+
+def _database(url: str) -> Database:
     variables = {"user": "ASSAYMART_DB_USER", "password": "ASSAYMART_DB_PASSWORD"}
-    credentials = {name: os.environ[variable] for name, variable in variables.items() if variable in os.environ}
-    return Database(options.source, credentials).as_source(mart.spark, dict(options.table))
+    return Database(url, {name: os.environ[variable] for name, variable in variables.items() if variable in os.environ})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -150,6 +160,9 @@ def _parser() -> argparse.ArgumentParser:
         "--since": dict(type=datetime.fromisoformat, default=FIRST_WATERMARK, help="default: %(default)s"),
         "--overlap": dict(type=lambda hours: timedelta(hours=float(hours)), default=OVERLAP, metavar="HOURS"),
         "--years": dict(type=int, nargs="+", help="publish only these years again"),
+        "--database": dict(required=True, help="a JDBC URL"),
+        "--schema": dict(default="mart", help="where the database keeps the tables; default: %(default)s"),
+        "--fully": dict(action="store_true", help="rewrite the whole tables"),
         "--with-audit": dict(action="store_true", help="also look for identities in the orders' audit trail"),
     }
     load = ("--source", "--table", "--run-time")
@@ -163,7 +176,8 @@ def _parser() -> argparse.ArgumentParser:
         _export: ("--output",),
         _validate: ("--output",),
         _report: ("name", "--output"),
-        _compact: (),
+        _deliver: ("--database", "--schema"),
+        _compact: ("--fully",),
         _status: (),
         _unlock: (),
     }

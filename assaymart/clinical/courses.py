@@ -94,7 +94,7 @@ def episodes(results: Results) -> DataFrame:
 
 
 def followups(results: Results, within: timedelta = timedelta(days=30)) -> DataFrame:
-    """For every flagged result, the first strictly later result of the parameter ``within`` a period, and its outcome."""
+    """For every flagged result, its parameter's first strictly later result ``within`` a period, and the outcome."""
     # Looking ahead is looking back along a timeline that runs the other way.
     countdown = elapsed(F.col("collected_at"), timestamp_literal(EXTRACT_TIME), timedelta.resolution)
     rows = materialize(known_results(results, "flag")).withColumns(

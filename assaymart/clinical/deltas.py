@@ -81,7 +81,7 @@ def text_deltas(cases: DataFrame) -> DataFrame:
     name, current, previous = F.col("parametr_name"), F.col("current_text"), F.col("previous_text")
     return (
         paired.withColumn("earlier", F.from_json("previous.panel", _TEXT_PANEL_TYPE))
-        .select("case_id", "earlier", F.explode(F.from_json("panel", _TEXT_PANEL_TYPE)).alias("parametr_name", "result"))
+        .select("*", F.explode(F.from_json("panel", _TEXT_PANEL_TYPE)).alias("parametr_name", "result"))
         .where(F.map_contains_key("earlier", name))
         .select(
             "case_id",

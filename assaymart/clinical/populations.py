@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 from assaymart.functions.documents import flag_count, panel_value
 from assaymart.functions.rules import HIGH, LOW, finding
 from assaymart.mart.results import Results
-from assaymart.operators.distributions import centred_rank, distribution
-from assaymart.operators.joins import join_on
-from assaymart.operators.pairs import item_pairs
+from assaymart.operators.correlations import spearman
 from assaymart.settings import BLOOD_COUNT_CODE
 from assaymart.sources.scratch import materialize
 
@@ -64,36 +62,15 @@ def abnormal_shares(results: Results) -> DataFrame:
 
 def rank_correlations(results: Results, least_orders: int = 30) -> DataFrame:
     """Spearman's coefficient of every two parameters that were measured together on at least ``least_orders``."""
-    orders = (
+    values = (
         results.entries("order_id", "parametr_name", "case_id", "value")
         .dropna(subset="value")
         .groupBy("order_id", "parametr_name")
         .agg(F.max_by("value", "case_id").alias("value"))
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list(F.struct("parametr_name", "value"))).alias("results"))
-    )
-    orders = materialize(orders.drop("order_id"))
-    # A value's rank depends on the partner, because only the orders that have both parameters are ranked.
-    partnered = (
-        orders.select(F.inline("results"), F.col("results.parametr_name").alias("partners"))
-        .withColumn("partner", F.explode("partners"))
-        .where(F.col("partner") != F.col("parametr_name"))
-    )
-    ranks = materialize(
-        distribution(partnered, ["parametr_name", "partner"], "value")
-        .where(F.col("group_size") >= least_orders)
-        .select("parametr_name", "partner", "value", centred_rank().alias("rank"))
-    )
-    names = ["parameter_a", "parameter_b"]
-    pairs = item_pairs(orders, "results").select("a.parametr_name", "b.parametr_name", "a.value", "b.value")
-    pairs = pairs.toDF(*names, "value_a", "value_b")
-    pairs = join_on(pairs, ranks.toDF(*names, "value_a", "rank_a"), [*names, "value_a"])
-    pairs = join_on(pairs, ranks.toDF(*reversed(names), "value_b", "rank_b"), [*names, "value_b"])
-    a, b = F.col("rank_a"), F.col("rank_b")
-    return pairs.groupBy(*names).agg(
-        F.count("*").alias("order_count"),
-        F.try_divide(F.sum(a * b), F.sqrt(F.sum(a * a) * F.sum(b * b))).alias("correlation"),
     )
+    correlations = spearman(values, "order_id", "parametr_name", "value")
+    named = correlations.toDF("parameter_a", "parameter_b", "order_count", "correlation")
+    return named.where(F.col("order_count") >= least_orders)
 
 
 def frequent_findings(results: Results, least_percent: int = 1, least_orders: int = 5) -> DataFrame:

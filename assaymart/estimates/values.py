@@ -1,7 +1,5 @@
 """Estimated percentiles of results, and the keys that dominate the source."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +7,12 @@ from assaymart.functions.identity import natural_key_hash
 from assaymart.functions.numbers import VALUE_TYPE
 from assaymart.functions.rules import order_identity
 from assaymart.mart.results import Results
+from assaymart.operators.frequencies import heavy_keys
 from assaymart.sources.lab import LabSource
 
 QUANTILES = {"p025": 0.025, "p500": 0.5, "p975": 0.975}
 # A quantile is off by one part in this many of the group's rows at most.
 _QUANTILE_ACCURACY = 2_000
-# With this many counters, an estimated count is off by less than 0.1 percent of all rows.
-_TRACKED_KEYS = 4_000
 # Keys are reported from midway between the 1 percent that must be found and the 0.5 percent that must not.
 _REPORTED_SHARE = 0.0075
 
@@ -45,26 +42,15 @@ def percentiles_by_age(results: Results) -> DataFrame:
 
 def dominant_keys(source: LabSource) -> DataFrame:
     """The lines, birth dates and identities that hold about 1 percent of their table's rows or more."""
-    identities = heavy_keys(source.orders, order_identity())
-    kinds = {
-        "orderline": heavy_keys(source.measurements, F.col("measureorderline_id")),
-        "birthdate": heavy_keys(source.orders, F.col("birthdate")),
-        "identity": identities.withColumn("key_value", natural_key_hash(F.col("key_value"))),
-    }
-    return reduce(DataFrame.union, (keys.select(F.lit(kind).alias("key_kind"), "*") for kind, keys in kinds.items()))
+    value = F.col("key_value")
 
+    def report(kind: str, rows: DataFrame, key: Column, shown: Column) -> DataFrame:
+        return heavy_keys(rows, key, _REPORTED_SHARE).select(
+            F.lit(kind).alias("key_kind"), shown.cast("string").alias("key_value"), "estimated_rows", "total_rows"
+        )
 
-def heavy_keys(rows: DataFrame, key: Column) -> DataFrame:
-    """The frequent non-null values of ``key``, from one pass that keeps a fixed number of counters."""
-    most = F.lit(int(1 / _REPORTED_SHARE) * 2)
     return (
-        rows.select(key.alias("key"))
-        .dropna()
-        .agg(
-            F.call_function("approx_top_k", F.col("key"), most, F.lit(_TRACKED_KEYS)).alias("top"),
-            F.count("*").alias("total_rows"),
-        )
-        .select(F.inline("top"), "total_rows")
-        .where(F.col("count") >= F.col("total_rows") * _REPORTED_SHARE)
-        .select(F.col("item").cast("string").alias("key_value"), F.col("count").alias("estimated_rows"), "total_rows")
+        report("orderline", source.measurements, F.col("measureorderline_id"), value)
+        .union(report("birthdate", source.orders, F.col("birthdate"), value))
+        .union(report("identity", source.orders, order_identity(), natural_key_hash(value)))
     )

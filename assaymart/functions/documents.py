@@ -21,6 +21,9 @@ PANEL_TYPE = (
 HISTORY_TYPE = f"array<struct<collected_at: timestamp_ntz, indices: {PANEL_TYPE}>>"
 DELTAS_TYPE = f"map<string, {PERCENT_TYPE}>"
 
+# By default Spark leaves null fields out of JSON and cuts times to milliseconds.
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def result_record(fields: Iterable[str] = RESULT_FIELDS) -> Column:
     """The panel record of a measurement row. ``ref_range`` always has two elements, either of which may be null."""

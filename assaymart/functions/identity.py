@@ -14,8 +14,8 @@ def clean_name(name: Column) -> Column:
 def identity_key(first: Column, last: Column, middle: Column, birthdate: Column) -> Column:
     """The text ``first|last|middle|yyyy-MM-dd`` of the cleaned names; only the middle name may be missing."""
     bar = F.lit("|")
-    middle = F.coalesce(middle, F.lit(""))
-    return F.concat(clean_name(first), bar, clean_name(last), bar, clean_name(middle), bar, birthdate.cast("string"))
+    names = F.concat(F.trim(first), bar, F.trim(last), bar, F.trim(F.coalesce(middle, F.lit(""))), bar)
+    return F.concat(F.lower(names), birthdate.cast("date").cast("string"))
 
 
 def natural_key_hash(key: Column) -> Column:

@@ -57,15 +57,15 @@ class Linkage:
             sides = records.select(F.col("record_id").alias(f"{side}_id"), F.struct("*").alias(side))
             pairs = join_on(pairs, sides, [f"{side}_id"])
         # Links lead from a rarer spelling to a better established patient, so they cannot form a cycle.
-        comparisons = materialize(
-            pairs.where("other.pseudonym IS NOT NULL AND other.standing < own.standing").select(
-                F.col("own.standing").alias("own"),
-                F.col("other.standing").alias("other"),
-                F.col("own.orders").alias("own_orders"),
-                F.col("other.orders").alias("other_orders"),
-                _compare("own", "other").alias("outcomes"),
-            )
+        comparisons = pairs.where("other.pseudonym IS NOT NULL AND other.standing < own.standing").select(
+            F.col("own.standing").alias("own"),
+            F.col("other.standing").alias("other"),
+            F.col("own.orders").alias("own_orders"),
+            F.col("other.orders").alias("other_orders"),
+            _compare("own", "other").alias("outcomes"),
         )
+        # Twins agree in everything else, which weights that treat fields as independent would take for one person.
+        comparisons = materialize(comparisons).where(F.col("outcomes")[FIELDS.index("first")] != _DIFFERENT)
         two_people = _rates(*_count_outcomes(_random_comparisons(records, record_count), F.count("*")))
         prior_odds = (record_count + repeats) / max(patient_count, 1) ** 2
         one_person = _learn_rates(*_count_outcomes(comparisons, F.sum("own_orders")), two_people, repeats, prior_odds)
@@ -102,7 +102,7 @@ class Linkage:
             .withColumn("odds", odds)
             .groupBy(F.col("own").alias("standing"))
             .agg(F.max(F.struct("odds", "other", "match_weight")).alias("best"), F.sum("odds").alias("all_odds"))
-            .selectExpr("standing", "best.other", "best.match_weight", "best.odds / (1 + all_odds) AS match_probability")
+            .selectExpr("standing", "best.*", "best.odds / (1 + all_odds) AS match_probability")
             .where(F.col("match_probability") > 0.5)
         )
         roots = self.records.selectExpr("standing AS component", "pseudonym AS linked_pseudonym")
@@ -184,7 +184,8 @@ def _candidates(records: DataFrame, crowd: int) -> DataFrame:
 def _compare(one: str, other: str) -> Column:
     """The outcome of each of ``FIELDS`` for two record structs."""
     a, b = F.col(one), F.col(other)
-    is_swapped = F.coalesce(((a["first"] == b["last"]) | (a["last"] == b["first"])) & (b["first"] != b["last"]), F.lit(False))
+    is_crossed = (a["first"] == b["last"]) | (a["last"] == b["first"])
+    is_swapped = (is_crossed & (b["first"] != b["last"])).eqNullSafe(True)
     first, last = (F.when(is_swapped, b[x]).otherwise(b[y]) for x, y in (("last", "first"), ("first", "last")))
     return F.array(
         _compare_names(a["first"], first),
@@ -205,10 +206,10 @@ def _compare_names(a: Column, b: Column) -> Column:
 
 
 def _is_near_date(a: Column, b: Column) -> Column:
-    """One of year, month and day differs, or month and day are exchanged."""
+    """The dates lie within a month, or differ in only one of year, month and day, or have the last two exchanged."""
     parts_a, parts_b = F.split(a, "-"), F.split(b, "-")
     differing = F.size(F.array_remove(F.zip_with(parts_a, parts_b, lambda x, y: x == y), True))
-    return (differing == 1) | (F.sort_array(parts_a) == F.sort_array(parts_b))
+    return (F.abs(F.datediff(a, b)) <= 31) | (differing == 1) | (F.sort_array(parts_a) == F.sort_array(parts_b))
 
 
 def _outcome(a: Column, b: Column, is_close: Column | bool = False, is_initial: Column | bool = False) -> Column:
@@ -225,7 +226,7 @@ def _random_comparisons(records: DataFrame, record_count: int) -> DataFrame:
 
 
 def _count_outcomes(comparisons: DataFrame, amount: Column) -> tuple[np.ndarray, np.ndarray]:
-    """Indicators by combination, field and outcome, and the amount of each of the few thousand possible combinations."""
+    """The combinations of outcomes, of which there are a few thousand at most, as indicators with their amounts."""
     counted = sorted(comparisons.groupBy("outcomes").agg(amount).collect())
     outcomes = np.array([outcomes for outcomes, _ in counted]).reshape(-1, len(FIELDS))
     return outcomes[:, :, None] == np.arange(len(OUTCOMES)), np.array([amount for _, amount in counted], dtype=float)

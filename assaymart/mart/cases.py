@@ -76,5 +76,7 @@ def load_cases(mart: Mart, window: LoadWindow) -> list[Load]:
     measurements = mart.read(MEASUREMENTS)
     if not mart.is_all_changed(MEASUREMENTS, window):
         measurements = touched.rows_of(measurements, "orderline_id")
-    cases = attach_demographics(build_panels(measurements), mart.read(PATIENTS))
+    pseudonyms = TouchedKeys(measurements.select("patient_pseudo_id").distinct(), "patient_pseudo_id")
+    patients = mart.read_around(PATIENTS, pseudonyms, "patient_pseudo_id")
+    cases = attach_demographics(build_panels(measurements), patients)
     return [mart.merge(CASES, cases, window.end, touched)]

@@ -49,7 +49,7 @@ class Load:
     folder: str
     number: int
     run_time: datetime
-    inserted: int
+    inserted: int = 0
     updated: int = 0
     rewritten: bool = False
 
@@ -111,19 +111,20 @@ class LoadLog:
             self.commit(marks=missing)
 
     def rewind(self, now: datetime, watermark: datetime = FIRST_WATERMARK) -> None:
-        """Set every watermark back, so that the next run reads everything after it again."""
-        self.commit(marks={target: Mark(watermark, now) for target in self.marks})
+        """Set every later watermark back, so that the next run reads everything after it again."""
+        later = [target for target, mark in self.marks.items() if mark.last_watermark > watermark]
+        self.commit(marks=dict.fromkeys(later, Mark(watermark, now)))
 
     def advance_watermark(self, target: str, run_time: datetime, loads: Sequence[Load]) -> None:
         """Commit a step: its loads, and the run time as the new watermark, even if nothing was loaded."""
         self.commit(loads, marks={target: Mark(run_time, run_time)})
 
     def commit(
-        self, loads: Sequence[Load] = (), marks: Mapping[str, Mark] | None = None, replacing: Sequence[str] = ()
+        self, loads: Sequence[Load] = (), marks: Mapping[str, Mark] | None = None, replacing: Sequence[Load] = ()
     ) -> None:
-        """Add loads and marks in one step. The earlier loads of the targets in ``replacing`` cease to count."""
+        """Add loads and marks in one step. The loads in ``replacing`` cease to count."""
         self._refuse_if_locked()
-        kept = [load for load in self.loads if load.target not in replacing]
+        kept = [load for load in self.loads if load not in replacing]
         added = [load for load in loads if load.inserted or load.updated]
         self._append({**self.marks, **(marks or {})}, kept + added, self._holds_lock, committed=loads)
 
@@ -131,7 +132,7 @@ class LoadLog:
         """Switch ``targets`` to the loads and marks of a mart that lies in ``subfolder`` of this one."""
         loads = [replace(load, folder=f"{subfolder}/{load.folder}") for load in other.loads if load.target in targets]
         marks = {target: mark for target, mark in other.marks.items() if target in targets}
-        self.commit(loads, marks, replacing=targets)
+        self.commit(loads, marks, replacing=[load for load in self.loads if load.target in targets])
 
     @contextmanager
     def exclusive(self) -> Iterator[None]:

@@ -13,7 +13,7 @@ from assaymart.mart.log import Load
 from assaymart.mart.store import Mart
 from assaymart.mart.tables import MEASUREMENTS, ORDER_MAP, UPDATED_AT
 from assaymart.operators.incremental import LoadWindow
-from assaymart.operators.joins import TouchedKeys, join_on, rows_of_touched
+from assaymart.operators.joins import TouchedKeys, join_on, rows_of_touched, salted_join
 from assaymart.sources import schemas
 from assaymart.sources.lab import LabSource
 from assaymart.sources.scratch import materialize
@@ -101,10 +101,10 @@ def attach_analyser(source: LabSource, measurements: DataFrame) -> DataFrame:
 def attach_header(measurements: DataFrame, headers: DataFrame) -> DataFrame:
     """Join measurements to the header of their line, dropping those without one.
 
-    Measurements compress so well that Spark, judging by file size, would broadcast them. The sort-merge join also
-    leaves the rows ordered by line, which later runs use to skip row groups.
+    A standing control line can own a large share of all measurements. The join also leaves the rows ordered by
+    line, which later runs use to skip row groups.
     """
-    return join_on(measurements, headers.hint("merge"), ["orderline_id"])
+    return salted_join(measurements, headers, "orderline_id", "measurecontext_id")
 
 
 def denormalize(source: LabSource, measurements: DataFrame, headers: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import replace
 from datetime import datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assaymart.functions.times import timestamp_literal
@@ -95,14 +95,27 @@ class Mart:
         """Write a whole table anew, keeping each row's ``updated_at``, of which none may be after ``run_time``."""
         return replace(self._write(table, with_action(rows, INSERTED), run_time), rewritten=True)
 
+    def fold(self, table: Table, loads: Sequence[Load]) -> Load:
+        """Write one load that can take the place of a table's last ``loads``, sorted by key."""
+        versions = Window.partitionBy(*table.key)
+        rows = (
+            self._scan(table, loads)
+            .repartitionByRange(*table.key)
+            .withColumn("is_newest", F.col(_LOAD_NUMBER) == F.max(_LOAD_NUMBER).over(versions))
+            .withColumn(ACTION, F.min_by(ACTION, _LOAD_NUMBER).over(versions))
+            .where("is_newest")
+        )
+        return replace(self._write(table, rows, loads[-1].run_time), rewritten=True)
+
     def _write(self, table: Table, rows: DataFrame, run_time: datetime) -> Load:
         number = max((load.number + 1 for load in self.log.loads_of(table.target)), default=0)
-        folder = f"{table.name}/{run_time:%Y%m%dT%H%M%S}-{uuid4().hex}"
-        tally = Observation()
-        counts = (F.expr(f"count_if({ACTION} = '{action}') AS {action}") for action in (INSERTED, UPDATED))
-        stored = rows.select(*table.columns, UPDATED_AT, ACTION, F.lit(number).alias(_LOAD_NUMBER))
-        stored.observe(tally, *counts).write.parquet(f"{self.location}/{folder}")
-        return Load(table.target, folder, number, run_time, **tally.get)
+        load = Load(table.target, f"{table.name}/{run_time:%Y%m%dT%H%M%S}-{uuid4().hex}", number, run_time)
+        stored = rows.selectExpr(*table.columns, UPDATED_AT, ACTION, f"{number} AS {_LOAD_NUMBER}")
+        stored.write.parquet(f"{self.location}/{load.folder}")
+        # Counted from the files. An Observation would save this pass, but its metrics can be lost on a busy cluster,
+        # and in Spark 4.1 it leaves the session unable to run MLlib classifiers.
+        counts = (f"count_if({ACTION} = '{action}') AS {action}" for action in (INSERTED, UPDATED))
+        return replace(load, **self._scan(table, [load]).selectExpr(*counts).collect()[0].asDict())
 
     def _current(self, table: Table, loads: Sequence[Load]) -> DataFrame:
         """Only corrections supersede a row. They are few and the log has counted them, so the table is not shuffled."""

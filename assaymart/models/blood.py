@@ -11,7 +11,17 @@ from assaymart.clinical.populations import BLOOD_PARAMETERS, blood_counts
 from assaymart.functions.times import DAY, elapsed
 from assaymart.mart.history import timelines
 from assaymart.mart.results import Results
-from assaymart.models.learning import TEST, TRAIN, clipped, logistic_scores, split_by_time, training_rows, usual_ranges
+from assaymart.models.learning import (
+    TEST,
+    TRAIN,
+    clipped,
+    fit_logistic,
+    linear_term,
+    probability,
+    split_by_time,
+    training_rows,
+    usual_ranges,
+)
 from assaymart.operators.asof import strictly_before
 from assaymart.operators.joins import join_on
 from assaymart.operators.series import Reach, previous_row, total
@@ -38,18 +48,21 @@ def sex_scores(results: Results) -> DataFrame:
         .withColumn("split", F.when(F.col("sex").isin(MALE, FEMALE), by_patient).otherwise("unlabelled"))
         .drop("low_flags", "high_flags")
     )
-    values = [
-        F.zeroifnull((clipped(F.col(name), low, high) - median) * (4 / (high - low) if high > low else 0.0))
+    scaled = {
+        name: F.zeroifnull((clipped(F.col(name), low, high) - median) * (4 / (high - low) if high > low else 0.0))
         for name, (low, median, high) in usual_ranges(training_rows(cases), [*names, "age_years"]).items()
-    ]
-    is_child = F.zeroifnull((F.col("age_years") < _PUBERTY).cast("double"))
-    terms = F.concat("values", F.transform("values", lambda v: v * v), F.transform("values", lambda v: v * is_child))
-    cases = cases.withColumn("values", F.array(*values)).withColumn("features", array_to_vector(terms))
+    }
+    terms = [term for name in scaled for term in (name, f"{name} * {name}", f"IF(is_child, {name}, 0)")]
+    cases = cases.withColumns({"is_child": F.col("age_years") < _PUBERTY, **scaled})
+    cases = cases.withColumn("terms", F.array(*map(F.expr, terms)))
 
     train = training_rows(cases)
     weights = train.groupBy("patient_pseudo_id").agg((1 / F.count("*")).alias("weight"))
-    examples = join_on(train, weights, ["patient_pseudo_id"]).withColumn("label", (F.col("sex") == MALE).cast("double"))
-    return logistic_scores(examples, cases, penalty=2.0).select("case_id", "sex", "split", "score")
+    examples = join_on(train, weights, ["patient_pseudo_id"]).select(
+        array_to_vector("terms").alias("features"), (F.col("sex") == MALE).cast("double").alias("label"), "weight"
+    )
+    score = probability(linear_term("terms", *fit_logistic(examples, penalty=2.0)))
+    return cases.select("case_id", "sex", "split", score.alias("score"))
 
 
 def expected_haemoglobin(results: Results, cutoff: datetime) -> DataFrame:
@@ -77,11 +90,12 @@ def expected_haemoglobin(results: Results, cutoff: datetime) -> DataFrame:
     novelty = 1 / F.sqrt("earlier")
     terms = [last, mean, sex, (last - mean) * recency]
     rows = materialize(rows.withColumn("terms", F.array(*terms, *(term * novelty for term in terms))))
-    rows = rows.withColumn("features", array_to_vector("terms"))
 
-    if training_rows(rows).agg(F.stddev("label")).collect()[0][0]:
-        model = LinearRegression(solver="normal", regParam=0.1).fit(training_rows(rows))
-        rows = model.transform(rows).withColumn("predicted_hgb", F.col("prediction") + median)
-    else:
-        rows = rows.withColumn("predicted_hgb", F.col("previous.hgb").cast("double"))
-    return rows.select("case_id", "hgb", F.col("previous.hgb").alias("previous_hgb"), "split", "predicted_hgb")
+    predicted = F.col("previous.hgb").cast("double")
+    examples = training_rows(rows).select(array_to_vector("terms").alias("features"), "label")
+    if examples.agg(F.stddev("label")).collect()[0][0]:
+        model = LinearRegression(solver="normal", regParam=0.1).fit(examples)
+        predicted = linear_term("terms", model.intercept + median, model.coefficients.toArray().tolist())
+    return rows.select(
+        "case_id", "hgb", F.col("previous.hgb").alias("previous_hgb"), "split", predicted.alias("predicted_hgb")
+    )

@@ -1,19 +1,20 @@
 """Which newly stored values will later be corrected."""
 
+import json
 from datetime import datetime
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaymart.models.learning import TRAIN, logistic_scores, split_by_time
+from assaymart.models.learning import TRAIN, fit_logistic, probability, split_by_time
 from assaymart.operators.grouping import first_per_key
 from assaymart.operators.joins import join_on
 from assaymart.sources import schemas
 from assaymart.sources.lab import LabSource
 from assaymart.sources.scratch import materialize
 
-_FEATURE_SLOTS = 2**12
+_WITH_NULLS = {"ignoreNullFields": "false"}
 
 
 def correction_risk(source: LabSource, cutoff: datetime) -> DataFrame:
@@ -41,11 +42,13 @@ def correction_risk(source: LabSource, cutoff: datetime) -> DataFrame:
 
     # What is far from the range differs by parameter, and matters more for typed values.
     terms = [*([name] for name in traits), ["parameter", "magnitude"], ["manual", "magnitude"]]
-    texts = {f"term_{i}": F.to_json(F.struct(*term)) for i, term in enumerate(terms)}
-    hasher = FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=list(texts), outputCol="features")
-    kinds = hasher.transform(kinds.withColumns(texts))
-    examples = kinds.select("features", F.posexplode("outcomes").alias("label", "weight")).where(F.col("weight") > 0)
-    scores = logistic_scores(examples, kinds, penalty=3.0).select(*traits, "score")
+    kinds = kinds.withColumn("terms", F.array(*(F.to_json(F.struct(*term), _WITH_NULLS) for term in terms)))
+    encoder = CountVectorizer(inputCol="terms", outputCol="features").fit(kinds)
+    examples = encoder.transform(kinds).select("features", F.posexplode("outcomes").alias("label", "weight"))
+    intercept, coefficients = fit_logistic(examples.where(F.col("weight") > 0), penalty=3.0)
+    effects = F.from_json(F.lit(json.dumps(dict(zip(encoder.vocabulary, coefficients)))), "map<string, double>")
+    log_odds = F.aggregate("terms", F.lit(intercept), lambda sum_, term: sum_ + F.zeroifnull(effects[term]))
+    scores = kinds.select(*traits, probability(log_odds).alias("score"))
     return join_on(rows, scores, list(traits), "left").select("measurecontext_id", "corrected", "split", "score")
 
 

@@ -1,10 +1,10 @@
 """What the supervised models share."""
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,16 +35,28 @@ def clipped(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value.cast("double"))
 
 
-def logistic_scores(examples: DataFrame, rows: DataFrame, penalty: float) -> DataFrame:
-    """Add to ``rows`` the probability ``score``, learned from examples with ``features``, ``label`` and ``weight``.
+def fit_logistic(examples: DataFrame, penalty: float) -> tuple[float, list[float]]:
+    """The intercept and coefficients of a ridge logistic regression on ``features``, ``label`` and ``weight``.
 
-    Unless both outcomes occur among the examples, all rows get their smoothed base rate.
+    Unless both outcomes occur among the examples, there are no coefficients and the intercept is the smoothed base
+    rate. Callers turn the numbers into a plain expression, so scoring a large table needs no model object.
     """
-    totals = examples.agg(F.zeroifnull(F.sum(F.col("weight") * F.col("label"))), F.zeroifnull(F.sum("weight")))
-    positives, count = totals.collect()[0]
-    if positives in (0, count):
-        return rows.withColumn("score", F.lit((positives + 1) / (count + 2)))
+    totals = examples.selectExpr("zeroifnull(sum(weight * label))", "zeroifnull(sum(weight * (1 - label)))")
+    positives, negatives = totals.collect()[0]
+    if not positives or not negatives:
+        return math.log((positives + 1) / (negatives + 1)), []
     model = LogisticRegression(
-        weightCol="weight", regParam=penalty / count, standardization=False, maxIter=30, tol=1e-4
+        weightCol="weight", regParam=penalty / (positives + negatives), standardization=False, maxIter=30, tol=1e-4
     ).fit(examples)
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+    return model.intercept, model.coefficients.toArray().tolist()
+
+
+def linear_term(features: str, intercept: float, coefficients: Sequence[float]) -> Column:
+    """The intercept plus the product of the coefficients with an array column."""
+    products = (f"{features}[{index}] * {coefficient}D" for index, coefficient in enumerate(coefficients))
+    return F.expr(" + ".join([f"{intercept}D", *products]))
+
+
+def probability(log_odds: Column) -> Column:
+    """The logistic function."""
+    return 1 / (1 + F.exp(-log_odds))

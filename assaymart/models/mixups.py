@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from assaymart.clinical.courses import known_results
 from assaymart.mart.history import timelines
 from assaymart.mart.results import Results
+from assaymart.models.learning import probability
 from assaymart.operators.asof import top_n_before
 from assaymart.operators.joins import join_on
 from assaymart.sources.scratch import materialize
@@ -53,7 +54,7 @@ def mixup_scores(results: Results, mixup_rate: float = 0.002) -> DataFrame:
             F.max(F.struct("evidence", "parametr_name"))["parametr_name"].alias("telltale"),
             F.sum("evidence").alias("score"),
         )
-        .withColumn("mixup_probability", 1 / (1 + F.exp(-log_odds)))
+        .withColumn("mixup_probability", probability(log_odds))
         .withColumn("is_suspect", log_odds > 0)
     )
 

@@ -27,7 +27,7 @@ def look_alikes(results: Results, k: int = 5) -> DataFrame:
 def clusters(results: Results, k: int = 5) -> DataFrame:
     """Each complete blood count's group by k-means, and its distance from the mean of that group."""
     points = _standardised(_log_profiles(results))
-    if points.isEmpty():
+    if points.count() < 2:
         return points.select("case_id", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
     points = points.withColumn("features", array_to_vector("vector"))
     model = KMeans(predictionCol="cluster_id", k=k, maxIter=100, tol=2e-3, seed=0).fit(points)

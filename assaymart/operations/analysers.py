@@ -119,7 +119,7 @@ def bias(results: Results) -> DataFrame:
     equations = (
         patients.withColumn("own", F.explode("analysers"))
         .withColumn("other", F.explode("analysers"))
-        .groupBy(*_MEASURAND, F.col("own.analyser_id").alias("analyser_id"), F.col("other.analyser_id").alias("other_id"))
+        .groupBy(*_MEASURAND, "own.analyser_id", F.col("other.analyser_id").alias("other_id"))
         .agg(
             F.sum("own.n").alias("results"),
             F.expr("sum(own.n / patient_n * other.n)").alias("overlap"),

@@ -56,8 +56,8 @@ def violations(controls: DataFrame) -> DataFrame:
     zone, earlier = F.col("zone"), F.col("earlier")
     last_two, last_ten = F.array(zone, F.zeroifnull(F.get(earlier, 0))), F.array_append(earlier, zone)
     return (
-        series.preceding("earlier", zone, _RUN_LENGTH - 1)
-        .rows.select(
+        series.look_back("earlier", zone, _RUN_LENGTH - 1)
+        .select(
             *controls.columns,
             (F.abs(zone) == 3).alias("beyond_3s"),
             _all_reach(last_two, 2).alias("two_beyond_2s"),

@@ -14,13 +14,9 @@ def strictly_before(series: Series, **aggregates: Running) -> DataFrame:
 
 def latest_before(series: Series, name: str, item: Column) -> DataFrame:
     """A backward as-of join of a series with itself: add the struct ``item`` of the last strictly earlier row."""
-    return strictly_before(series, **{name: previous_row(item)})
+    return top_n_before(series, name, item, 1).withColumn(name, F.get(name, 0))
 
 
 def top_n_before(series: Series, name: str, item: Column, n: int) -> DataFrame:
-    """Add the array of ``item`` for the ``n`` last strictly earlier rows, newest first.
-
-    ``item`` is a struct that holds the series' time column under its own name.
-    """
-    previous_time = F.get(name, 0)[series.order[0]]
-    return series.preceding(name, item, n).level_ties(previous_time, name).rows
+    """Add the array of the struct ``item`` for the ``n`` last strictly earlier rows, newest first."""
+    return series.look_back(name, item, n, skip_ties=True)

@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours of vectors with up to five dimensions.
+"""Approximate nearest neighbours of low-dimensional vectors.
 
 The points are sorted along a few Z-order curves, each through a differently rotated and shifted space, and compared
 with the points around them on each curve (Zhang, Li and Jestes, "Efficient Parallel kNN Joins for Large Data in
@@ -8,15 +8,17 @@ are fixed however the points cluster.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaymart.operators.grouping import top_per_key
 from assaymart.operators.joins import join_on
 from assaymart.operators.series import Reach, Series, next_row, previous_row, total
+from assaymart.session import shuffle_partitions
 from assaymart.sources.scratch import materialize
 
 _POINT = ["id", "owner", "vector"]
+_GROUP = ["curve", "stretch", "tile"]
 _CURVES = 4
 _STRETCH = 1024
 # The curves run through the cube from minus to plus this extent; points beyond it are placed on its faces.
@@ -30,23 +32,32 @@ def nearest_neighbours(points: DataFrame, dimensions: int, k: int) -> DataFrame:
     fewer than ``k`` only if there are no more.
     """
     # An owner's copies of one vector have the same neighbours, and no more than k of them can be anyone's.
-    distinct = materialize(top_per_key(points, ["owner", "vector"], ["id"], k, "copy"))
-    reserve = _reserve(distinct, k)
+    distinct = top_per_key(points, ["owner", "vector"], ["id"], k, "copy")
+    # What follows is heavy on few bytes, so it is spread over all partitions instead of being left to their size.
+    partitions = shuffle_partitions(points.sparkSession)
+    on_curves = materialize(_on_curves(distinct.repartition(partitions, "id"), dimensions))
+    reserve = _reserve(points, k)
 
     def search(stretch: pd.DataFrame) -> pd.DataFrame:
         pool = pd.concat([stretch, reserve]).drop_duplicates("id")
         ids, vectors, owners = pool["id"].to_numpy(), np.stack(pool["vector"]), pd.factorize(pool["owner"])[0]
-        gaps = (vectors**2).sum(axis=1) - 2 * vectors[: len(stretch)] @ vectors.T
-        gaps[owners[: len(stretch), None] == owners] = np.inf
-        best = np.argpartition(gaps, min(k, len(pool)) - 1, axis=1)[:, :k]
-        seeker, match = np.arange(len(stretch)).repeat(best.shape[1]), best.ravel()
+        centred, seekers = (vectors - vectors[0]).astype("float32"), np.arange(len(stretch))
+        gaps = centred[seekers] @ (-2 * centred.T)
+        gaps += (centred**2).sum(axis=1)
+        gaps[owners[seekers, None] == owners] = np.inf
+        found = []
+        for _ in range(k):
+            best = gaps.argmin(axis=1)
+            found.append(np.stack([seekers, best])[:, gaps[seekers, best] < np.inf])
+            gaps[seekers, best] = np.inf
+        seeker, match = np.hstack(found)
         distance = np.sqrt(((vectors[seeker] - vectors[match]) ** 2).sum(axis=1))
-        found = pd.DataFrame({"id": ids[seeker], "neighbour_id": ids[match], "distance": distance})
-        return found[owners[seeker] != owners[match]]
+        return pd.DataFrame({"id": ids[seeker], "neighbour_id": ids[match], "distance": distance})
 
     nearest = (
-        _stretches(distinct, dimensions)
-        .groupBy("curve", "stretch", "tile")
+        _stretches(on_curves)
+        .repartition(partitions, *_GROUP)
+        .groupBy(*_GROUP)
         .applyInPandas(search, "id bigint, neighbour_id bigint, distance double")
         .withColumn("neighbour_rank", F.dense_rank().over(Window.partitionBy("id").orderBy("distance", "neighbour_id")))
         .where(F.col("neighbour_rank") <= k)
@@ -57,42 +68,48 @@ def nearest_neighbours(points: DataFrame, dimensions: int, k: int) -> DataFrame:
     return join_on(points, by_vector, ["owner", "vector"]).select("id", F.inline("nearest"))
 
 
-def _stretches(points: DataFrame, dimensions: int) -> DataFrame:
+def _stretches(on_curves: DataFrame) -> DataFrame:
     """Assign the points of each ``curve`` to a ``stretch`` and a ``tile`` of it.
 
     A run of one owner's points counts as a single step along the curve, so that every stretch offers other owners.
     The insides of long runs are dealt into tiles, and each tile gets a copy of the stretch's remaining points.
     """
-    positions = F.array(*(_z_order(dimensions, seed) for seed in range(_CURVES)))
-    on_curves = materialize(points.select(*_POINT, F.posexplode(positions).alias("curve", "position")))
-    owner, is_inside = F.col("owner"), F.expr("owner <=> owner_before AND owner <=> owner_after")
-    counted = materialize(
-        Series.of(on_curves, ["curve"], ["position", "id"])
-        .running(owner_before=previous_row(owner), owner_after=next_row(owner))
-        .running(
-            runs=total(F.expr("IF(owner <=> owner_before, 0, 1)"), Reach.THROUGH),
-            insiders=total(is_inside.cast("int"), Reach.THROUGH),
-        )
-        .rows.withColumn("is_inside", is_inside)
-        .selectExpr(*_POINT, "curve", f"runs div {_STRETCH} AS stretch", f"insiders div {_STRETCH} AS tile", "is_inside")
+    is_inside = "owner <=> owner_before AND owner <=> owner_after"
+    series = Series.of(on_curves, ["curve"], ["position", "id"])
+    # A run that crosses a cut counts as two, which does no harm.
+    series = series.within_slices(owner_before=previous_row(F.col("owner")), owner_after=next_row(F.col("owner")))
+    series = series.running(
+        runs=total(F.expr("IF(owner <=> owner_before, 0, 1)"), Reach.THROUGH),
+        insiders=total(F.expr(f"int({is_inside})"), Reach.THROUGH),
     )
+    numbers = (f"runs div {_STRETCH} AS stretch", f"insiders div {_STRETCH} AS tile")
+    counted = materialize(series.rows.selectExpr(*_POINT, "curve", *numbers, f"{is_inside} AS is_inside"))
     stretch = Window.partitionBy("curve", "stretch")
     tiles = F.sequence(F.min("tile").over(stretch), F.max("tile").over(stretch))
     shared = counted.where("NOT is_inside").withColumn("tile", tiles).withColumn("tile", F.explode("tile"))
     return counted.where("is_inside").unionByName(shared)
 
 
-def _z_order(dimensions: int, seed: int) -> Column:
-    random = np.random.default_rng(seed)
-    rotation, _ = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
-    cells = 2 ** (62 // dimensions)
-    position = F.lit(0)
-    for axis, (weights, shift) in enumerate(zip(rotation.tolist(), random.uniform(-1, 1, dimensions).tolist())):
-        coordinate = F.expr(" + ".join(f"vector[{i}] * {weight}D" for i, weight in enumerate(weights))) + shift
-        cell = F.width_bucket(coordinate, F.lit(-_EXTENT), F.lit(_EXTENT), cells - 2)
-        # Reading binary digits in base 2**dimensions leaves room for the other axes between them.
-        position += F.shiftleft(F.conv(F.bin(cell), 2**dimensions, 10).cast("long"), axis)
-    return position
+def _on_curves(points: DataFrame, dimensions: int) -> DataFrame:
+    """One row per point and ``curve``, with the ``position`` that interleaves the bits of its grid cell."""
+    random, bits = np.random.default_rng(0), 62 // dimensions
+
+    def cell() -> str:
+        rotation, _ = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
+        axes = (" + ".join(f"vector[{i}] * {weight}D" for i, weight in enumerate(row)) for row in rotation.tolist())
+        steps = (f"width_bucket({x} + {random.uniform(-1, 1)}D, -{_EXTENT}, {_EXTENT}, {2**bits - 2})" for x in axes)
+        return f"array({', '.join(steps)})"
+
+    # Six bits at a time are looked up with room between them for the other axes.
+    spaced = [sum((number >> bit & 1) << bit * dimensions for bit in range(6)) for number in range(64)]
+    position = " | ".join(
+        f"shiftleft(spaced[int(shiftright(cell[{axis}], {low}) & 63)], {low * dimensions + axis})"
+        for low in range(0, bits, 6)
+        for axis in range(dimensions)
+    )
+    cells = f"posexplode(array({', '.join(cell() for _ in range(_CURVES))})) AS (curve, cell)"
+    placed = points.selectExpr(*_POINT, cells, f"array({', '.join(f'{value}L' for value in spaced)}) AS spaced")
+    return placed.selectExpr(*_POINT, "curve", f"{position} AS position")
 
 
 def _reserve(points: DataFrame, k: int) -> pd.DataFrame:

@@ -2,8 +2,8 @@
 
 A plain window sends all rows of a key to one task, and a placeholder patient or a control line can hold a third of
 a table. :class:`Series` cuts such long series into consecutive slices and runs the window on each slice. What a slice
-needs to know about the others travels in a table with one row per slice. The results are exact wherever the cuts
-fall, and when no series is long the plan is a plain window.
+needs to know about the others travels in a table with a few rows per slice. The results are exact wherever the
+cuts fall, and when no series is long the plan is a plain window.
 """
 
 from __future__ import annotations
@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from assaymart.operators.grouping import top_per_key
 from assaymart.operators.joins import join_on
+from assaymart.session import shuffle_partitions
 
-MIN_SLICE_SETTING = "spark.assaymart.series.minSliceRows"
-_MIN_SLICE_ROWS = 2_000
-_SLICES_PER_PARTITION = 2
-_PROBES_PER_SLICE = 32
-_SLICE = "_slice"
+LONG_SERIES_SETTING = "spark.assaymart.series.longRows"
+_LONG_SERIES_ROWS = 2_000
+# A series is long if it would fill half a shuffle partition. That many rows get this many probes and slices.
+_PROBES = 64
+_SLICES = 4
+_IS_CUT, _SLICE, _OWN_CUT, _NEXT_CUT = _HELPERS = ("_is_cut", "_slice", "_own_cut", "_next_cut")
 
 
 class Reach(Enum):
@@ -133,41 +135,30 @@ class Series:
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(*_HELPERS)
 
     def running(self, **aggregates: Running) -> Series:
         """Add one column for each named aggregate."""
-        within = {name: each.within(self._partition, self.order) for name, each in aggregates.items()}
+        scanned = self.within_slices(**aggregates)
         if not self.has_cuts:
-            return self._with(self.sliced.withColumns(within))
+            return scanned
 
-        position = F.struct(*self.order)
         slices = self._cut_rows.groupBy(*self._partition).agg(
-            *(each.of_slice(position).alias(name) for name, each in aggregates.items())
+            *(each.of_slice(F.struct(*self.order)).alias(name) for name, each in aggregates.items())
         )
-        beyond = [
+        from_other_slices = [
             each.aggregate(F.col(name)).over(each.reach.among_slices.window(self.keys, [_SLICE])).alias(name)
             for name, each in aggregates.items()
         ]
+        carries = slices.select(*self._partition, F.struct(*from_other_slices).alias("_carry"))
         whole = {name: each.with_carry(F.col(name), F.col(f"_carry.{name}")) for name, each in aggregates.items()}
-        return self._carry(within, slices, F.struct(*beyond), whole)
+        joined = join_on(scanned.sliced, F.broadcast(carries), self._partition, "left")
+        return replace(self, sliced=joined.withColumns(whole).drop("_carry"))
 
-    def preceding(self, name: str, item: Column, n: int) -> Series:
-        """Add the array of the ``n`` items before each row, nearest first. ``item`` must never be null."""
-        frame = Window.partitionBy(*self._partition).orderBy(*self.order)
-        within = {name: F.array_compact(F.array(*(F.lag(item, back).over(frame) for back in range(1, n + 1))))}
-        if not self.has_cuts:
-            return self._with(self.sliced.withColumns(within))
-
-        tails = top_per_key(self._cut_rows, self._partition, [F.desc(column) for column in self.order], n, "_back")
-        across = Window.partitionBy(*self.keys).orderBy(*self.order).rowsBetween(-n, -1)
-        slices = (
-            tails.withColumn("_items", F.reverse(F.collect_list(item).over(across)))
-            .groupBy(*self._partition)
-            .agg(F.max_by("_items", "_back").alias("_items"))
-        )
-        whole = {name: F.coalesce(F.slice(F.concat(name, "_carry"), 1, n), name)}
-        return self._carry(within, slices, F.col("_items"), whole)
+    def within_slices(self, **aggregates: Running) -> Series:
+        """Like :meth:`running`, but cheaper and starting afresh at every cut."""
+        within = {name: each.within(self._partition, self.order) for name, each in aggregates.items()}
+        return replace(self, sliced=self.sliced.withColumns(within))
 
     def level_ties(self, previous: Column, *names: str) -> Series:
         """Give rows that tie in the first order column the named values of the first of them.
@@ -176,24 +167,69 @@ class Series:
         first order column of the row before.
         """
         leads_tie = ~previous.eqNullSafe(F.col(self.order[0]))
-        levelled = self.running(_leader=nearest(F.when(leads_tie, F.struct(*names)), Reach.THROUGH)).sliced
-        return self._with(levelled.withColumns({name: F.col(f"_leader.{name}") for name in names}).drop("_leader"))
+        led = self.running(_leader=nearest(F.when(leads_tie, F.struct(*names)), Reach.THROUGH)).sliced
+        return replace(self, sliced=led.withColumns({name: F.col(f"_leader.{name}") for name in names}).drop("_leader"))
+
+    def look_back(self, name: str, item: Column, n: int, skip_ties: bool = False) -> DataFrame:
+        """The rows, each with the array of the never-null ``item`` of the ``n`` rows before it, nearest first.
+
+        With ``skip_ties``, rows that equal the current one in the first order column are passed over.
+        """
+        if not self.has_cuts:
+            return _look_back(self.sliced, self.keys, self.order, name, item, n, skip_ties)
+        looked = _look_back(self._with_borders(n), self._partition, self.order, name, item, n, skip_ties)
+        return looked.where("_copy = 0").drop("_copy", *_HELPERS)
+
+    def _with_borders(self, n: int) -> DataFrame:
+        """The rows, with a copy in each slice of the earlier rows that it can look back on.
+
+        Those are found from keys and positions alone, so wide rows are read and shuffled only once.
+        """
+        position, time = F.struct(*self.order), self.order[0]
+        marked = self._cut_rows.select(
+            *self._partition,
+            *self.order,
+            position.eqNullSafe(F.col(_OWN_CUT)).alias("_is_first"),
+            F.col(time).eqNullSafe(F.col(_NEXT_CUT)[time]).alias("_ties_with_next"),
+        )
+        near_cuts = top_per_key(
+            marked, [*self._partition, "_is_first", "_ties_with_next"], [*map(F.desc, self.order)], n, "_back"
+        )
+        for name, skip_ties in (("_adjacent", False), ("_earlier", True)):
+            near_cuts = _look_back(near_cuts, self.keys, self.order, name, position, n, skip_ties)
+        borders = (
+            near_cuts.where("_is_first")
+            .select(*self._partition, F.inline(F.array_union("_adjacent", "_earlier")))
+            .groupBy(*self.keys, *self.order)
+            .agg(F.collect_list(_SLICE).alias("_also_in"))
+        )
+        return (
+            join_on(self.sliced, F.broadcast(borders), [*self.keys, *self.order], "left")
+            .withColumnRenamed(_SLICE, "_own")
+            .selectExpr("*", f"posexplode(array(_own) || coalesce(_also_in, array())) AS (_copy, {_SLICE})")
+            .drop("_own", "_also_in")
+        )
 
     @property
     def _partition(self) -> tuple[str, ...]:
-        return (*self.keys, _SLICE) if self.has_cuts else self.keys
+        return (*self.keys, _IS_CUT, _SLICE) if self.has_cuts else self.keys
 
     @property
     def _cut_rows(self) -> DataFrame:
-        return self.sliced.where(F.col(_SLICE).isNotNull())
+        # A filter on the slice number would be pushed down with the whole binary search inlined at every level.
+        return self.sliced.where(_IS_CUT)
 
-    def _carry(self, within: dict[str, Column], slices: DataFrame, carry: Column, whole: dict[str, Column]) -> Series:
-        carried = F.broadcast(slices.select(*self._partition, carry.alias("_carry")))
-        joined = join_on(self.sliced.withColumns(within), carried, self._partition, "left")
-        return self._with(joined.withColumns(whole).drop("_carry"))
 
-    def _with(self, sliced: DataFrame) -> Series:
-        return replace(self, sliced=sliced)
+def _look_back(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, item: Column, n: int, skip_ties: bool
+) -> DataFrame:
+    frame = Window.partitionBy(*keys).orderBy(*order)
+    items = F.array_compact(F.array(*(F.lag(item, back).over(frame) for back in range(1, n + 1))))
+    if not skip_ties:
+        return rows.withColumn(name, items)
+    leads_tie = ~F.lag(order[0]).over(frame).eqNullSafe(F.col(order[0]))
+    of_leader = _last_present(F.col(name)).over(Reach.THROUGH.window(keys, order))
+    return rows.withColumn(name, F.when(leads_tie, items)).withColumn(name, of_leader)
 
 
 def _last_present(value: Column) -> Column:
@@ -208,18 +244,19 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tu
     """
     spark = rows.sparkSession
     count = rows.count()
-    slices = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(count // slices, int(spark.conf.get(MIN_SLICE_SETTING, str(_MIN_SLICE_ROWS))))
-    if count <= slice_rows:
+    half_a_partition = count // (2 * shuffle_partitions(spark))
+    long_rows = max(half_a_partition, int(spark.conf.get(LONG_SERIES_SETTING, str(_LONG_SERIES_ROWS))))
+    if count <= long_rows:
         return None, 0
-    step = min(_PROBES_PER_SLICE, slice_rows)
+    probes = min(_PROBES, long_rows)
+    step = max(probes // _SLICES, 1)
     at_steps = F.sequence(F.lit(step), F.size("_probes") - 1, F.lit(step))
     cuts = (
         rows.select(*keys, *order)
-        .sample(step / slice_rows, seed=0)
+        .sample(probes / long_rows, seed=0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_probes"))
-        .where(F.size("_probes") > step)
+        .where(F.size("_probes") > probes)
         .select(*keys, F.transform(at_steps, lambda index: F.col("_probes")[index]).alias("_cuts"))
     )
     # Fetching the cuts pins them: a task that is run again must place its rows in the same slices.
@@ -232,10 +269,11 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tu
 def _number_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
 ) -> DataFrame:
-    """Number each row's slice by a binary search in its series' cuts. Rows of uncut series get null."""
-    rows = join_on(rows, F.broadcast(cuts), keys, "left").withColumn(_SLICE, F.when(F.col("_cuts").isNotNull(), 0))
-    for power in reversed(range(most_cuts.bit_length())):
-        further = F.col(_SLICE) + 2**power
-        passed = F.get("_cuts", further - 1) <= F.struct(*order)
-        rows = rows.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
-    return rows.drop("_cuts")
+    """Number each row's slice by a binary search in its series' cuts."""
+    rows = join_on(rows, F.broadcast(cuts), keys, "left").withColumns({_IS_CUT: F.isnotnull("_cuts"), _SLICE: F.lit(0)})
+    position = f"struct({', '.join(order)})"
+    for stride in (2**power for power in reversed(range(most_cuts.bit_length()))):
+        step = f"IF(get(_cuts, {_SLICE} + {stride - 1}) <= {position}, {stride}, 0)"
+        rows = rows.withColumn(_SLICE, F.expr(f"{_SLICE} + {step}"))
+    bounds = {_OWN_CUT: F.expr(f"get(_cuts, {_SLICE} - 1)"), _NEXT_CUT: F.expr(f"get(_cuts, {_SLICE})")}
+    return rows.withColumns(bounds).drop("_cuts")

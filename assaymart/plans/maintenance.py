@@ -43,17 +43,19 @@ def drift_report(kept: Mart, expected: Mart) -> DataFrame:
     return reduce(DataFrame.union, map(drift_of, MART_TABLES))
 
 
-def compact(mart: Mart, tables: Sequence[Table] = STORED_TABLES) -> None:
-    """Fold the loads of each table into one, so that readers open fewer files. No row changes.
+def compact(mart: Mart, tables: Sequence[Table] = STORED_TABLES, fully: bool = False) -> None:
+    """Fold each table's recent loads into one, so that readers open fewer files. No row changes.
 
-    The old folders stay in place for readers that are still using them.
+    An older load is taken along only once the later ones have grown to half its size, so a large table is rewritten
+    rarely, or when ``fully`` asks for it. The old folders stay in place for readers that are still using them.
     """
     with mart.log.exclusive():
         for table in tables:
             loads = mart.log.loads_of(table.target)
-            if len(loads) > 1:
-                in_key_order = mart.read(table).orderBy(*table.key)
-                mart.log.commit([mart.rewrite(table, in_key_order, loads[-1].run_time)], replacing=[table.target])
+            sizes = [load.inserted + load.updated for load in loads]
+            first = next((i for i, size in enumerate(sizes) if fully or size <= 2 * sum(sizes[i + 1 :])), len(loads))
+            if len(loads[first:]) > 1:
+                mart.log.commit([mart.fold(table, loads[first:])], replacing=loads[first:])
 
 
 def _row_drift(kept: Mart, expected: Mart, table: Table) -> DataFrame:

@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaymart.functions.documents import DELTAS_TYPE, HISTORY_TYPE, PANEL_TYPE
+from assaymart.functions.documents import DELTAS_TYPE, HISTORY_TYPE, JSON_OPTIONS, PANEL_TYPE
 from assaymart.mart.log import Load, Mark
 from assaymart.mart.store import Mart
 from assaymart.mart.tables import CASES, HISTORIES, UPDATED_AT, Table
@@ -24,8 +24,6 @@ _DOCUMENT_COLUMNS = {
     "historical_results": HISTORY_TYPE,
     "delta_check": DELTAS_TYPE,
 }
-# By default Spark leaves null fields out and cuts times to milliseconds.
-_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def cases_with_history(mart: Mart) -> DataFrame:
@@ -48,11 +46,11 @@ def publish_years(mart: Mart, run_time: datetime, years: Sequence[int | None] |
     with mart.log.exclusive():
         cases = mart.read(CASES).withColumn(YEAR, F.year("collected_at"))
         cases = cases.withColumn("edition", F.coalesce(F.col(YEAR).cast("string"), F.lit(_UNDATED)))
-        if years is None:
-            outdated = [load.target for table in (CASES, HISTORIES) for load in _published_loads(mart, table)]
-        else:
-            outdated = [yearly_table(table, year).target for table in (CASES, HISTORIES) for year in years]
-            cases = cases.where(F.col("edition").isin([_edition(year) for year in years]))
+        outdated = [load for table in (CASES, HISTORIES) for load in _published_loads(mart, table)]
+        if years is not None:
+            editions = [_edition(year) for year in years]
+            cases = cases.where(F.col("edition").isin(editions))
+            outdated = [load for load in outdated if load.target.rpartition("_")[2] in editions]
         histories = mart.read(HISTORIES).join(cases.select("case_id", YEAR, "edition").hint("merge"), "case_id")
         written = concurrently(
             mart.spark, lambda job: _write_years(mart, *job, run_time), [(CASES, cases), (HISTORIES, histories)]
@@ -69,12 +67,12 @@ def read_published(mart: Mart, table: Table) -> DataFrame:
 
 def export_documents(cases: DataFrame, folder: str) -> None:
     """Write cases that carry their history as UTF-8 JSON lines, losing no null, digit or microsecond."""
-    cases.select(*_DOCUMENT_COLUMNS).write.options(**_JSON_OPTIONS).json(folder)
+    cases.select(*_DOCUMENT_COLUMNS).write.options(**JSON_OPTIONS).json(folder)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Read exported documents. One that does not parse fails the read."""
-    return spark.read.schema(ddl(_DOCUMENT_COLUMNS)).options(**_JSON_OPTIONS, mode="FAILFAST").json(folder)
+    return spark.read.schema(ddl(_DOCUMENT_COLUMNS)).options(**JSON_OPTIONS, mode="FAILFAST").json(folder)
 
 
 def _write_years(mart: Mart, table: Table, rows: DataFrame, run_time: datetime) -> list[Load]:
@@ -82,7 +80,7 @@ def _write_years(mart: Mart, table: Table, rows: DataFrame, run_time: datetime)
     path = f"{mart.location}/{folder}"
     # Ranges give a small year one file and spread a large one over many tasks.
     rows.repartitionByRange("edition", "case_id").write.partitionBy("edition").parquet(path)
-    sizes = mart.spark.read.schema(f"{YEAR} int").option("recursiveFileLookup", True).parquet(path).groupBy(YEAR).count()
+    sizes = mart.spark.read.schema(f"{YEAR} int").parquet(path).groupBy(YEAR).count()
     return [
         Load(yearly_table(table, year).target, f"{folder}/edition={_edition(year)}", 0, run_time, size, rewritten=True)
         for year, size in sizes.collect()

@@ -15,6 +15,7 @@ from assaymart.mart.tables import CASES, HISTORIES, LOG_TARGETS, MART_TABLES, ME
 from assaymart.operators.incremental import LoadWindow
 from assaymart.settings import FIRST_WATERMARK, OVERLAP, STEP_RETRIES
 from assaymart.sources.lab import LabSource
+from assaymart.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -55,7 +56,8 @@ def refresh(
 def run_step(table: Table, source: LabSource, mart: Mart, run_time: datetime, overlap: timedelta = OVERLAP) -> Load:
     """Run and commit the step that fills ``table``."""
     window = mart.log.load_window(table.target, run_time, overlap)
-    loads = _STEPS[table](source, mart, window)
+    with scratch_scope(mart.spark):
+        loads = _STEPS[table](source, mart, window)
     mart.log.advance_watermark(table.target, run_time, loads)
     load = next(load for load in loads if load.target == table.target)
     logger.info("%s: %d inserted and %d updated in %s", table.name, load.inserted, load.updated, window)

@@ -2,11 +2,13 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaymart.functions.documents import comparable
+from assaymart.mart.history import with_history
 from assaymart.mart.store import Mart
-from assaymart.mart.tables import MEASUREMENTS, ORDER_MAP, PATIENT_ORDERS, PATIENTS
+from assaymart.mart.tables import CASES, HISTORIES, MEASUREMENTS, ORDER_MAP, PATIENT_ORDERS, PATIENTS, UPDATED_AT
 from assaymart.operators.joins import join_on
 from assaymart.sources.scratch import materialize
 
@@ -61,3 +63,34 @@ def disputed_orders(mart: Mart, current_pseudonyms: DataFrame) -> DataFrame:
         .join(current, "order_id", "left")
         .withColumn("misassigned", F.coalesce(F.col("current_pseudo_id") != F.col("mapped_pseudo_id"), F.lit(True)))
     )
+
+
+def outdated_histories(mart: Mart) -> DataFrame:
+    """The cases whose stored history no longer follows from the stored cases.
+
+    A refresh renews the successors of a changed case where it now stands. If it moved to another patient or to a
+    later time, its former successors go on showing it. ``deltas_differ`` says that their delta check is wrong, too.
+    """
+    expected = with_history(mart.read(CASES))
+    stored = mart.read(HISTORIES).selectExpr("case_id", "historical_results AS stored_history", "delta_check AS stored")
+
+    def differs(column: str, stored_column: str) -> Column:
+        one, other = (comparable(F.col(name), expected.schema[column].dataType) for name in (column, stored_column))
+        return ~one.eqNullSafe(other)
+
+    return (
+        expected.join(stored.hint("merge"), "case_id")
+        .where(differs("historical_results", "stored_history"))
+        .select("case_id", "patient_pseudo_id", "collected_at", differs("delta_check", "stored").alias("deltas_differ"))
+    )
+
+
+def unretracted_measurements(mart: Mart, rejected: DataFrame) -> DataFrame:
+    """The stored measurements that a load would now turn away, given the source's rejected measurements.
+
+    The mart never takes a row back, so a result that the laboratory has withdrawn stays visible until a rebuild.
+    """
+    stored = mart.read(MEASUREMENTS).select(
+        "measurecontext_id", "orderline_id", "patient_pseudo_id", "parametr_name", "value", UPDATED_AT
+    )
+    return stored.join(rejected.select("measurecontext_id", "reason"), "measurecontext_id")

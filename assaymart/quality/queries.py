@@ -6,8 +6,9 @@ from assaymart.mart.patients import pseudonymized_orders
 from assaymart.mart.results import first_load_results
 from assaymart.mart.tables import MEASUREMENTS, ORDER_MAP
 from assaymart.operators.incremental import FIRST_LOAD
-from assaymart.plans.queries import incremental_loads
+from assaymart.plans.queries import incremental_loads, refresh_as_of, scratch_mart
 from assaymart.quality import mart_checks, result_checks, source_checks
+from assaymart.settings import PREVIOUS_RUN_TIME
 from assaymart.sources.files import persist_table
 from assaymart.sources.lab import LabSource
 from assaymart.sources.scratch import scratch_path
@@ -70,3 +71,15 @@ def contested_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders that several patients claim after three incremental runs."""
     current = pseudonymized_orders(LabSource.from_folder(spark, source_dir), FIRST_LOAD)
     return mart_checks.disputed_orders(incremental_loads(spark, source_dir, ORDER_MAP), current)
+
+
+def stale_histories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The histories that three incremental runs have left showing a case which has since moved."""
+    return mart_checks.outdated_histories(incremental_loads(spark, source_dir))
+
+
+def withdrawn_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The measurements that the previous run loaded and that the laboratory has deleted or unlinked since."""
+    mart = refresh_as_of(scratch_mart(spark), source_dir, [PREVIOUS_RUN_TIME], MEASUREMENTS)
+    rejected = source_checks.rejected_measurements(LabSource.from_folder(spark, source_dir), FIRST_LOAD)
+    return mart_checks.unretracted_measurements(mart, rejected)

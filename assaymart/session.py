@@ -28,6 +28,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a shuffle is written, before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, job: Callable[[Item], Outcome], items: Iterable[Item]) -> list[Outcome]:
     """Run one Spark job for each of a few items at the same time, so that a small one never leaves the cluster idle."""
     with ThreadPoolExecutor() as pool:

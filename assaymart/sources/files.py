@@ -1,5 +1,7 @@
 """Small file operations on whatever file system a path names, and plain Parquet outputs."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,15 @@ class Folder:
         self._files.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """The path of a subfolder with a new name, which is removed when the block ends."""
+        name = f"{prefix}-{uuid4().hex}"
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._child(name), True)
+
     def read_note(self, name: str) -> str:
         """The text that :meth:`create_note` stored."""
         stream = self._files.open(self._child(f"{name}/{_NOTE_FILE}"))

@@ -1,6 +1,9 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +13,23 @@ from assaymart.sources.files import Folder, persist_table
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path that all executors can reach. It lasts until the application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        _application_folders[application] = Folder(spark, shared_folder(spark)).make_temporary("assaymart")
-    return f"{_application_folders[application]}/{label}-{uuid4().hex}"
+    """A new path that all executors can reach. It lasts until its :func:`scratch_scope` or the application ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the intermediate results of a block when it ends, so that a long-running job does not pile them up."""
+    with Folder(spark, _application_folder(spark)).temporary("scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,3 +51,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     columns they need, and Spark knows its size when it plans a join.
     """
     return persist_table(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def _application_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        _application_folders[application] = Folder(spark, shared_folder(spark)).make_temporary("assaymart")
+    return _application_folders[application]

@@ -10,4 +10,5 @@ WHERE in_window OR id IN (SELECT order_id FROM lines)
 UNION ALL
 SELECT 'lab_orderline', id, load_time, true FROM lines
 UNION ALL
-SELECT 'lab_measurecontext', m.id, load_time, true FROM lab_measurecontext m JOIN lines ON lines.id = measureorderline_id
+SELECT 'lab_measurecontext', m.id, load_time, true
+FROM lab_measurecontext m JOIN lines ON lines.id = measureorderline_id

@@ -9,7 +9,8 @@ WITH cells AS (
     UNION ALL SELECT 'lab_analyser', to_json(t) FROM lab_analyser t
     UNION ALL SELECT 'pseudonymization_config', to_json(t) FROM pseudonymization_config t
 )
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(record ->> column_name) AS null_count,
+SELECT table_name, column_name, count(record) AS row_count, count(record) - count(record ->> column_name) AS null_count,
     count(*) FILTER (trim(record ->> column_name, ' ') = '') AS blank_count
-FROM (SELECT *, unnest(json_keys(record)) AS column_name FROM cells)
+FROM information_schema.columns LEFT JOIN cells USING (table_name)
+WHERE regexp_full_match(table_name, 'lab_[a-z]+|pseudonymization_config')
 GROUP BY ALL

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from assaymart.functions.times import elapsed, timestamp_literal
+from assaymart.mart.log import Load
 from assaymart.mart.measurements import live_lines, live_orders
 from assaymart.mart.patients import pseudonymized_orders
 from assaymart.mart.store import Mart
@@ -55,12 +56,13 @@ def match_answers(orders: DataFrame, lines: DataFrame, mart: Mart) -> DataStream
     arrivals = arrivals.unionByName(live_lines(lines).select(*_LINE_COLUMNS).dropna(), allowMissingColumns=True)
 
     def apply(batch: DataFrame, stamp: datetime) -> None:
-        def store(table: Table):
+        def store(table: Table) -> Load:
             return mart.merge(table, batch.select(*table.columns).dropna().dropDuplicates(list(table.key)), stamp)
 
         mart.log.commit(concurrently(mart.spark, store, [WATCHED_ORDERS, FINISHED_LINES]))
         touched = TouchedKeys(batch, "order_id")
-        their_lines, their_orders = (touched.rows_of(mart.read(t), "order_id") for t in (FINISHED_LINES, WATCHED_ORDERS))
+        their_lines = mart.read_around(FINISHED_LINES, touched, "order_id")
+        their_orders = mart.read_around(WATCHED_ORDERS, touched, "order_id")
         wait = F.col("ready_at") - F.col("created_at")
         timely = join_on(their_lines, their_orders.drop(UPDATED_AT), ["order_id"]).where(
             wait.between(F.lit(timedelta(0)), F.lit(ANSWER_DEADLINE))

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from assaymart.mart.store import SMALL_TABLE_SETTING, Mart
-from assaymart.operators.series import MIN_SLICE_SETTING
+from assaymart.operators.series import LONG_SERIES_SETTING
 from assaymart.session import build_session
 from tests.support.labs import Lab, unruly_lab
 from tests.support.tables import session_with
@@ -41,7 +41,7 @@ def unruly_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def large_spark(spark):
     """A session in which tiny tables take the paths of large ones: series are cut, and merges pick touched rows."""
-    return session_with(spark, {MIN_SLICE_SETTING: "3", SMALL_TABLE_SETTING: "0"})
+    return session_with(spark, {LONG_SERIES_SETTING: "3", SMALL_TABLE_SETTING: "0"})
 
 
 @pytest.fixture

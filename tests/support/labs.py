@@ -136,6 +136,9 @@ def unruly_lab(seed: int, orders: int = 240) -> Lab:
             measuringunit_id=sometimes(None, 2, 3, 66, rate=0.1),
         )
 
+    def some_id() -> int:
+        return rng.randrange(orders)
+
     def later(row: dict) -> datetime:
         return row["committed_at"] + rng.choice([1, 12, 24, 25, 60]) * hour
 
@@ -167,8 +170,8 @@ def unruly_lab(seed: int, orders: int = 240) -> Lab:
 
     edits = {
         ORDERS: [person, person, lambda: {"registrationtimestamp": moment()}],
-        LINES: [lambda: {"order_id": rng.randrange(orders)}, lambda: {"techvalidated_at": moment(), "assay_id": BIO}],
-        MEASUREMENTS: [result, result, lambda: {"measureparameter_id": HGB, "measureorderline_id": rng.randrange(orders)}],
+        LINES: [lambda: {"order_id": some_id()}, lambda: {"techvalidated_at": moment(), "assay_id": BIO}],
+        MEASUREMENTS: [result, result, lambda: {"measureparameter_id": HGB, "measureorderline_id": some_id()}],
     }
     for name, kinds in edits.items():
         for row in rng.choices(lab.tables[name], k=len(lab.tables[name]) // 3) + lab.tables[name][:1] * 12:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaymart.estimates import patients, queries, values
+from assaymart.operators.frequencies import heavy_keys
 from tests.support.tables import by_key, rows_of
 
 
@@ -90,10 +91,10 @@ def test_percentiles(results, truth):
 
 def test_heavy_keys_stand_out_among_far_more_keys_than_counters(spark):
     key = F.expr("CASE WHEN id < 1000 THEN -1 WHEN id < 1499 THEN -2 WHEN id < 40000 THEN -3 WHEN id < 1e5 THEN id END")
-    found = values.heavy_keys(spark.range(110_000), key)
-    assert by_key(found, "key_value", "estimated_rows") == pytest.approx({"-1": 1000, "-3": 38_501}, abs=500)
+    found = heavy_keys(spark.range(110_000), key, share=0.0075)
+    assert by_key(found, "key_value", "estimated_rows") == pytest.approx({-1: 1000, -3: 38_501}, abs=500)
     assert found.first().total_rows == 100_000
-    assert values.heavy_keys(spark.range(0), key).isEmpty()
+    assert heavy_keys(spark.range(0), key, share=0.0075).isEmpty()
 
 
 def test_the_control_line_and_the_placeholder_are_spotted(spark, data_dir):

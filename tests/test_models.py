@@ -49,16 +49,15 @@ def test_sex_is_predicted_for_unseen_patients(spark, folder, matrix):
 
 def test_haemoglobin_is_predicted_better_than_by_the_median_or_the_last_value(spark, folder, matrix):
     found = indexed(queries.predict_next_hgb(spark, folder))
-    known = matrix.dropna(subset=["patient_pseudo_id", "collected_at", "hgb"]).astype({"collected_at": "datetime64[us]"})
-    known = known.reset_index().sort_values(["collected_at", "case_id"])
+    known = matrix.dropna(subset=["patient_pseudo_id", "collected_at", "hgb"]).reset_index()
+    known = known.astype({"collected_at": "datetime64[us]"}).sort_values(["collected_at", "case_id"])
     paired = pd.merge_asof(known, known, on="collected_at", by="patient_pseudo_id", allow_exact_matches=False)
     assert dict(found["previous_hgb"]) == dict(paired.set_index("case_id_x")["hgb_y"].dropna())
 
     numbers = found.drop(columns="split").astype(float)
     held_out, median = numbers[found["split"] == "test"], numbers[found["split"] == "train"]["hgb"].median()
-    model, last, constant = (
-        (held_out["hgb"] - guess).abs().mean() for guess in (held_out["predicted_hgb"], held_out["previous_hgb"], median)
-    )
+    guesses = (held_out["predicted_hgb"], held_out["previous_hgb"], median)
+    model, last, constant = ((held_out["hgb"] - guess).abs().mean() for guess in guesses)
     assert np.isfinite(numbers["predicted_hgb"]).all() and model < min(last, 0.8 * constant)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from assaymart.operators.components import connected_components
 from assaymart.operators.grouping import first_per_key
-from assaymart.operators.joins import TouchedKeys, join_on
+from assaymart.operators.joins import TouchedKeys, join_on, salted_join
 from assaymart.operators.merge import differences, insert_if_absent, upsert_changed
 from assaymart.operators.neighbours import nearest_neighbours
 from assaymart.operators.similarity import similar_texts
@@ -132,3 +132,14 @@ def test_neighbours_are_found_despite_copies_and_one_owners_dense_cluster(spark)
 def test_neighbours_run_short_only_for_lack_of_other_owners(spark):
     found = search(spark, ["a"] * 40 + ["b"] * 2, np.random.default_rng(0).normal(size=(42, 5)))
     assert found.groupby("id").size().tolist() == [2] * 40 + [5] * 2
+
+
+def test_a_salted_join_loses_no_row_and_spreads_the_hot_id(spark):
+    many = spark.range(24_000).selectExpr("id", "CASE WHEN id < 8000 THEN 7 WHEN id > 8100 THEN id END AS key")
+    joined = salted_join(many, spark.range(20_000).selectExpr("id AS key", "-id AS value"), "key", "id")
+    assert rows_of(joined) == [(i, 7, -7) for i in range(8000)] + [(i, i, -i) for i in range(8101, 20_000)]
+
+    fixed = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    many = fixed.range(24_000).selectExpr("id", "IF(id < 8000, 7, id) AS key")
+    joined = salted_join(many, fixed.range(24_000).toDF("key"), "key", "id")
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 1.5 * 24_000 / 8

@@ -9,10 +9,20 @@ from pyspark.sql import functions as F
 
 from assaymart.operators.asof import latest_before, strictly_before, top_n_before
 from assaymart.operators.distributions import distribution, median, percentile
-from assaymart.operators.series import Reach, Series, highest, lowest, nearest, next_row, previous_row, total
+from assaymart.operators.series import (
+    LONG_SERIES_SETTING,
+    Reach,
+    Series,
+    highest,
+    lowest,
+    nearest,
+    next_row,
+    previous_row,
+    total,
+)
 from assaymart.operators.trailing import trailing_statistics
 from tests.support.labs import day
-from tests.support.tables import by_key, executed_plan, rows_of, table
+from tests.support.tables import by_key, executed_plan, rows_of, session_with, table
 
 SCHEMA = "key string, at timestamp_ntz, id int, value bigint"
 
@@ -52,8 +62,8 @@ def series(events):
 
 @pytest.mark.parametrize("reach", list(Reach))
 def test_running_aggregates(series, reach):
-    value = F.col("value")
-    found = series.running(a=total(value, reach), b=lowest(value, reach), c=highest(value, reach), d=nearest(value, reach))
+    kinds = {"a": total, "b": lowest, "c": highest, "d": nearest}
+    found = series.running(**{name: kind(F.col("value"), reach) for name, kind in kinds.items()})
     expected = []
     for event in EVENTS:
         whole = series_of(event)
@@ -119,3 +129,10 @@ def test_short_series_get_a_plain_window(spark):
     series = Series.of(spark.range(90_000).selectExpr("id div 9 AS key", "id"), ["key"], ["id"])
     plan = executed_plan(series.running(n=total(F.lit(1), Reach.THROUGH)).rows.where("n > 9"))
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_the_plan_stays_small_with_thousands_of_slices(spark):
+    wide_cluster = session_with(spark, {"spark.sql.shuffle.partitions": "4000", LONG_SERIES_SETTING: "8"})
+    series = Series.of(wide_cluster.range(20_000).selectExpr("0 AS key", "id div 3 AS at", "id"), ["key"], ["at", "id"])
+    for rows in (strictly_before(series, n=total(F.lit(1), Reach.BEFORE)), latest_before(series, "x", F.struct("id"))):
+        assert len(rows._jdf.queryExecution().executedPlan().toString()) < 200_000

@@ -1,18 +1,16 @@
-"""Staging, scratch space and the database reader."""
+"""Reading and staging source tables, and scratch space."""
 
-from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
-from uuid import uuid4
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from assaymart.sources import lab as lab_module
 from assaymart.sources import schemas
-from assaymart.sources.database import Database
 from assaymart.sources.lab import LabSource
-from assaymart.sources.scratch import materialize, shared_folder
+from assaymart.sources.scratch import materialize, scratch_scope, shared_folder
 from assaymart.sources.staging import InvalidSourceError, conform, profile_columns, stage_sources
 from tests.support.labs import SALT, day
 from tests.support.tables import executed_plan, rows_of, session_with, table
@@ -72,32 +70,9 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_database_table_is_copied_exactly_and_in_even_parts(spark, tmp_path):
-    """The database is Derby, embedded in the test's own JVM. The row contents are made up."""
-    java, url = spark._jvm.java, f"jdbc:derby:memory:test{uuid4().hex}"
-    java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    statement = java.sql.DriverManager.getConnection(f"{url};create=true").createStatement()
-    statement.execute(
-        "CREATE TABLE people (id BIGINT PRIMARY KEY, firstname VARCHAR(9), lastname CLOB, middlename VARCHAR(9), "
-        "birthdate DATE, sex INT, deleted BOOLEAN, creationtimestamp TIMESTAMP, registrationtimestamp TIMESTAMP, "
-        "committed_at TIMESTAMP)"
-    )
-    database = Database(url, connections=4)
-    assert database.read(spark, schemas.ORDERS, "people").isEmpty()
-
-    ids, note = [-(2**63), *range(18), 2**63 - 1], "ё" * 1500
-    for row_id in ids:
-        statement.execute(
-            f"INSERT INTO people VALUES ({row_id}, ' Ab\t ', '{note}', '', '1500-03-01', NULL, false, "
-            "'2026-03-29 02:30:00.000001', NULL, '2025-10-26 02:30:09.5')"
-        )
-    usual_zone = java.util.TimeZone.getDefault()
-    java.util.TimeZone.setDefault(java.util.TimeZone.getTimeZone("Europe/Berlin"))
-    try:
-        copy = database.copy(spark, schemas.ORDERS, str(tmp_path / "copy"), "people")
-    finally:
-        java.util.TimeZone.setDefault(usual_zone)
-
-    times = (datetime(2026, 3, 29, 2, 30, 0, 1), None, datetime(2025, 10, 26, 2, 30, 9, 500000))
-    assert rows_of(copy) == [(row_id, " Ab\t ", note, "", date(1500, 3, 1), None, False, *times) for row_id in ids]
-    assert rows_of(copy.groupBy("_metadata.file_name").count(), "count") == [(5,)] * 4
+def test_a_scope_releases_only_its_own_intermediate_results(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inner_file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+    assert not Path(urlparse(inner_file).path).exists()
+    assert outer.count() == 3

@@ -67,6 +67,16 @@ def test_compaction_changes_no_row_and_removes_no_file(filled):
     assert rows_of(filled.read(SCORES).where("id = 2")) == [(2, 22, day(10))]
 
 
+def test_compaction_leaves_a_large_old_load_alone(mart):
+    load(mart, [(key, 0) for key in range(100)], 1)
+    load(mart, [(1, 1), (100, 1)], 2)
+    load(mart, [(1, 2), (100, 2), (2, 2)], 3)
+    before, base = rows_of(mart.read(SCORES)), mart.log.loads[0]
+    compact(mart, [SCORES])
+    assert [base, (1, 2)] == [mart.log.loads[0], *((each.inserted, each.updated) for each in mart.log.loads[1:])]
+    assert rows_of(mart.read(SCORES)) == before
+
+
 def test_an_empty_run_still_advances_the_watermark(mart):
     assert load(mart, [], 3) == (0, 0)
     assert reopened(mart).log.load_window(SCORES.target, day(4)) == LoadWindow(day(2), day(4))
