@@ -11,6 +11,7 @@ from assaymart.mart.tables import CASES, MEASUREMENTS, PATIENTS, UPDATED_AT
 from assaymart.operators.grouping import first_per_key, regroup
 from assaymart.operators.incremental import LoadWindow
 from assaymart.operators.joins import TouchedKeys, join_on
+from assaymart.sources.scratch import materialize
 
 _HEADER = ("order_id", "patient_pseudo_id", "collected_at", "assay_id", "assay_name", "assay_standardcode")
 
@@ -70,13 +71,26 @@ def unfold_panels(cases: DataFrame) -> DataFrame:
     )
 
 
+def touched_lines(mart: Mart, window: LoadWindow) -> DataFrame:
+    """The lines with a measurement changed in the window, without those whose case is certain to stay as it is.
+
+    Hourly windows overlap by a day, so the last run has already built most of these cases from the same measurements.
+    Such a case can differ now only if a new patient shares its pseudonym and supplies another age or sex.
+    """
+    unseen = mart.changed_since(MEASUREMENTS, window, unseen_by=CASES.target)
+    new_patients = mart.inserted_since(PATIENTS, window, unseen_by=CASES.target).select("patient_pseudo_id")
+    theirs = join_on(mart.changed_since(MEASUREMENTS, window), new_patients, ["patient_pseudo_id"], "left_semi")
+    return unseen.union(theirs).select("orderline_id").distinct()
+
+
 def load_cases(mart: Mart, window: LoadWindow) -> list[Load]:
-    """Rebuild the whole panel of every line that has a measurement changed in the window."""
-    touched = TouchedKeys(mart.changed_since(MEASUREMENTS, window).select("orderline_id").distinct(), "orderline_id")
-    measurements = mart.read(MEASUREMENTS)
-    if not mart.is_all_changed(MEASUREMENTS, window):
-        measurements = touched.rows_of(measurements, "orderline_id")
-    pseudonyms = TouchedKeys(measurements.select("patient_pseudo_id").distinct(), "patient_pseudo_id")
-    patients = mart.read_around(PATIENTS, pseudonyms, "patient_pseudo_id")
-    cases = attach_demographics(build_panels(measurements), patients)
-    return [mart.merge(CASES, cases, window.end, touched)]
+    """Rebuild the whole panel of every touched line."""
+    if mart.is_all_changed(MEASUREMENTS, window, unseen_by=CASES.target):
+        measurements, patients = mart.read(MEASUREMENTS), mart.read(PATIENTS)
+        touched = TouchedKeys(measurements.select("orderline_id").distinct(), "orderline_id")
+    else:
+        touched = TouchedKeys(materialize(touched_lines(mart, window)), "orderline_id")
+        measurements = mart.read_touched(MEASUREMENTS, touched, "orderline_id")
+        pseudonyms = TouchedKeys(measurements.select("patient_pseudo_id").distinct(), "patient_pseudo_id")
+        patients = mart.read_around(PATIENTS, pseudonyms, "patient_pseudo_id")
+    return [mart.merge(CASES, attach_demographics(build_panels(measurements), patients), window.end, touched)]

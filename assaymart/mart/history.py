@@ -12,7 +12,7 @@ from assaymart.mart.tables import CASES, HISTORIES, UPDATED_AT
 from assaymart.operators.asof import top_n_before
 from assaymart.operators.grouping import top_per_key
 from assaymart.operators.incremental import LoadWindow
-from assaymart.operators.joins import TouchedKeys, join_on
+from assaymart.operators.joins import TouchedKeys, join_on, rows_of_touched
 from assaymart.operators.series import Series
 from assaymart.settings import HISTORY_DEPTH
 from assaymart.sources.scratch import materialize
@@ -49,10 +49,18 @@ def recomputation_scope(mart: Mart, window: LoadWindow, depth: int = HISTORY_DEP
 
     ``is_affected`` marks the cases changed in the window and every later case of the same patients. The others are
     the few earlier cases that can appear in their histories, so a long timeline is not read back to its beginning.
+
+    Hourly windows overlap by a day. A patient who has neither gained, lost nor changed a case since the last run
+    would get the same histories as then, and is left out.
     """
-    changed = mart.changed_since(CASES, window)
-    first_changes = (
-        changed.where(on_timeline()).groupBy("patient_pseudo_id").agg(F.min("collected_at").alias("first_change"))
+    unseen = mart.changed_since(CASES, window, unseen_by=HISTORIES.target)
+    involved = rows_of_touched(mart.versions(CASES), unseen, "case_id").select("patient_pseudo_id").distinct()
+    first_changes = materialize(
+        mart.changed_since(CASES, window)
+        .where(on_timeline())
+        .groupBy("patient_pseudo_id")
+        .agg(F.min("collected_at").alias("first_change"))
+        .join(involved, "patient_pseudo_id")
     )
     cases = mart.read_around(CASES, TouchedKeys(first_changes, "patient_pseudo_id"), "patient_pseudo_id")
     theirs = join_on(cases, first_changes, ["patient_pseudo_id"]).withColumn(
@@ -64,18 +72,18 @@ def recomputation_scope(mart: Mart, window: LoadWindow, depth: int = HISTORY_DEP
         theirs.where("collected_at >= first_change")
         .select("case_id", "is_affected")
         .union(earlier.select("case_id", "is_affected"))
-        .union(changed.where(~on_timeline()).selectExpr("case_id", "true"))
+        .union(unseen.where(~on_timeline()).selectExpr("case_id", "true"))
     )
 
 
 def load_history(mart: Mart, window: LoadWindow) -> list[Load]:
     """Recompute the cases changed in the window, and every later case of the same patients."""
-    if mart.is_all_changed(CASES, window):
+    if mart.is_all_changed(CASES, window, unseen_by=HISTORIES.target):
         cases = mart.read(CASES)
         return [mart.merge(HISTORIES, with_history(cases), window.end, TouchedKeys(cases, "case_id"))]
     scope = materialize(recomputation_scope(mart, window))
     needed, affected = TouchedKeys(scope, "case_id"), TouchedKeys(scope.where("is_affected"), "case_id")
-    histories = with_history(needed.rows_of(mart.read(CASES), "case_id"))
+    histories = with_history(mart.read_touched(CASES, needed, "case_id"))
     return [mart.merge(HISTORIES, affected.rows_of(histories, "case_id"), window.end, affected)]
 
 

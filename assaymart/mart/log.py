@@ -35,10 +35,11 @@ class MartBusyError(RuntimeError):
 
 @dataclass(frozen=True)
 class Mark:
-    """How far a target is loaded, and when that last moved."""
+    """How far a target is loaded, when that last moved, and the number of the newest load that existed then."""
 
     last_watermark: datetime
     updated_at: datetime
+    seen: int = 0
 
 
 @dataclass(frozen=True)
@@ -76,9 +77,15 @@ class LoadLog:
             self.loads = [Load(**load) for load in state["loads"]]
             self._entry, self._locked_until, self._holds_lock = newest, state["locked_until"], False
 
-    def loads_of(self, target: str) -> list[Load]:
-        """The committed loads of a target, oldest first."""
-        return [load for load in self.loads if load.target == target]
+    @property
+    def last_number(self) -> int:
+        """The number of the newest load. Numbers rise across all targets."""
+        return max([0, *(load.number for load in self.loads), *(mark.seen for mark in self.marks.values())])
+
+    def loads_of(self, target: str, unseen_by: str | None = None) -> list[Load]:
+        """The committed loads of a target, oldest first; or only those since another target's last run."""
+        seen = self.marks[unseen_by].seen if unseen_by in self.marks else 0
+        return [load for load in self.loads if load.target == target and load.number > seen]
 
     def stored_rows(self, target: str) -> int:
         """The number of current rows of a target."""
@@ -117,7 +124,7 @@ class LoadLog:
 
     def advance_watermark(self, target: str, run_time: datetime, loads: Sequence[Load]) -> None:
         """Commit a step: its loads, and the run time as the new watermark, even if nothing was loaded."""
-        self.commit(loads, marks={target: Mark(run_time, run_time)})
+        self.commit(loads, marks={target: Mark(run_time, run_time, self.last_number)})
 
     def commit(
         self, loads: Sequence[Load] = (), marks: Mapping[str, Mark] | None = None, replacing: Sequence[Load] = ()

@@ -67,6 +67,11 @@ def join_order_chain(source: LabSource, lines: DataFrame, orders: DataFrame) ->
     return join_on(lines.join(assays(source), "assay_id"), orders, ["order_id"])
 
 
+def attach_patient(orders: DataFrame, order_map: DataFrame) -> DataFrame:
+    """Add ``patient_pseudo_id``, which is null for an order that names nobody."""
+    return orders.join(order_map, "order_id", "left")
+
+
 def attach_parameter(source: LabSource, measurements: DataFrame) -> DataFrame:
     """Add ``parametr_name``, and fall back to the parameter's unit where ``unit_id`` is null."""
     parameters = source.table(schemas.PARAMETERS).selectExpr(
@@ -122,13 +127,11 @@ def load_measurements(source: LabSource, mart: Mart, window: LoadWindow, stamp:
     lines = live_lines(source.lines.where(is_ready_in(window)))
     orders, measurements = live_orders(source.orders), live_measurements(source.measurements)
     order_map = mart.read(ORDER_MAP).drop(UPDATED_AT)
-    is_narrowed = mart.is_large(MEASUREMENTS)
-    if is_narrowed:
+    if mart.is_large(MEASUREMENTS):
+        # The batch is read several times from here on, and a live source might change in between.
         lines = materialize(lines)
+        measurements = materialize(rows_of_touched(measurements, lines, "orderline_id"))
         their_orders = TouchedKeys(lines, "order_id")
         orders, order_map = their_orders.rows_of(orders, "order_id"), their_orders.rows_of(order_map, "order_id")
-        measurements = rows_of_touched(measurements, lines, "orderline_id")
-    headers = join_order_chain(source, lines, orders.join(order_map, "order_id", "left"))
-    rows = denormalize(source, measurements, headers).select(*MEASUREMENTS.columns)
-    # A merge into a large table reads its input twice, and a live source may change in between.
-    return [mart.merge(MEASUREMENTS, materialize(rows) if is_narrowed else rows, stamp or window.end)]
+    rows = denormalize(source, measurements, join_order_chain(source, lines, attach_patient(orders, order_map)))
+    return [mart.merge(MEASUREMENTS, rows, stamp or window.end, TouchedKeys(measurements, "measurecontext_id"))]

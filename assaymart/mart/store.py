@@ -5,7 +5,7 @@ change and not of the table. Nothing is overwritten. A table is the newest versi
 the load log names.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 from uuid import uuid4
@@ -38,20 +38,31 @@ class Mart:
         """The current rows of a table."""
         return self._current(table, self.log.loads_of(table.target))
 
-    def changed_since(self, table: Table, window: LoadWindow) -> DataFrame:
-        """The current rows whose ``updated_at`` lies in the window. Folders of earlier runs are not opened."""
-        recent = [load for load in self.log.loads_of(table.target) if load.run_time > window.start]
-        return self._current(table, recent).where(window.contains(F.col(UPDATED_AT)))
+    def read_touched(self, table: Table, touched: TouchedKeys, key: str) -> DataFrame:
+        """The current rows whose ``key`` is touched. They are picked out before anything else is done to the table."""
+        return self._current(table, self.log.loads_of(table.target), lambda rows: touched.rows_of(rows, key))
 
     def read_around(self, table: Table, touched: TouchedKeys, key: str) -> DataFrame:
         """At least the current rows whose ``key`` is touched, for a join that discards any others."""
-        rows = self.read(table)
-        return touched.rows_of(rows, key) if self.is_large(table) else rows
+        return self.read_touched(table, touched, key) if self.is_large(table) else self.read(table)
 
     def read_load(self, table: Table, load: Load) -> DataFrame:
         """The rows of one load, committed or not."""
         return self._current(table, [load])
 
+    def changed_since(self, table: Table, window: LoadWindow, unseen_by: str | None = None) -> DataFrame:
+        """The current rows whose ``updated_at`` lies in the window, optionally without those a target has seen."""
+        return self._current(table, self._recent(table, window, unseen_by)).where(window.contains(F.col(UPDATED_AT)))
+
+    def inserted_since(self, table: Table, window: LoadWindow, unseen_by: str | None = None) -> DataFrame:
+        """Like :meth:`changed_since`, but only the new rows, as they were inserted."""
+        recent = self._scan(table, self._recent(table, window, unseen_by))
+        return recent.where((F.col(ACTION) == INSERTED) & window.contains(F.col(UPDATED_AT)))
+
+    def versions(self, table: Table) -> DataFrame:
+        """The current rows together with the superseded ones that no compaction has dropped yet."""
+        return self._scan(table, self.log.loads_of(table.target))
+
     def is_empty(self, table: Table) -> bool:
         """Whether the table has no rows, judged from the log alone."""
         return self.log.stored_rows(table.target) == 0
@@ -61,10 +72,11 @@ class Mart:
         small_table_rows = int(self.spark.conf.get(SMALL_TABLE_SETTING, str(_SMALL_TABLE_ROWS)))
         return self.log.stored_rows(table.target) > small_table_rows
 
-    def is_all_changed(self, table: Table, window: LoadWindow) -> bool:
-        """Whether the log proves that every row was changed in the window, as it is on a first load."""
-        loads = self.log.loads_of(table.target)
-        return all(window.start < load.run_time <= window.end and not load.rewritten for load in loads)
+    def is_all_changed(self, table: Table, window: LoadWindow, unseen_by: str | None = None) -> bool:
+        """Whether the log proves that :meth:`changed_since` is the whole table, as it is on a first load."""
+        recent = self._recent(table, window, unseen_by)
+        certain = [load for load in recent if load.run_time <= window.end and not load.rewritten]
+        return certain == self.log.loads_of(table.target)
 
     def merge(
         self,
@@ -108,7 +120,7 @@ class Mart:
         return replace(self._write(table, rows, loads[-1].run_time), rewritten=True)
 
     def _write(self, table: Table, rows: DataFrame, run_time: datetime) -> Load:
-        number = max((load.number + 1 for load in self.log.loads_of(table.target)), default=0)
+        number = self.log.last_number + 1
         load = Load(table.target, f"{table.name}/{run_time:%Y%m%dT%H%M%S}-{uuid4().hex}", number, run_time)
         stored = rows.selectExpr(*table.columns, UPDATED_AT, ACTION, f"{number} AS {_LOAD_NUMBER}")
         stored.write.parquet(f"{self.location}/{load.folder}")
@@ -117,9 +129,14 @@ class Mart:
         counts = (f"count_if({ACTION} = '{action}') AS {action}" for action in (INSERTED, UPDATED))
         return replace(load, **self._scan(table, [load]).selectExpr(*counts).collect()[0].asDict())
 
-    def _current(self, table: Table, loads: Sequence[Load]) -> DataFrame:
+    def _recent(self, table: Table, window: LoadWindow, unseen_by: str | None) -> list[Load]:
+        return [load for load in self.log.loads_of(table.target, unseen_by) if load.run_time > window.start]
+
+    def _current(
+        self, table: Table, loads: Sequence[Load], pick: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         """Only corrections supersede a row. They are few and the log has counted them, so the table is not shuffled."""
-        rows = self._scan(table, loads)
+        rows = pick(self._scan(table, loads))
         correcting = [load for load in loads[1:] if load.updated]
         if correcting:
             newer = self._scan(table, correcting).where(F.col(ACTION) == UPDATED).select(*table.key, _LOAD_NUMBER)

@@ -43,9 +43,9 @@ def correction_risk(source: LabSource, cutoff: datetime) -> DataFrame:
     # What is far from the range differs by parameter, and matters more for typed values.
     terms = [*([name] for name in traits), ["parameter", "magnitude"], ["manual", "magnitude"]]
     kinds = kinds.withColumn("terms", F.array(*(F.to_json(F.struct(*term), _WITH_NULLS) for term in terms)))
-    encoder = CountVectorizer(inputCol="terms", outputCol="features").fit(kinds)
-    examples = encoder.transform(kinds).select("features", F.posexplode("outcomes").alias("label", "weight"))
-    intercept, coefficients = fit_logistic(examples.where(F.col("weight") > 0), penalty=3.0)
+    examples = kinds.select("terms", F.posexplode("outcomes").alias("label", "weight")).where(F.col("weight") > 0)
+    encoder = CountVectorizer(inputCol="terms", outputCol="features").fit(examples)
+    intercept, coefficients = fit_logistic(encoder.transform(examples), penalty=3.0)
     effects = F.from_json(F.lit(json.dumps(dict(zip(encoder.vocabulary, coefficients)))), "map<string, double>")
     log_odds = F.aggregate("terms", F.lit(intercept), lambda sum_, term: sum_ + F.zeroifnull(effects[term]))
     scores = kinds.select(*traits, probability(log_odds).alias("score"))

@@ -15,6 +15,8 @@ from assaymart.sources.scratch import materialize
 PROFILE = ("wbc", "hgb", "mcv", "mchc", "plt")
 # The 99.9th percentile of the chi-squared distribution with five degrees of freedom.
 OUTLIER_LIMIT = 20.515
+# A spread below this is what rounding leaves of a constant.
+_ROUNDING_NOISE = 1e-12
 
 
 def look_alikes(results: Results, k: int = 5) -> DataFrame:
@@ -62,16 +64,19 @@ def _log_profiles(results: Results, *header: str) -> DataFrame:
 
 def _standardised(profiles: DataFrame) -> DataFrame:
     means, deviations = profiles.agg(F.array(*map(F.avg, PROFILE)), F.array(*map(F.stddev_pop, PROFILE))).collect()[0]
-    scores = [(F.col(name) - mean) / sd if sd else F.lit(0.0) for name, mean, sd in zip(PROFILE, means, deviations)]
+    scores = [
+        (F.col(name) - mean) / sd if sd and sd > _ROUNDING_NOISE else F.lit(0.0)
+        for name, mean, sd in zip(PROFILE, means, deviations)
+    ]
     return profiles.withColumn("vector", F.array(*scores)).drop(*PROFILE)
 
 
 def _whitening(covariance: np.ndarray) -> np.ndarray | None:
     """The matrix that makes centred vectors uncorrelated with unit variance, if there is one."""
     scales = np.sqrt(np.diag(covariance))
-    if not (scales > 0).all():
+    if not (scales > _ROUNDING_NOISE).all():
         return None
     variances, axes = np.linalg.eigh(covariance / np.outer(scales, scales))
-    if variances[0] < 1e-12:
+    if variances[0] < _ROUNDING_NOISE:
         return None
     return (axes / np.sqrt(variances)).T / scales

@@ -1,11 +1,9 @@
 """Keeping copies of mart tables in a relational database, for consumers that query them there."""
 
-from datetime import datetime
-
-from assaymart.mart.log import Mark
+from assaymart.mart.log import utc_now
 from assaymart.mart.store import Mart
 from assaymart.mart.tables import Table
-from assaymart.operators.incremental import LoadWindow
+from assaymart.settings import FIRST_WATERMARK
 from assaymart.sources.database import Database
 from assaymart.sources.database_sink import upsert_rows
 
@@ -19,8 +17,8 @@ def deliver(mart: Mart, table: Table, database: Database, name: str) -> None:
     """
     destination = f"delivery.{name}"
     with mart.log.exclusive():
-        loads = mart.log.loads_of(table.target)
-        delivered = mart.log.marks[destination].last_watermark if destination in mart.log.marks else datetime.min
-        newest = max([delivered, *(load.run_time for load in loads)])
-        upsert_rows(mart.changed_since(table, LoadWindow(delivered, newest)), database, name, table.key)
-        mart.log.commit(marks={destination: Mark(newest, newest)})
+        mart.log.seed([destination], utc_now())
+        newest = max([FIRST_WATERMARK, *(load.run_time for load in mart.log.loads_of(table.target))])
+        changed = mart.changed_since(table, mart.log.load_window(destination, newest), unseen_by=destination)
+        upsert_rows(changed, database, name, table.key)
+        mart.log.advance_watermark(destination, newest, [])

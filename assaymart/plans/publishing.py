@@ -81,9 +81,10 @@ def _write_years(mart: Mart, table: Table, rows: DataFrame, run_time: datetime)
     # Ranges give a small year one file and spread a large one over many tasks.
     rows.repartitionByRange("edition", "case_id").write.partitionBy("edition").parquet(path)
     sizes = mart.spark.read.schema(f"{YEAR} int").parquet(path).groupBy(YEAR).count()
+    whole = Load(table.target, folder, mart.log.last_number + 1, run_time, rewritten=True)
     return [
-        Load(yearly_table(table, year).target, f"{folder}/edition={_edition(year)}", 0, run_time, size, rewritten=True)
-        for year, size in sizes.collect()
+        replace(whole, target=yearly_table(table, year).target, folder=f"{folder}/edition={_edition(year)}", inserted=n)
+        for year, n in sizes.collect()
     ]
 
 

@@ -1,5 +1,7 @@
 """Re-pseudonymising a filled mart under a new salt."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +50,7 @@ def repseudonymize(old: Mart, new: Mart, orders: DataFrame, salt: Column) -> Non
     loads = dict(zip(filled, concurrently(new.spark, rewrite, filled)))
     if not old.is_empty(HISTORIES):
         loads[HISTORIES] = new.merge(HISTORIES, with_history(new.read_load(CASES, loads[CASES])), last_run)
-    new.log.commit(list(loads.values()), old.log.marks)
+    new.log.commit(list(loads.values()), {name: replace(mark, seen=0) for name, mark in old.log.marks.items()})
 
 
 def _with_new_pseudonyms(patients: DataFrame, orders: DataFrame, salt: Column) -> DataFrame:

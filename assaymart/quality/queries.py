@@ -21,9 +21,10 @@ def order_rejections(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def measurement_rejections(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quarantine the measurements that a first load drops."""
+    """Quarantine the measurements that a first load drops, and list their reasons."""
     rejected = source_checks.rejected_measurements(LabSource.from_folder(spark, source_dir), FIRST_LOAD)
-    return persist_table(rejected, scratch_path(spark, "measurement-quarantine"))
+    quarantine = persist_table(rejected, scratch_path(spark, "measurement-quarantine"))
+    return quarantine.select("measurecontext_id", "orderline_id", "reason")
 
 
 def dangling_references(spark: SparkSession, source_dir: str) -> DataFrame:

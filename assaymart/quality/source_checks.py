@@ -62,13 +62,13 @@ def rejected_measurements(source: LabSource, window: LoadWindow) -> DataFrame:
     verdicts = join_on(source.lines.join(assays, "assay_id", "left"), orders, ["order_id"], "left").select(
         F.col("id").alias("orderline_id"), F.struct(line_reason.alias("reason")).alias("line")
     )
-    measurements = source.measurements.selectExpr(
-        "id AS measurecontext_id", "measureorderline_id AS orderline_id", "deleted"
+    measurements = source.measurements.withColumnsRenamed(
+        {"id": "measurecontext_id", "measureorderline_id": "orderline_id"}
     )
     reason = first_that_applies(deleted=F.col("deleted"), no_line=F.col("line").isNull())
     return (
         join_on(measurements, verdicts, ["orderline_id"], "left")
-        .select("measurecontext_id", "orderline_id", F.coalesce(reason, "line.reason").alias("reason"))
+        .select(*measurements.columns, F.coalesce(reason, "line.reason").alias("reason"))
         .dropna(subset="reason")
     )
 

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaymart.clinical.queries import blood_count_matrix
-from assaymart.models import age_curves, corrections, mixups, queries, workload
+from assaymart.mart.results import SourceResults
+from assaymart.models import age_curves, corrections, mixups, patterns, queries, workload
 from assaymart.models.patterns import PROFILE
 from assaymart.sources.lab import LabSource
 from assaymart.sources.schemas import AUDIT_SUFFIX, MEASUREMENTS
-from tests.support.labs import CBC, day
-from tests.support.tables import area_under_roc, defined_result, run_sql
+from tests.support.labs import CBC, MCHC, MCV, PLT, WBC, day
+from tests.support.tables import area_under_roc, defined_result, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -165,3 +166,13 @@ def test_swapped_tubes_score_higher_than_illness_or_a_slipped_value(spark):
     assert len(found) == people * (visits - 1)
     assert area_under_roc(is_swapped, found["score"]) > 0.99
     assert found["is_suspect"][is_swapped].mean() >= 0.9 and not found["is_suspect"][~is_swapped].any()
+
+
+def test_a_constant_parameter_leaves_no_outlier_score(spark, lab):
+    rng = np.random.default_rng(0)
+    for case_id in range(49):
+        lab.case(case_id, day(1), "133.3")
+        for parameter in (WBC, MCV, MCHC, PLT):
+            lab.measurement(100 * parameter + case_id, case_id, parameter, rng.integers(1, 99))
+    found = patterns.outliers(SourceResults(lab.source(spark)))
+    assert rows_of(found) == [(case_id, None, None) for case_id in range(49)]

@@ -4,6 +4,7 @@ import json
 import shutil
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,10 +12,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from assaymart.functions.identity import pseudonymize
+from assaymart.mart import patients
+from assaymart.mart.cases import touched_lines
+from assaymart.mart.history import recomputation_scope
 from assaymart.mart.log import MartBusyError
 from assaymart.mart.patients import patients_with_order_ids
 from assaymart.mart.store import Mart
 from assaymart.mart.tables import CASES, HISTORIES, MART_TABLES, MEASUREMENTS, ORDER_MAP, PATIENTS
+from assaymart.operators.incremental import LoadWindow
 from assaymart.plans import publishing
 from assaymart.plans.maintenance import rebuild
 from assaymart.plans.refresh import StepFailedError, backfill, refresh
@@ -180,6 +186,31 @@ def test_a_rebuild_repairs_what_was_missed_and_switches_readers(story, tmp_path)
     assert panel_of(reader, 24)["HGB"].value == 3
 
 
+def test_the_overlap_is_not_worked_through_again(story):
+    window = LoadWindow(day(0), day(13))
+    assert touched_lines(story.third.mart, window).isEmpty()
+    assert recomputation_scope(story.third.mart, window).isEmpty()
+
+
+def test_the_overlap_still_catches_up_with_a_new_holder_of_a_pseudonym(spark, lab, mart, monkeypatch):
+    monkeypatch.setattr(patients, "pseudonymize", partial(pseudonymize, digits=0))
+    lab.case(1, day(1), 100, sex=1)
+    refresh(lab.source(spark), mart, day(2), MART_TABLES[:4])
+    lab.order(2, day(2), firstname="Olga", sex=2)
+    refresh(lab.source(spark), mart, day(2) + HOUR, MART_TABLES[:4])
+    assert mart.read(PATIENTS).orderBy("natural_key_hash").first().sex_normalized == "2"
+    assert rows_of(mart.read(CASES), "sex", "updated_at") == [("2", day(2) + HOUR)]
+
+
+def test_a_case_that_moves_away_leaves_the_history_of_a_successor_within_the_overlap(spark, lab, mart):
+    lab.case(1, day(1.25), 100)
+    lab.case(2, day(1.5), 110)
+    refresh(lab.source(spark), mart, day(2))
+    lab.edit(schemas.ORDERS, 1, firstname="Oleg")
+    refresh(lab.source(spark), mart, day(2) + HOUR)
+    assert earlier_values(mart) == {1: None, 2: None}
+
+
 def test_a_failed_step_is_retried_twice_and_leaves_no_trace(spark, lab, mart, monkeypatch):
     lab.case(1, day(1), 100)
     commit, attempts = mart.log.advance_watermark, []

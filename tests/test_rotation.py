@@ -62,7 +62,7 @@ def test_histories_no_longer_mix_them(old, new):
 
 def test_everything_else_stays_as_it_is(old, new):
     before, after = (rows_of(mart.read(MEASUREMENTS).drop("patient_pseudo_id")) for mart in (old, new))
-    assert before == after and old.log.marks == new.log.marks
+    assert before == after and rows_of(old.log.status()) == rows_of(new.log.status())
 
 
 def test_no_file_holds_a_name_a_salt_or_an_old_pseudonym(new):
