@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaymart.functions.documents import flag_count
@@ -70,7 +70,7 @@ def nearest_partners(
     )
     seeks, moment = F.col("seeks"), F.col("collected_at")
 
-    def offer(tie_break):
+    def offer(tie_break: Column) -> Column:
         return F.when(~seeks, F.struct("collected_at", tie_break.alias("tie_break"), "case_id", "flagged"))
 
     # Partners sort before the seekers of the same moment, so the backward search finds them.

@@ -1,6 +1,8 @@
-"""Reference intervals from routine results, by removing outliers until none is left."""
+"""Reference intervals from routine results, by removing outliers until none is left.
+
+Values are handled as whole numbers of millionths, so whether one lies beyond a limit is decided exactly.
+"""
 
-import itertools
 import math
 from functools import reduce
 
@@ -11,12 +13,14 @@ from pyspark.sql import functions as F
 from assaymart.mart.results import Results
 from assaymart.operators.joins import join_on
 from assaymart.operators.series import Reach, Series, total
+from assaymart.settings import CENTRAL_95_PERCENT
 from assaymart.sources.scratch import materialize
 
 _GROUP = ["parametr_name", "unit", "sex"]
 _SIGMAS = 3
-_CENTRAL_95_PERCENT = 1.96
-_SQUARE_PARTS = ("units_squared", "mixed", "millionths_squared")
+_SCALE = 10**6
+# A sum of squares can overflow a decimal, so each value is split at this base and the products are summed apart.
+_BASE = 10**9
 _TRIMMED = (
     "parametr_name string, unit string, sex string, results bigint, rounds int, kept bigint, kept_mean double, "
     "kept_sd double, low bigint, high bigint, is_settled boolean"
@@ -32,19 +36,17 @@ def trimmed_intervals(results: Results, least_results: int = 20, tail_values: in
     into another pass with what is left of it.
     """
     entries = results.entries(*_GROUP, "value").dropna(subset=["value", "sex"])
-    counts = entries.groupBy(*_GROUP, "value").agg(F.count("*").alias("n"))
+    counts = entries.groupBy(*_GROUP, (F.col("value") * _SCALE).cast("long").alias("value")).count()
     passes = []
     while True:
         counts = materialize(counts)
-        bins = _bins(counts, tail_values)
-        passes.append(materialize(bins.groupBy(*_GROUP).applyInPandas(_trimmer(), _TRIMMED)))
+        passes.append(materialize(_bins(counts, tail_values).groupBy(*_GROUP).applyInPandas(_trim, _TRIMMED)))
         unsettled = passes[-1].where(~F.col("is_settled")).select(*_GROUP, "low", "high")
         if unsettled.isEmpty():
             break
-        counts = join_on(counts, unsettled, _GROUP).where("value * 1000000 BETWEEN low AND high")
-        counts = counts.drop("low", "high")
+        counts = join_on(counts, unsettled, _GROUP).where("value BETWEEN low AND high").drop("low", "high")
 
-    margin = _CENTRAL_95_PERCENT * F.col("kept_sd")
+    margin = CENTRAL_95_PERCENT * F.col("kept_sd")
     return (
         reduce(DataFrame.union, passes)
         .groupBy(*_GROUP)
@@ -63,45 +65,55 @@ def _bins(counts: DataFrame, tail_values: int) -> DataFrame:
     ranked = Series.of(counts, _GROUP, ["value"]).running(
         position=total(F.lit(1), Reach.THROUGH), positions=total(F.lit(1), Reach.ALL)
     )
-    position = F.col("position")
-    in_tail = (position <= tail_values) | (position > F.col("positions") - tail_values)
-    # Squares of whole values can overflow a decimal; those of their units and millionths apart cannot.
-    units, millionths = F.floor("value"), ((F.col("value") - F.floor("value")) * 10**6).cast("long")
-    n = F.col("n").cast("decimal(19,0)")
-    return ranked.rows.groupBy(*_GROUP, F.when(in_tail, position).alias("bin")).agg(
+    split = ranked.rows.selectExpr(
+        *_GROUP,
+        "value",
+        f"IF(position <= {tail_values} OR position > positions - {tail_values}, position, NULL) AS bin",
+        "CAST(count AS decimal(19, 0)) AS n",
+        f"value div {_BASE} AS upper",
+        f"value - value div {_BASE} * {_BASE} AS lower",
+    )
+    return split.groupBy(*_GROUP, "bin").agg(
         F.min("value").alias("low"),
         F.max("value").alias("high"),
         F.sum("n").alias("n"),
-        F.sum(n * (units * 10**6 + millionths)).alias("sum"),
-        F.sum(n * units * units).alias("units_squared"),
-        F.sum(n * units * millionths).alias("mixed"),
-        F.sum(n * millionths * millionths).alias("millionths_squared"),
+        F.expr("sum(n * value)").alias("sum"),
+        F.expr("sum(n * (upper * upper))").alias("upper_squares"),
+        F.expr("sum(n * (upper * lower))").alias("products"),
+        F.expr("sum(n * (lower * lower))").alias("lower_squares"),
     )
 
 
-def _trimmer():
-    """The work of one task, in whole millionths. It is a closure, so that workers need not import this package."""
+def _trim(bins: pd.DataFrame) -> pd.DataFrame:
+    """Trim one group until no bin lies outside the limits, or until a limit falls inside a bin."""
+    kept, steps = bins, 0
+    while True:
+        n, value_sum, spread = _moments(kept)
+        # These are the mean minus and plus three standard deviations, rounded inward to whole numbers.
+        reach = math.isqrt(_SIGMAS**2 * n * spread // max(n - 1, 1))
+        low, high = -((reach - value_sum) // n), (value_sum + reach) // n
+        is_inside = (kept["low"] >= low) & (kept["high"] <= high)
+        is_outside = (kept["high"] < low) | (kept["low"] > high)
+        steps += not is_inside.all()
+        if is_inside.all() or not (is_inside | is_outside).all():
+            break
+        kept = kept[is_inside]
+    group = bins[_GROUP].head(1)
+    return group.assign(
+        results=int(bins["n"].sum()),
+        rounds=steps,
+        kept=n,
+        kept_mean=value_sum / (n * _SCALE),
+        kept_sd=math.sqrt(spread / (n * max(n - 1, 1) * _SCALE**2)),
+        low=max(low, int(kept["low"].min())),
+        high=min(high, int(kept["high"].max())),
+        is_settled=is_inside.all(),
+    )
 
-    def trim(bins: pd.DataFrame) -> pd.DataFrame:
-        group = bins[_GROUP].head(1).assign(results=bins["n"].sum())
-        bins = bins.assign(low=(bins["low"] * 10**6).astype("int64"), high=(bins["high"] * 10**6).astype("int64"))
-        for rounds in itertools.count():
-            n, value_sum, *parts = (sum(map(int, bins[name])) for name in ("n", "sum", *_SQUARE_PARTS))
-            spread = n * (parts[0] * 10**12 + 2 * parts[1] * 10**6 + parts[2]) - value_sum**2
-            reach = math.isqrt(_SIGMAS**2 * n * spread // max(n - 1, 1))
-            low, high = -((reach - value_sum) // n), (value_sum + reach) // n
-            is_inside = (bins["low"] >= low) & (bins["high"] <= high)
-            is_cut = ~is_inside & (bins["high"] >= low) & (bins["low"] <= high)
-            if is_inside.all() or is_cut.any():
-                return group.assign(
-                    rounds=rounds + int(is_cut.any()),
-                    kept=n,
-                    kept_mean=value_sum / (n * 10**6),
-                    kept_sd=math.sqrt(spread / (n * max(n - 1, 1) * 10**12)),
-                    low=max(low, bins["low"].min()),
-                    high=min(high, bins["high"].max()),
-                    is_settled=is_inside.all(),
-                )
-            bins = bins[is_inside]
 
-    return trim
+def _moments(bins: pd.DataFrame) -> tuple[int, int, int]:
+    """The count n, the sum, and n times the sum of squared deviations from the mean."""
+    n, value_sum, upper, products, lower = (
+        sum(map(int, bins[name])) for name in ("n", "sum", "upper_squares", "products", "lower_squares")
+    )
+    return n, value_sum, n * (upper * _BASE**2 + 2 * products * _BASE + lower) - value_sum**2

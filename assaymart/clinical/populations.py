@@ -1,5 +1,8 @@
 """Results across patients: the wide blood count table, abnormal rates, correlations and frequent findings."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +16,10 @@ from assaymart.sources.scratch import materialize
 
 # The core parameters of a blood count, as panels name them.
 BLOOD_PARAMETERS = ("WBC", "RBC", "HGB", "HCT", "MCV", "MCH", "MCHC", "PLT")
+_CASE_HEADER = ("patient_pseudo_id", "collected_at", "age_years", "sex")
 
 
-def blood_counts(results: Results, header: tuple[str, ...] = ("patient_pseudo_id", "collected_at", "age_years", "sex")):
+def blood_counts(results: Results, header: Sequence[str] = _CASE_HEADER) -> DataFrame:
     """One row per blood count, with the ``header`` columns, one column per core parameter and its flag counts."""
     panel = F.col("indices_json")
     return (
@@ -82,7 +86,7 @@ def frequent_findings(results: Results, least_percent: int = 1, least_orders: in
         .select("items")
     )
     base = baskets.count()
-    needed = max(-(-base * least_percent // 100), least_orders)
+    needed = max(math.ceil(base * least_percent / 100), least_orders)
     # FP-growth rounds its threshold up from a fraction; half an order of slack keeps that rounding exact.
     model = FPGrowth(minSupport=(needed - 0.5) / max(base, needed)).fit(baskets)
     return model.freqItemsets.where(F.col("freq") >= needed).select(

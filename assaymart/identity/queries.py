@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaymart.identity import duplicates, linkage, privacy, review
+from assaymart.identity import duplicates, privacy, review
+from assaymart.identity.linkage.model import Linkage
 from assaymart.mart.patients import identified_orders, pseudonymized_orders
 from assaymart.operators.incremental import FIRST_LOAD
 from assaymart.sources import schemas
@@ -47,12 +48,12 @@ def linked_identities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def probabilistic_linkage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each live order's most probable patient, also where its identity is mistyped, swapped or incomplete."""
-    return linkage.Linkage.fit(LabSource.from_folder(spark, source_dir), FIRST_LOAD).links()
+    return Linkage.fit(LabSource.from_folder(spark, source_dir), FIRST_LOAD).links()
 
 
 def linkage_weights(spark: SparkSession, source_dir: str) -> DataFrame:
     """What the linkage has learned: how often each field is mistyped, and what its agreement is worth."""
-    return linkage.Linkage.fit(LabSource.from_folder(spark, source_dir), FIRST_LOAD).weight_table()
+    return Linkage.fit(LabSource.from_folder(spark, source_dir), FIRST_LOAD).weight_table()
 
 
 def _identified(spark: SparkSession, source_dir: str) -> DataFrame:

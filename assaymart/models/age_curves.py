@@ -6,22 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaymart.mart.results import Results
-from assaymart.settings import FEMALE, MALE
+from assaymart.settings import CENTRAL_95_PERCENT, FEMALE, MALE
 
 _GROUP = ["parametr_name", "unit", "sex"]
 _CURVE = (
     "parametr_name string, unit string, sex string, age_years int, patients bigint, healthy_share double, "
     "lower_limit double, median double, upper_limit double"
 )
-_CENTRAL_95_PERCENT = 1.96
+_LEAST_PATIENTS = 40
 # Values are counted in bins of this relative width, which bounds what one task receives.
 _BIN_WIDTH = 0.002
 # The smoothing widens until about this many patients bear on each age.
 _SUPPORT = 120
 _ITERATIONS = 40
+# Values further from the centre than this many standard deviations, such as overflow codes, count as lying there.
+_FURTHEST = 12
 
 
-def reference_curves(results: Results, least_patients: int = 40) -> DataFrame:
+def reference_curves(results: Results) -> DataFrame:
     """Per parameter, unit, sex and year of age: the median and central 95 percent range of healthy patients.
 
     Routine results mix healthy and ill people. They are fitted, on a log scale unless values reach zero, as a narrow
@@ -38,47 +40,61 @@ def reference_curves(results: Results, least_patients: int = 40) -> DataFrame:
         .agg(F.min(value).alias("value"), F.count("*").alias("patients"))
         .select(*_GROUP, "age_years", "value", "patients")
     )
+    return histogram.groupBy(*_GROUP).applyInPandas(_fit_curve, _CURVE)
 
-    def smoother(patients_by_age: np.ndarray, ages: np.ndarray) -> np.ndarray:
-        # On a square-root scale, childhood gets the finer resolution that it needs.
-        gaps = np.abs(np.sqrt(ages)[:, None] - np.sqrt(ages))
-        widths = np.geomspace(0.2, 10, 30)
-        support = np.array([np.exp(-((gaps / width) ** 2) / 2) @ patients_by_age for width in widths])
-        chosen = widths[np.minimum((support < _SUPPORT).sum(axis=0), len(widths) - 1)]
-        return np.exp(-((gaps / chosen[:, None]) ** 2) / 2) + 1e-12
-
-    def fit(bins: pd.DataFrame) -> pd.DataFrame:
-        counts, values = bins["patients"].to_numpy(float), bins["value"].to_numpy()
-        if counts.sum() < least_patients:
-            return pd.DataFrame()
-        ages = np.arange(bins["age_years"].min(), bins["age_years"].max() + 1)
-        at = bins["age_years"].to_numpy() - ages[0]
-        patients_by_age = np.bincount(at, counts)
-        kernel = smoother(patients_by_age, ages)
-        is_logarithmic = np.average(values <= 0, weights=counts) < 0.02
-        x = np.log(np.maximum(values, 1e-6)) if is_logarithmic else values
-
-        low, middle, high = np.quantile(x, [0.16, 0.5, 0.84], weights=counts, method="inverted_cdf")
-        narrowest = max((high - low) / 20, 1e-9)
-        centre, width = np.full(len(ages), middle), np.full(len(ages), 10 * narrowest)
-        healthy_share, ill_centre, ill_width = 0.85, 0.0, 3.0
-        for _ in range(_ITERATIONS):
-            z = np.clip((x - centre[at]) / width[at], -12, 12)
-            healthy = healthy_share * np.exp(-(z**2) / 2) * (np.abs(z) < 12)
-            ill = (1 - healthy_share) * np.exp(-(((z - ill_centre) / ill_width) ** 2) / 2) / ill_width
-            weights = counts * healthy / (healthy + ill)
-            mass = kernel @ np.bincount(at, weights)
-            centre = kernel @ np.bincount(at, weights * x) / mass
-            width = np.maximum(np.sqrt(kernel @ np.bincount(at, weights * (x - centre[at]) ** 2) / mass), narrowest)
-            ill_weights = counts - weights + 1e-9
-            healthy_share = np.clip(weights.sum() / counts.sum(), 0.6, 0.99)
-            ill_centre = np.average(z, weights=ill_weights)
-            ill_width = max(np.sqrt(np.average((z - ill_centre) ** 2, weights=ill_weights)), 2.0)
-
-        limits = centre + np.outer([-_CENTRAL_95_PERCENT, 0, _CENTRAL_95_PERCENT], width)
-        lower, median, upper = np.exp(limits) if is_logarithmic else np.maximum(limits, min(values.min(), 0))
-        curve = {"age_years": ages, "patients": patients_by_age.astype("int64"), "healthy_share": healthy_share}
-        limits = {"lower_limit": lower, "median": median, "upper_limit": upper}
-        return pd.DataFrame({**bins[_GROUP].iloc[0], **curve, **limits})
-
-    return histogram.groupBy(*_GROUP).applyInPandas(fit, _CURVE)
+
+def _fit_curve(bins: pd.DataFrame) -> pd.DataFrame:
+    """The curve of one group's histogram, over all ages from its youngest patient to its oldest."""
+    counts, values = bins["patients"].to_numpy(float), bins["value"].to_numpy()
+    if counts.sum() < _LEAST_PATIENTS:
+        return pd.DataFrame()
+    ages = np.arange(bins["age_years"].min(), bins["age_years"].max() + 1)
+    age_index = bins["age_years"].to_numpy() - ages[0]
+    patients_by_age = np.bincount(age_index, counts)
+
+    is_logarithmic = np.average(values <= 0, weights=counts) < 0.02
+    levels = np.log(np.maximum(values, 1e-6)) if is_logarithmic else values
+    centre, width, healthy_share = _separate_healthy(levels, counts, age_index, _age_kernel(ages, patients_by_age))
+    limits = centre + np.outer([-CENTRAL_95_PERCENT, 0, CENTRAL_95_PERCENT], width)
+    lower, median, upper = np.exp(limits) if is_logarithmic else np.maximum(limits, min(values.min(), 0))
+    curve = pd.DataFrame({**bins[_GROUP].iloc[0], "age_years": ages, "patients": patients_by_age.astype("int64")})
+    return curve.assign(healthy_share=healthy_share, lower_limit=lower, median=median, upper_limit=upper)
+
+
+def _age_kernel(ages: np.ndarray, patients_by_age: np.ndarray) -> np.ndarray:
+    """How much each age (column) bears on each age (row). On a square-root scale, childhood is resolved more finely."""
+    gaps = np.sqrt(ages)[:, None] - np.sqrt(ages)
+    bandwidths = np.geomspace(0.2, 10, 30)
+    support = np.array([_bell(gaps / bandwidth) @ patients_by_age for bandwidth in bandwidths])
+    narrowest_enough = np.minimum((support < _SUPPORT).sum(axis=0), len(bandwidths) - 1)
+    return _bell(gaps / bandwidths[narrowest_enough, None]) + 1e-12
+
+
+def _separate_healthy(
+    levels: np.ndarray, counts: np.ndarray, age_index: np.ndarray, kernel: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The centre and width of the healthy at each age, and their share, by expectation-maximisation."""
+    low, middle, high = np.quantile(levels, [0.16, 0.5, 0.84], weights=counts, method="inverted_cdf")
+    least_width = max((high - low) / 20, 1e-9)
+    centre, width = np.full(len(kernel), middle), np.full(len(kernel), 10 * least_width)
+    healthy_share, ill_centre, ill_width = 0.85, 0.0, 3.0
+    for _ in range(_ITERATIONS):
+        z = np.clip((levels - centre[age_index]) / width[age_index], -_FURTHEST, _FURTHEST)
+        if_healthy = healthy_share * _bell(z) * (np.abs(z) < _FURTHEST)
+        if_ill = (1 - healthy_share) * _bell((z - ill_centre) / ill_width) / ill_width
+        healthy = counts * if_healthy / (if_healthy + if_ill)
+        ill = counts - healthy + 1e-9
+
+        mass = kernel @ np.bincount(age_index, healthy)
+        centre = kernel @ np.bincount(age_index, healthy * levels) / mass
+        variance = kernel @ np.bincount(age_index, healthy * (levels - centre[age_index]) ** 2) / mass
+        width = np.maximum(np.sqrt(variance), least_width)
+        # The bounds keep the two from trading places: the healthy are the majority, and the ill spread more widely.
+        healthy_share = np.clip(healthy.sum() / counts.sum(), 0.6, 0.99)
+        ill_centre = np.average(z, weights=ill)
+        ill_width = max(np.sqrt(np.average((z - ill_centre) ** 2, weights=ill)), 2.0)
+    return centre, width, healthy_share
+
+
+def _bell(z: np.ndarray) -> np.ndarray:
+    return np.exp(-(z**2) / 2)

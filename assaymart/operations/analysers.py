@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from assaymart.functions.times import month_start
 from assaymart.mart.results import Results
 from assaymart.operators.distributions import distribution, median
+from assaymart.operators.grouping import regroup
 from assaymart.operators.pairs import item_pairs
 from assaymart.settings import CONTROL_CODE
 
 _MEASURAND = ["parametr_name", "unit"]
+_BIAS = "parametr_name string, unit string, analyser_id bigint, results bigint, anchor_id bigint, bias_factor double"
 
 
 def routine_measurements(results: Results, *columns: str) -> DataFrame:
@@ -41,14 +43,14 @@ def workload(results: Results) -> DataFrame:
 def agreement(results: Results) -> DataFrame:
     """How far two analysers differ on the samples that both measured: the later id's value less the earlier's."""
     sample = ["orderline_id", *_MEASURAND]
-    readings = (
+    last_values = (
         routine_measurements(results, *sample, "analyser_id", "measurecontext_id", "value")
         .dropna(subset=["parametr_name", "analyser_id", "value"])
         .groupBy(*sample, "analyser_id")
         .agg(F.max_by("value", "measurecontext_id").alias("value"))
-        .groupBy(*sample)
-        .agg(F.sort_array(F.collect_list(F.struct("analyser_id", "value"))).alias("readings"))
-        .where(F.size("readings") > 1)
+    )
+    readings = regroup(last_values, *sample).agg(
+        F.sort_array(F.collect_list(F.struct("analyser_id", "value"))).alias("readings")
     )
     differences = item_pairs(readings, "readings").selectExpr(
         *_MEASURAND, "a.analyser_id AS analyser_a", "b.analyser_id AS analyser_b", "b.value - a.value AS difference"
@@ -111,7 +113,7 @@ def bias(results: Results) -> DataFrame:
         .groupBy(*_MEASURAND, "patient_pseudo_id", "analyser_id")
         .agg(F.count("*").alias("n"), F.sum(F.log("value")).alias("log_sum"))
     )
-    patients = cells.groupBy(*_MEASURAND, "patient_pseudo_id").agg(
+    patients = regroup(cells, *_MEASURAND, "patient_pseudo_id").agg(
         F.sum("n").alias("patient_n"),
         (F.sum("log_sum") / F.sum("n")).alias("patient_mean"),
         F.collect_list(F.struct("analyser_id", "n", "log_sum")).alias("analysers"),
@@ -126,23 +128,21 @@ def bias(results: Results) -> DataFrame:
             F.expr("sum(own.log_sum - own.n * patient_mean)").alias("residual"),
         )
     )
-
-    def solve(terms: pd.DataFrame) -> pd.DataFrame:
-        own = terms[terms["analyser_id"] == terms["other_id"]].sort_values("analyser_id")
-        overlap = terms.pivot(index="analyser_id", columns="other_id", values="overlap").fillna(0.0).to_numpy()
-        anchor = own["results"].to_numpy().argmax()
-        is_anchor = np.arange(len(own)) == anchor
-        connected = is_anchor
-        for _ in range(len(own)):
-            connected = overlap[connected].any(axis=0)
-        free = connected & ~is_anchor
-        system = np.diag(overlap.sum(axis=1)) - overlap
-        effects = np.where(is_anchor, 0.0, np.nan)
-        effects[free] = np.linalg.solve(system[np.ix_(free, free)], own["residual"].to_numpy()[free])
-        solved = own.assign(anchor_id=own["analyser_id"].iloc[anchor], bias_factor=np.exp(effects))
-        return solved.drop(columns=["other_id", "overlap", "residual"])
-
-    return equations.groupBy(*_MEASURAND).applyInPandas(
-        solve,
-        "parametr_name string, unit string, analyser_id bigint, results bigint, anchor_id bigint, bias_factor double",
-    )
+    return equations.groupBy(*_MEASURAND).applyInPandas(_solve_effects, _BIAS)
+
+
+def _solve_effects(equations: pd.DataFrame) -> pd.DataFrame:
+    """Solve one parameter's equations for the analysers that shared patients connect to the anchor."""
+    analysers = equations[equations["analyser_id"] == equations["other_id"]].sort_values("analyser_id")
+    overlap = equations.pivot(index="analyser_id", columns="other_id", values="overlap").fillna(0.0).to_numpy()
+    anchor = analysers["results"].to_numpy().argmax()
+    connected = is_anchor = np.arange(len(analysers)) == anchor
+    for _ in range(len(analysers)):
+        connected = overlap[connected].any(axis=0)
+
+    free = connected & ~is_anchor
+    system = np.diag(overlap.sum(axis=1)) - overlap
+    effects = np.where(is_anchor, 0.0, np.nan)
+    effects[free] = np.linalg.solve(system[np.ix_(free, free)], analysers["residual"].to_numpy()[free])
+    solved = analysers.assign(anchor_id=analysers["analyser_id"].iloc[anchor], bias_factor=np.exp(effects))
+    return solved.drop(columns=["other_id", "overlap", "residual"])

@@ -37,28 +37,11 @@ def nearest_neighbours(points: DataFrame, dimensions: int, k: int) -> DataFrame:
     partitions = shuffle_partitions(points.sparkSession)
     on_curves = materialize(_on_curves(distinct.repartition(partitions, "id"), dimensions))
     reserve = _reserve(points, k)
-
-    def search(stretch: pd.DataFrame) -> pd.DataFrame:
-        pool = pd.concat([stretch, reserve]).drop_duplicates("id")
-        ids, vectors, owners = pool["id"].to_numpy(), np.stack(pool["vector"]), pd.factorize(pool["owner"])[0]
-        centred, seekers = (vectors - vectors[0]).astype("float32"), np.arange(len(stretch))
-        gaps = centred[seekers] @ (-2 * centred.T)
-        gaps += (centred**2).sum(axis=1)
-        gaps[owners[seekers, None] == owners] = np.inf
-        found = []
-        for _ in range(k):
-            best = gaps.argmin(axis=1)
-            found.append(np.stack([seekers, best])[:, gaps[seekers, best] < np.inf])
-            gaps[seekers, best] = np.inf
-        seeker, match = np.hstack(found)
-        distance = np.sqrt(((vectors[seeker] - vectors[match]) ** 2).sum(axis=1))
-        return pd.DataFrame({"id": ids[seeker], "neighbour_id": ids[match], "distance": distance})
-
     nearest = (
         _stretches(on_curves)
         .repartition(partitions, *_GROUP)
         .groupBy(*_GROUP)
-        .applyInPandas(search, "id bigint, neighbour_id bigint, distance double")
+        .applyInPandas(lambda group: _search(group, reserve, k), "id bigint, neighbour_id bigint, distance double")
         .withColumn("neighbour_rank", F.dense_rank().over(Window.partitionBy("id").orderBy("distance", "neighbour_id")))
         .where(F.col("neighbour_rank") <= k)
         .groupBy("id")
@@ -68,18 +51,38 @@ def nearest_neighbours(points: DataFrame, dimensions: int, k: int) -> DataFrame:
     return join_on(points, by_vector, ["owner", "vector"]).select("id", F.inline("nearest"))
 
 
+def _search(group: pd.DataFrame, reserve: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` nearest points of other owners for each point of a group, among the group and the reserve."""
+    pool = pd.concat([group, reserve]).drop_duplicates("id")
+    ids, vectors, owners = pool["id"].to_numpy(), np.stack(pool["vector"]), pd.factorize(pool["owner"])[0]
+    seekers = np.arange(len(group))
+    # Squared distances, less a term that is the same for all of a seeker's candidates.
+    centred = (vectors - vectors[0]).astype("float32")
+    gaps = centred[seekers] @ (-2 * centred.T)
+    gaps += (centred**2).sum(axis=1)
+    gaps[owners[seekers, None] == owners] = np.inf
+    found = []
+    for _ in range(k):
+        best = gaps.argmin(axis=1)
+        found.append(np.stack([seekers, best])[:, gaps[seekers, best] < np.inf])
+        gaps[seekers, best] = np.inf
+    seeker, match = np.hstack(found)
+    distance = np.sqrt(((vectors[seeker] - vectors[match]) ** 2).sum(axis=1))
+    return pd.DataFrame({"id": ids[seeker], "neighbour_id": ids[match], "distance": distance})
+
+
 def _stretches(on_curves: DataFrame) -> DataFrame:
     """Assign the points of each ``curve`` to a ``stretch`` and a ``tile`` of it.
 
     A run of one owner's points counts as a single step along the curve, so that every stretch offers other owners.
     The insides of long runs are dealt into tiles, and each tile gets a copy of the stretch's remaining points.
     """
-    is_inside = "owner <=> owner_before AND owner <=> owner_after"
     series = Series.of(on_curves, ["curve"], ["position", "id"])
-    # A run that crosses a cut counts as two, which does no harm.
+    # Across a cut the neighbour is unknown, and the run is taken to go on.
     series = series.within_slices(owner_before=previous_row(F.col("owner")), owner_after=next_row(F.col("owner")))
+    is_inside = "(owner != owner_before OR owner != owner_after) IS NOT TRUE"
     series = series.running(
-        runs=total(F.expr("IF(owner <=> owner_before, 0, 1)"), Reach.THROUGH),
+        runs=total(F.expr("IF(owner != owner_before, 1, 0)"), Reach.THROUGH),
         insiders=total(F.expr(f"int({is_inside})"), Reach.THROUGH),
     )
     numbers = (f"runs div {_STRETCH} AS stretch", f"insiders div {_STRETCH} AS tile")

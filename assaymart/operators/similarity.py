@@ -11,7 +11,6 @@ text. A true pair shares a signature in every pass, so none is lost.
 """
 
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +21,8 @@ from assaymart.sources.scratch import materialize
 MAX_EDITS = 2
 CROWD = 32
 _SEGMENTS_BY_PASS = (4, 12, 48)
+# How much longer the longer text is, and how far its middle part can then have moved.
+_SHIFTS = ((0, -1), (0, 0), (0, 1), (1, 0), (1, 1), (2, 1))
 
 
 def similar_texts(rows: DataFrame, key: str, block: str, text: str, crowd: int = CROWD) -> DataFrame:
@@ -55,19 +56,21 @@ def _shared_signatures(texts: DataFrame, segments: int) -> DataFrame:
         F.count_if("is_filed").alias("filed"), (F.min("tag") < F.max("tag")).alias("is_shared")
     )
     shared = sizes.where("filed > 1 OR filed = 1 AND is_shared").drop("is_shared")
-    return materialize(join_on(signatures.drop("tag"), shared, ["signature"]))
+    # Spark's size estimate overlooks that every text has many signatures, and it might broadcast them.
+    return materialize(join_on(signatures.drop("tag"), shared.hint("merge"), ["signature"]))
 
 
 def _signatures(texts: DataFrame, segments: int) -> DataFrame:
-    """One row per text and way in which it could be the longer of a pair. With no shift at all, it is filed too."""
-    layouts = ", ".join(
-        f"({first}, {second}, {shift}, {extra})"
-        for first, second in combinations(range(segments), 2)
-        for extra in range(MAX_EDITS + 1)
-        for shift in ([0] if second == first + 1 else range(extra - 1, 2))
-    )
-    laid_out = texts.withColumns({"length": F.length("text"), "tag": F.xxhash64("key")}).selectExpr(
-        "*", f"inline(array({layouts})) AS (first, second, shift, extra)"
+    """One row per text and way in which it could be the longer of a pair. With no shift at all, it is filed too.
+
+    ``first`` and ``second`` are the spoilt segments. If they are adjacent there is no middle part to shift.
+    """
+    laid_out = (
+        texts.withColumns({"length": F.length("text"), "tag": F.xxhash64("key")})
+        .selectExpr("*", f"explode(sequence(0, {segments - 2})) AS first")
+        .selectExpr("*", f"explode(sequence(first + 1, {segments - 1})) AS second")
+        .selectExpr("*", f"inline(array{_SHIFTS}) AS (extra, shift)")
+        .where("second > first + 1 OR shift = extra div 2")
     )
     shorter = F.col("length") - F.col("extra")
     first_start, first_end, second_start, second_end = (

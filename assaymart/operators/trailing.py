@@ -30,14 +30,13 @@ def trailing_statistics(
         .withColumn(time, F.when(is_echo, F.col(time) + F.lit(period)).otherwise(F.col(time)))
         .withColumn("_block", elapsed(timestamp_literal(datetime.min), F.col(time), period))
     )
-    statistics = {"count": (total, F.lit(1)), "sum": (total, F.col(value))}
-    statistics |= {"min": (lowest, F.col(value)), "max": (highest, F.col(value))}
-    own = {name: running(F.when(~is_echo, of), Reach.BEFORE) for name, (running, of) in statistics.items()}
-    echoed = {name: running(F.when(is_echo, of), Reach.AFTER) for name, (running, of) in statistics.items()}
-    parts = {f"_own_{name}": own[name] for name in own} | {f"_echoed_{name}": echoed[name] for name in echoed}
-
-    scanned = strictly_before(Series.of(events, [*keys, "_block"], [time, "_is_echo", row_id]), **parts)
-    return scanned.where(~is_echo).select(
-        *rows.columns,
-        *(own[name].combine(F.col(f"_own_{name}"), F.col(f"_echoed_{name}")).alias(f"trailing_{name}") for name in own),
-    )
+    statistics = {"count": (total, "1"), "sum": (total, value), "min": (lowest, value), "max": (highest, value)}
+    parts, results = {}, []
+    for name, (running, operand) in statistics.items():
+        own = parts[f"_own_{name}"] = running(F.when(~is_echo, F.expr(operand)), Reach.BEFORE)
+        parts[f"_echoed_{name}"] = running(F.when(is_echo, F.expr(operand)), Reach.AFTER)
+        results.append(own.combine(F.col(f"_own_{name}"), F.col(f"_echoed_{name}")).alias(f"trailing_{name}"))
+
+    # Echoes sort last among the events of a moment, so a row exactly one period earlier is still included.
+    series = Series.of(events, [*keys, "_block"], [time, "_is_echo", row_id])
+    return strictly_before(series, **parts).where(~is_echo).select(*rows.columns, *results)

@@ -22,6 +22,9 @@ DELTA_SUFFIX = "_delta_pct"
 MALE = "1"
 FEMALE = "2"
 
+# A reference range spans this many standard deviations to either side of the mean.
+CENTRAL_95_PERCENT = 1.96
+
 # Standard codes of the assays that reports single out.
 BLOOD_COUNT_CODE = "CBC"
 CHEMISTRY_CODE = "BIO"

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from assaymart.identity import queries
-from assaymart.identity.linkage import Linkage
+from assaymart.identity.linkage.model import Linkage
 from assaymart.mart.patients import identified_orders
 from assaymart.operators.incremental import FIRST_LOAD
 from assaymart.sources.lab import LabSource
