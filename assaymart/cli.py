@@ -66,7 +66,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    options.run(Mart(build_session(), options.mart), options)
+    mart = Mart(build_session(), options.mart)
+    if not mart.log.marks and options.run not in (_refresh, _backfill, _unlock):
+        raise SystemExit(f"there is no mart at {options.mart}")
+    options.run(mart, options)
 
 
 def _refresh(mart: Mart, options: argparse.Namespace) -> None:

@@ -1,14 +1,10 @@
-"""How the laboratory's source rows are read: which are live, when they count and how they are flagged.
-
-Nearly every job uses these rules, and each operator in an expression is a call into the JVM, so they are built once.
-"""
-
-from functools import cache, lru_cache
+"""How the laboratory's source rows are read: which are live, when they count and how they are flagged."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from assaymart.functions.identity import identity_key
+from assaymart.functions.reuse import built_once
 from assaymart.functions.times import plausible_age
 from assaymart.operators.incremental import LoadWindow
 
@@ -16,50 +12,50 @@ LOW = "L"
 HIGH = "H"
 
 
-@cache
+@built_once
 def live_strict() -> Column:
     """Orders and lines are live only if ``deleted`` is known to be false."""
     return ~F.col("deleted")
 
 
-@cache
+@built_once
 def live_lenient() -> Column:
     """Measurements are live unless ``deleted`` is known to be true."""
     return F.col("deleted").isNull() | ~F.col("deleted")
 
 
-@cache
+@built_once
 def ready_time() -> Column:
     """When a line's results became usable: its validation, else the end of measuring."""
     return F.coalesce("techvalidated_at", "completiontimestamp")
 
 
-@lru_cache
+@built_once
 def is_ready_in(window: LoadWindow) -> Column:
     """Whether a line's ready time lies in the window, tested column by column so that a scan can skip rows."""
     validated, completed = F.col("techvalidated_at"), F.col("completiontimestamp")
     return window.contains(validated) | (validated.isNull() & window.contains(completed))
 
 
-@cache
+@built_once
 def collection_time() -> Column:
     """When an order's sample was taken: its registration, else the entry of the order."""
     return F.coalesce("registrationtimestamp", "creationtimestamp")
 
 
-@cache
+@built_once
 def has_identity() -> Column:
     """Whether an order names a person. Empty names pass; missing ones do not."""
     return F.col("firstname").isNotNull() & F.col("lastname").isNotNull() & F.col("birthdate").isNotNull()
 
 
-@cache
+@built_once
 def order_identity() -> Column:
     """The identity key of an order, null if it names nobody."""
     return identity_key(F.col("firstname"), F.col("lastname"), F.col("middlename"), F.col("birthdate"))
 
 
-@cache
+@built_once
 def age_at_collection() -> Column:
     """The patient's age in completed years at ``collected_at``, null if it is impossible."""
     return plausible_age(F.col("birthdate"), F.col("collected_at"))

@@ -1,11 +1,10 @@
 """The history fact: each case's previous cases, and how its values changed since the last one."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaymart.functions.documents import delta_check, item_count, null_if_empty
+from assaymart.functions.reuse import built_once
 from assaymart.mart.log import Load
 from assaymart.mart.store import Mart
 from assaymart.mart.tables import CASES, HISTORIES, UPDATED_AT
@@ -18,7 +17,7 @@ from assaymart.settings import HISTORY_DEPTH
 from assaymart.sources.scratch import materialize
 
 
-@cache
+@built_once
 def on_timeline() -> Column:
     """Whether a case has a place in a patient's timeline. Others have no history and appear in none."""
     return F.col("patient_pseudo_id").isNotNull() & F.col("collected_at").isNotNull()
@@ -87,7 +86,7 @@ def load_history(mart: Mart, window: LoadWindow) -> list[Load]:
     return [mart.merge(HISTORIES, affected.rows_of(histories, "case_id"), window.end, affected)]
 
 
-@cache
+@built_once
 def history_summary() -> dict[str, Column]:
     """Flat figures that describe a history row."""
     earlier, deltas = F.col("historical_results"), F.col("delta_check")
@@ -114,6 +113,6 @@ def unfold_deltas(histories: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _deltas_since_previous() -> Column:
     return delta_check(F.col("indices_json"), F.get("historical_results", 0)["indices"])

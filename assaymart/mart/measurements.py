@@ -106,10 +106,10 @@ def attach_analyser(source: LabSource, measurements: DataFrame) -> DataFrame:
 def attach_header(measurements: DataFrame, headers: DataFrame) -> DataFrame:
     """Join measurements to the header of their line, dropping those without one.
 
-    A standing control line can own a large share of all measurements. The join also leaves the rows ordered by
-    line, which later runs use to skip row groups.
+    A standing control line can own a large share of all measurements. A sort-merge join also leaves the rows ordered
+    by line, which later runs use to skip row groups.
     """
-    return salted_join(measurements, headers, "orderline_id", "measurecontext_id")
+    return salted_join(measurements, headers.hint("merge"), "orderline_id", "measurecontext_id")
 
 
 def denormalize(source: LabSource, measurements: DataFrame, headers: DataFrame) -> DataFrame:

@@ -5,12 +5,12 @@ carry it. Names and the salt are never stored.
 """
 
 from datetime import datetime
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaymart.functions.identity import modal_value, natural_key_hash, pseudonymize, review_flag
+from assaymart.functions.reuse import built_once
 from assaymart.functions.rules import collection_time, has_identity, live_strict, order_identity
 from assaymart.mart.log import Load
 from assaymart.mart.store import Mart
@@ -24,7 +24,7 @@ from assaymart.sources.lab import LabSource
 from assaymart.sources.scratch import materialize
 
 
-@lru_cache
+@built_once
 def is_identified(window: LoadWindow) -> Column:
     """Whether an order gets a patient in a run with this window."""
     return live_strict() & has_identity() & window.contains(F.col("creationtimestamp"))

@@ -23,6 +23,9 @@ class LoadWindow:
         """The window of a run. It reaches ``overlap`` behind the watermark to pick up rows that committed late."""
         return cls(watermark - overlap, run_time)
 
+    def __str__(self) -> str:
+        return f"({self.start}, {self.end}]"
+
     def contains(self, moment: Column) -> Column:
         """Whether a time lies in the window. The bounds are constants, so the test is pushed into scans."""
         return (moment > timestamp_literal(self.start)) & (moment <= timestamp_literal(self.end))

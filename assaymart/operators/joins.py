@@ -26,8 +26,8 @@ def join_on(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "in
     return many.join(one.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def salted_join(many: DataFrame, one: DataFrame, key: str, row_id: str) -> DataFrame:
-    """An inner sort-merge join on an id, with the rows of each hot id spread over many tasks by ``row_id``.
+def salted_join(many: DataFrame, one: DataFrame, key: str, row_id: str, how: str = "inner") -> DataFrame:
+    """Like :func:`join_on` for an id, with the rows of each hot id spread over many tasks by ``row_id``.
 
     Adaptive execution splits a task by the bytes it reads, which comes far too late when narrow rows are about to be
     widened and written. So the ids that would fill half a partition are found first, with a sketch of fixed size.
@@ -35,12 +35,12 @@ def salted_join(many: DataFrame, one: DataFrame, key: str, row_id: str) -> DataF
     partitions = shuffle_partitions(many.sparkSession)
     hot = heavy_keys(many, F.col(key), share=1 / (2 * partitions)).collect()
     if not hot:
-        return join_on(many, one.hint("merge"), [key])
+        return join_on(many, one, [key], how)
     parts = {value: math.ceil(_SALTS_PER_PARTITION * partitions * rows / all_rows) for value, rows, all_rows in hot}
     salts = f"CASE {key} {' '.join(f'WHEN {value} THEN {count}' for value, count in parts.items())} ELSE 1 END"
     salted = many.withColumn("_salt", F.expr(f"pmod(hash({row_id}), {salts})"))
     copied = one.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
-    return join_on(salted, copied.hint("merge"), [key, "_salt"]).drop("_salt")
+    return join_on(salted, copied, [key, "_salt"], how).drop("_salt")
 
 
 def broadcast_if_few(keys: DataFrame, count: int, limit: int = BROADCAST_KEYS) -> DataFrame:

@@ -26,7 +26,7 @@ from assaymart.mart.tables import (
     UPDATED_AT,
     Table,
 )
-from assaymart.operators.joins import join_on
+from assaymart.operators.joins import join_on, salted_join
 from assaymart.plans import publishing
 from assaymart.plans.maintenance import rebuild
 from assaymart.plans.refresh import StepFailedError, backfill, refresh, replay
@@ -171,7 +171,7 @@ def resume_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = mart.read(MEASUREMENTS).select(
         "measurecontext_id", "orderline_id", "patient_pseudo_id", "value", "flag", UPDATED_AT
     )
-    return join_on(stored, stamps, ["orderline_id"], "left")
+    return salted_join(stored, stamps, "orderline_id", "measurecontext_id", "left")
 
 
 def rebuild_mart(spark: SparkSession, source_dir: str) -> DataFrame:

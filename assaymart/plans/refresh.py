@@ -45,11 +45,9 @@ def refresh(
     Every step takes its window from its own watermark and commits its rows together with the new one. A refresh
     that broke off is therefore resumed simply by running the next one.
     """
-    source.require_salt()
     with mart.log.exclusive():
+        _require_runnable(source, mart, run_time)
         mart.log.seed(LOG_TARGETS, run_time)
-        if any(load.run_time > run_time for table in tables for load in mart.log.loads_of(table.target)):
-            raise ValueError(f"the mart has been loaded beyond {run_time} already")
         return [_retry_step(table, source, mart, run_time, overlap, retry_delay) for table in tables]
 
 
@@ -64,21 +62,26 @@ def run_step(table: Table, source: LabSource, mart: Mart, run_time: datetime, ov
     return load
 
 
-def backfill(source: LabSource, mart: Mart, since: datetime, run_time: datetime, **options) -> list[Load]:
+def backfill(source: LabSource, mart: Mart, since: datetime, run_time: datetime) -> list[Load]:
     """Fill an empty mart from ``since`` on. The overlap applies, so loading really starts that much earlier."""
     if mart.log.marks:
         raise ValueError(f"{mart.location} holds a mart already; replay it, or choose an empty location")
+    source.require_salt()
     mart.log.seed(LOG_TARGETS, run_time, since)
-    return refresh(source, mart, run_time, **options)
+    return refresh(source, mart, run_time)
 
 
-def replay(
-    source: LabSource, mart: Mart, run_time: datetime, since: datetime = FIRST_WATERMARK, **options
-) -> list[Load]:
+def replay(source: LabSource, mart: Mart, run_time: datetime, since: datetime = FIRST_WATERMARK) -> list[Load]:
     """Read everything after ``since`` into a filled mart again: missed corrections land, unchanged rows stay."""
-    source.require_salt()
+    _require_runnable(source, mart, run_time)
     mart.log.rewind(run_time, since)
-    return refresh(source, mart, run_time, **options)
+    return refresh(source, mart, run_time)
+
+
+def _require_runnable(source: LabSource, mart: Mart, run_time: datetime) -> None:
+    source.require_salt()
+    if any(load.run_time > run_time for table in MART_TABLES for load in mart.log.loads_of(table.target)):
+        raise ValueError(f"the mart has been loaded beyond {run_time} already")
 
 
 def _retry_step(

@@ -10,7 +10,7 @@ from assaymart.functions.labels import first_that_applies
 from assaymart.functions.rules import live_strict, ready_time
 from assaymart.functions.times import HOUR, elapsed, hour_ceiling, timestamp_literal
 from assaymart.operators.incremental import LoadWindow
-from assaymart.operators.joins import join_on
+from assaymart.operators.joins import join_on, salted_join
 from assaymart.operators.series import Reach, Series, next_row, previous_row, total
 from assaymart.settings import OVERLAP
 from assaymart.sources import schemas
@@ -67,7 +67,7 @@ def rejected_measurements(source: LabSource, window: LoadWindow) -> DataFrame:
     )
     reason = first_that_applies(deleted=F.col("deleted"), no_line=F.col("line").isNull())
     return (
-        join_on(measurements, verdicts, ["orderline_id"], "left")
+        salted_join(measurements, verdicts, "orderline_id", "measurecontext_id", "left")
         .select(*measurements.columns, F.coalesce(reason, "line.reason").alias("reason"))
         .dropna(subset="reason")
     )
@@ -112,7 +112,7 @@ def late_rows(source: LabSource, overlap: timedelta = OVERLAP) -> DataFrame:
     orders = source.orders.withColumn("load_time", F.col("creationtimestamp"))
     lines = source.lines.withColumn("load_time", ready_time())
     line_times = lines.selectExpr("id AS measureorderline_id", "load_time", "committed_at AS line_committed_at")
-    measurements = join_on(source.measurements, line_times, ["measureorderline_id"]).withColumn(
+    measurements = salted_join(source.measurements, line_times, "measureorderline_id", "id", "left").withColumn(
         "committed_at", F.greatest("committed_at", "line_committed_at")
     )
     first_run = hour_ceiling(F.greatest("load_time", "committed_at")).alias("first_run")

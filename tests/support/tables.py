@@ -60,7 +60,10 @@ def defined_result(query, folder: str) -> pd.DataFrame:
 
 
 def assert_meets_definition(query, spark: SparkSession, folder: str) -> None:
-    found, expected = query(spark, folder).toArrow(), run_sql(sql_definition(query), folder)
+    result = query(spark, folder)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
+    found, expected = result.toArrow(), run_sql(sql_definition(query), folder)
     assert found.column_names == expected.column_names
     assert [kind.id for kind in found.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(rows_of(found), rows_of(expected))

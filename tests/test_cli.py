@@ -34,3 +34,8 @@ def test_an_existing_output_is_never_overwritten(location, tmp_path):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         main(["export", "--mart", location, "--output", str(tmp_path)])
     assert (tmp_path / "precious").exists()
+
+
+def test_a_mistyped_location_is_not_taken_for_an_empty_mart(spark, tmp_path):
+    with pytest.raises(SystemExit, match="there is no mart"):
+        main(["status", "--mart", str(tmp_path)])

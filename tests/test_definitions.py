@@ -16,6 +16,10 @@ QUERIES = [
     for _, query in inspect.getmembers(import_module(f"assaymart.{package}.queries"), inspect.isfunction)
     if query.__module__ == f"assaymart.{package}.queries" and sql_definition(query)
 ]
+# These take several refreshes each. On the sample data, refresh_mart stands for them all.
+MANY_REFRESHES = "merge_cases merge_history rebuild_mart replay_refresh resume_refresh stale_histories".split()
+CASES = [(query, "unruly") for query in QUERIES]
+CASES += [(query, "sample") for query in QUERIES if query.__name__ not in MANY_REFRESHES]
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +35,6 @@ def comparisons(request, spark, large_spark, data_dir, unruly_dir):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["sample", "unruly"])
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize(("query", "data"), CASES, ids=[f"{query.__name__}-{data}" for query, data in CASES])
 def test_query_meets_its_definition(comparisons, query, data):
     comparisons[query, data].result()
