@@ -1,34 +1,12 @@
--- uses: cases_by_run
+-- uses: true_histories_by_run
 -- The stored histories after each run, with the runs that inserted and last changed them.
 WITH affected AS (
     FROM cases_by_run JOIN runs USING (run)
     QUALIFY updated_at > facts_since OR patient_pseudo_id IS NOT NULL AND collected_at
         > min(collected_at) FILTER (updated_at > facts_since) OVER (PARTITION BY run, patient_pseudo_id)
-), pasts AS (
-    SELECT a.run AS offered_in, a.run_at AS offered_at, a.case_id, a.panel,
-        (list({collected_at: p.collected_at, panel: p.panel} ORDER BY p.collected_at DESC, p.case_id DESC)
-            FILTER (p.case_id IS NOT NULL))[:5] AS history
-    FROM affected a
-    LEFT JOIN cases_by_run p
-        ON p.run = a.run AND p.patient_pseudo_id = a.patient_pseudo_id AND p.collected_at < a.collected_at
-    GROUP BY ALL
-), millionths AS (
-    SELECT offered_in, case_id, this.parametr_name,
-        (this.value::DECIMAL(30, 6) * 1000000)::HUGEINT AS c, (that.value::DECIMAL(30, 6) * 1000000)::HUGEINT AS p
-    FROM (SELECT offered_in, case_id, unnest(panel) AS this FROM pasts)
-    JOIN (SELECT offered_in, case_id, unnest(history[1].panel) AS that FROM pasts) USING (offered_in, case_id)
-    WHERE this.parametr_name = that.parametr_name AND this.value IS NOT NULL AND that.value IS NOT NULL
-), checks AS (
-    SELECT offered_in, case_id, list_sort(list({
-        delta_key: parametr_name || '_delta_pct',
-        delta_pct:
-            (sign(c - p) * sign(p) * ((2000 * abs(c - p) + abs(p)) // nullif(2 * abs(p), 0)) * 0.1)::DECIMAL(25, 1)
-    })) AS deltas
-    FROM millionths
-    GROUP BY ALL
 ), changes AS (
-    SELECT offered_in, offered_at, case_id, {history: history, deltas: deltas} AS mutable
-    FROM pasts LEFT JOIN checks USING (offered_in, case_id)
+    SELECT run AS offered_in, run_at AS offered_at, case_id, {history: history, deltas: deltas} AS mutable
+    FROM affected LEFT JOIN true_histories_by_run USING (run, case_id)
     QUALIFY mutable IS DISTINCT FROM lag(mutable) OVER (PARTITION BY case_id ORDER BY offered_in)
 ), states AS (
     SELECT run, min(offered_in) AS inserted_in, max(offered_in) AS changed_in, max(offered_at) AS updated_at,

@@ -1,27 +1,6 @@
 -- uses: histories_by_run
-WITH final AS (
-    FROM cases_by_run WHERE run = 3
-), outdated AS (
-    SELECT c.case_id, c.patient_pseudo_id, c.collected_at, c.panel, h.history, h.deltas,
-        (list({collected_at: p.collected_at, panel: p.panel} ORDER BY p.collected_at DESC, p.case_id DESC)
-            FILTER (p.case_id IS NOT NULL))[:5] AS true_history
-    FROM final c
-    JOIN histories_by_run h USING (run, case_id)
-    LEFT JOIN final p ON p.patient_pseudo_id = c.patient_pseudo_id AND p.collected_at < c.collected_at
-    GROUP BY ALL
-    HAVING true_history IS DISTINCT FROM h.history
-), millionths AS (
-    SELECT case_id, this.parametr_name,
-        (this.value::DECIMAL(30, 6) * 1000000)::HUGEINT AS c, (that.value::DECIMAL(30, 6) * 1000000)::HUGEINT AS p
-    FROM outdated, unnest(panel) AS a(this), unnest(true_history[1].panel) AS b(that)
-    WHERE this.parametr_name = that.parametr_name AND this.value IS NOT NULL AND that.value IS NOT NULL
-)
-SELECT case_id, patient_pseudo_id, collected_at, deltas IS DISTINCT FROM (
-    SELECT list_sort(list({
-        delta_key: parametr_name || '_delta_pct',
-        delta_pct:
-            (sign(c - p) * sign(p) * ((2000 * abs(c - p) + abs(p)) // nullif(2 * abs(p), 0)) * 0.1)::DECIMAL(25, 1)
-    }))
-    FROM millionths WHERE millionths.case_id = outdated.case_id
-) AS deltas_differ
-FROM outdated
+SELECT case_id, patient_pseudo_id, collected_at, kept.deltas IS DISTINCT FROM fresh.deltas AS deltas_differ
+FROM cases_by_run
+JOIN histories_by_run kept USING (run, case_id)
+LEFT JOIN true_histories_by_run fresh USING (run, case_id)
+WHERE run = 3 AND kept.history IS DISTINCT FROM fresh.history
