@@ -21,9 +21,8 @@ def previous_cases(results: Results, depth: int = HISTORY_DEPTH) -> DataFrame:
     """One row per case and each of its ``depth`` latest strictly earlier cases, with what their panels share."""
     cases = results.cases(*_PLACE, "assay_name", panel=["flag"])
     cases = materialize(cases.select(*_PLACE, "assay_name", F.map_keys("indices_json").alias("parameters")))
-    item = F.struct("case_id", "collected_at", "assay_name", "parameters")
     return (
-        top_n_before(timelines(cases), "priors", item, depth)
+        top_n_before(timelines(cases), "priors", ["case_id", "collected_at", "assay_name", "parameters"], depth)
         .select("case_id", "parameters", F.posexplode("priors").alias("position", "prior"))
         .select(
             "case_id",

@@ -109,7 +109,7 @@ def followups(results: Results, within: timedelta = timedelta(days=30)) -> DataF
         reversed=F.lit(True),
     )
     return (
-        latest_before(series, "retest", F.struct("case_id", "collected_at", "value", "flag"))
+        latest_before(series, "retest", ["case_id", "collected_at", "value", "flag"])
         .dropna(subset="flag")
         .withColumn("retest", F.when(retest_moment - moment <= F.lit(within), F.col("retest")))
         .select(

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaymart.clinical.courses import known_results
-from assaymart.functions.documents import collect_panel
+from assaymart.functions.documents import JSON_OPTIONS, collect_panel
 from assaymart.functions.numbers import is_plain_number, parse_value, percent_change
 from assaymart.functions.times import HOUR, elapsed
+from assaymart.mart.cases import latest_runs, named_parameters
 from assaymart.mart.history import history_summary, timelines, with_history
 from assaymart.mart.results import Results
 from assaymart.operators.asof import latest_before
 from assaymart.operators.distributions import distribution, percentile
+from assaymart.operators.grouping import regroup
 from assaymart.operators.joins import join_on
 from assaymart.sources.scratch import materialize
 
@@ -21,7 +23,7 @@ def same_unit_deltas(results: Results) -> DataFrame:
     """Each result's change since the patient's last one of the same parameter and unit, however far back."""
     series = timelines(materialize(known_results(results, "unit")), "parametr_name", "unit")
     return (
-        latest_before(series, "previous", F.struct("case_id", "collected_at", "value"))
+        latest_before(series, "previous", ["case_id", "collected_at", "value"])
         .dropna(subset="previous")
         .select(
             "case_id",
@@ -62,26 +64,20 @@ def unusual_deltas(results: Results, percent: int = 95) -> DataFrame:
 def text_panels(results: Results) -> DataFrame:
     """Each case with its ``panel`` as JSON text. A result without a number has its status text as its value."""
     place = ("orderline_id", "patient_pseudo_id", "collected_at")
-    text = F.coalesce(F.col("value").cast("string"), "resultrefcharstatus_raw")
-    panel = collect_panel(F.col("parametr_name"), F.struct("value"))
-    return (
-        results.measurements(*place, "measurecontext_id", "parametr_name", "value", "resultrefcharstatus_raw")
-        .dropna(subset="parametr_name")
-        .groupBy(*place, "parametr_name")
-        .agg(F.max_by(text, "measurecontext_id").alias("value"))
-        .groupBy(*place)
-        .agg(F.to_json(panel, {"ignoreNullFields": "false"}).alias("panel"))
-        .withColumnRenamed("orderline_id", "case_id")
-    )
+    rows = results.measurements(*place, "measurecontext_id", "parametr_name", "value", "resultrefcharstatus_raw")
+    entries = latest_runs(named_parameters(rows))
+    text = F.coalesce(F.col("value").cast("string"), "resultrefcharstatus_raw").alias("value")
+    panel = F.to_json(collect_panel(F.col("parametr_name"), F.struct(text)), JSON_OPTIONS)
+    return regroup(entries, *place).agg(panel.alias("panel")).withColumnRenamed("orderline_id", "case_id")
 
 
 def text_deltas(cases: DataFrame) -> DataFrame:
     """The delta check on stored cases whose ``panel`` is JSON text. Only plain numbers are compared."""
-    paired = latest_before(timelines(cases), "previous", F.struct("panel")).dropna(subset="previous")
+    parsed = cases.withColumn("panel", F.from_json("panel", _TEXT_PANEL_TYPE, {"mode": "FAILFAST"}))
     name, current, previous = F.col("parametr_name"), F.col("current_text"), F.col("previous_text")
     return (
-        paired.withColumn("earlier", F.from_json("previous.panel", _TEXT_PANEL_TYPE))
-        .select("*", F.explode(F.from_json("panel", _TEXT_PANEL_TYPE)).alias("parametr_name", "result"))
+        latest_before(timelines(parsed), "before", ["panel"])
+        .selectExpr("case_id", "before.panel AS earlier", "explode_outer(panel) AS (parametr_name, result)")
         .where(F.map_contains_key("earlier", name))
         .select(
             "case_id",

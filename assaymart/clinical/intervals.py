@@ -21,6 +21,7 @@ _SIGMAS = 3
 _SCALE = 10**6
 # A sum of squares can overflow a decimal, so each value is split at this base and the products are summed apart.
 _BASE = 10**9
+_SUMS = ("n", "sum", "upper_squares", "products", "lower_squares")
 _TRIMMED = (
     "parametr_name string, unit string, sex string, results bigint, rounds int, kept bigint, kept_mean double, "
     "kept_sd double, low bigint, high bigint, is_settled boolean"
@@ -86,7 +87,8 @@ def _bins(counts: DataFrame, tail_values: int) -> DataFrame:
 
 def _trim(bins: pd.DataFrame) -> pd.DataFrame:
     """Trim one group until no bin lies outside the limits, or until a limit falls inside a bin."""
-    kept, steps = bins, 0
+    kept = bins.assign(**{name: pd.Series(map(int, bins[name]), bins.index, object) for name in _SUMS})
+    steps = 0
     while True:
         n, value_sum, spread = _moments(kept)
         # These are the mean minus and plus three standard deviations, rounded inward to whole numbers.
@@ -113,7 +115,5 @@ def _trim(bins: pd.DataFrame) -> pd.DataFrame:
 
 def _moments(bins: pd.DataFrame) -> tuple[int, int, int]:
     """The count n, the sum, and n times the sum of squared deviations from the mean."""
-    n, value_sum, upper, products, lower = (
-        sum(map(int, bins[name])) for name in ("n", "sum", "upper_squares", "products", "lower_squares")
-    )
+    n, value_sum, upper, products, lower = (sum(bins[name].to_numpy()) for name in _SUMS)
     return n, value_sum, n * (upper * _BASE**2 + 2 * products * _BASE + lower) - value_sum**2

@@ -78,18 +78,17 @@ def flag_count(panel: Column, flag: str | None = None) -> Column:
 
 
 def match_panel_keys(current: Column, previous: Column) -> Column:
-    """The entries of ``current`` whose parameter has a value in both panels."""
-    return F.map_filter(
-        current, lambda name, result: result["value"].isNotNull() & panel_value(previous, name).isNotNull()
+    """The parameters that have a value in both panels, each with its ``current`` and ``previous`` one."""
+    paired = F.transform_values(
+        current, lambda key, own: F.struct(own["value"].alias("current"), panel_value(previous, key).alias("previous"))
     )
+    return F.map_filter(paired, lambda _, pair: pair["current"].isNotNull() & pair["previous"].isNotNull())
 
 
 def delta_check(current: Column, previous: Column) -> Column:
     """The percent change of every parameter that has a value in both panels; a change from 0 is null."""
-    deltas = F.transform_values(
-        match_panel_keys(current, previous),
-        lambda name, result: percent_change(result["value"], panel_value(previous, name)),
-    )
+    pairs = match_panel_keys(current, previous)
+    deltas = F.transform_values(pairs, lambda _, pair: percent_change(pair["current"], pair["previous"]))
     return F.transform_keys(deltas, lambda name, _: F.concat(name, F.lit(DELTA_SUFFIX)))
 
 

@@ -8,8 +8,8 @@ PERCENT_TYPE = "decimal(25,1)"
 
 # A plain number is an optional minus, ASCII digits and an optional fraction, with nothing around it.
 _PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
-# The same, capturing the sign and the digits that matter if they fit VALUE_TYPE without rounding.
-_FITTING_NUMBER = r"\A(-?)0*([0-9]{1,12})(?:(\.[0-9]{1,6})0*)?\z"
+# The plain numbers that fit VALUE_TYPE without rounding.
+_FITTING_NUMBER = r"\A-?0*[0-9]{1,12}(\.[0-9]{1,6}0*)?\z"
 
 
 def percent_change(current: Column, previous: Column) -> Column:
@@ -32,7 +32,7 @@ def is_plain_number(text: Column) -> Column:
 
 def parse_value(text: Column) -> Column:
     """A plain number as a measured value; null for other text and for numbers that would lose digits."""
-    return F.when(text.rlike(_FITTING_NUMBER), F.regexp_replace(text, _FITTING_NUMBER, "$1$2$3").try_cast(VALUE_TYPE))
+    return F.when(text.rlike(_FITTING_NUMBER), text.try_cast(VALUE_TYPE))
 
 
 def precise_mean(value: Column) -> Column:

@@ -21,22 +21,27 @@ def named_parameters(measurements: DataFrame) -> DataFrame:
     return measurements.where(F.col("parametr_name").isNotNull())
 
 
+def latest_runs(named: DataFrame) -> DataFrame:
+    """The measurement that a panel keeps for each line and parameter: the largest id, even if it has no value.
+
+    Repeats are dropped before the shuffle, so a control line with millions of measurements sends few rows.
+    """
+    return first_per_key(named, ["orderline_id", "parametr_name"], [F.desc("measurecontext_id")])
+
+
 def build_panels(measurements: DataFrame) -> DataFrame:
     """One row per line of stored measurements, with its header and its panel ``indices_json``.
 
-    Of repeated parameters the largest measurement id wins. If the measurements disagree on the header, the most
-    recently updated one supplies it. Repeats are reduced before the shuffle, so even a control line with millions
-    of measurements arrives as one row per parameter.
+    If the measurements disagree on the header, the most recently updated one supplies it.
     """
-    named, newest_first = named_parameters(measurements), F.desc("measurecontext_id")
-    entries = first_per_key(named, ["orderline_id", "parametr_name"], [newest_first])
-    panels = regroup(entries, "orderline_id").agg(
+    named = named_parameters(measurements)
+    panels = regroup(latest_runs(named), "orderline_id").agg(
         collect_panel(F.col("parametr_name"), result_record()).alias("indices_json")
     )
     variants = named.groupBy("orderline_id", *_HEADER, UPDATED_AT).agg(
         F.max("measurecontext_id").alias("measurecontext_id")
     )
-    headers = first_per_key(variants, ["orderline_id"], [F.desc(UPDATED_AT), newest_first])
+    headers = first_per_key(variants, ["orderline_id"], [F.desc(UPDATED_AT), F.desc("measurecontext_id")])
     return panels.join(headers.hint("merge"), "orderline_id").selectExpr(
         "orderline_id AS case_id", "orderline_id", *_HEADER, "indices_json"
     )

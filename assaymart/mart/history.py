@@ -34,9 +34,10 @@ def with_history(cases: DataFrame, depth: int = HISTORY_DEPTH) -> DataFrame:
     The history holds the latest strictly earlier cases of any assay, newest first. The deltas compare the panel with
     the newest of them. Either is null rather than empty.
     """
-    item = F.struct("collected_at", F.col("indices_json").alias("indices"))
+    series = timelines(cases.withColumnRenamed("indices_json", "indices"))
     placed = (
-        top_n_before(timelines(cases), "historical_results", item, depth)
+        top_n_before(series, "historical_results", ["collected_at", "indices"], depth)
+        .withColumnRenamed("indices", "indices_json")
         .withColumn("delta_check", _deltas_since_previous())
         .withColumns({name: null_if_empty(F.col(name)) for name in HISTORIES.mutable})
     )

@@ -36,7 +36,7 @@ def mixup_scores(results: Results, mixup_rate: float = 0.002) -> DataFrame:
     earlier = F.sort_array("earlier.level")
     middle = (F.size("earlier") - 1) / 2
     compared = materialize(
-        top_n_before(timelines(rows, *_MEASURAND), "earlier", F.struct("collected_at", "level"), _LOOKBACK)
+        top_n_before(timelines(rows, *_MEASURAND), "earlier", ["collected_at", "level"], _LOOKBACK)
         .where(F.size("earlier") > 0)
         .withColumn("surprise", F.col("level") - (earlier[F.floor(middle)] + earlier[F.ceil(middle)]) / 2)
         .drop("earlier")

@@ -53,10 +53,10 @@ def violations(controls: DataFrame) -> DataFrame:
         *controls.columns, _zone(deviation, F.col("sd")).alias("zone")
     )
     series = Series.of(zoned, _CHART, ["committed_at", "measurecontext_id"])
-    zone, earlier = F.col("zone"), F.col("earlier")
+    zone, earlier = F.col("zone"), F.col("earlier.zone")
     last_two, last_ten = F.array(zone, F.zeroifnull(F.get(earlier, 0))), F.array_append(earlier, zone)
     return (
-        series.look_back("earlier", zone, _RUN_LENGTH - 1)
+        series.look_back("earlier", ["zone"], _RUN_LENGTH - 1)
         .select(
             *controls.columns,
             (F.abs(zone) == 3).alias("beyond_3s"),

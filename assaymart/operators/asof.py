@@ -1,6 +1,8 @@
 """Looking back in time from each row, where rows of the same moment must not see each other."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaymart.operators.series import Running, Series, previous_row
@@ -12,11 +14,11 @@ def strictly_before(series: Series, **aggregates: Running) -> DataFrame:
     return scanned.level_ties(F.col("_previous_time"), *aggregates).rows.drop("_previous_time")
 
 
-def latest_before(series: Series, name: str, item: Column) -> DataFrame:
-    """A backward as-of join of a series with itself: add the struct ``item`` of the last strictly earlier row."""
-    return top_n_before(series, name, item, 1).withColumn(name, F.get(name, 0))
+def latest_before(series: Series, name: str, columns: Sequence[str]) -> DataFrame:
+    """A backward as-of join of a series with itself: add the ``columns`` of the last strictly earlier row, or null."""
+    return top_n_before(series, name, columns, 1).withColumn(name, F.get(name, 0))
 
 
-def top_n_before(series: Series, name: str, item: Column, n: int) -> DataFrame:
-    """Add the array of the struct ``item`` for the ``n`` last strictly earlier rows, newest first."""
-    return series.look_back(name, item, n, skip_ties=True)
+def top_n_before(series: Series, name: str, columns: Sequence[str], n: int) -> DataFrame:
+    """Add an array with the ``columns`` of the ``n`` last strictly earlier rows, newest first."""
+    return series.look_back(name, columns, n, skip_ties=True)

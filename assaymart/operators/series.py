@@ -170,14 +170,14 @@ class Series:
         led = self.running(_leader=nearest(F.when(leads_tie, F.struct(*names)), Reach.THROUGH)).sliced
         return replace(self, sliced=led.withColumns({name: F.col(f"_leader.{name}") for name in names}).drop("_leader"))
 
-    def look_back(self, name: str, item: Column, n: int, skip_ties: bool = False) -> DataFrame:
-        """The rows, each with the array of the never-null ``item`` of the ``n`` rows before it, nearest first.
+    def look_back(self, name: str, columns: Sequence[str], n: int, skip_ties: bool = False) -> DataFrame:
+        """The rows, each with an array that holds the ``columns`` of the ``n`` rows before it, nearest first.
 
         With ``skip_ties``, rows that equal the current one in the first order column are passed over.
         """
         if not self.has_cuts:
-            return _look_back(self.sliced, self.keys, self.order, name, item, n, skip_ties)
-        looked = _look_back(self._with_borders(n), self._partition, self.order, name, item, n, skip_ties)
+            return _look_back(self.sliced, self.keys, self.order, name, columns, n, skip_ties)
+        looked = _look_back(self._with_borders(n), self._partition, self.order, name, columns, n, skip_ties)
         return looked.where("_copy = 0").drop("_copy", *_HELPERS)
 
     def _with_borders(self, n: int) -> DataFrame:
@@ -196,7 +196,7 @@ class Series:
             marked, [*self._partition, "_is_first", "_ties_with_next"], [*map(F.desc, self.order)], n, "_back"
         )
         for name, skip_ties in (("_adjacent", False), ("_earlier", True)):
-            near_cuts = _look_back(near_cuts, self.keys, self.order, name, position, n, skip_ties)
+            near_cuts = _look_back(near_cuts, self.keys, self.order, name, self.order, n, skip_ties)
         borders = (
             near_cuts.where("_is_first")
             .select(*self._partition, F.inline(F.array_union("_adjacent", "_earlier")))
@@ -221,15 +221,18 @@ class Series:
 
 
 def _look_back(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, item: Column, n: int, skip_ties: bool
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, columns: Sequence[str], n: int, strict: bool
 ) -> DataFrame:
+    # The columns travel only inside the item, or a wide one would be shuffled and sorted twice.
+    packed = [column for column in columns if column not in (*keys, *order)]
     frame = Window.partitionBy(*keys).orderBy(*order)
-    items = F.array_compact(F.array(*(F.lag(item, back).over(frame) for back in range(1, n + 1))))
-    if not skip_ties:
-        return rows.withColumn(name, items)
-    leads_tie = ~F.lag(order[0]).over(frame).eqNullSafe(F.col(order[0]))
-    of_leader = _last_present(F.col(name)).over(Reach.THROUGH.window(keys, order))
-    return rows.withColumn(name, F.when(leads_tie, items)).withColumn(name, of_leader)
+    items = F.reverse(F.collect_list("_item").over(frame.rowsBetween(-n, -1)))
+    looked = rows.withColumn("_item", F.struct(*columns)).drop(*packed)
+    if strict:
+        leads_tie = ~F.lag(order[0]).over(frame).eqNullSafe(F.col(order[0]))
+        looked = looked.withColumn(name, F.when(leads_tie, items))
+        items = _last_present(F.col(name)).over(Reach.THROUGH.window(keys, order))
+    return looked.withColumn(name, items).select(*(f"_item.{c}" if c in packed else c for c in rows.columns), name)
 
 
 def _last_present(value: Column) -> Column:

@@ -86,12 +86,12 @@ def test_adjacent_rows(series):
 
 @pytest.mark.parametrize("n", [5, 40])
 def test_top_n_before_skips_rows_of_the_same_moment(series, n):
-    found = by_key(top_n_before(series, "earlier", F.struct("at", "id"), n), "id", "earlier.id")
+    found = by_key(top_n_before(series, "earlier", ["at", "id"], n), "id", "earlier.id")
     assert found == {event[2]: [other[2] for other in strictly_earlier(event)][::-1][:n] for event in EVENTS}
 
 
 def test_latest_before(series):
-    found = by_key(latest_before(series, "earlier", F.struct("id")), "id", "earlier.id")
+    found = by_key(latest_before(series, "earlier", ["id"]), "id", "earlier.id")
     assert found == {event[2]: [None, *(other[2] for other in strictly_earlier(event))][-1] for event in EVENTS}
 
 
@@ -134,5 +134,5 @@ def test_short_series_get_a_plain_window(spark):
 def test_the_plan_stays_small_with_thousands_of_slices(spark):
     wide_cluster = session_with(spark, {"spark.sql.shuffle.partitions": "4000", LONG_SERIES_SETTING: "8"})
     series = Series.of(wide_cluster.range(20_000).selectExpr("0 AS key", "id div 3 AS at", "id"), ["key"], ["at", "id"])
-    for rows in (strictly_before(series, n=total(F.lit(1), Reach.BEFORE)), latest_before(series, "x", F.struct("id"))):
+    for rows in (strictly_before(series, n=total(F.lit(1), Reach.BEFORE)), latest_before(series, "x", ["id"])):
         assert len(rows._jdf.queryExecution().executedPlan().toString()) < 200_000
