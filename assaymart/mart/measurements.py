@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from assaymart.functions.rules import abnormal_flag, collection_time, is_ready_in, live_lenient, live_strict, ready_time
 from assaymart.mart.log import Load
 from assaymart.mart.store import Mart
-from assaymart.mart.tables import MEASUREMENTS, ORDER_MAP, UPDATED_AT
+from assaymart.mart.tables import MEASUREMENTS, ORDER_MAP
 from assaymart.operators.incremental import LoadWindow
 from assaymart.operators.joins import TouchedKeys, join_on, rows_of_touched, salted_join
 from assaymart.sources import schemas
@@ -69,7 +69,7 @@ def join_order_chain(source: LabSource, lines: DataFrame, orders: DataFrame) ->
 
 def attach_patient(orders: DataFrame, order_map: DataFrame) -> DataFrame:
     """Add ``patient_pseudo_id``, which is null for an order that names nobody."""
-    return orders.join(order_map, "order_id", "left")
+    return orders.join(order_map.select("order_id", "patient_pseudo_id"), "order_id", "left")
 
 
 def attach_parameter(source: LabSource, measurements: DataFrame) -> DataFrame:
@@ -126,12 +126,14 @@ def load_measurements(source: LabSource, mart: Mart, window: LoadWindow, stamp:
     """
     lines = live_lines(source.lines.where(is_ready_in(window)))
     orders, measurements = live_orders(source.orders), live_measurements(source.measurements)
-    order_map = mart.read(ORDER_MAP).drop(UPDATED_AT)
     if mart.is_large(MEASUREMENTS):
         # The batch is read several times from here on, and a live source might change in between.
         lines = materialize(lines)
         measurements = materialize(rows_of_touched(measurements, lines, "orderline_id"))
         their_orders = TouchedKeys(lines, "order_id")
-        orders, order_map = their_orders.rows_of(orders, "order_id"), their_orders.rows_of(order_map, "order_id")
+        orders = their_orders.rows_of(orders, "order_id")
+        order_map = mart.read_around(ORDER_MAP, their_orders, "order_id")
+    else:
+        order_map = mart.read(ORDER_MAP)
     rows = denormalize(source, measurements, join_order_chain(source, lines, attach_patient(orders, order_map)))
     return [mart.merge(MEASUREMENTS, rows, stamp or window.end, TouchedKeys(measurements, "measurecontext_id"))]

@@ -77,11 +77,7 @@ def load_patients(source: LabSource, mart: Mart, window: LoadWindow, stamp: date
     """
     stamp = stamp or window.end
     claims = pseudonymized_orders(source, window).select(*PATIENT_ORDERS.key, "patient_pseudo_id", "birthdate", "sex")
-    if not mart.is_empty(PATIENTS):
-        claims = materialize(claims) if mart.is_large(PATIENT_ORDERS) else claims
-        known = mart.read_around(PATIENT_ORDERS, TouchedKeys(claims, "order_id"), "order_id")
-        claims = insert_if_absent(known, claims, PATIENT_ORDERS.key)
-    claims = materialize(with_action(claims, INSERTED))
+    claims = materialize(_new_claims(mart, claims))
     stored = mart.read_around(PATIENTS, TouchedKeys(claims, "natural_key_hash"), "natural_key_hash")
     changes = {
         PATIENTS: upsert_accumulate(stored, resolve_patients(claims, "patient_pseudo_id", "birthdate")),
@@ -94,10 +90,15 @@ def load_order_map(mart: Mart, window: LoadWindow) -> list[Load]:
     """Map the orders of the patients changed in the window.
 
     An order whose identity was corrected is listed by several patients. The most recently updated one gets it, and
-    among those the smallest pseudonym.
+    among those the smallest pseudonym. Only such orders and new ones can change the map, so the many other orders of
+    a busy patient are left out once the tables are large.
     """
     changed = mart.changed_since(PATIENTS, window).select("natural_key_hash", "patient_pseudo_id", UPDATED_AT)
-    claims = mart.read_around(PATIENT_ORDERS, TouchedKeys(changed, "natural_key_hash"), "natural_key_hash")
+    claims = mart.read(PATIENT_ORDERS)
+    if not mart.is_all_changed(PATIENT_ORDERS, window, unseen_by=ORDER_MAP.target):
+        new = mart.changed_since(PATIENT_ORDERS, window, unseen_by=ORDER_MAP.target)
+        undecided = TouchedKeys(new.union(claims.where("is_contested")), "order_id")
+        claims = mart.read_around(PATIENT_ORDERS, undecided, "order_id")
     pairs = join_on(claims.drop(UPDATED_AT), changed, ["natural_key_hash"])
     winners = first_per_key(pairs, ["order_id"], [F.desc(UPDATED_AT), "patient_pseudo_id"])
     return [mart.merge(ORDER_MAP, winners, window.end, TouchedKeys(claims, "order_id"))]
@@ -124,3 +125,16 @@ def patients_with_order_ids(mart: Mart) -> DataFrame:
         "needs_manual_review",
         UPDATED_AT,
     )
+
+
+def _new_claims(mart: Mart, claims: DataFrame) -> DataFrame:
+    """The pairs of patient and order that are not stored yet, with ``is_contested``."""
+    if mart.is_empty(PATIENT_ORDERS):
+        return with_action(claims, INSERTED).withColumn("is_contested", F.lit(False))
+    if mart.is_large(PATIENT_ORDERS):
+        # Picking out the stored rows reads the claims once more, and a live source might change in between.
+        claims = materialize(claims)
+    known = mart.read_around(PATIENT_ORDERS, TouchedKeys(claims, "order_id"), "order_id")
+    listed = known.selectExpr("order_id", "true AS is_contested").distinct()
+    new = insert_if_absent(known, claims, PATIENT_ORDERS.key)
+    return new.join(listed, "order_id", "left").fillna(False, "is_contested")

@@ -48,10 +48,11 @@ PATIENTS = Table(
 
 # The order set of each patient, as rows. A placeholder identity can own more orders than fit into one array, and
 # rows let a run append the new orders instead of rewriting the set. It is always committed together with PATIENTS.
+# ``is_contested`` says that another patient listed the order already, because its identity was corrected.
 PATIENT_ORDERS = Table(
     "dim_patient_order",
     key=("natural_key_hash", "order_id"),
-    columns={"natural_key_hash": "string", "order_id": "bigint"},
+    columns={"natural_key_hash": "string", "order_id": "bigint", "is_contested": "boolean"},
 )
 
 ORDER_MAP = Table(

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from assaymart.operators.frequencies import heavy_keys
@@ -12,6 +12,7 @@ from assaymart.session import shuffle_partitions
 
 BROADCAST_KEYS = 1_000_000
 _SALTS_PER_PARTITION = 16
+_SCAN_RANGES = 32
 
 
 def join_on(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -51,9 +52,9 @@ def broadcast_if_few(keys: DataFrame, count: int, limit: int = BROADCAST_KEYS) -
 class TouchedKeys:
     """The keys that a batch touches, ready to pick their rows out of large tables without shuffling those whole.
 
-    Up to ``limit`` keys are broadcast. Ids get two more filters. Their range is pushed into the scan. And if they
-    are too many to broadcast, the range is divided into about ``limit`` blocks at most, so that only the rows of
-    touched blocks reach the shuffle.
+    Up to ``limit`` keys are broadcast. Ids get two more filters. The ranges in which they lie are pushed into the
+    scan. And if they are too many to broadcast, their span is divided into about ``limit`` blocks at most, so that
+    only the rows of touched blocks reach the shuffle.
     """
 
     def __init__(self, batch: DataFrame, key: str, limit: int = BROADCAST_KEYS):
@@ -62,21 +63,37 @@ class TouchedKeys:
 
     def rows_of(self, table: DataFrame, key: str) -> DataFrame:
         """The rows of ``table`` whose ``key`` is touched."""
-        count, low, high = self._extent
+        count, low, _ = self._extent
         if count == 0:
             return table.where("false")
-        if isinstance(low, int):
-            table = table.where(f"{key} >= {low} AND {key} <= {high}")
-            if count > self._limit:
-                bits = min(((high - low) // self._limit).bit_length(), 63)
-                blocks = self._keys.select(F.shiftright("_key", bits).alias("_block")).distinct()
-                table = table.join(F.broadcast(blocks), F.shiftright(key, bits) == F.col("_block"), "left_semi")
-        return table.join(broadcast_if_few(self._keys, count, self._limit), F.expr(f"{key} <=> _key"), "left_semi")
+        are_ids, is_touched = isinstance(low, int), F.expr(f"{key} <=> _key")
+        if are_ids:
+            table = table.where(" OR ".join(f"{key} >= {first} AND {key} <= {last}" for first, last in self._ranges))
+        if count <= self._limit:
+            return table.join(F.broadcast(self._keys), is_touched, "left_semi")
+        if are_ids:
+            blocks = self._keys.select(self._block("_key", self._limit).alias("_block")).distinct()
+            table = table.join(F.broadcast(blocks), self._block(key, self._limit) == F.col("_block"), "left_semi")
+        return table.join(self._keys.distinct().hint("merge"), is_touched, "left_semi")
 
     @cached_property
     def _extent(self) -> Row:
         return self._keys.selectExpr("count(*)", "min(_key)", "max(_key)").collect()[0]
 
+    @cached_property
+    def _ranges(self) -> list[tuple[int, int]]:
+        """A batch is mostly recent ids and a few old ones, and a single range would cover all that lie between."""
+        _, low, high = self._extent
+        if high - low <= self._limit:
+            return [(low, high)]
+        blocks = self._keys.groupBy(self._block("_key", _SCAN_RANGES)).agg(F.min("_key"), F.max("_key"))
+        return sorted((first, last) for _, first, last in blocks.collect())
+
+    def _block(self, key: str, blocks: int) -> Column:
+        """The block of an id, when the span of the touched ids is divided into about this many at most."""
+        _, low, high = self._extent
+        return F.shiftright(key, min(((high - low) // blocks).bit_length(), 63))
+
 
 def rows_of_touched(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose ``key`` occurs in ``batch``."""

@@ -64,5 +64,6 @@ def _row_drift(kept: Mart, expected: Mart, table: Table) -> DataFrame:
 
 def _patient_drift(kept: Mart, expected: Mart) -> DataFrame:
     """A patient also differs if only the set of their orders does."""
-    other_orders = _row_drift(kept, expected, PATIENT_ORDERS).select(*PATIENTS.key).distinct()
+    claims = differences(kept.read(PATIENT_ORDERS), expected.read(PATIENT_ORDERS), PATIENT_ORDERS.key, compared=[])
+    other_orders = claims.select(*PATIENTS.key).distinct()
     return _row_drift(kept, expected, PATIENTS).join(other_orders, list(PATIENTS.key), "full").fillna("different")

@@ -61,6 +61,14 @@ def test_the_range_of_touched_ids_reaches_the_scan(spark):
     assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,42)" in executed_plan(found)
 
 
+def test_one_old_id_does_not_make_the_scan_read_everything_since(spark):
+    stored = materialize(spark.range(0, 80_000_000, 1000, numPartitions=8))
+    touched = spark.range(79_000_000, 80_000_000, 1000).union(spark.range(1))
+    found = TouchedKeys(touched, "id").rows_of(stored, "id")
+    assert found.count() == 1001
+    assert "Or(And(GreaterThanOrEqual(id,0),LessThanOrEqual(id,0)),And(" in executed_plan(found)
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
     tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

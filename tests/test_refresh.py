@@ -211,6 +211,22 @@ def test_a_case_that_moves_away_leaves_the_history_of_a_successor_within_the_ove
     assert earlier_values(mart) == {1: None, 2: None}
 
 
+def test_a_contested_order_returns_to_its_first_patient_when_that_one_changes(large_spark, lab, tmp_path):
+    mart = Mart(large_spark, str(tmp_path))
+
+    def owner_after_run(run_day: float) -> str:
+        refresh(lab.source(large_spark), mart, day(run_day), [PATIENTS, ORDER_MAP])
+        return by_key(mart.read(ORDER_MAP), "order_id", "patient_pseudo_id")[1]
+
+    lab.order(1, day(1.5))
+    assert owner_after_run(2) == IVAN
+    lab.edit(schemas.ORDERS, 1, firstname="Oleg")
+    assert owner_after_run(3) != IVAN
+    assert owner_after_run(9) != IVAN
+    lab.order(2, day(20))
+    assert owner_after_run(21) == IVAN
+
+
 def test_a_failed_step_is_retried_twice_and_leaves_no_trace(spark, lab, mart, monkeypatch):
     lab.case(1, day(1), 100)
     commit, attempts = mart.log.advance_watermark, []
