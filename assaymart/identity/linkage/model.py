@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from assaymart.functions.labels import first_that_applies
 from assaymart.functions.rules import live_strict
 from assaymart.identity.linkage.comparison import FIELDS, Outcome, compare
-from assaymart.identity.linkage.records import candidate_pairs, random_pairs, record_id, typed_records
+from assaymart.identity.linkage.records import (
+    IDENTITY_FIELDS,
+    candidate_pairs,
+    namesakes,
+    random_pairs,
+    record_id,
+    typed_records,
+)
 from assaymart.operators.components import connected_components
 from assaymart.operators.incremental import LoadWindow
 from assaymart.operators.joins import join_on
@@ -43,10 +50,11 @@ class Linkage:
         record_count, patient_count, order_count = sizes.collect()[0]
 
         outcomes = compare(F.col("own"), F.col("other")).alias("outcomes")
-        kept = ("own.standing", "own.orders", "other.standing AS other", "other.orders AS other_orders")
-        comparisons = materialize(candidate_pairs(records).select(*map(F.expr, kept), outcomes))
+        other = ("other.standing AS other", "other.orders AS other_orders", "other.pseudonym AS match_pseudo_id")
+        comparisons = candidate_pairs(records).select("own.standing", "own.orders", *map(F.expr, other), outcomes)
         # Twins agree in all but the first name, and weights that treat fields as independent take them for one person.
-        comparisons = comparisons.where(F.col("outcomes")[list(FIELDS).index("first")] != Outcome.DIFFERENT.value)
+        first_name = F.col("outcomes")[list(FIELDS).index("first")]
+        comparisons = materialize(comparisons).where(first_name != Outcome.DIFFERENT.value)
 
         two_people = _Tally.of(random_pairs(records, record_count).select(outcomes), F.count("*")).rates()
         one_person = _Tally.of(comparisons, F.sum("orders")).rates_of_matches(
@@ -70,24 +78,29 @@ class Linkage:
         schema = "field string, outcome string, one_person_rate double, two_people_rate double, weight double"
         return self.orders.sparkSession.createDataFrame(rows, schema)
 
-    def links(self) -> DataFrame:
-        """One row per live order, with the pseudonym of its identity as typed and that of its most probable patient.
+    def links(self, certainty: float = 0.9) -> DataFrame:
+        """One row per live order, with the pseudonym of its identity as typed and that of the patient it belongs to.
 
-        ``link`` is ``probable`` if the order is more likely than not a variant of a better established patient,
-        otherwise ``exact`` if it is a patient as typed, and otherwise ``none``. Chains of variants are followed to
-        their end.
+        ``link`` says how that was decided:
+
+        * ``probable``: the order is, with the given ``certainty``, a variant of a better established patient. Chains
+          of variants are followed to their end.
+        * ``review``: it is more likely than not a variant of ``match_pseudo_id``, but is left as typed, because
+          merging two people does more harm than splitting one.
+        * ``exact`` or ``none``: it matches nobody else, and is or is not a patient as typed.
         """
-        matches = materialize(self._best_matches())
-        chains = connected_components(matches, "standing", "other").toDF("standing", "root")
+        matches, is_certain = materialize(self._best_matches()), F.col("match_probability") > certainty
+        chains = connected_components(matches.where(is_certain), "standing", "other").toDF("standing", "root")
         roots = join_on(chains, self.records.selectExpr("standing AS root", "pseudonym AS linked_pseudonym"), ["root"])
         link = first_that_applies(
-            probable=F.col("linked_pseudonym").isNotNull(), exact=F.col("pseudonym").isNotNull(), none=F.lit(True)
+            probable=is_certain, review=~is_certain, exact=F.col("pseudonym").isNotNull(), none=F.lit(True)
         )
-        decisions = self.records.join(matches.join(roots, "standing"), "standing", "left").select(
+        decisions = self.records.join(matches.join(roots, "standing", "left"), "standing", "left").select(
             "record_id",
             F.col("pseudonym").alias("typed_pseudo_id"),
             F.coalesce("linked_pseudonym", "pseudonym").alias("patient_pseudo_id"),
             link.alias("link"),
+            "match_pseudo_id",
             "match_weight",
             "match_probability",
         )
@@ -96,19 +109,29 @@ class Linkage:
 
     def _best_matches(self) -> DataFrame:
         """Each record's most probable ``other`` patient, if that beats all its other candidates and being new."""
-        with_missing = np.pad(self.weights, [(0, 0), (0, 1)]).tolist()
-        weight = sum(F.lit(of_field)[F.col("outcomes")[field]] for field, of_field in enumerate(with_missing))
+        weight = sum(self._weight_of(index, field) for index, field in enumerate(FIELDS))
         # A patient attracts orders in proportion to those they have; a newcomer, to the number of patients.
         odds = F.pow(2.0, "match_weight") * F.col("other_orders") / self.patient_count
+        match = F.struct("odds", "other", "match_pseudo_id", "match_weight")
         return (
-            self.comparisons.withColumn("match_weight", weight)
+            join_on(self.comparisons, namesakes(self.records), ["standing"])
+            .withColumn("match_weight", weight)
             .withColumn("odds", odds)
             .groupBy("standing")
-            .agg(F.max(F.struct("odds", "other", "match_weight")).alias("best"), F.sum("odds").alias("all_odds"))
+            .agg(F.max(match).alias("best"), F.sum("odds").alias("all_odds"))
             .selectExpr("standing", "best.*", "best.odds / (1 + all_odds) AS match_probability")
             .where(F.col("match_probability") > 0.5)
         )
 
+    def _weight_of(self, index: int, field: str) -> Column:
+        """The weight of a field's outcome. Agreeing on a common value, such as a default birth date, is worth less."""
+        outcome = F.col("outcomes")[index]
+        usual = F.zeroifnull(F.get(F.lit(self.weights[index].tolist()), outcome))
+        if field not in IDENTITY_FIELDS:
+            return usual
+        by_rarity = -F.log2(F.col(field) / self.patient_count)
+        return F.when(outcome == Outcome.SAME.value, F.least(usual, by_rarity)).otherwise(usual)
+
 
 @dataclass(frozen=True)
 class _Tally:

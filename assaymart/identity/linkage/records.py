@@ -13,7 +13,7 @@ from assaymart.operators.joins import join_on
 from assaymart.operators.similarity import CROWD, similar_texts
 from assaymart.sources.scratch import materialize
 
-_BLOCKING_FIELDS = ("first", "last", "middle", "birth")
+IDENTITY_FIELDS = ("first", "last", "middle", "birth")
 
 
 def record_id() -> Column:
@@ -65,6 +65,16 @@ def random_pairs(records: DataFrame, record_count: int) -> DataFrame:
     return lots.where("own.record_id != other.record_id").select("own", "other")
 
 
+def namesakes(records: DataFrame) -> DataFrame:
+    """For each record's ``standing``, how many other records have the same value in each of ``IDENTITY_FIELDS``."""
+    values = records.unpivot("standing", list(IDENTITY_FIELDS), "field", "value").dropna()
+    counts = values.groupBy("field", "value").agg((F.count("*") - 1).alias("others"))
+    counted = join_on(values, counts.hint("merge"), ["field", "value"])
+    return counted.groupBy("standing").agg(
+        *(F.max(F.when(F.col("field") == field, F.col("others"))).alias(field) for field in IDENTITY_FIELDS)
+    )
+
+
 def _folded(name: str) -> Column:
     """A name without what typists vary freely: case, white space, full stops, stress marks and the dots on ё."""
     letters = F.regexp_replace(F.translate(F.lower(name), "ё", "е"), r"[\p{M}\p{Z}\s.]", "")
@@ -81,10 +91,10 @@ def _block_mates(records: DataFrame) -> DataFrame:
         F.struct(
             F.when(F.concat(*shared).isNotNull(), F.xxhash64(F.sort_array(F.array(*shared)))).alias("block"),
             F.lit(size).alias("shared_fields"),
-            F.concat_ws("", *(field for field in _BLOCKING_FIELDS if field not in shared)).alias("rest"),
+            F.concat_ws("", *(field for field in IDENTITY_FIELDS if field not in shared)).alias("rest"),
         )
         for size in (2, 3)
-        for shared in combinations(_BLOCKING_FIELDS, size)
+        for shared in combinations(IDENTITY_FIELDS, size)
     ]
     members = records.select("record_id", F.inline(F.array_distinct(F.array(*blocks)))).dropna(subset="block")
     sizes = members.groupBy("block").agg(F.count("*").alias("members")).where(F.col("members") > 1)

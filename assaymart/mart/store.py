@@ -44,7 +44,9 @@ class Mart:
 
     def read_around(self, table: Table, touched: TouchedKeys, key: str) -> DataFrame:
         """At least the current rows whose ``key`` is touched, for a join that discards any others."""
-        return self.read_touched(table, touched, key) if self.is_large(table) else self.read(table)
+        if not self.is_large(table):
+            return self.read(table)
+        return self._current(table, self.log.loads_of(table.target), lambda rows: touched.rows_near(rows, key))
 
     def read_load(self, table: Table, load: Load) -> DataFrame:
         """The rows of one load, committed or not."""

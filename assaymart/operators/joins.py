@@ -63,22 +63,29 @@ class TouchedKeys:
 
     def rows_of(self, table: DataFrame, key: str) -> DataFrame:
         """The rows of ``table`` whose ``key`` is touched."""
-        count, low, _ = self._extent
-        if count == 0:
+        near = self.rows_near(table, key)
+        if self._extent.size <= self._limit:
+            return near
+        return near.join(self._keys.distinct().hint("merge"), F.expr(f"{key} <=> _key"), "left_semi")
+
+    def rows_near(self, table: DataFrame, key: str) -> DataFrame:
+        """Those rows, and as few others as can be left out without a shuffle."""
+        size, low, _ = self._extent
+        if size == 0:
             return table.where("false")
-        are_ids, is_touched = isinstance(low, int), F.expr(f"{key} <=> _key")
+        are_ids = isinstance(low, int)
         if are_ids:
             table = table.where(" OR ".join(f"{key} >= {first} AND {key} <= {last}" for first, last in self._ranges))
-        if count <= self._limit:
-            return table.join(F.broadcast(self._keys), is_touched, "left_semi")
-        if are_ids:
-            blocks = self._keys.select(self._block("_key", self._limit).alias("_block")).distinct()
-            table = table.join(F.broadcast(blocks), self._block(key, self._limit) == F.col("_block"), "left_semi")
-        return table.join(self._keys.distinct().hint("merge"), is_touched, "left_semi")
+        if size <= self._limit:
+            return table.join(F.broadcast(self._keys), F.expr(f"{key} <=> _key"), "left_semi")
+        if not are_ids:
+            return table
+        blocks = self._keys.select(self._block("_key", self._limit).alias("_block")).distinct()
+        return table.join(F.broadcast(blocks), self._block(key, self._limit) == F.col("_block"), "left_semi")
 
     @cached_property
     def _extent(self) -> Row:
-        return self._keys.selectExpr("count(*)", "min(_key)", "max(_key)").collect()[0]
+        return self._keys.selectExpr("count(*) AS size", "min(_key)", "max(_key)").collect()[0]
 
     @cached_property
     def _ranges(self) -> list[tuple[int, int]]:

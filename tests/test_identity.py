@@ -66,7 +66,7 @@ PEOPLE = 700
 def linkage(spark) -> Linkage:
     """Each person has the orders 10n and 10n + 1 typed correctly, and every second one also 10n + 2 with a slip.
 
-    Neighbours are siblings who share two names, and the first hundred people differ in their last name only.
+    Some are siblings who share two names, some of those are twins, and a hundred differ in their last name only.
     """
     rng, lab = random.Random(11), Lab()
 
@@ -76,11 +76,13 @@ def linkage(spark) -> Linkage:
     first_names, person = [name() for _ in range(60)], {}
     for number in range(PEOPLE):
         own = dict(firstname=first_names[number % 60], birthdate=date(1940, 1, 1) + timedelta(rng.randrange(25_000)))
+        if number % 50 == 1:
+            own["birthdate"] = person["birthdate"]
         if number < 100:
             person = dict(firstname="иван", lastname=name(), middlename="иванович", birthdate=date(1900, 1, 1))
         else:
             person = {**(person if number % 10 == 1 else dict(lastname=name(), middlename=name())), **own}
-        person["sex"] = 1 + number % 2
+        person["sex"] = 1 + number // 2 % 2
         lab.order(10 * number, day(1), **person)
         lab.order(10 * number + 1, day(1), **person)
         if number % 2 == 0:
@@ -91,7 +93,8 @@ def linkage(spark) -> Linkage:
 
 def test_slips_are_linked_to_their_person_and_people_are_kept_apart(linkage):
     linked = by_key(linkage.links(), "order_id", "patient_pseudo_id")
-    assert linked.pop(-10) is None
+    # One order names nobody, and two lack the first name that would tell twins apart.
+    assert [linked.pop(order_id) for order_id in (-10, 1502, 5002)] == [None] * 3
     assert len({linked[10 * number] for number in range(PEOPLE)}) == PEOPLE
     assert [order_id for order_id in linked if linked[order_id] != linked[order_id // 10 * 10]] == []
 
