@@ -24,7 +24,7 @@ _LONG_SERIES_ROWS = 2_000
 # A series is long if it would fill half a shuffle partition. That many rows get this many probes and slices.
 _PROBES = 64
 _SLICES = 4
-_IS_CUT, _SLICE, _OWN_CUT, _NEXT_CUT = _HELPERS = ("_is_cut", "_slice", "_own_cut", "_next_cut")
+_WHOLE, _IS_CUT, _SLICE, _OWN_CUT, _NEXT_CUT = _HELPERS = ("_whole", "_is_cut", "_slice", "_own_cut", "_next_cut")
 
 
 class Reach(Enum):
@@ -132,6 +132,11 @@ class Series:
             return cls(rows, tuple(keys), tuple(order), has_cuts=False)
         return cls(_number_slices(rows, keys, order, cuts, most_cuts), tuple(keys), tuple(order), has_cuts=True)
 
+    @classmethod
+    def whole(cls, rows: DataFrame, order: Sequence[str]) -> Series:
+        """All ``rows`` as a single series."""
+        return cls.of(rows.withColumn(_WHOLE, F.lit(True)), [_WHOLE], order)
+
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
