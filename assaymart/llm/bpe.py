@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import chain
 from pathlib import Path
 
@@ -22,12 +22,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from assaymart.llm import arrays
-from assaymart.llm.chunks import BLOCK_BYTES, SPLIT_PATTERN, encode_distinct, encode_in_chunks
+from assaymart.llm.chunks import SPLIT_PATTERN, encode_distinct, encode_in_chunks
 
+# The larger a block, the smaller the share of distinct words in it. A task needs some ten times this much memory.
+BLOCK_BYTES = 12 << 20
 # Stands for the border between words, for a position that has been merged away, and for the rank of no merge.
 _NONE = np.iinfo(np.int32).max
-_DECODE_IDS = 1 << 20
-_SPLIT_BYTES = 1 << 18
+# Steps that need several temporary values for each byte or id take this many at a time.
+_AT_ONCE = 1 << 18
 
 
 class Vocabulary:
@@ -68,42 +70,62 @@ def encode(text: Column, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES)
     The merges are replayed once for about ``block_bytes`` of texts. The ids of a row depend on its text alone.
     """
 
-    def encode_texts(texts: pa.Array) -> pa.ListArray:
-        words, offsets = _split(texts, vocabulary.pattern)
-        return encode_distinct(words, offsets, lambda distinct: _Replay(distinct, vocabulary).run())
-
     @F.arrow_udf("array<int>")
     def replay_merges(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in arrays.rebatched(batches, block_bytes):
-            yield encode_in_chunks(texts, encode_texts) if vocabulary.pattern == SPLIT_PATTERN else encode_texts(texts)
+        return _encode(batches, vocabulary, block_bytes)
 
     return replay_merges(text)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for; none for a null array. A null or unknown id is an error."""
-    tokens = vocabulary.tokens
 
     @F.arrow_udf("binary")
     def look_up_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in arrays.slices(arrays.values_of(batch)[1], _DECODE_IDS):
-                values, offsets = arrays.values_of(batch[part])
-                found = tokens.take(values)
-                if found.null_count:
-                    raise ValueError("an id is null or not in the vocabulary")
-                data, token_offsets = arrays.bytes_of(found)
-                yield arrays.binaries(data, token_offsets[offsets]).cast(pa.binary())
+            for part in arrays.slices(arrays.values_of(batch)[1], _AT_ONCE):
+                yield _decode(batch[part], vocabulary)
 
     return look_up_tokens(ids)
 
 
+def round_trip(text: Column, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> Column:
+    """A struct of the ``ids`` of :func:`encode` and what they are ``decoded`` to, from a single Python worker."""
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encode(batches, vocabulary, block_bytes):
+            yield pa.StructArray.from_arrays([ids, _decode(ids, vocabulary)], ["ids", "decoded"])
+
+    return encode_and_decode(text)
+
+
+def _encode(batches: Iterable[pa.Array], vocabulary: Vocabulary, block_bytes: int) -> Iterator[pa.ListArray]:
+    def encode_texts(texts: pa.Array) -> pa.ListArray:
+        ids = encode_distinct(*_split(texts, vocabulary.pattern), lambda words: _Replay(words, vocabulary).run())
+        return pa.chunked_array(ids, pa.list_(pa.int32())).combine_chunks()
+
+    # Nothing is known about where another pattern splits, so for one of those the texts stay whole.
+    by_chunk = vocabulary.pattern == SPLIT_PATTERN
+    for block in arrays.rebatched(batches, block_bytes):
+        yield from encode_in_chunks(block, encode_texts) if by_chunk else [encode_texts(block)]
+
+
+def _decode(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    values, offsets = arrays.values_of(ids)
+    tokens = vocabulary.tokens.take(values)
+    if tokens.null_count:
+        raise ValueError("an id is null or not in the vocabulary")
+    data, token_offsets = arrays.bytes_of(tokens)
+    return arrays.binaries(data, token_offsets[offsets]).cast(pa.binary())
+
+
 def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray]:
     """All matches of the pattern, and their offsets by text. Bytes that are not UTF-8 are carried through."""
     find_all = regex.compile(pattern).findall
     texts = arrays.binaries(*arrays.bytes_of(texts))
     words, counts = [texts[:0]], []
-    for part in arrays.text_slices(texts, _SPLIT_BYTES):
+    for part in arrays.text_slices(texts, _AT_ONCE):
         matches = [find_all(text.decode("utf-8", "surrogateescape")) for text in texts[part].to_numpy(False)]
         encoded = [word.encode("utf-8", "surrogateescape") for word in chain.from_iterable(matches)]
         words.append(pa.array(encoded, pa.large_binary()))
@@ -124,10 +146,11 @@ class _Replay:
         self._after = self._before + 2
         # The merge that is due between each position and the next. Entries of the index that disagree are outdated.
         self._due = np.full(len(self._tokens), _NONE, np.int32)
-        self._due[:-1] = vocabulary.merge_ranks(self._tokens[:-1], self._tokens[1:])
         self._index: dict[int, list[np.ndarray]] = {}
         self._ranks: list[int] = []
-        self._post(np.arange(len(self._tokens), dtype=np.int32))
+        for positions in np.array_split(self._before[1:], len(self._tokens) // _AT_ONCE + 1):
+            self._due[positions] = vocabulary.merge_ranks(self._tokens[positions], self._tokens[positions + 1])
+            self._post(positions)
 
     def run(self) -> pa.ListArray:
         """Apply all merges and return the ids of each word."""

@@ -1,6 +1,6 @@
-"""Encoding each distinct word of a block of texts only once."""
+"""Cutting texts into parts that can be encoded one by one, so that each distinct part is encoded only once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,33 +9,41 @@ from assaymart.llm import arrays
 
 # How byte-level BPE vocabularies in the style of GPT-2 split a text before any merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The larger a block, the smaller the share of distinct words in it. A task needs some ten times this much memory.
-BLOCK_BYTES = 12 << 20
 # In UTF-8, all white space beyond ASCII begins with one of these bytes.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_PARTS_AT_ONCE = 1 << 17
 
 Encode = Callable[[pa.Array], pa.ListArray]
 
 
-def encode_distinct(parts: pa.Array, offsets: np.ndarray, encode: Encode) -> pa.ListArray:
-    """The ids of items that consist of ``parts``. Only the distinct parts are passed to ``encode``."""
+def encode_distinct(parts: pa.Array, offsets: np.ndarray, encode: Encode) -> Iterator[pa.ListArray]:
+    """The ids of items that consist of ``parts``, a few items at a time. Only the distinct parts go to ``encode``."""
     coded = parts.dictionary_encode()
-    ids, id_offsets = arrays.values_of(encode(coded.dictionary).take(coded.indices))
-    return arrays.lists(ids, id_offsets[offsets])
+    pa.default_memory_pool().release_unused()
+    distinct_ids = encode(coded.dictionary)
+    for items in arrays.slices(offsets, _PARTS_AT_ONCE):
+        own = offsets[items.start : items.stop + 1]
+        ids, id_offsets = arrays.values_of(distinct_ids.take(coded.indices[own[0] : own[-1]]))
+        yield arrays.lists(ids, id_offsets[own - own[0]])
 
 
-def encode_in_chunks(texts: pa.Array, encode: Encode) -> pa.ListArray:
-    """The same as ``encode(texts)`` for an encoder that splits by :data:`SPLIT_PATTERN`, with far less work.
-
-    Texts are cut where the pattern is sure to begin a new match whatever lies around: at a space that no white space
-    follows, and between an ASCII letter and any other ASCII character.
-    """
+def encode_in_chunks(texts: pa.Array, encode: Encode) -> Iterator[pa.ListArray]:
+    """The rows of ``encode(texts)`` for an encoder that splits by :data:`SPLIT_PATTERN`, with far less work."""
     data, bounds = arrays.bytes_of(texts)
-    cuts = np.flatnonzero(_sure_cuts(data, bounds))
-    return encode_distinct(arrays.binaries(data, cuts), np.searchsorted(cuts, bounds), encode)
+    is_cut = np.zeros(len(data) + 1, bool)
+    for part in arrays.slices(bounds, arrays.SLICE_BYTES):
+        own = bounds[part.start : part.stop + 1]
+        is_cut[own[0] : own[-1] + 1] = sure_cuts(data[own[0] : own[-1]], own - own[0])
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return encode_distinct(arrays.binaries(data, cuts).cast(pa.binary()), np.searchsorted(cuts, bounds), encode)
 
 
-def _sure_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def sure_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Before which bytes of some texts :data:`SPLIT_PATTERN` is sure to begin a new match, whatever lies further off.
+
+    That is at a space that no white space follows, and between an ASCII letter and any other ASCII character.
+    """
     is_solid = np.append(data > ord(" "), False)
     for lead in _WIDE_SPACE_LEADS:
         is_solid[:-1] &= data != lead
@@ -43,7 +51,6 @@ def _sure_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     folded = data | np.uint8(ord("a") - ord("A"))
     is_letter = (folded >= ord("a")) & (folded <= ord("z"))
 
-    is_cut = np.append((data == ord(" ")) & is_solid[1:], True)
+    is_cut = np.append((data == ord(" ")) & is_solid[1:], False)
     is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
-    is_cut[bounds] = True
     return is_cut

@@ -50,10 +50,10 @@ def mixed(docs: DataFrame) -> Mix:
 def encoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and ``token_ids``, with digests of the ids and of what they decode to."""
     vocabulary = bpe.Vocabulary.load(vocabulary_file(RANK_FILE, tokenizer_dir))
-    return docs.select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("token_ids")).select(
+    return docs.select("doc_id", bpe.round_trip(F.col("text"), vocabulary).alias("coded")).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
-        "token_ids",
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+        F.col("coded.ids").alias("token_ids"),
     )

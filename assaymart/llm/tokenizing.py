@@ -14,9 +14,10 @@ from tokenizers import Encoding, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from assaymart.llm import arrays
-from assaymart.llm.chunks import BLOCK_BYTES, encode_in_chunks
+from assaymart.llm.chunks import encode_in_chunks
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
+BLOCK_BYTES = 12 << 20
 _CALL_BYTES = 1 << 12
 
 
@@ -38,9 +39,9 @@ def token_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _Encoder(definition)
         for texts in arrays.rebatched(batches, BLOCK_BYTES if by_chunk else arrays.SLICE_BYTES):
-            encoded = encode_in_chunks(texts, encoder.encode_chunks) if by_chunk else encoder.encode_texts(texts)
-            ids, offsets = arrays.values_of(encoded)
-            yield arrays.lists(np.insert(ids.to_numpy(), offsets[1:], end_id), offsets + np.arange(len(offsets)))
+            encoded = encode_in_chunks(texts, encoder.encode_chunks) if by_chunk else [encoder.encode_texts(texts)]
+            for ids, offsets in map(arrays.values_of, encoded):
+                yield arrays.lists(np.insert(ids.to_numpy(), offsets[1:], end_id), offsets + np.arange(len(offsets)))
 
     return tokenize(F.make_valid_utf8(text))
 
