@@ -3,21 +3,17 @@
 They report on every row with counts and digests, by which two runs can be compared without keeping their texts.
 """
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaymart.llm import arrays, recipe
+from assaymart.llm import recipe
 from assaymart.llm.documents import WORD, or_empty, read_table
 from assaymart.llm.neighbours import nearest_neighbours
 from assaymart.llm.sharding import assign_shards
 from assaymart.llm.simhash import near_duplicate_groups
 from assaymart.llm.substring_dedup import remove_spans, repeated_spans
-from assaymart.llm.token_files import read_token_files, write_token_files
-from assaymart.llm.tokenizing import token_ids, vocabulary_file
+from assaymart.llm.token_files import checksum_token_files, write_token_files
+from assaymart.llm.tokenizing import TextEncoder, vocabulary_file
 from assaymart.sources.scratch import scratch_path
 
 
@@ -74,11 +70,9 @@ def token_files(
     Without ``output_dir`` the files last as long as the application.
     """
     folder = output_dir or scratch_path(spark, "tokens")
-    ids = token_ids(F.col("text"), vocabulary_file(recipe.TOKENIZER_FILE, tokenizer_dir), recipe.STORED_END_ID)
-    write_token_files(_documents(spark, source_dir), ids, folder)
-    return read_token_files(spark, folder).select(
-        "doc_id", "start", F.size("token_ids").cast("long").alias("n_tokens"), _crc32("token_ids").alias("ids_crc32")
-    )
+    encoder = TextEncoder.load(vocabulary_file(recipe.TOKENIZER_FILE, tokenizer_dir), recipe.STORED_END_ID)
+    write_token_files(_documents(spark, source_dir), encoder, folder)
+    return checksum_token_files(spark, folder)
 
 
 def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,15 +83,3 @@ def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, source_dir: str, *more_columns: str) -> DataFrame:
     return read_table(spark, source_dir, "documents").select("doc_id", "text", *more_columns)
-
-
-def _crc32(ids: str) -> Column:
-    """The checksum of ids as little-endian unsigned 32-bit numbers."""
-
-    @F.arrow_udf("long")
-    def checksum(batch: pa.Array) -> pa.Array:
-        values, offsets = arrays.values_of(batch)
-        numbers = values.to_numpy().astype("<i4", copy=False)
-        return pa.array([zlib.crc32(numbers[start:stop]) for start, stop in pairwise(offsets.tolist())], pa.int64())
-
-    return checksum(ids)

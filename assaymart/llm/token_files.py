@@ -11,14 +11,15 @@ Tasks write the files under names that no other attempt can have. A Parquet mani
 of the successful attempts in order, so a lost executor can leave behind a stray file but never a wrong data set.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import chain
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, pairwise
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaymart.llm import arrays, pfor
@@ -36,27 +37,29 @@ _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 _TRAILER = np.dtype([("blocks", "<i8"), ("documents", "<i8"), ("mark", "S8")])
 _SLICE_TOKENS = 1 << 18
 
+# Gives the ids of a batch of texts, in one or more pieces.
+Encode = Callable[[pa.Array], Iterable[pa.ListArray]]
 # The table of some consecutive documents, and their ids.
 _Slice = tuple[np.ndarray, np.ndarray]
 
 
 def write_token_files(
-    docs: DataFrame, ids: Column, folder: str, percentile: float = 90, file_tokens: int = FILE_TOKENS
+    docs: DataFrame, encode: Encode, folder: str, percentile: float = 90, file_tokens: int = FILE_TOKENS
 ) -> DataFrame:
-    """Write the ``ids`` of all documents in the order of ``doc_id`` into an absolute ``folder``; return the manifest.
+    """Write the ids of all texts in the order of ``doc_id`` into an absolute ``folder``, and return the manifest.
 
-    ``ids`` is evaluated after the sort, so texts are shuffled and not their larger arrays of ids. A file is closed
+    ``encode`` is applied after the sort, so texts are shuffled and not their larger arrays of ids. A file is closed
     between documents, soon after it has ``file_tokens``. The manifest holds each file's ``name``, ``number``,
     ``n_documents``, ``n_tokens``, and the ``start`` of its ids among all. A folder that already has one is refused.
 
     Every row is written. Rows without an id come last, and rows with equal ids are ordered by a hash of the text. A
-    null array counts as empty; a null or negative token id is an error.
+    null text counts as empty, and bytes that are not UTF-8 as replacement characters. A negative token id is an error.
     """
     if Folder(docs.sparkSession, folder).has(MANIFEST):
         raise FileExistsError(f"{folder} already holds token files")
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, slices = TaskContext.get().partitionId(), _slices_of(batches, min(_SLICE_TOKENS, file_tokens))
+        part, slices = TaskContext.get().partitionId(), _slices_of(batches, encode, min(_SLICE_TOKENS, file_tokens))
         for sequence, first_slice in enumerate(slices):
             name = f"tokens-{part:08d}-{sequence:06d}-{uuid4().hex}.pfor"
             with create_file(f"{folder}/{name}") as file:
@@ -65,8 +68,8 @@ def write_token_files(
             yield pa.record_batch({"name": [name], "n_documents": [len(documents)], "n_tokens": [tokens]})
 
     ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64(or_empty("text")))
-    encoded = ordered.select(F.col("doc_id").cast("long").alias("doc_id"), ids.alias("ids"))
-    files = materialize(encoded.mapInArrow(write_partition, "name string, n_documents long, n_tokens long"))
+    texts = ordered.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text"))).toDF("doc_id", "text")
+    files = materialize(texts.mapInArrow(write_partition, "name string, n_documents long, n_tokens long"))
     before = {"number": total(F.lit(1), Reach.BEFORE), "start": total(F.col("n_tokens"), Reach.BEFORE)}
     manifest = Series.whole(files, ["name"]).running(**before).rows.fillna(0, list(before))
     return persist_table(manifest, f"{folder}/{MANIFEST}")
@@ -74,15 +77,22 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each written document's ``doc_id`` and ``token_ids``, and as ``start`` the number of ids before them."""
+    return _one_file_per_task(spark, folder).mapInArrow(_read_files, "doc_id long, start long, token_ids array<int>")
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with open_file(f"{folder}/{entry['name']}") as file:
-                yield from TokenFile(file).read_documents(entry["start"])
 
-    manifest = spark.read.parquet(f"{folder}/{MANIFEST}")
-    one_per_task = manifest.repartitionByRange(max(manifest.count(), 1), "number")
-    return one_per_task.mapInArrow(read_files, "doc_id long, start long, token_ids array<int>")
+def checksum_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`read_token_files`, with ``n_tokens`` and ``ids_crc32`` (of little-endian 32-bit ids) for the ids."""
+
+    def checksum_files(entries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for documents in _read_files(entries):
+            ids, offsets = arrays.values_of(documents["token_ids"])
+            numbers = ids.to_numpy().astype("<i4", copy=False)
+            checksums = [zlib.crc32(numbers[start:stop]) for start, stop in pairwise(offsets.tolist())]
+            places = {name: documents[name] for name in ("doc_id", "start")}
+            yield pa.record_batch({**places, "n_tokens": np.diff(offsets), "ids_crc32": checksums})
+
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return _one_file_per_task(spark, folder).mapInArrow(checksum_files, schema)
 
 
 class TokenFile:
@@ -126,15 +136,29 @@ class TokenFile:
         return np.frombuffer(self._file.read_at(size, end - size), dtype, count)
 
 
-def _slices_of(batches: Iterable[pa.RecordBatch], tokens: int) -> Iterator[_Slice]:
+def _one_file_per_task(spark: SparkSession, folder: str) -> DataFrame:
+    manifest = spark.read.parquet(f"{folder}/{MANIFEST}")
+    entries = manifest.repartitionByRange(max(manifest.count(), 1), "number")
+    return entries.select(F.concat(F.lit(f"{folder}/"), "name").alias("path"), "start")
+
+
+def _read_files(entries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for entry in chain.from_iterable(batch.to_pylist() for batch in entries):
+        with open_file(entry["path"]) as file:
+            yield from TokenFile(file).read_documents(entry["start"])
+
+
+def _slices_of(batches: Iterable[pa.RecordBatch], encode: Encode, tokens: int) -> Iterator[_Slice]:
     for batch in batches:
-        ids, offsets = arrays.values_of(batch["ids"])
-        documents = np.empty(batch.num_rows, _DOCUMENT)
-        documents["doc_id"] = batch["doc_id"].fill_null(0).to_numpy()
-        documents["has_id"] = batch["doc_id"].is_valid().to_numpy(False)
-        documents["n_tokens"] = np.diff(offsets)
-        for part in arrays.slices(offsets, tokens):
-            yield documents[part], ids[offsets[part.start] : offsets[part.stop]].cast(pa.uint32()).to_numpy()
+        remaining = np.empty(batch.num_rows, _DOCUMENT)
+        remaining["doc_id"] = batch["doc_id"].fill_null(0).to_numpy()
+        remaining["has_id"] = batch["doc_id"].is_valid().to_numpy(False)
+        for encoded in encode(batch["text"]):
+            ids, offsets = arrays.values_of(encoded)
+            documents, remaining = np.split(remaining, [len(encoded)])
+            documents["n_tokens"] = np.diff(offsets)
+            for part in arrays.slices(offsets, tokens):
+                yield documents[part], ids[offsets[part.start] : offsets[part.stop]].cast(pa.uint32()).to_numpy()
 
 
 def _write_file(file: pa.NativeFile, slices: Iterator[_Slice], percentile: float, file_tokens: int) -> np.ndarray:

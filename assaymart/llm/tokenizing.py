@@ -1,5 +1,7 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
+from __future__ import annotations
+
 import json
 import os
 from collections.abc import Iterator
@@ -8,17 +10,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from assaymart.llm import arrays
-from assaymart.llm.chunks import encode_in_chunks
+from assaymart.llm.chunks import encode_in_chunks, sure_cuts
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-BLOCK_BYTES = 12 << 20
-_CALL_BYTES = 1 << 12
+# The larger a block, the smaller the share of distinct words in it.
+_BLOCK_BYTES = 24 << 20
+_CHUNKS_PER_TEXT = 64
+_CALL_BYTES = 1 << 14
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -26,53 +28,69 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ[FOLDER_VARIABLE], name)
 
 
-def token_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
-    """The ids of a whole text, followed by ``end_id``, which is all that a null or empty text has.
+class TextEncoder:
+    """Turns a batch of texts into their ids, each followed by ``end_id``, which is all that a null or empty text has.
 
-    No special tokens are added, and their names in a text are ordinary text. Bytes that are not UTF-8 count as
-    replacement characters. Executors do not need the file.
+    Texts are encoded whole. No special tokens are added, and their names in a text are ordinary text. An encoder
+    travels to a task with its vocabulary, so executors do not need the file. Where the tokenizer allows it, only the
+    distinct words of a block of texts are passed to the library.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    by_chunk = _is_plain_byte_level(json.loads(definition))
-
-    @F.arrow_udf("array<int>")
-    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(definition)
-        for texts in arrays.rebatched(batches, BLOCK_BYTES if by_chunk else arrays.SLICE_BYTES):
-            encoded = encode_in_chunks(texts, encoder.encode_chunks) if by_chunk else [encoder.encode_texts(texts)]
-            for ids, offsets in map(arrays.values_of, encoded):
-                yield arrays.lists(np.insert(ids.to_numpy(), offsets[1:], end_id), offsets + np.arange(len(offsets)))
-
-    return tokenize(F.make_valid_utf8(text))
-
 
-class _Encoder:
-    def __init__(self, definition: str):
-        # Spark has given this task one core.
+    def __init__(self, definition: str, end_id: int):
+        # Spark gives a task one core, for which the library's own threads would only compete.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._definition, self._end_id = definition, end_id
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def encode_texts(self, texts: pa.Array) -> pa.ListArray:
-        encodings = self._encode(texts.fill_null("").to_pylist(), is_pretokenized=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-
-    def encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
-        """Encode many chunks per call. A byte-level token has a character per byte, which shows where each ends."""
+        self._token_bytes = _token_bytes(json.loads(definition))
+
+    @classmethod
+    def load(cls, path: str, end_id: int) -> TextEncoder:
+        """Read a tokenizer's JSON file."""
+        return cls(Path(path).read_text(encoding="utf-8"), end_id)
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self._definition, self._end_id)
+
+    def __call__(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of the texts in their order, a few texts at a time."""
+        for encoded in self._encode_texts(texts):
+            ids, offsets = arrays.values_of(encoded)
+            yield arrays.lists(np.insert(ids.to_numpy(), offsets[1:], self._end_id), offsets + np.arange(len(offsets)))
+
+    def _encode_texts(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        if self._token_bytes is None:
+            for part in arrays.text_slices(texts):
+                yield pa.array(self._encode(texts[part].fill_null("")), pa.list_(pa.int32()))
+        else:
+            for part in arrays.text_slices(texts, _BLOCK_BYTES):
+                yield from encode_in_chunks(texts[part], self._encode_chunks)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        """The library is slow on tiny texts, so chunks stay joined where it is sure to part them itself."""
         data, offsets = arrays.bytes_of(chunks)
-        texts = arrays.strings(data, offsets)
-        calls = ([texts[part].to_numpy(False).tolist()] for part in arrays.slices(offsets, _CALL_BYTES))
-        encodings = (self._encode(call, is_pretokenized=True)[0] for call in calls)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        begins_text = ~sure_cuts(data, offsets)[offsets]
+        begins_text[::_CHUNKS_PER_TEXT] = True
+        texts = arrays.strings(data, offsets[begins_text])
+        ids = np.fromiter(chain.from_iterable(self._encode(texts)), np.int32)
         return arrays.lists(ids, np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), offsets))
 
-    def _encode(self, inputs: list, is_pretokenized: bool) -> list[Encoding]:
-        return self._tokenizer.encode_batch_fast(inputs, is_pretokenized=is_pretokenized, add_special_tokens=False)
+    def _encode(self, texts: pa.Array) -> Iterator[list[int]]:
+        for part in arrays.text_slices(texts, _CALL_BYTES):
+            batch = texts[part].to_numpy(False).tolist()
+            yield from (each.ids for each in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False))
+
+
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """How many bytes of text each id stands for, if that is fixed. A byte-level token has one character per byte."""
+    if not _is_plain_byte_level(definition):
+        return None
+    vocabulary = definition["model"]["vocab"]
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    return lengths
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

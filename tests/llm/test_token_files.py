@@ -2,19 +2,24 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from assaymart.llm import pfor, queries
 from assaymart.llm.recipe import TOKENIZER_FILE
 from assaymart.llm.storage import open_file
 from assaymart.llm.token_files import TokenFile, read_token_files, write_token_files
-from assaymart.llm.tokenizing import token_ids, vocabulary_file
+from assaymart.llm.tokenizing import TextEncoder, vocabulary_file
 from tests.llm.corpora import ODD_TEXTS, corpus, jumbles, odd_rows, with_clashing_columns
 from tests.support.tables import rows_of
 
 
+def numbers_in(texts: pa.Array) -> list[pa.ListArray]:
+    """An encoder for texts that spell out their ids."""
+    return [pa.array([list(map(int, text.split())) for text in texts.to_pylist()], pa.list_(pa.int32()))]
+
+
 def test_outliers_become_exceptions_and_do_not_widen_a_block():
     block = np.arange(128, dtype=np.uint32) % 8 + 1_000
     block[[5, 77]] = 50_000
@@ -34,19 +39,21 @@ def test_blocks_of_every_width_come_back(percentile):
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
-def test_ids_equal_those_of_the_library_on_whole_texts(spark, name):
+def test_ids_equal_those_of_the_library_on_whole_texts(name):
     tokenizer = Tokenizer.from_file(vocabulary_file(name))
     tokenizer.encode_special_tokens = True
-    docs = corpus(spark, enumerate([*ODD_TEXTS, *jumbles(3_000)]))
-    for text, ids in docs.select("text", token_ids(F.col("text"), vocabulary_file(name), end_id=2)).collect():
-        assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], text
+    encode = TextEncoder.load(vocabulary_file(name), end_id=2)
+    for texts in (ODD_TEXTS, jumbles(1_000), jumbles(5_000), ODD_TEXTS, [None], []):
+        found = [ids for piece in encode(pa.array(texts, pa.string())) for ids in piece.to_pylist()]
+        for text, ids in zip(texts, found, strict=True):
+            assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], text
 
 
 def test_many_files_come_back_in_order_and_can_be_read_anywhere(large_spark, tmp_path):
     random = np.random.default_rng(0)
     written = [random.integers(2**31, size=random.choice([0, 1, 128, 300])).tolist() for _ in range(200)]
-    docs = corpus(large_spark, [(doc_id, "", ids) for doc_id, ids in enumerate(written)][::-1], "ids array<int>")
-    manifest = write_token_files(docs, F.col("ids"), tmp_path.as_uri(), file_tokens=1_000).orderBy("number").collect()
+    docs = corpus(large_spark, [(doc_id, " ".join(map(str, ids))) for doc_id, ids in enumerate(written)][::-1])
+    manifest = write_token_files(docs, numbers_in, tmp_path.as_uri(), file_tokens=1_000).orderBy("number").collect()
     # This is what an attempt leaves behind when its executor is lost.
     (tmp_path / "tokens-00000000-000000-lost.pfor").write_bytes(b"cut short")
 
@@ -59,12 +66,12 @@ def test_many_files_come_back_in_order_and_can_be_read_anywhere(large_spark, tmp
     with open_file(f"{tmp_path}/tokens-00000000-000000-lost.pfor") as file, pytest.raises(ValueError):
         TokenFile(file)
     with pytest.raises(FileExistsError):
-        write_token_files(docs, F.col("ids"), tmp_path.as_uri())
+        write_token_files(docs, numbers_in, tmp_path.as_uri())
 
 
 def test_odd_rows_and_clashing_columns(spark, tmp_path, expected_ids):
-    ids = token_ids(F.col("text"), vocabulary_file(TOKENIZER_FILE), end_id=2)
-    write_token_files(with_clashing_columns(corpus(spark, odd_rows())), ids, str(tmp_path))
+    encoder = TextEncoder.load(vocabulary_file(TOKENIZER_FILE), end_id=2)
+    write_token_files(with_clashing_columns(corpus(spark, odd_rows())), encoder, str(tmp_path))
     stored = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
     expected = Counter((doc_id, *expected_ids(text), 2) for doc_id, text in odd_rows())
     assert Counter((row.doc_id, *row.token_ids) for row in stored) == expected
@@ -72,9 +79,9 @@ def test_odd_rows_and_clashing_columns(spark, tmp_path, expected_ids):
     assert [row.start for row in stored] == np.cumsum([0, *(len(row.token_ids) for row in stored[:-1])]).tolist()
 
 
-@pytest.mark.parametrize(("rows", "stored"), [([], []), ([(1, None, None)], [(1, 0, [])])])
+@pytest.mark.parametrize(("rows", "stored"), [([], []), ([(1, None)], [(1, 0, [])])])
 def test_no_documents_and_no_ids(spark, tmp_path, rows, stored):
-    write_token_files(corpus(spark, rows, "ids array<int>"), F.col("ids"), str(tmp_path))
+    write_token_files(corpus(spark, rows), numbers_in, str(tmp_path))
     assert rows_of(read_token_files(spark, str(tmp_path))) == stored
 
 
