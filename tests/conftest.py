@@ -7,7 +7,7 @@ from assaymart.mart.store import SMALL_TABLE_SETTING, Mart
 from assaymart.operators.series import LONG_SERIES_SETTING
 from assaymart.session import build_session
 from tests.support.labs import Lab, unruly_lab
-from tests.support.tables import session_with
+from tests.support.tables import rows_of, session_with
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +52,13 @@ def lab() -> Lab:
 @pytest.fixture
 def mart(spark, tmp_path) -> Mart:
     return Mart(spark, str(tmp_path / "mart"))
+
+
+@pytest.fixture
+def ask(spark, lab, tmp_path):
+    """Runs a ready-made query on the laboratory, and gives the sorted rows of some SQL expressions over its result."""
+
+    def run(query, *expressions: str) -> list[tuple]:
+        return rows_of(query(spark, lab.write(tmp_path / "lab")).selectExpr(*expressions))
+
+    return run

@@ -13,6 +13,7 @@ from assaymart.sources import schemas
 from assaymart.sources.lab import LabSource, table_file
 from assaymart.sources.schemas import AUDIT_SUFFIX, LINES, MEASUREMENTS, ORDERS
 
+INSTANT, HOUR = timedelta.resolution, timedelta(hours=1)
 SALT = "fixture-salt"
 CBC, BIO, CONTROL, UNCODED = 1, 2, 3, 4
 WBC, RBC, HGB, HCT, MCV, MCH, MCHC, PLT, HGB_IN_DL, PADDED_PLT, QUOTED, EMPTY_NAME, UNNAMED = range(1, 14)
@@ -68,6 +69,12 @@ class Lab:
         self.line(case_id, case_id, at)
         self.measurement(case_id, case_id, HGB, hgb)
 
+    def result(self, case_id: int, at: datetime, hgb, flag: str = "", assay_id: int = CBC, **order_columns) -> None:
+        """Like :meth:`case`, of any assay and with the flag ``L`` or ``H``."""
+        self.order(case_id, at, **order_columns)
+        self.line(case_id, case_id, at, assay_id=assay_id)
+        self.measurement(case_id, case_id, HGB, hgb, lessflag=flag == "L", moreflag=flag == "H")
+
     def edit(self, table: str, row_id: int, **columns) -> None:
         """Change a row, and keep its old version in the audit trail."""
         row = next(row for row in self.tables[table] if row["id"] == row_id)

@@ -1,8 +1,10 @@
 """Building, reading and comparing small tables."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import numpy as np
@@ -84,3 +86,17 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     for name, value in settings.items():
         session.conf.set(name, value)
     return session
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """After the block: the ``jobs`` that it ran, and the rows that they ``read`` from files and ``shuffled``."""
+    context, cost = spark.sparkContext._jsc.sc(), SimpleNamespace()
+    scheduler = context.dagScheduler()
+    first_job, first_stage = scheduler.nextJobId(), scheduler.nextStageId()
+    yield cost
+    context.listenerBus().waitUntilEmpty()
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in range(first_stage, scheduler.nextStageId())]
+    cost.jobs = scheduler.nextJobId() - first_job
+    cost.read = sum(stage.inputRecords() for stage in stages)
+    cost.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
