@@ -11,6 +11,7 @@ from assaymart.operators.frequencies import heavy_keys
 from assaymart.session import shuffle_partitions
 
 BROADCAST_KEYS = 1_000_000
+LISTED_KEYS = 1_000
 _SALTS_PER_PARTITION = 16
 _SCAN_RANGES = 32
 
@@ -28,17 +29,20 @@ def join_on(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "in
 
 
 def salted_join(many: DataFrame, one: DataFrame, key: str, row_id: str, how: str = "inner") -> DataFrame:
-    """Like :func:`join_on` for an id, with the rows of each hot id spread over many tasks by ``row_id``.
+    """An inner or left join on an id, with the rows of each hot id spread over many tasks by ``row_id``.
 
     Adaptive execution splits a task by the bytes it reads, which comes far too late when narrow rows are about to be
     widened and written. So the ids that would fill half a partition are found first, with a sketch of fixed size.
+    A null id matches nothing: an inner join drops it before the shuffle, and a left join spreads it like a hot one.
     """
     partitions = shuffle_partitions(many.sparkSession)
     hot = heavy_keys(many, F.col(key), share=1 / (2 * partitions)).collect()
-    if not hot:
-        return join_on(many, one, [key], how)
-    parts = {value: math.ceil(_SALTS_PER_PARTITION * partitions * rows / all_rows) for value, rows, all_rows in hot}
-    salts = f"CASE {key} {' '.join(f'WHEN {value} THEN {count}' for value, count in parts.items())} ELSE 1 END"
+    many, one = many.dropna(subset=key) if how == "inner" else many, one.dropna(subset=key)
+    if not hot and how == "inner":
+        return join_on(many, one, [key])
+    most = _SALTS_PER_PARTITION * partitions
+    cases = (f"WHEN {key} = {value} THEN {math.ceil(most * rows / all_rows)}" for value, rows, all_rows in hot)
+    salts = f"CASE WHEN {key} IS NULL THEN {most} {' '.join(cases)} ELSE 1 END"
     salted = many.withColumn("_salt", F.expr(f"pmod(hash({row_id}), {salts})"))
     copied = one.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return join_on(salted, copied, [key, "_salt"], how).drop("_salt")
@@ -52,24 +56,28 @@ def broadcast_if_few(keys: DataFrame, count: int, limit: int = BROADCAST_KEYS) -
 class TouchedKeys:
     """The keys that a batch touches, ready to pick their rows out of large tables without shuffling those whole.
 
-    Up to ``limit`` keys are broadcast. Ids get two more filters. The ranges in which they lie are pushed into the
-    scan. And if they are too many to broadcast, their span is divided into about ``limit`` blocks at most, so that
-    only the rows of touched blocks reach the shuffle.
+    Up to ``listed`` keys become a filter of the scan, by which Parquet skips row groups and pages. Up to ``limit`` keys
+    are broadcast, and ids then get two more filters. The ranges in which they lie are pushed into the scan. And if they
+    are too many to broadcast, their span is divided into about ``limit`` blocks at most, so that only the rows of
+    touched blocks reach the shuffle.
     """
 
-    def __init__(self, batch: DataFrame, key: str, limit: int = BROADCAST_KEYS):
+    def __init__(self, batch: DataFrame, key: str, limit: int = BROADCAST_KEYS, listed: int = LISTED_KEYS):
         self._keys = batch.selectExpr(f"{key} AS _key").dropna()
         self._limit = limit
+        self._listed = min(listed, limit)
 
     def rows_of(self, table: DataFrame, key: str) -> DataFrame:
         """The rows of ``table`` whose ``key`` is touched."""
         near = self.rows_near(table, key)
-        if self._extent.size <= self._limit:
+        if self._list is not None or self._extent.size <= self._limit:
             return near
         return near.join(self._keys.distinct().hint("merge"), F.expr(f"{key} <=> _key"), "left_semi")
 
     def rows_near(self, table: DataFrame, key: str) -> DataFrame:
         """Those rows, and as few others as can be left out without a shuffle."""
+        if self._list is not None:
+            return table.where(f"{key} IN ({self._list})" if self._list else "false")
         size, low, _ = self._extent
         if size == 0:
             return table.where("false")
@@ -83,6 +91,16 @@ class TouchedKeys:
         blocks = self._keys.select(self._block("_key", self._limit).alias("_block")).distinct()
         return table.join(F.broadcast(blocks), self._block(key, self._limit) == F.col("_block"), "left_semi")
 
+    @cached_property
+    def _list(self) -> str | None:
+        """The keys as SQL constants, or None if they are too many. Sorting makes it one job for all partitions."""
+        if not self._listed:
+            return None
+        first = [key for (key,) in self._keys.orderBy("_key").take(self._listed + 1)]
+        if len(first) > self._listed or not all(isinstance(key, int | str) for key in first):
+            return None
+        return ", ".join(map(_constant, dict.fromkeys(first)))
+
     @cached_property
     def _extent(self) -> Row:
         return self._keys.selectExpr("count(*) AS size", "min(_key)", "max(_key)").collect()[0]
@@ -105,3 +123,8 @@ class TouchedKeys:
 def rows_of_touched(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose ``key`` occurs in ``batch``."""
     return TouchedKeys(batch, key).rows_of(table, key)
+
+
+def _constant(key: int | str) -> str:
+    """An id or a text in SQL. A text is given by its bytes, which need no escaping."""
+    return f"{key}L" if isinstance(key, int) else f"string(X'{key.encode().hex()}')"
