@@ -5,14 +5,15 @@ and after those two also stands in the longer text: the first part at its start,
 at most one place off. Each text is therefore filed under one signature per choice of two segments, looks up the
 signatures that it could complete, and is compared only with what it finds.
 
-Few segments give few signatures, but many texts may share one, such as all who have the same first name. A crowded
-signature is never expanded into pairs. Its texts go on to a pass with finer segments, whose signatures fix more of the
-text. A true pair shares a signature in every pass, so none is lost.
+Many texts may share a signature, such as all who have the same first name. A crowded signature is never expanded into
+pairs. It becomes a block of its own, in which only the two free segments of its texts are left, less what they all
+have in common at either end, and those are searched in the same way. Every pass halves the texts at least, and the
+remains of a true pair are still at most two edits apart, so none is lost however long the texts are.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaymart.operators.joins import join_on
@@ -20,76 +21,113 @@ from assaymart.sources.scratch import materialize
 
 MAX_EDITS = 2
 CROWD = 32
-_SEGMENTS_BY_PASS = (4, 12, 48)
+_SEGMENTS = 4
 # How much longer the longer text is, and how far its middle part can then have moved.
 _SHIFTS = ((0, -1), (0, 0), (0, 1), (1, 0), (1, 1), (2, 1))
 
 
-def similar_texts(rows: DataFrame, key: str, block: str, text: str, crowd: int = CROWD) -> DataFrame:
+def similar_texts(
+    rows: DataFrame, key: str, block: str, text: str, crowd: int = CROWD, wanted: str = "true"
+) -> DataFrame:
     """The pairs ``key_a < key_b`` within a block whose texts differ by at most two code points, with their ``edits``.
 
+    At least one row of a pair must meet the condition ``wanted``. ``crowd`` changes the plan and never the result.
     ``rows`` are read more than once, so pass stored ones.
     """
-    texts = rows.select(F.col(key).alias("key"), F.col(block).alias("block"), F.col(text).alias("text"))
-    pending, found = texts, []
-    for segments in _SEGMENTS_BY_PASS:
-        signatures = _shared_signatures(pending, segments)
-        # In the last pass a signature fixes nearly all of a text, so those who share one are true pairs.
-        is_crowded = (F.col("filed") > crowd) & F.lit(segments != _SEGMENTS_BY_PASS[-1])
-        found.append(_candidates(signatures.where(~is_crowded)))
-        crowded = signatures.where(is_crowded)
-        if crowded.isEmpty():
-            break
-        pending = texts.join(crowded, "key", "left_semi")
-
-    pairs = reduce(DataFrame.union, found).distinct()
+    pairs = candidate_keys(rows, key, block, text, crowd, wanted)
     for side in "ab":
-        pairs = join_on(pairs, texts.toDF(f"key_{side}", f"block_{side}", f"text_{side}"), [f"key_{side}"])
+        texts = rows.select(key, block, text).toDF(f"key_{side}", f"block_{side}", f"text_{side}")
+        pairs = join_on(pairs, texts, [f"key_{side}"])
     edits = F.levenshtein("text_a", "text_b", MAX_EDITS)
     return pairs.where("block_a = block_b").select("key_a", "key_b", edits.alias("edits")).where("edits >= 0")
 
 
-def _shared_signatures(texts: DataFrame, segments: int) -> DataFrame:
+def candidate_keys(
+    rows: DataFrame, key: str, block: str, text: str, crowd: int = CROWD, wanted: str = "true"
+) -> DataFrame:
+    """The pairs that :func:`similar_texts` compares."""
+    pending = rows.select(key, block, text, F.expr(wanted), F.lit(True))
+    found = []
+    while True:
+        pending = pending.toDF("key", "block", "text", "is_wanted", "may_be_filed")
+        signatures = _shared_signatures(pending)
+        # Where only two characters are free, all who are filed under a signature are true pairs.
+        is_crowded = (F.col("filed") > crowd) & (F.col("free_length") > MAX_EDITS)
+        found.append(_candidates(signatures.where(~is_crowded)))
+        crowded = signatures.where(is_crowded)
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, found).distinct()
+        members = _signatures(pending.join(crowded, "key", "left_semi"))
+        pending = _remains(join_on(members, crowded.select("signature").distinct(), ["signature"], "left_semi"))
+
+
+def _shared_signatures(texts: DataFrame) -> DataFrame:
     """The signatures that can pair two texts, each with the number of texts ``filed`` under it."""
-    signatures = _signatures(texts, segments)
+    signatures = _signatures(texts).drop("free")
     sizes = signatures.groupBy("signature").agg(
-        F.count_if("is_filed").alias("filed"), (F.min("tag") < F.max("tag")).alias("is_shared")
+        F.count_if("is_filed").alias("filed"),
+        (F.min("tag") < F.max("tag")).alias("is_shared"),
+        F.bool_or("is_wanted").alias("has_wanted"),
     )
-    shared = sizes.where("filed > 1 OR filed = 1 AND is_shared").drop("is_shared")
+    shared = sizes.where("has_wanted AND (filed > 1 OR filed = 1 AND is_shared)").select("signature", "filed")
     # Spark's size estimate overlooks that every text has many signatures, and it might broadcast them.
     return materialize(join_on(signatures.drop("tag"), shared.hint("merge"), ["signature"]))
 
 
-def _signatures(texts: DataFrame, segments: int) -> DataFrame:
+def _remains(members: DataFrame) -> DataFrame:
+    """The free parts of the texts of crowded signatures, without the start and the end that all of one share."""
+    members = materialize(members.select("key", "signature", "free", "is_wanted", "is_filed").distinct())
+    shortest = F.min(F.length("free"))
+    head = F.least(_common_start(F.col("free")), shortest)
+    tail = F.least(_common_start(F.reverse("free")), shortest - head)
+    ends = members.groupBy("signature").agg(head.alias("head"), tail.alias("tail"))
+    remain = F.expr("substr(free, head + 1, length(free) - head - tail) AS text")
+    trimmed = join_on(members, ends, ["signature"]).select("key", "signature", remain, "is_wanted", "is_filed")
+    return materialize(trimmed)
+
+
+def _common_start(text: Column) -> Column:
+    """How many first characters the texts of a group share, which is as many as the smallest and largest do."""
+    alike = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda a, b: a.eqNullSafe(b))
+    return F.array_position(F.array_append(alike, False), False).cast("int") - 1
+
+
+def _signatures(texts: DataFrame) -> DataFrame:
     """One row per text and way in which it could be the longer of a pair. With no shift at all, it is filed too.
 
     ``first`` and ``second`` are the spoilt segments. If they are adjacent there is no middle part to shift.
     """
     laid_out = (
         texts.withColumns({"length": F.length("text"), "tag": F.xxhash64("key")})
-        .selectExpr("*", f"explode(sequence(0, {segments - 2})) AS first")
-        .selectExpr("*", f"explode(sequence(first + 1, {segments - 1})) AS second")
+        .selectExpr("*", f"explode(sequence(0, {_SEGMENTS - 2})) AS first")
+        .selectExpr("*", f"explode(sequence(first + 1, {_SEGMENTS - 1})) AS second")
         .selectExpr("*", f"inline(array{_SHIFTS}) AS (extra, shift)")
         .where("second > first + 1 OR shift = extra div 2")
     )
     shorter = F.col("length") - F.col("extra")
     first_start, first_end, second_start, second_end = (
-        F.floor(shorter * (F.col(segment) + end) / segments).cast("int")
+        F.floor(shorter * (F.col(segment) + end) / _SEGMENTS).cast("int")
         for segment in ("first", "second")
         for end in (0, 1)
     )
     head = F.left("text", first_start)
     middle = F.substr("text", first_end + F.col("shift") + 1, second_start - first_end)
     tail = F.right("text", shorter - second_end)
+    first_free = F.substr("text", first_start + 1, first_end + F.col("shift") - first_start)
+    middle_end = second_start + F.col("shift")
+    second_free = F.substr("text", middle_end + 1, second_end + F.col("extra") - middle_end)
     return laid_out.where(shorter >= 0).select(
         "key",
         "tag",
+        "is_wanted",
         F.xxhash64("block", shorter, "first", "second", head, middle, tail).alias("signature"),
-        F.expr("shift = 0 AND extra = 0").alias("is_filed"),
+        F.expr("may_be_filed AND shift = 0 AND extra = 0").alias("is_filed"),
+        F.concat(first_free, second_free).alias("free"),
+        (first_end - first_start + second_end - second_start).alias("free_length"),
     )
 
 
 def _candidates(signatures: DataFrame) -> DataFrame:
-    filed = signatures.where("is_filed").selectExpr("signature", "key AS other")
-    matches = join_on(signatures, filed, ["signature"]).where("key != other")
+    filed = signatures.where("is_filed").selectExpr("signature", "key AS other", "is_wanted AS other_is_wanted")
+    matches = join_on(signatures, filed, ["signature"]).where("key != other AND (is_wanted OR other_is_wanted)")
     return matches.select(F.least("key", "other").alias("key_a"), F.greatest("key", "other").alias("key_b"))

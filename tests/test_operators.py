@@ -12,10 +12,10 @@ from assaymart.operators.grouping import first_per_key
 from assaymart.operators.joins import TouchedKeys, join_on, salted_join
 from assaymart.operators.merge import differences, insert_if_absent, upsert_changed
 from assaymart.operators.neighbours import nearest_neighbours
-from assaymart.operators.similarity import similar_texts
+from assaymart.operators.similarity import candidate_keys, similar_texts
 from assaymart.sources.scratch import materialize
 from tests.support.brute_force import components, edit_distance
-from tests.support.tables import by_key, executed_plan, rows_of, session_with, table
+from tests.support.tables import by_key, executed_plan, measured, rows_of, session_with, table
 
 ROW = "id int, frozen string, value int"
 
@@ -47,20 +47,28 @@ def test_documents_are_equal_whatever_the_order_of_their_keys(spark):
     assert by_key(drift, "id", "drift") == {2: "different", 4: "different", 5: "extra", 6: "missing"}
 
 
-@pytest.mark.parametrize("limit", [100, 2])
+@pytest.mark.parametrize(("limit", "listed"), [(100, 100), (100, 2), (100, 0), (2, 2)])
 @pytest.mark.parametrize("touched", [[], [None], [3, 3, 70, 71, None, 500], [-(2**63), 0, 9, 2**63 - 1]])
-def test_touched_rows_are_exact_within_and_beyond_the_broadcast_limit(spark, touched, limit):
+def test_touched_rows_are_exact_within_and_beyond_the_broadcast_limit(spark, touched, limit, listed):
     ids = [None, -(2**63), *range(100), 3, 2**63 - 1]
-    keys = TouchedKeys(table(spark, "key bigint", zip(touched)), "key", limit)
+    keys = TouchedKeys(table(spark, "key bigint", zip(touched)), "key", limit, listed)
     found = keys.rows_of(table(spark, "id bigint", zip(ids)), "id")
     assert rows_of(found) == sorted((i,) for i in ids if i is not None and i in touched)
 
 
 def test_the_range_of_touched_ids_reaches_the_scan(spark):
-    found = TouchedKeys(spark.range(40, 43), "id").rows_of(materialize(spark.range(100)), "id")
+    found = TouchedKeys(spark.range(40, 43), "id", listed=2).rows_of(materialize(spark.range(100)), "id")
     assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,42)" in executed_plan(found)
 
 
+def test_a_few_touched_texts_reach_the_scan_as_a_list(spark):
+    texts = ["it's", "a\\b", "${x}", "ё", ""]
+    stored = materialize(table(spark, "name string", zip([*texts, "other", None])))
+    found = TouchedKeys(table(spark, "name string", zip(texts)), "name").rows_of(stored, "name")
+    assert rows_of(found) == sorted(zip(texts))
+    assert "PushedFilters: [In(name" in executed_plan(found)
+
+
 def test_one_old_id_does_not_make_the_scan_read_everything_since(spark):
     stored = materialize(spark.range(0, 80_000_000, 1000, numPartitions=8))
     touched = spark.range(79_000_000, 80_000_000, 1000).union(spark.range(1))
@@ -118,6 +126,19 @@ def test_similar_texts_misses_no_pair(spark, crowd):
     ]
 
 
+def test_long_names_that_differ_in_a_short_code_give_few_candidates_and_every_pair(spark):
+    rng, letters = random.Random(3), "абвгдеклмнопрсту"
+    note = "".join(rng.choices(letters, k=2_990))
+    names = [note[:1_700] + "".join(rng.choices(letters, k=10)) + note[1_700:] for _ in range(2_000)]
+    slips = [(1_702, 1_707), (0, 2_999), (1_705, 40), (1_699, 1_710)]
+    for name, (replaced, deleted) in zip(names[:4], slips):
+        mistyped = name[:replaced] + "ъ" + name[replaced + 1 :]
+        names.append(mistyped[:deleted] + mistyped[deleted + 1 :])
+    texts = materialize(table(spark, "id int, block int, text string", [(i, 0, name) for i, name in enumerate(names)]))
+    candidates = rows_of(candidate_keys(texts, "id", "block", "text"))
+    assert {(i, 2_000 + i) for i in range(4)} <= set(candidates) and len(candidates) < 5 * len(names)
+
+
 def search(spark, owners: list[str], vectors: np.ndarray):
     points = table(spark, "id bigint, owner string, vector array<double>", zip(range(len(owners)), owners, vectors))
     return nearest_neighbours(points, vectors.shape[1], 5).toPandas().sort_values(["id", "neighbour_rank"])
@@ -151,3 +172,14 @@ def test_a_salted_join_loses_no_row_and_spreads_the_hot_id(spark):
     many = fixed.range(24_000).selectExpr("id", "IF(id < 8000, 7, id) AS key")
     joined = salted_join(many, fixed.range(24_000).toDF("key"), "key", "id")
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 1.5 * 24_000 / 8
+
+
+def test_null_ids_are_dropped_before_an_inner_join_and_spread_in_a_left_one(spark):
+    fixed = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    many, one = fixed.range(30_000).selectExpr("id", "IF(id % 3 > 0, id, NULL) AS key"), fixed.range(10).toDF("key")
+    joined = salted_join(many, one, "key", "id", "left").withColumn("task", F.spark_partition_id())
+    rows_by_task = by_key(joined.groupBy("task").count(), "task", "count").values()
+    assert sum(rows_by_task) == 30_000 and max(rows_by_task) < 1.3 * 30_000 / 8
+    with measured(fixed) as cost:
+        assert len(salted_join(many, one, "key", "id").collect()) == 6
+    assert cost.shuffled < 20_100
