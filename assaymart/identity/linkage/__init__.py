@@ -1,6 +1,6 @@
 """Probabilistic linkage of orders to patients, after Fellegi and Sunter, "A Theory for Record Linkage" (1969).
 
-Orders are reduced to records, one per way in which an identity was typed. Records that share two fields are compared
-field by field. Each outcome has a weight: the logarithm of how much more often it occurs for one person than for two.
-The rates for two people are counted on random pairs, and those for one person are learned without labels.
+Orders are reduced to records, one per way in which an identity was typed. Records that resemble each other are
+compared field by field. Each outcome has a weight: the logarithm of how much more often it occurs for one person than
+for two. The rates for two people are counted on random pairs, and those for one person are learned without labels.
 """

@@ -28,6 +28,9 @@ from assaymart.sources.scratch import materialize
 _ITERATIONS = 50
 # Where the learning starts: how often one person's field is the same, close, an initial or different.
 _FIRST_GUESS = (0.9, 0.05, 0.02, 0.03)
+# Twins agree in all but the first name, and weights that treat fields as independent take them for one person. So this
+# outcome is learned like any other, but never leads to a link.
+_BARS_LINK = ("first", Outcome.DIFFERENT)
 
 
 @dataclass(frozen=True)
@@ -51,14 +54,13 @@ class Linkage:
 
         outcomes = compare(F.col("own"), F.col("other")).alias("outcomes")
         other = ("other.standing AS other", "other.orders AS other_orders", "other.pseudonym AS match_pseudo_id")
-        comparisons = candidate_pairs(records).select("own.standing", "own.orders", *map(F.expr, other), outcomes)
-        # Twins agree in all but the first name, and weights that treat fields as independent take them for one person.
-        first_name = F.col("outcomes")[list(FIELDS).index("first")]
-        comparisons = materialize(comparisons).where(first_name != Outcome.DIFFERENT.value)
+        kept = map(F.expr, ("own.standing", "own.orders", *other, "rival_orders", "lookalikes"))
+        comparisons = materialize(candidate_pairs(records).select(*kept, outcomes))
 
-        two_people = _Tally.of(random_pairs(records, record_count).select(outcomes), F.count("*")).rates()
+        strangers = random_pairs(records, record_count).select(outcomes, F.lit(0).alias("lookalikes"))
+        two_people = _Tally.of(strangers, F.count("*")).rates()
         one_person = _Tally.of(comparisons, F.sum("orders")).rates_of_matches(
-            two_people, prior_odds=order_count / patient_count**2, sure_matches=order_count - record_count
+            two_people, patient_count, order_count, sure_matches=order_count - record_count
         )
         return cls(orders, records, comparisons, one_person, two_people, patient_count)
 
@@ -68,14 +70,15 @@ class Linkage:
         return np.log2(self.one_person / self.two_people)
 
     def weight_table(self) -> DataFrame:
-        """The learned rates and weights, one row per field and possible outcome."""
+        """The learned rates and weights, one row per field and possible outcome, and whether it ``bars_link``."""
         figures = np.stack([self.one_person, self.two_people, self.weights], axis=-1).tolist()
         rows = [
-            (field, outcome.name.lower(), *of_field[outcome])
+            (field, outcome.name.lower(), *of_field[outcome], (field, outcome) == _BARS_LINK)
             for (field, outcomes), of_field in zip(FIELDS.items(), figures)
             for outcome in outcomes
         ]
-        schema = "field string, outcome string, one_person_rate double, two_people_rate double, weight double"
+        learned = "one_person_rate double, two_people_rate double, weight double"
+        schema = f"field string, outcome string, {learned}, bars_link boolean"
         return self.orders.sparkSession.createDataFrame(rows, schema)
 
     def links(self, certainty: float = 0.9) -> DataFrame:
@@ -113,12 +116,14 @@ class Linkage:
         # A patient attracts orders in proportion to those they have; a newcomer, to the number of patients.
         odds = F.pow(2.0, "match_weight") * F.col("other_orders") / self.patient_count
         match = F.struct("odds", "other", "match_pseudo_id", "match_weight")
+        field, outcome = _BARS_LINK
+        allowed = self.comparisons.where(F.col("outcomes")[list(FIELDS).index(field)] != outcome.value)
         return (
-            join_on(self.comparisons, namesakes(self.records), ["standing"])
+            join_on(allowed, namesakes(self.records), ["standing"])
             .withColumn("match_weight", weight)
             .withColumn("odds", odds)
             .groupBy("standing")
-            .agg(F.max(match).alias("best"), F.sum("odds").alias("all_odds"))
+            .agg(F.max(match).alias("best"), F.expr("sum(odds * (1 + rival_orders / other_orders)) AS all_odds"))
             .selectExpr("standing", "best.*", "best.odds / (1 + all_odds) AS match_probability")
             .where(F.col("match_probability") > 0.5)
         )
@@ -135,16 +140,19 @@ class Linkage:
 
 @dataclass(frozen=True)
 class _Tally:
-    """Comparisons counted by their combination of outcomes, of which there are a few thousand at most."""
+    """Comparisons counted by their few thousand combinations of outcomes, and by the magnitude of their lookalikes."""
 
     indicators: np.ndarray
+    lookalikes: np.ndarray
     amounts: np.ndarray
 
     @classmethod
     def of(cls, comparisons: DataFrame, amount: Column) -> _Tally:
-        counted = sorted(comparisons.groupBy("outcomes").agg(amount.alias("amount")).collect())
+        magnitude = F.expr("pow(2, floor(log2(lookalikes + 1))) - 1 AS lookalikes")
+        counted = sorted(comparisons.groupBy("outcomes", magnitude).agg(amount.alias("amount")).collect())
         outcomes = np.array([row.outcomes for row in counted]).reshape(-1, len(FIELDS), 1)
-        return cls(outcomes == np.arange(Outcome.MISSING), np.array([row.amount for row in counted], dtype=float))
+        figures = (np.array([row[name] for row in counted], dtype=float) for name in ("lookalikes", "amount"))
+        return cls(outcomes == np.arange(Outcome.MISSING), *figures)
 
     def rates(self, shares: np.ndarray | float = 1.0, sure_matches: int = 0) -> np.ndarray:
         """The smoothed rate of each field's outcomes, counting only a share of each combination."""
@@ -152,10 +160,15 @@ class _Tally:
         counts[:, Outcome.SAME] += sure_matches
         return counts / counts.sum(axis=1, keepdims=True)
 
-    def rates_of_matches(self, two_people: np.ndarray, prior_odds: float, sure_matches: int) -> np.ndarray:
-        """The rates for one person, by expectation-maximisation. Orders typed just like another are sure matches."""
+    def rates_of_matches(self, two_people: np.ndarray, patients: int, orders: int, sure_matches: int) -> np.ndarray:
+        """The rates for one person, by expectation-maximisation. Orders typed just like another are sure matches.
+
+        Agreement cannot be rarer than the share of the patients who show it too, however rare its fields are singly.
+        """
         one_person = np.tile(_FIRST_GUESS, (len(FIELDS), 1))
         for _ in range(_ITERATIONS):
-            odds = prior_odds * np.exp(np.einsum("cfo,fo->c", self.indicators, np.log(one_person / two_people)))
+            evidence = np.einsum("cfo,fo->cf", self.indicators, np.log(one_person / two_people))
+            by_chance = np.maximum(np.exp(-evidence.clip(min=0).sum(axis=1)), self.lookalikes / patients)
+            odds = orders / patients**2 * np.exp(evidence.clip(max=0).sum(axis=1)) / by_chance
             one_person = self.rates(odds / (1 + odds), sure_matches)
         return one_person

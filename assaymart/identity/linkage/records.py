@@ -1,8 +1,9 @@
 """The records that are linked, and the pairs of them that are worth comparing."""
 
+from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaymart.functions.identity import clean_name, modal_value, pseudonymize
@@ -10,10 +11,11 @@ from assaymart.functions.rules import order_identity
 from assaymart.mart.patients import is_identified
 from assaymart.operators.incremental import LoadWindow
 from assaymart.operators.joins import join_on
-from assaymart.operators.similarity import CROWD, similar_texts
+from assaymart.operators.similarity import similar_texts
 from assaymart.sources.scratch import materialize
 
 IDENTITY_FIELDS = ("first", "last", "middle", "birth")
+_SEPARATOR = ", '|', "
 
 
 def record_id() -> Column:
@@ -46,15 +48,53 @@ def typed_records(orders: DataFrame, window: LoadWindow, salt: Column) -> DataFr
 
 
 def candidate_pairs(records: DataFrame) -> DataFrame:
-    """Each stored record as ``own``, beside every better established patient ``other`` with whom it shares a block.
+    """Each stored record as ``own``, beside every better established patient ``other`` whom it resembles.
+
+    That depends on the two records alone. With first and last name in either order, they resemble each other if
+
+    * three fields are equal, whatever the fourth is; or
+    * the three or four fields that one of them spells out are at most two edits apart in all; or
+    * the only two fields that one of them spells out are equal.
+
+    Patients who agree in those fields, in sex and in their initials are not paired one by one. The best established
+    stands for all. If ``own`` has nothing else to tell them apart by, the orders of the rest are its ``rival_orders``.
+    ``lookalikes`` counts the further patients who share all that the two have in common.
 
     Links that only ever lead to a better standing cannot form a cycle.
     """
-    pairs = _block_mates(records).toDF("own_id", "other_id")
+    views = _views(records)
+    swapped = records.withColumns({"first": F.col("last"), "last": F.col("first")})
+    asked = materialize(views.union(_views(swapped)).select("record_id", "view", "fields", "text", "is_whole"))
+    kinds = materialize(
+        views.where("is_patient")
+        .groupBy("view", "is_whole", "kind")
+        .agg(F.min("standing").alias("best"), F.sum("orders").alias("orders"), F.count("*").alias("patients"))
+        .select(
+            "view",
+            F.col("is_whole").alias("shows_all"),
+            F.col("best.record_id").alias("other_id"),
+            F.expr("IF(is_whole, 0, orders + best.rarity) AS others"),
+            F.sum("patients").over(Window.partitionBy("view")).alias("patients"),
+        )
+    )
+    is_telling = F.col("is_whole") | (F.size("fields") > 2)
+    matches = [
+        join_on(askers.select("record_id", "view", "is_whole"), answers, ["view"])
+        for askers, answers in (
+            (asked.where(is_telling), kinds),
+            (asked.where(~is_telling), kinds.where("shows_all")),
+            (_near_views(asked), kinds),
+        )
+    ]
+    pairs = reduce(DataFrame.union, matches).where("record_id != other_id")
+    pairs = pairs.groupBy(F.col("record_id").alias("own_id"), "other_id").agg(
+        F.expr("zeroifnull(min(others) FILTER (WHERE is_whole)) AS rival_orders"),
+        F.expr("greatest(min(patients) - 2, 0) AS lookalikes"),
+    )
     for side in ("own", "other"):
         details = records.select(F.col("record_id").alias(f"{side}_id"), F.struct("*").alias(side))
         pairs = join_on(pairs, details, [f"{side}_id"])
-    return pairs.where("other.pseudonym IS NOT NULL AND other.standing < own.standing").select("own", "other")
+    return pairs.where("other.standing < own.standing").select("own", "other", "rival_orders", "lookalikes")
 
 
 def random_pairs(records: DataFrame, record_count: int) -> DataFrame:
@@ -81,30 +121,31 @@ def _folded(name: str) -> Column:
     return F.nullif(letters, F.lit(""))
 
 
-def _block_mates(records: DataFrame) -> DataFrame:
-    """The ids, both ways, of records that agree on two fields, in whichever place each name stands.
-
-    Agreement says little where a crowd shares it, so a crowded pair of fields is narrowed by a third. A crowd that
-    agrees on three is searched exactly for near matches in the fourth.
-    """
-    blocks = [
-        F.struct(
-            F.when(F.concat(*shared).isNotNull(), F.xxhash64(F.sort_array(F.array(*shared)))).alias("block"),
-            F.lit(size).alias("shared_fields"),
-            F.concat_ws("", *(field for field in IDENTITY_FIELDS if field not in shared)).alias("rest"),
-        )
-        for size in (2, 3)
-        for shared in combinations(IDENTITY_FIELDS, size)
+def _views(records: DataFrame) -> DataFrame:
+    """A row for every two or more ``fields`` that a record has. The view ``is_whole`` if it spells out just those."""
+    views = [
+        f"named_struct('fields', array{fields}, 'text', concat({_SEPARATOR.join(fields)}))"
+        for size in (2, 3, 4)
+        for fields in combinations(IDENTITY_FIELDS, size)
     ]
-    members = records.select("record_id", F.inline(F.array_distinct(F.array(*blocks)))).dropna(subset="block")
-    sizes = members.groupBy("block").agg(F.count("*").alias("members")).where(F.col("members") > 1)
-    members = materialize(join_on(members, sizes.hint("merge"), ["block"]))
-
-    few = members.where(F.col("members") <= CROWD).select("block", "record_id")
-    pairs = few.toDF("block", "a").join(few.toDF("block", "b"), "block").select("a", "b")
-    crowded = members.where((F.col("members") > CROWD) & (F.col("shared_fields") == 3))
-    if not crowded.isEmpty():
-        near = similar_texts(crowded.withColumn("key", F.struct("block", "record_id")), "key", "block", "rest")
-        near = near.select("key_a.record_id", "key_b.record_id").toDF("a", "b")
-        pairs = pairs.union(near).union(near.select("b", "a"))
-    return pairs.where("a != b").distinct()
+    spelled_out = F.array_compact(F.array(*(F.when(F.length(field) > 1, field) for field in IDENTITY_FIELDS)))
+    return (
+        records.select("*", F.expr(f"inline(array({', '.join(views)}))"))
+        .dropna(subset="text")
+        .withColumns(
+            {
+                "view": F.xxhash64("fields", "text"),
+                "is_whole": F.col("fields") == spelled_out,
+                "is_patient": F.isnotnull("pseudonym"),
+                "kind": F.expr("array(string(sex), left(first, 1), left(last, 1), left(middle, 1))"),
+            }
+        )
+    )
+
+
+def _near_views(asked: DataFrame) -> DataFrame:
+    """Each view of three or four fields again, once with the ``view`` of every other that is within two edits."""
+    distinct = asked.where(F.size("fields") > 2).groupBy("view", "fields", "text").agg(F.max("is_whole").alias("whole"))
+    near = materialize(similar_texts(materialize(distinct), "view", "fields", "text", wanted="whole"))
+    both_ways = near.select("key_a", "key_b").union(near.select("key_b", "key_a")).toDF("view", "near_view")
+    return join_on(asked, both_ways, ["view"]).withColumn("view", F.col("near_view"))

@@ -5,12 +5,15 @@ from datetime import date, timedelta
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from assaymart.identity import queries
 from assaymart.identity.linkage.model import Linkage
+from assaymart.identity.linkage.records import candidate_pairs, record_id, typed_records
 from assaymart.mart.patients import identified_orders
 from assaymart.operators.incremental import FIRST_LOAD
 from assaymart.sources.lab import LabSource
+from assaymart.sources.scratch import materialize
 from tests.support.brute_force import components, edit_distance
 from tests.support.labs import Lab, day
 from tests.support.tables import by_key, rows_of
@@ -104,3 +107,71 @@ def test_agreement_weighs_for_a_match_and_disagreement_against(linkage):
     for field in ("first", "last", "middle", "birth", "sex"):
         assert weights[field, "same"] > 0 > weights[field, "different"]
     assert weights["last", "same"] > weights["first", "same"] > weights["sex", "same"]
+
+
+def crowded_lab(sizes: list[int]) -> Lab:
+    """Blocks of people who share a last name and a birth date, and have two orders each, from 10,000 times the size.
+
+    The order just before those of a block is its first person's, with a mistyped first name and no middle name.
+    """
+    rng, lab = random.Random(5), Lab()
+    for size in sizes:
+        shared = dict(lastname=random_name(rng), birthdate=date(1950, 1, 1) + timedelta(5 * size))
+        people = [dict(firstname=random_name(rng), middlename=random_name(rng), **shared) for _ in range(size)]
+        for number, person in enumerate(people * 2):
+            lab.order(10_000 * size + number, day(1), **person)
+        lab.order(10_000 * size - 1, day(1), firstname="ъ" + people[0]["firstname"][1:], middlename=None, **shared)
+    return lab
+
+
+def add_strangers(lab: Lab, count: int) -> list[dict]:
+    """People who have nothing in common, with two orders each under negative ids."""
+    rng, people = random.Random(6), []
+    for _ in range(count):
+        names = {name: random_name(rng) for name in ("firstname", "lastname", "middlename")}
+        people.append({**names, "birthdate": date(1930, 1, 1) + timedelta(rng.randrange(30_000))})
+    for number, person in enumerate(people * 2, 1):
+        lab.order(-number, day(1), **person)
+    return people
+
+
+def random_name(rng: random.Random) -> str:
+    return "".join(rng.choices("абвгдеклмнопрсту", k=8))
+
+
+def test_a_doubly_mistyped_order_is_linked_in_a_block_of_any_size(spark):
+    sizes = [5, 33, 2_000]
+    lab = crowded_lab(sizes)
+    for order_id, person in enumerate(add_strangers(lab, 4_000)[:1_500]):
+        lab.order(order_id, day(1), **person | {"firstname": person["firstname"][:-1] + "ъ"})
+    fitted = Linkage.fit(lab.source(spark), FIRST_LOAD)
+    links = {row.order_id: row for row in fitted.links().where("order_id > 10000").collect()}
+    for size in sizes:
+        assert links[10_000 * size - 1].match_pseudo_id == links[10_000 * size].patient_pseudo_id
+    assert fitted.comparisons.count() < 1_500 + sum(sizes)
+
+
+def test_candidates_grow_in_proportion_where_a_crowd_shares_three_fields(spark):
+    def candidates(people: int) -> int:
+        rng, lab = random.Random(1), Lab()
+        for order_id in range(people):
+            lab.order(order_id, day(1), lastname=random_name(rng))
+        lab.order(-1, day(1), lastname=None, middlename=None)
+        orders = lab.source(spark).orders.withColumn("record_id", record_id())
+        pairs = candidate_pairs(materialize(typed_records(orders, FIRST_LOAD, F.lit("salt")))).collect()
+        # The order with only two fields could be anyone's, and each of them is either compared or counted as a rival.
+        assert sum(pair.other.orders + pair.rival_orders for pair in pairs if pair.own.last is None) == people
+        return len(pairs)
+
+    assert candidates(1_200) < 5 * candidates(300)
+
+
+def test_the_rate_of_changed_first_names_is_learned_although_they_bar_a_link(spark, lab):
+    rng = random.Random(2)
+    for order_id, person in enumerate(add_strangers(lab, 900)[:100]):
+        lab.order(order_id, day(1), **person | {"firstname": random_name(rng)})
+    fitted = Linkage.fit(lab.source(spark), FIRST_LOAD)
+    (barring,) = fitted.weight_table().where("bars_link").collect()
+    assert (barring.field, barring.outcome) == ("first", "different")
+    assert barring.one_person_rate == pytest.approx(0.1, abs=0.01)
+    assert fitted.links().where("link != 'exact'").isEmpty()
