@@ -11,9 +11,8 @@ from assaymart.settings import CENTRAL_95_PERCENT, FEMALE, MALE
 _GROUP = ["parametr_name", "unit", "sex"]
 _CURVE = (
     "parametr_name string, unit string, sex string, age_years int, patients bigint, healthy_share double, "
-    "lower_limit double, median double, upper_limit double"
+    "lower_limit double, median double, upper_limit double, support double"
 )
-_LEAST_PATIENTS = 40
 # Values are counted in bins of this relative width, which bounds what one task receives.
 _BIN_WIDTH = 0.002
 # The smoothing widens until about this many patients bear on each age.
@@ -29,6 +28,9 @@ def reference_curves(results: Results) -> DataFrame:
     Routine results mix healthy and ill people. They are fitted, on a log scale unless values reach zero, as a narrow
     normal distribution whose centre and width are smooth in age, plus a broad one that takes up the ill. Each patient
     counts once per age, with their first result, because the ill are tested far more often.
+
+    Every group gets a curve, a flat one if it has few patients. ``support`` is the number of patients that bear on the
+    limits at an age; limits with a support far below 120 are rough.
     """
     value = F.col("value")
     histogram = (
@@ -46,23 +48,25 @@ def reference_curves(results: Results) -> DataFrame:
 def _fit_curve(bins: pd.DataFrame) -> pd.DataFrame:
     """The curve of one group's histogram, over all ages from its youngest patient to its oldest."""
     counts, values = bins["patients"].to_numpy(float), bins["value"].to_numpy()
-    if counts.sum() < _LEAST_PATIENTS:
-        return pd.DataFrame()
     ages = np.arange(bins["age_years"].min(), bins["age_years"].max() + 1)
     age_index = bins["age_years"].to_numpy() - ages[0]
     patients_by_age = np.bincount(age_index, counts)
 
     is_logarithmic = np.average(values <= 0, weights=counts) < 0.02
     levels = np.log(np.maximum(values, 1e-6)) if is_logarithmic else values
-    centre, width, healthy_share = _separate_healthy(levels, counts, age_index, _age_kernel(ages, patients_by_age))
+    kernel = _age_kernel(ages, patients_by_age)
+    centre, width, healthy_share = _separate_healthy(levels, counts, age_index, kernel)
     limits = centre + np.outer([-CENTRAL_95_PERCENT, 0, CENTRAL_95_PERCENT], width)
     lower, median, upper = np.exp(limits) if is_logarithmic else np.maximum(limits, min(values.min(), 0))
     curve = pd.DataFrame({**bins[_GROUP].iloc[0], "age_years": ages, "patients": patients_by_age.astype("int64")})
-    return curve.assign(healthy_share=healthy_share, lower_limit=lower, median=median, upper_limit=upper)
+    curve = curve.assign(healthy_share=healthy_share, lower_limit=lower, median=median, upper_limit=upper)
+    return curve.assign(support=kernel @ patients_by_age)
 
 
 def _age_kernel(ages: np.ndarray, patients_by_age: np.ndarray) -> np.ndarray:
     """How much each age (column) bears on each age (row). On a square-root scale, childhood is resolved more finely."""
+    if patients_by_age.sum() < _SUPPORT:
+        return np.ones((len(ages), len(ages)))
     gaps = np.sqrt(ages)[:, None] - np.sqrt(ages)
     bandwidths = np.geomspace(0.2, 10, 30)
     support = np.array([_bell(gaps / bandwidth) @ patients_by_age for bandwidth in bandwidths])

@@ -16,7 +16,9 @@ from assaymart.sources.scratch import materialize
 _MEASURAND = ["parametr_name", "unit"]
 # The expectation is the median of this many earlier results, so one mix-up does not cast doubt on the next sample.
 _LOOKBACK = 3
-_LEAST_PAIRS = 30
+# Both scales of a parameter are drawn toward one pooled scale with the weight of this many patients.
+_PRIOR_PATIENTS = 3
+_LEAST_POOLED_SCALE = 0.01
 # Student's t with these degrees of freedom has tails so heavy that a single slipped value proves little.
 _DEGREES = 3
 _INTERQUARTILE_RANGE = 1.53
@@ -60,7 +62,10 @@ def mixup_scores(results: Results, mixup_rate: float = 0.002) -> DataFrame:
 
 
 def _spreads(compared: DataFrame) -> DataFrame:
-    """Per parameter, the centre and scale of all patients and the scale within one. Every patient counts once."""
+    """Per parameter, the centre and scale of all patients and the scale within one. Every patient counts once.
+
+    For a rare or constant parameter the two scales come out alike, so that it says little either way.
+    """
     per_patient = compared.groupBy(*_MEASURAND, "patient_pseudo_id").agg(
         *(F.max_by(name, "case_id").alias(name) for name in ("level", "surprise"))
     )
@@ -71,7 +76,11 @@ def _spreads(compared: DataFrame) -> DataFrame:
         ((levels[2] - levels[0]) / _INTERQUARTILE_RANGE).alias("between"),
         ((surprises[2] - surprises[0]) / _INTERQUARTILE_RANGE).alias("within"),
     )
-    return materialize(spreads.where((F.col("pairs") >= _LEAST_PAIRS) & (F.least("between", "within") > 0)))
+    spreads = materialize(spreads)
+    (mean_scale,) = spreads.agg(F.sum(F.col("pairs") * F.col("between")) / F.sum("pairs")).first()
+    pooled = max(mean_scale or 0, _LEAST_POOLED_SCALE)
+    own_share = F.col("pairs") / (F.col("pairs") + _PRIOR_PATIENTS)
+    return spreads.withColumns({name: pooled + own_share * (F.col(name) - pooled) for name in ("between", "within")})
 
 
 def _log_density(deviation: Column, scale: Column) -> Column:

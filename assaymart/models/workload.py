@@ -12,57 +12,69 @@ from assaymart.sources.lab import LabSource
 from assaymart.sources.scratch import materialize
 
 _WEEK = 7
+_ITERATIONS = 30
 # An assay's share of a weekday is drawn toward its share of all days, with the weight of this many lines.
 _SHARE_PRIOR_LINES = 20_000
 
 
-def forecast_lines(source: LabSource, start: date, horizon_days: int = 21, history_days: int = 140) -> DataFrame:
-    """Each assay's lines on every day from ``start`` on, forecast from the days before it, beside the true count.
+def forecast_lines(source: LabSource, start: date, horizon_days: int = 21, half_life_days: float = 42) -> DataFrame:
+    """Each assay's lines on every day from ``start`` on, forecast from all days before it, beside the true count.
 
     The laboratory's total follows a trend and a weekly rhythm, which are fitted so that holidays and rushes do not
-    bend them. Each assay gets its usual share of that total.
+    bend them. Each assay gets its usual share of that total. A day counts half as much as one ``half_life_days`` later.
     """
-    first_day, last_day = start - timedelta(days=history_days), start + timedelta(days=horizon_days - 1)
+    last_day = start + timedelta(days=horizon_days - 1)
     counts = (
         ordered_lines(source)
         .select("assay_id", F.col("created_at").cast("date").alias("day"))
-        .where(F.col("day").between(first_day, last_day))
+        .where(F.col("day") <= last_day)
         .groupBy("assay_id", "day")
         .agg(F.count("*").alias("lines"))
+        .join(assays(source), "assay_id", "left_semi")
+    )
+    ahead = assays(source).select("assay_id", F.explode(F.sequence(F.lit(start), F.lit(last_day))).alias("day"))
+    days = materialize(
+        counts.union(ahead.withColumn("lines", F.lit(0)))
+        .groupBy("assay_id", "day", F.datediff("day", F.lit(start)).alias("time"))
+        .agg(F.sum("lines").alias("lines"))
     )
-    calendar = assays(source).select("assay_id", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"))
-    days = materialize(calendar.join(counts, ["assay_id", "day"], "left").fillna(0, "lines"))
 
-    is_past = F.col("day") < start
-    daily_totals = days.where(is_past).groupBy("day").agg(F.sum("lines")).collect()
-    totals = _continue(np.array([lines for _, lines in sorted(daily_totals)], dtype=float), horizon_days)
+    is_past = F.col("time") < 0
+    lines_by_time = dict(days.where(is_past).groupBy("time").agg(F.sum("lines")).collect())
+    past = np.arange(min(lines_by_time, default=0), 0)
+    totals, weights = np.array([lines_by_time.get(time, 0) for time in past], float), 2 ** (past / half_life_days)
+    forecast = F.get(F.lit(_continue(totals, weights, horizon_days).tolist()), "time")
 
     def past_lines(*keys) -> Column:
-        return F.sum(F.when(is_past, F.col("lines"))).over(Window.partitionBy(*keys))
+        faded = F.col("lines") * F.pow(2.0, F.col("time") / half_life_days)
+        return F.sum(F.when(is_past, faded).otherwise(0)).over(Window.partitionBy(*keys))
 
     weekday = F.weekday("day")
-    overall_share = past_lines("assay_id") / max(sum(lines for _, lines in daily_totals), 1)
+    overall_share = past_lines("assay_id") / max(float(totals @ weights), 1)
     share = (past_lines("assay_id", weekday) + _SHARE_PRIOR_LINES * overall_share) / (
         past_lines(weekday) + _SHARE_PRIOR_LINES
     )
     return (
-        days.withColumn("predicted_lines", share * F.get(F.lit(totals.tolist()), F.datediff("day", F.lit(start))))
+        days.withColumn("predicted_lines", share * forecast)
         .where(~is_past)
         .selectExpr("assay_id", "day AS forecast_date", "lines AS actual_lines", "predicted_lines")
     )
 
 
-def _continue(totals: np.ndarray, horizon: int) -> np.ndarray:
-    """The next daily totals, by a robust regression of their square roots on time and weekday."""
-    totals = np.trim_zeros(totals, "f")
+def _continue(totals: np.ndarray, weights: np.ndarray, horizon: int) -> np.ndarray:
+    """The next daily totals, by a weighted robust regression of their square roots on time and weekday."""
     if len(totals) < 2 * _WEEK:
-        return np.full(horizon, totals.mean() if len(totals) else 0.0)
-    time = np.arange(len(totals) + horizon)
+        return np.full(horizon, np.average(totals, weights=weights) if len(totals) else 0.0)
+    time = np.arange(-len(totals), horizon)
     terms = np.column_stack([np.eye(_WEEK)[time % _WEEK], time])
     past, roots = terms[: len(totals)], np.sqrt(totals)
-    trust = np.ones(len(totals))
-    for _ in range(20):
-        fit = np.linalg.lstsq(past * trust[:, None], roots * trust)[0]
-        errors = np.abs(roots - past @ fit)
-        trust = 1 / np.sqrt(1 + (errors / (3.5 * np.median(errors) + 0.1)) ** 2)
+    trust = np.sqrt(weights)
+    for step in range(_ITERATIONS):
+        # The trend joins in late. Days from before a laboratory was in full operation are distrusted by then, and
+        # cannot pass for growth.
+        used = past if 2 * step >= _ITERATIONS else past[:, :_WEEK]
+        fit = np.linalg.lstsq(used * trust[:, None], roots * trust)[0]
+        errors = np.abs(roots - used @ fit)
+        usual_error = np.quantile(errors, 0.5, weights=weights, method="inverted_cdf")
+        trust = np.sqrt(weights) / (1 + (errors / (5 * usual_error + 0.1)) ** 2)
     return np.maximum(terms[len(totals) :] @ fit, 0) ** 2

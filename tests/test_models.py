@@ -14,8 +14,8 @@ from assaymart.models import age_curves, corrections, mixups, patterns, queries,
 from assaymart.models.patterns import PROFILE
 from assaymart.sources.lab import LabSource
 from assaymart.sources.schemas import AUDIT_SUFFIX, MEASUREMENTS
-from tests.support.labs import CBC, MCHC, MCV, PLT, WBC, day
-from tests.support.tables import area_under_roc, defined_result, rows_of, run_sql
+from tests.support.labs import BIO, CBC, CONTROL, MCHC, MCV, PLT, UNCODED, WBC, day
+from tests.support.tables import area_under_roc, by_key, defined_result, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -176,3 +176,39 @@ def test_a_constant_parameter_leaves_no_outlier_score(spark, lab):
             lab.measurement(100 * parameter + case_id, case_id, parameter, rng.integers(1, 99))
     found = patterns.outliers(SourceResults(lab.source(spark)))
     assert rows_of(found) == [(case_id, None, None) for case_id in range(49)]
+
+
+def test_the_forecast_beats_the_mean_of_the_month_before(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    found = queries.forecast_workload(spark, folder).toPandas()
+    february = workload.forecast_lines(LabSource.from_folder(spark, folder), date(2026, 2, 1), 28).toPandas()
+    naive = found["assay_id"].map(february.groupby("assay_id")["actual_lines"].mean())
+    errors = [(found["actual_lines"] - guess).abs().sum() for guess in (found["predicted_lines"], naive)]
+    assert errors[0] <= 0.8 * errors[1]
+
+
+def test_a_day_of_years_ago_reaches_the_forecast_with_a_faded_weight(spark, lab):
+    for number, assay_id in [*((number, CBC) for number in range(-60, 1)), (-799, BIO), (-841, CONTROL)]:
+        lab.order(number, day(number))
+        lab.line(number, number, day(number), assay_id=assay_id)
+    forecast = by_key(workload.forecast_lines(lab.source(spark), date(2026, 3, 1), 1), "assay_id", "predicted_lines")
+    assert 0 < forecast[BIO] < forecast[CBC] / 1_000 and forecast[UNCODED] == 0
+    assert forecast[BIO] / forecast[CONTROL] == pytest.approx(2)
+
+
+def test_groups_of_five_patients_and_of_one_get_flat_curves(spark, lab):
+    for number, hgb in enumerate([120, 130, 135, 140, 150]):
+        lab.case(number, day(1), hgb, birthdate=date(1990 + number, 1, 1))
+    lab.case(9, day(1), 111, sex=2)
+    curves = age_curves.reference_curves(SourceResults(lab.source(spark))).toPandas().set_index("sex")
+    men, woman = curves.loc["1"], curves.loc["2"]
+    assert sorted(men["age_years"]) == [32, 33, 34, 35, 36] and set(men["support"]) == {5}
+    assert np.ptp(men["median"]) < 1e-9 and (men["lower_limit"] < 125).all() and (men["upper_limit"] > 145).all()
+    assert (woman["support"], woman["median"]) == (1, pytest.approx(111))
+
+
+def test_a_rare_or_constant_parameter_still_gives_its_cases_a_score(spark, lab):
+    for case_id in (1, 2, 3):
+        lab.case(case_id, day(case_id), 130)
+    scores = rows_of(mixups.mixup_scores(SourceResults(lab.source(spark))), "case_id", "score", "is_suspect")
+    assert scores == [(2, pytest.approx(0), False), (3, pytest.approx(0), False)]
