@@ -32,9 +32,8 @@ def ready_time() -> Column:
 
 @built_once
 def is_ready_in(window: LoadWindow) -> Column:
-    """Whether a line's ready time lies in the window, tested column by column so that a scan can skip rows."""
-    validated, completed = F.col("techvalidated_at"), F.col("completiontimestamp")
-    return window.contains(validated) | (validated.isNull() & window.contains(completed))
+    """Whether a line's ready time lies in the window."""
+    return window.contains(ready_time())
 
 
 @built_once

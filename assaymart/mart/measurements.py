@@ -15,7 +15,7 @@ from assaymart.mart.tables import MEASUREMENTS, ORDER_MAP
 from assaymart.operators.incremental import LoadWindow
 from assaymart.operators.joins import TouchedKeys, join_on, rows_of_touched, salted_join
 from assaymart.sources import schemas
-from assaymart.sources.lab import LabSource
+from assaymart.sources.lab import LabSource, Part
 from assaymart.sources.scratch import materialize
 
 
@@ -124,8 +124,9 @@ def load_measurements(source: LabSource, mart: Mart, window: LoadWindow, stamp:
     An order without a patient keeps its measurements, with a null pseudonym. Rows deleted later stay in the mart.
     Changed rows get ``stamp`` as their ``updated_at``, by default the end of the window.
     """
-    lines = live_lines(source.lines.where(is_ready_in(window)))
-    orders, measurements = live_orders(source.orders), live_measurements(source.measurements)
+    lines = live_lines(source.part(Part.READY_LINES, window).where(is_ready_in(window)))
+    orders = live_orders(source.part(Part.ORDERS_OF_LINES, window))
+    measurements = live_measurements(source.part(Part.MEASUREMENTS_OF_LINES, window))
     if mart.is_large(MEASUREMENTS):
         # The batch is read several times from here on, and a live source might change in between.
         lines = materialize(lines)

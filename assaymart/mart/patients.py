@@ -20,7 +20,7 @@ from assaymart.operators.incremental import LoadWindow
 from assaymart.operators.joins import TouchedKeys, join_on
 from assaymart.operators.merge import ACTION, INSERTED, UPDATED, insert_if_absent, with_action
 from assaymart.session import concurrently
-from assaymart.sources.lab import LabSource
+from assaymart.sources.lab import LabSource, Part
 from assaymart.sources.scratch import materialize
 
 
@@ -43,7 +43,7 @@ def identified_orders(orders: DataFrame, window: LoadWindow) -> DataFrame:
 def pseudonymized_orders(source: LabSource, window: LoadWindow) -> DataFrame:
     """:func:`identified_orders` with each order's ``patient_pseudo_id``."""
     pseudonym = pseudonymize(F.col("identity_key"), source.salt())
-    return identified_orders(source.orders, window).withColumn("patient_pseudo_id", pseudonym)
+    return identified_orders(source.part(Part.NEW_ORDERS, window), window).withColumn("patient_pseudo_id", pseudonym)
 
 
 def resolve_patients(orders: DataFrame, *attributes: str, **aggregates: Column) -> DataFrame:
@@ -78,7 +78,8 @@ def load_patients(source: LabSource, mart: Mart, window: LoadWindow, stamp: date
     stamp = stamp or window.end
     claims = pseudonymized_orders(source, window).select(*PATIENT_ORDERS.key, "patient_pseudo_id", "birthdate", "sex")
     claims = materialize(_new_claims(mart, claims))
-    stored = mart.read_around(PATIENTS, TouchedKeys(claims, "natural_key_hash"), "natural_key_hash")
+    # Listed keys show in query plans and logs, where the unsalted hash of a name does not belong.
+    stored = mart.read_around(PATIENTS, TouchedKeys(claims, "natural_key_hash", listed=0), "natural_key_hash")
     changes = {
         PATIENTS: upsert_accumulate(stored, resolve_patients(claims, "patient_pseudo_id", "birthdate")),
         PATIENT_ORDERS: claims,

@@ -16,7 +16,7 @@ from assaymart.mart.store import Mart
 from assaymart.mart.tables import CASES, MEASUREMENTS
 from assaymart.operators.grouping import regroup
 from assaymart.operators.incremental import FIRST_LOAD, LoadWindow
-from assaymart.sources.lab import LabSource
+from assaymart.sources.lab import LabSource, Part
 
 
 class Results(Protocol):
@@ -86,7 +86,7 @@ class SourceResults:
         if _needs(columns, "age_years", "sex"):
             patients = resolve_patients(pseudonymized_orders(source, window), "patient_pseudo_id", "birthdate")
             orders = attach_demographics(orders, patients)
-        lines = fact.live_lines(source.lines.where(is_ready_in(window)))
+        lines = fact.live_lines(source.part(Part.READY_LINES, window).where(is_ready_in(window)))
         return fact.join_order_chain(source, lines, orders).withColumn("case_id", F.col("orderline_id"))
 
     def _named(self) -> DataFrame:

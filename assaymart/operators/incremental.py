@@ -27,7 +27,7 @@ class LoadWindow:
         return f"({self.start}, {self.end}]"
 
     def contains(self, moment: Column) -> Column:
-        """Whether a time lies in the window. The bounds are constants, so the test is pushed into scans."""
+        """Whether a time lies in the window. Spark skips no Parquet data on such times; ``LabSource.part`` does."""
         return (moment > timestamp_literal(self.start)) & (moment <= timestamp_literal(self.end))
 
 

@@ -11,7 +11,7 @@ from assaymart.operators.incremental import LoadWindow
 from assaymart.operators.joins import join_on, rows_of_touched
 from assaymart.settings import OVERLAP
 from assaymart.sources.files import persist_table
-from assaymart.sources.lab import LabSource, table_file
+from assaymart.sources.lab import LabSource, Part, table_file
 from assaymart.sources.schemas import LINES, MEASUREMENTS, ORDERS
 from assaymart.sources.staging import write_tables
 
@@ -25,14 +25,15 @@ def extract_increment(
     window or own such a line. Deleted rows are included.
     """
     window = LoadWindow.after(watermark, run_time, overlap)
-    lines = persist_table(source.lines.where(is_ready_in(window)), f"{folder}/{table_file(LINES)}")
+    ready = source.part(Part.READY_LINES, window).where(is_ready_in(window))
+    lines = persist_table(ready, f"{folder}/{table_file(LINES)}")
     is_new = window.contains(F.col("creationtimestamp"))
-    older_orders = source.orders.where(~is_new | is_new.isNull())
+    older_orders = source.part(Part.ORDERS_OF_LINES, window).where(~is_new | is_new.isNull())
     owners = rows_of_touched(older_orders, lines.selectExpr("order_id AS id"), "id")
     line_ids = lines.selectExpr("id AS measureorderline_id")
     others = {
-        ORDERS: source.orders.where(is_new).unionByName(owners),
-        MEASUREMENTS: rows_of_touched(source.measurements, line_ids, "measureorderline_id"),
+        ORDERS: source.part(Part.NEW_ORDERS, window).where(is_new).unionByName(owners),
+        MEASUREMENTS: rows_of_touched(source.part(Part.MEASUREMENTS_OF_LINES, window), line_ids, "measureorderline_id"),
     }
     return source.replacing({LINES: lines, **write_tables(lines.sparkSession, others, folder)})
 

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
+from enum import Enum
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assaymart.operators.incremental import LoadWindow
 from assaymart.sources import schemas
 from assaymart.sources.files import Folder
 from assaymart.sources.snapshot import rows_as_of
 
 BROADCAST_LOOKUP_BYTES = 4 * 2**20
+# Orders may be partitioned by the date of their creation and lines by that of their ready time, under this name.
+LOAD_DATE = "load_date"
 _NO_SALT = f"{schemas.SALTS} holds no salt, so patients cannot be pseudonymised"
 
 
@@ -21,16 +25,43 @@ class MissingSaltError(RuntimeError):
     """The source holds no salt for pseudonyms."""
 
 
+class Part(Enum):
+    """The rows of a large table that the run of one window needs."""
+
+    NEW_ORDERS = (schemas.ORDERS, True)
+    READY_LINES = (schemas.LINES, True)
+    ORDERS_OF_LINES = (schemas.ORDERS, False)
+    MEASUREMENTS_OF_LINES = (schemas.MEASUREMENTS, False)
+
+    def __init__(self, table: str, by_own_time: bool):
+        self.table = table
+        self.by_own_time = by_own_time
+
+
 class LabSource:
-    """Hands out the operational tables by name, and opens each only when it is first asked for."""
+    """Hands out the operational tables by name, and opens each only when it is first asked for.
+
+    ``part`` gives at least the rows of a :class:`Part`, and as few others as the source can leave unread.
+    """
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    def __init__(
+        self, read: Callable[[str], DataFrame], read_part: Callable[[Part, LoadWindow], DataFrame] | None = None
+    ):
         self.table = cache(read)
+        self.part = read_part or (lambda part, _window: self.table(part.table))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> LabSource:
-        """A source of ``<table>.parquet`` files or folders."""
-        return cls(lambda table: read_source(spark, folder, table))
+        """A source of ``<table>.parquet`` files or folders. Partitions by ``load_date`` let a run skip other days."""
+        stored = cache(lambda table: read_source(spark, folder, table))
+
+        def read_part(part: Part, window: LoadWindow) -> DataFrame:
+            rows = stored(part.table)
+            if part.by_own_time and LOAD_DATE in rows.columns:
+                rows = rows.where(F.col(LOAD_DATE).between(window.start.date(), window.end.date()))
+            return rows.drop(LOAD_DATE)
+
+        return cls(lambda table: stored(table).drop(LOAD_DATE), read_part)
 
     @property
     def orders(self) -> DataFrame:
@@ -60,7 +91,15 @@ class LabSource:
 
     def replacing(self, tables: Mapping[str, DataFrame]) -> LabSource:
         """The source with other rows in place of some tables, such as one batch of a stream."""
-        return LabSource(lambda table: tables[table] if table in tables else self.table(table))
+
+        def read(table: str) -> DataFrame:
+            return tables[table] if table in tables else self.table(table)
+
+        def read_part(part: Part, window: LoadWindow) -> DataFrame:
+            is_replaced = part.table in tables or (schemas.LINES in tables and not part.by_own_time)
+            return read(part.table) if is_replaced else self.part(part, window)
+
+        return LabSource(read, read_part)
 
     def salt(self) -> Column:
         """The smallest salt. It is a subquery, so the secret appears in no query plan and no event log."""

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType
 
+from assaymart.functions.rules import ready_time
 from assaymart.session import concurrently
 from assaymart.sources import schemas
 from assaymart.sources.files import persist_table
-from assaymart.sources.lab import LabSource, table_file
+from assaymart.sources.lab import LOAD_DATE, LabSource, table_file
 
 _INTEGERS_BY_WIDTH = ("tinyint", "smallint", "int", "bigint")
 
@@ -46,14 +47,24 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
     return dict(zip(tables, copies))
 
 
-def stage_sources(spark: SparkSession, source_dir: str, staging_dir: str) -> LabSource:
-    """Check a delivery and copy it to ``staging_dir``. Nothing is written unless every table passes."""
+def stage_sources(spark: SparkSession, source_dir: str, staging_dir: str, by_date: bool = False) -> LabSource:
+    """Check a delivery and copy it to ``staging_dir``. Nothing is written unless every table passes.
+
+    With ``by_date``, the copy is laid out for hourly runs: orders and lines are partitioned by the date on which they
+    are loaded, and measurements are sorted by line.
+    """
 
     def read(table: str) -> DataFrame:
         return conform(spark.read.parquet(f"{source_dir}/{table_file(table)}"), table)
 
     tables = dict(zip(schemas.COLUMNS, concurrently(spark, read, schemas.COLUMNS)))
     require_unique_ids(tables)
+    if by_date:
+        for table, load_time in ((schemas.ORDERS, F.col("creationtimestamp")), (schemas.LINES, ready_time())):
+            dated = tables.pop(table).withColumn(LOAD_DATE, load_time.cast("date")).hint("rebalance", LOAD_DATE)
+            writer = dated.sortWithinPartitions(LOAD_DATE, "id").write.partitionBy(LOAD_DATE)
+            writer.parquet(f"{staging_dir}/{table_file(table)}")
+        tables[schemas.MEASUREMENTS] = tables[schemas.MEASUREMENTS].orderBy("measureorderline_id", "id")
     write_tables(spark, tables, staging_dir)
     return LabSource.from_folder(spark, staging_dir)
 
