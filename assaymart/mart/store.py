@@ -125,7 +125,11 @@ class Mart:
         number = self.log.last_number + 1
         load = Load(table.target, f"{table.name}/{run_time:%Y%m%dT%H%M%S}-{uuid4().hex}", number, run_time)
         stored = rows.selectExpr(*table.columns, UPDATED_AT, ACTION, f"{number} AS {_LOAD_NUMBER}")
-        stored.write.parquet(f"{self.location}/{load.folder}")
+        if table.sorted_by:
+            stored = stored.sortWithinPartitions(*table.sorted_by)
+        filters = {f"parquet.bloom.filter.enabled#{name}": True for name in table.looked_up_by}
+        writer = stored.write.options(**filters).option("parquet.bloom.filter.adaptive.enabled", True)
+        writer.parquet(f"{self.location}/{load.folder}")
         # Counted from the files. An Observation would save this pass, but its metrics can be lost on a busy cluster,
         # and in Spark 4.1 it leaves the session unable to run MLlib classifiers.
         counts = (f"count_if({ACTION} = '{action}') AS {action}" for action in (INSERTED, UPDATED))

@@ -13,13 +13,16 @@ UPDATED_AT = "updated_at"
 class Table:
     """A keyed table. Besides its ``columns`` it has ``updated_at``, the time of the run that last changed a row.
 
-    ``frozen`` columns keep the values with which the row was inserted.
+    ``frozen`` columns keep the values with which the row was inserted. Each file is sorted by the ids ``sorted_by``,
+    and has a Bloom filter for each column that is ``looked_up_by``, so that a run can skip most of it.
     """
 
     name: str
     key: tuple[str, ...]
     columns: Mapping[str, str] = field(compare=False)
     frozen: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
+    looked_up_by: tuple[str, ...] = ()
 
     @property
     def target(self) -> str:
@@ -115,12 +118,15 @@ CASES = Table(
         "indices_json": PANEL_TYPE,
     },
     frozen=("order_id", "orderline_id", "assay_id", "assay_name", "assay_standardcode"),
+    sorted_by=("case_id",),
+    looked_up_by=("patient_pseudo_id",),
 )
 
 HISTORIES = Table(
     "fact_patient_history",
     key=("case_id",),
     columns={"case_id": "bigint", "historical_results": HISTORY_TYPE, "delta_check": DELTAS_TYPE},
+    sorted_by=("case_id",),
 )
 
 # The tables that a refresh fills, in dependency order.
