@@ -8,6 +8,8 @@ read. An entry number can be taken only once, which keeps a writer from overwrit
 from __future__ import annotations
 
 import json
+import threading
+import time
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
@@ -22,6 +24,7 @@ from assaymart.sources.files import Folder
 
 # How long a run that has gone silent keeps others out. Every commit starts the period anew.
 LOCK_PERIOD = timedelta(hours=6)
+_LOCK_POLL_SECONDS = 0.5
 
 _TIME_FIELDS = ("last_watermark", "updated_at", "run_time", "locked_until")
 _LOADS = "array<struct<target: string, run_time: timestamp_ntz, inserted: bigint, updated: bigint>>"
@@ -63,6 +66,7 @@ class LoadLog:
         self._folder = Folder(spark, path)
         self._entry = 0
         self._holds_lock = False
+        self._own_threads = threading.Lock()
         self._locked_until: datetime | None = None
         self.marks: dict[str, Mark] = {}
         self.loads: list[Load] = []
@@ -142,24 +146,37 @@ class LoadLog:
         self.commit(loads, marks, replacing=[load for load in self.loads if load.target in targets])
 
     @contextmanager
-    def exclusive(self) -> Iterator[None]:
-        """Keep other writers out, or raise :class:`MartBusyError` if one is at work."""
-        self.reload()
-        if self._holds_lock:
+    def exclusive(self, patience: timedelta = timedelta(0)) -> Iterator[None]:
+        """Keep other writers out. Raises :class:`MartBusyError` if one is still at work after ``patience``."""
+        deadline = time.monotonic() + patience.total_seconds()
+        if not self._own_threads.acquire(timeout=patience.total_seconds()):
             raise MartBusyError("this mart is being changed already")
-        self._refuse_if_locked()
-        self._append(self.marks, self.loads, lock=True)
         try:
-            yield
+            self._take_lock(deadline)
+            try:
+                yield
+            finally:
+                self.reload()
+                if self._holds_lock:
+                    self.unlock()
         finally:
-            self.reload()
-            if self._holds_lock:
-                self.unlock()
+            self._own_threads.release()
 
     def unlock(self) -> None:
         """Lift the lock. If its holder is still running, that run's next commit fails."""
         self._append(self.marks, self.loads, lock=False)
 
+    def _take_lock(self, deadline: float) -> None:
+        while True:
+            self.reload()
+            try:
+                self._refuse_if_locked()
+                return self._append(self.marks, self.loads, lock=True)
+            except MartBusyError:
+                if time.monotonic() >= deadline:
+                    raise
+            time.sleep(_LOCK_POLL_SECONDS)
+
     def _read_entries(self, pattern: str) -> DataFrame:
         return self._spark.read.schema(_ENTRY_SCHEMA).json(f"{self._folder.path}/{pattern}")
 

@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from assaymart.mart.cases import load_cases
 from assaymart.mart.history import load_history
@@ -13,6 +14,7 @@ from assaymart.mart.patients import load_order_map, load_patients
 from assaymart.mart.store import Mart
 from assaymart.mart.tables import CASES, HISTORIES, LOG_TARGETS, MART_TABLES, MEASUREMENTS, ORDER_MAP, PATIENTS, Table
 from assaymart.operators.incremental import LoadWindow
+from assaymart.session import Outcome
 from assaymart.settings import FIRST_WATERMARK, OVERLAP, STEP_RETRIES
 from assaymart.sources.lab import LabSource
 from assaymart.sources.scratch import scratch_scope
@@ -39,16 +41,19 @@ def refresh(
     tables: Sequence[Table] = MART_TABLES,
     overlap: timedelta = OVERLAP,
     retry_delay: timedelta = timedelta(0),
+    patience: timedelta = timedelta(0),
 ) -> list[Load]:
     """Bring the mart's tables up to ``run_time``, in order, and return what each step stored.
 
     Every step takes its window from its own watermark and commits its rows together with the new one. A refresh
-    that broke off is therefore resumed simply by running the next one.
+    that broke off is therefore resumed simply by running the next one. It waits for another writer, such as the
+    batch of a stream, no longer than ``patience``.
     """
-    with mart.log.exclusive():
+    with mart.log.exclusive(patience):
         _require_runnable(source, mart, run_time)
         mart.log.seed(LOG_TARGETS, run_time)
-        return [_retry_step(table, source, mart, run_time, overlap, retry_delay) for table in tables]
+        steps = {table.name: partial(run_step, table, source, mart, run_time, overlap) for table in tables}
+        return [with_retries(step, f"loading {name}", retry_delay) for name, step in steps.items()]
 
 
 def run_step(table: Table, source: LabSource, mart: Mart, run_time: datetime, overlap: timedelta = OVERLAP) -> Load:
@@ -62,6 +67,22 @@ def run_step(table: Table, source: LabSource, mart: Mart, run_time: datetime, ov
     return load
 
 
+def with_retries(step: Callable[[], Outcome], description: str, delay: timedelta) -> Outcome:
+    """Run a step that commits all or nothing, and try it again if it fails for another reason than a lost lock."""
+    retries_left = STEP_RETRIES
+    while True:
+        try:
+            return step()
+        except MartBusyError:
+            raise
+        except Exception as error:
+            if not retries_left:
+                raise StepFailedError(f"{description} failed {STEP_RETRIES + 1} times") from error
+            logger.warning("%s failed and is tried again in %s: %s", description, delay, error)
+        retries_left -= 1
+        time.sleep(delay.total_seconds())
+
+
 def backfill(source: LabSource, mart: Mart, since: datetime, run_time: datetime) -> list[Load]:
     """Fill an empty mart from ``since`` on. The overlap applies, so loading really starts that much earlier."""
     if mart.log.marks:
@@ -82,20 +103,3 @@ def _require_runnable(source: LabSource, mart: Mart, run_time: datetime) -> None
     source.require_salt()
     if any(load.run_time > run_time for table in MART_TABLES for load in mart.log.loads_of(table.target)):
         raise ValueError(f"the mart has been loaded beyond {run_time} already")
-
-
-def _retry_step(
-    table: Table, source: LabSource, mart: Mart, run_time: datetime, overlap: timedelta, retry_delay: timedelta
-) -> Load:
-    retries_left = STEP_RETRIES
-    while True:
-        try:
-            return run_step(table, source, mart, run_time, overlap)
-        except MartBusyError:
-            raise
-        except Exception as error:
-            if not retries_left:
-                raise StepFailedError(f"loading {table.name} failed {STEP_RETRIES + 1} times") from error
-            logger.warning("loading %s failed and is tried again in %s: %s", table.name, retry_delay, error)
-        retries_left -= 1
-        time.sleep(retry_delay.total_seconds())

@@ -12,7 +12,7 @@ from assaymart.mart.measurements import denormalize, live_measurements, load_mea
 from assaymart.mart.patients import load_patients
 from assaymart.mart.results import SourceResults
 from assaymart.mart.store import Mart
-from assaymart.mart.tables import CASES, HISTORIES, LOG_TARGETS, MEASUREMENTS, Table
+from assaymart.mart.tables import CASES, HISTORIES, LOG_TARGETS, MEASUREMENTS, ORDER_MAP, Table
 from assaymart.operators.grouping import first_per_key
 from assaymart.operators.incremental import LoadWindow
 from assaymart.operators.joins import TouchedKeys
@@ -20,6 +20,7 @@ from assaymart.operators.merge import ACTION, INSERTED, UPDATED
 from assaymart.plans.refresh import run_step
 from assaymart.sources import schemas
 from assaymart.sources.lab import LabSource
+from assaymart.sources.scratch import materialize
 from assaymart.streaming.running import into_mart
 
 _VERSION = ("version_at", "is_current")
@@ -36,12 +37,17 @@ LIVE_PANELS = Table(
 )
 
 
-def accumulate_patients(orders: DataFrame, source: LabSource, mart: Mart, window: LoadWindow) -> DataStreamWriter:
-    """Add each batch of orders created within ``window`` to the patient dimension."""
+def accumulate_patients(
+    orders: DataFrame, source: LabSource, mart: Mart, window: LoadWindow, map_orders: bool = True
+) -> DataStreamWriter:
+    """Add each batch of orders created within ``window`` to the patient dimension and, by default, the order map."""
     source.require_salt()
 
     def apply(batch: DataFrame, stamp: datetime) -> None:
         mart.log.commit(load_patients(source.replacing({schemas.ORDERS: _once_each(batch)}), mart, window, stamp))
+        if map_orders:
+            mart.log.seed(LOG_TARGETS, stamp)
+            run_step(ORDER_MAP, source, mart, stamp, overlap=timedelta(0))
 
     return into_mart(orders, mart, apply)
 
@@ -49,8 +55,9 @@ def accumulate_patients(orders: DataFrame, source: LabSource, mart: Mart, window
 def refresh_facts(lines: DataFrame, source: LabSource, mart: Mart, window: LoadWindow) -> DataStreamWriter:
     """Merge the measurements, cases and histories of each batch of lines that are ready within ``window``.
 
-    Patients and the order map must be loaded. Cases and histories follow their own watermarks, so a batch that broke
-    off between two tables is completed by the next. Commits to the mart are never late, so they need no overlap.
+    A line gets the patient that the order map holds when it arrives. Cases and histories follow their own watermarks,
+    so a batch that broke off between two tables is completed by the next. Commits to the mart are never late, so they
+    need no overlap.
     """
 
     def apply(batch: DataFrame, stamp: datetime) -> None:
@@ -75,7 +82,8 @@ def upsert_versions(versions: DataFrame, source: LabSource, mart: Mart, window:
 
     def apply(batch: DataFrame, stamp: datetime) -> None:
         live = live_measurements(batch, "committed_at AS version_at", "is_current")
-        loadable = denormalize(source, live, SourceResults(source, window).headers(MEASUREMENTS.columns))
+        headers = SourceResults(_around(source, batch), window).headers(MEASUREMENTS.columns)
+        loadable = denormalize(source, live, headers)
         newest = first_per_key(loadable, MEASUREMENTS.key, [F.desc(name) for name in _VERSION])
         mart.log.commit([mart.merge(VERSIONED_MEASUREMENTS, newest, stamp, TouchedKeys(batch, "id"), _VERSION)])
 
@@ -89,7 +97,7 @@ def assemble_panels(measurements: DataFrame, source: LabSource, mart: Mart, wind
     """
 
     def apply(batch: DataFrame, stamp: datetime) -> None:
-        arrived = SourceResults(source.replacing({schemas.MEASUREMENTS: batch}), window)
+        arrived = SourceResults(_around(source, batch), window)
         stored = mart.read_around(LIVE_PANELS, TouchedKeys(batch, "measureorderline_id"), "case_id")
         old = F.col("stored")
         merged = F.map_zip_with(old, "indices_json", lambda _, kept, new: F.greatest(kept, new))
@@ -116,6 +124,13 @@ def live_panel_entries(mart: Mart) -> DataFrame:
     )
 
 
+def _around(source: LabSource, measurements: DataFrame) -> LabSource:
+    """The source cut down to a batch of measurements with its lines and their orders, so that only those are joined."""
+    lines = materialize(TouchedKeys(measurements, "measureorderline_id").rows_near(source.lines, "id"))
+    orders = TouchedKeys(lines, "order_id").rows_near(source.orders, "id")
+    return source.replacing({schemas.MEASUREMENTS: measurements, schemas.LINES: lines, schemas.ORDERS: orders})
+
+
 def _once_each(batch: DataFrame) -> DataFrame:
     """A stream, unlike a table, may hold an id more than once."""
     return first_per_key(batch, ["id"], [F.desc("committed_at")])
