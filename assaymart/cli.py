@@ -6,7 +6,7 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from assaymart.clinical import case_links, courses, deltas, intervals, populations
 from assaymart.estimates import patients, values
@@ -16,13 +16,17 @@ from assaymart.mart.store import Mart
 from assaymart.mart.tables import STORED_TABLES
 from assaymart.models import age_curves, blood, mixups, patterns
 from assaymart.operations import analysers
+from assaymart.operators.incremental import LoadWindow
 from assaymart.plans import delivery, maintenance, publishing, refresh, rotation
-from assaymart.quality import mart_checks, result_checks
+from assaymart.quality import mart_checks, result_checks, source_checks
 from assaymart.session import build_session
 from assaymart.settings import FIRST_WATERMARK, OVERLAP, RETRY_DELAY
 from assaymart.sources import schemas
 from assaymart.sources.database import Database
+from assaymart.sources.extract import extract_increment
 from assaymart.sources.lab import LabSource
+from assaymart.sources.queries import source_snapshot
+from assaymart.sources.staging import stage_sources
 
 # The reports that need nothing but a stored mart.
 REPORTS: dict[str, Callable[[Results], DataFrame]] = {
@@ -66,6 +70,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    if "mart" not in options:
+        options.run(build_session(), options)
+        return
     mart = Mart(build_session(), options.mart)
     if not mart.log.marks and options.run not in (_refresh, _backfill, _unlock):
         raise SystemExit(f"there is no mart at {options.mart}")
@@ -74,28 +81,29 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _refresh(mart: Mart, options: argparse.Namespace) -> None:
     """Bring all five tables up to the run time."""
-    refresh.refresh(_source(mart, options), mart, options.run_time, overlap=options.overlap, retry_delay=RETRY_DELAY)
+    waiting = dict(retry_delay=RETRY_DELAY, patience=options.wait)
+    refresh.refresh(_source(mart.spark, options), mart, options.run_time, overlap=options.overlap, **waiting)
 
 
 def _backfill(mart: Mart, options: argparse.Namespace) -> None:
     """Fill an empty mart from a start date on."""
-    refresh.backfill(_source(mart, options), mart, options.since, options.run_time)
+    refresh.backfill(_source(mart.spark, options), mart, options.since, options.run_time)
 
 
 def _replay(mart: Mart, options: argparse.Namespace) -> None:
     """Set the watermarks back and load everything since then again."""
-    refresh.replay(_source(mart, options), mart, options.run_time, options.since)
+    refresh.replay(_source(mart.spark, options), mart, options.run_time, options.since)
 
 
 def _rebuild(mart: Mart, options: argparse.Namespace) -> None:
     """Load the mart afresh, switch readers to it and count the rows that had drifted."""
-    report = maintenance.rebuild(_source(mart, options), mart, options.run_time, options.since)
+    report = maintenance.rebuild(_source(mart.spark, options), mart, options.run_time, options.since)
     report.groupBy("mart_table", "drift").count().orderBy("mart_table", "drift").show(truncate=False)
 
 
 def _rotate_salt(mart: Mart, options: argparse.Namespace) -> None:
     """Copy the mart to the output location, with the pseudonyms of the salt that the source now holds."""
-    source = _source(mart, options)
+    source = _source(mart.spark, options)
     orders = source.orders.unionByName(source.audit_trail(schemas.ORDERS)) if options.with_audit else source.orders
     rotation.repseudonymize(mart, Mart(mart.spark, options.output), orders, source.salt())
 
@@ -141,10 +149,37 @@ def _unlock(mart: Mart, _: argparse.Namespace) -> None:
     mart.log.unlock()
 
 
-def _source(mart: Mart, options: argparse.Namespace) -> LabSource:
+def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Check a delivery of source tables and copy it in the layout by date that lets a refresh skip old rows."""
+    stage_sources(spark, options.folder, options.output, by_date=True)
+
+
+def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the orders, lines and measurements that a run from a watermark to the run time needs."""
+    extract_increment(_source(spark, options), options.output, options.since, options.run_time, options.overlap)
+
+
+def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write orders, lines and measurements as they stood at the run time."""
+    source_snapshot(spark, options.folder, options.run_time, options.output)
+
+
+def _quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the orders that get no patient and the measurements that are not loaded, each with its reason."""
+    source, window = _source(spark, options), LoadWindow.after(options.since, options.run_time)
+    source_checks.rejected_orders(source, window).write.parquet(f"{options.output}/orders")
+    source_checks.rejected_measurements(source, window).write.parquet(f"{options.output}/measurements")
+
+
+def _versions(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the version history of all measurements."""
+    source_checks.version_history(_source(spark, options)).write.parquet(options.output)
+
+
+def _source(spark: SparkSession, options: argparse.Namespace) -> LabSource:
     if options.source.startswith("jdbc:"):
-        return _database(options.source).as_source(mart.spark, dict(options.table))
-    return LabSource.from_folder(mart.spark, options.source)
+        return _database(options.source).as_source(spark, dict(options.table))
+    return LabSource.from_folder(spark, options.source)
 
 
 def _database(url: str) -> Database:
@@ -157,11 +192,13 @@ def _parser() -> argparse.ArgumentParser:
         "name": dict(choices=REPORTS, metavar="NAME", help=f"one of: {', '.join(REPORTS)}"),
         "--mart": dict(required=True, help="the folder of the mart"),
         "--source": dict(required=True, help="a folder of source tables, or a JDBC URL"),
+        "--folder": dict(required=True, help="a folder of source tables"),
         "--table": dict(nargs=2, action="append", default=[], help="a source table and its name in the database"),
         "--output": dict(required=True, help="a folder that does not exist yet"),
         "--run-time": dict(type=datetime.fromisoformat, default=utc_now(), help="on the source's clock; default: UTC"),
         "--since": dict(type=datetime.fromisoformat, default=FIRST_WATERMARK, help="default: %(default)s"),
         "--overlap": dict(type=lambda hours: timedelta(hours=float(hours)), default=OVERLAP, metavar="HOURS"),
+        "--wait": dict(type=lambda minutes: timedelta(minutes=float(minutes)), default="0", metavar="MINUTES"),
         "--years": dict(type=int, nargs="+", help="publish only these years again"),
         "--database": dict(required=True, help="a JDBC URL"),
         "--schema": dict(default="mart", help="where the database keeps the tables; default: %(default)s"),
@@ -169,8 +206,8 @@ def _parser() -> argparse.ArgumentParser:
         "--with-audit": dict(action="store_true", help="also look for identities in the orders' audit trail"),
     }
     load = ("--source", "--table", "--run-time")
-    commands = {
-        _refresh: (*load, "--overlap"),
+    on_mart = {
+        _refresh: (*load, "--overlap", "--wait"),
         _backfill: (*load, "--since"),
         _replay: (*load, "--since"),
         _rebuild: (*load, "--since"),
@@ -184,11 +221,18 @@ def _parser() -> argparse.ArgumentParser:
         _status: (),
         _unlock: (),
     }
+    commands = {run: ("--mart", *names) for run, names in on_mart.items()} | {
+        _stage: ("--folder", "--output"),
+        _extract: (*load, "--since", "--overlap", "--output"),
+        _snapshot: ("--folder", "--run-time", "--output"),
+        _quarantine: (*load, "--since", "--output"),
+        _versions: ("--source", "--table", "--output"),
+    }
     parser = argparse.ArgumentParser(prog="assaymart", description="Keep and use a laboratory data mart.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for run, names in commands.items():
         command = subparsers.add_parser(run.__name__[1:].replace("_", "-"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for name in ("--mart", *names):
+        for name in names:
             command.add_argument(name, **arguments[name])
     return parser

@@ -1,4 +1,7 @@
-"""Ready-made data quality queries on a folder of source tables."""
+"""Ready-made data quality queries on a folder of source tables.
+
+Those that write a table put it into a new ``output_dir``. Without one, it lasts as long as the application.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,16 +17,16 @@ from assaymart.sources.lab import LabSource
 from assaymart.sources.scratch import scratch_path
 
 
-def order_rejections(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_rejections(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the orders that a first load gives no patient, without their names."""
     rejected = source_checks.rejected_orders(LabSource.from_folder(spark, source_dir), FIRST_LOAD)
-    return persist_table(rejected, scratch_path(spark, "order-quarantine"))
+    return persist_table(rejected, output_dir or scratch_path(spark, "order-quarantine"))
 
 
-def measurement_rejections(spark: SparkSession, source_dir: str) -> DataFrame:
+def measurement_rejections(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the measurements that a first load drops, and list their reasons."""
     rejected = source_checks.rejected_measurements(LabSource.from_folder(spark, source_dir), FIRST_LOAD)
-    quarantine = persist_table(rejected, scratch_path(spark, "measurement-quarantine"))
+    quarantine = persist_table(rejected, output_dir or scratch_path(spark, "measurement-quarantine"))
     return quarantine.select("measurecontext_id", "orderline_id", "reason")
 
 
@@ -37,10 +40,10 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_checks.late_rows(LabSource.from_folder(spark, source_dir))
 
 
-def measurement_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+def measurement_versions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the version history of all measurements as a table."""
     versions = source_checks.version_history(LabSource.from_folder(spark, source_dir))
-    return persist_table(versions, scratch_path(spark, "measurement-versions"))
+    return persist_table(versions, output_dir or scratch_path(spark, "measurement-versions"))
 
 
 def panel_keys(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Ready-made queries on a folder of source tables: staging, extraction and snapshots."""
+"""Ready-made queries on a folder of source tables: staging, extraction and snapshots.
+
+Each writes its tables into a new ``output_dir``. Without one, they last as long as the application.
+"""
 
 from datetime import datetime
 
@@ -15,24 +18,31 @@ from assaymart.sources.scratch import scratch_path
 from assaymart.sources.staging import profile_columns, stage_sources, write_tables
 
 
-def read_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+def read_sources(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check and stage the source tables, and profile every column of the staged copy."""
-    return profile_columns(stage_sources(spark, source_dir, scratch_path(spark, "staging")))
+    return profile_columns(stage_sources(spark, source_dir, output_dir or scratch_path(spark, "staging")))
 
 
 def extract_window(
-    spark: SparkSession, source_dir: str, watermark: datetime = PREVIOUS_RUN_TIME, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession,
+    source_dir: str,
+    watermark: datetime = PREVIOUS_RUN_TIME,
+    run_time: datetime = EXTRACT_TIME,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Extract the source rows of one incremental run, and list them."""
     source = LabSource.from_folder(spark, source_dir)
-    extract = extract_increment(source, scratch_path(spark, "extract"), watermark, run_time)
+    extract = extract_increment(source, output_dir or scratch_path(spark, "extract"), watermark, run_time)
     return list_extract(extract, LoadWindow.after(watermark, run_time))
 
 
-def source_snapshot(spark: SparkSession, source_dir: str, moment: datetime = PREVIOUS_RUN_TIME) -> DataFrame:
+def source_snapshot(
+    spark: SparkSession, source_dir: str, moment: datetime = PREVIOUS_RUN_TIME, output_dir: str | None = None
+) -> DataFrame:
     """Write orders, lines and measurements as they stood at ``moment``, and list the version that each id shows."""
     past = LabSource.from_folder(spark, source_dir).as_of(moment)
-    tables = write_tables(spark, {name: past.table(name) for name in AUDITED_TABLES}, scratch_path(spark, "snapshot"))
+    folder = output_dir or scratch_path(spark, "snapshot")
+    tables = write_tables(spark, {name: past.table(name) for name in AUDITED_TABLES}, folder)
 
     def listed(table: str, **own_columns) -> DataFrame:
         shared = [F.lit(table).alias("source_table"), "id", "from_audit", "committed_at", "deleted"]

@@ -6,6 +6,8 @@ from assaymart.cli import main
 from assaymart.clinical.queries import latest_value, prior_cases
 from assaymart.definitions import sql_definition
 from assaymart.quality.queries import incomplete_panels, repeated_parameters
+from assaymart.sources.schemas import MEASUREMENTS
+from tests.support.labs import day
 from tests.support.tables import assert_same_rows, rows_of, run_sql
 
 
@@ -39,3 +41,22 @@ def test_an_existing_output_is_never_overwritten(location, tmp_path):
 def test_a_mistyped_location_is_not_taken_for_an_empty_mart(spark, tmp_path):
     with pytest.raises(SystemExit, match="there is no mart"):
         main(["status", "--mart", str(tmp_path)])
+
+
+@pytest.mark.parametrize(
+    ("command", "part", "column", "expected"),
+    [
+        ("stage --folder", "lab_orders.parquet", "id", [1, 2]),
+        ("extract --since 2026-03-05 --run-time 2026-03-09 --source", "lab_orderline.parquet", "id", [2]),
+        ("snapshot --run-time 2026-03-02 --folder", "lab_orders.parquet", "id", [1]),
+        ("quarantine --run-time 2026-03-09 --source", "orders", "reason", ["no_firstname"]),
+        ("quarantine --run-time 2026-03-02 --source", "measurements", "reason", ["deleted", "outside_window"]),
+        ("versions --source", "", "change_kind", ["delete", "insert", "insert"]),
+    ],
+)
+def test_what_a_command_writes_from_the_source_can_be_read_back(spark, lab, tmp_path, command, part, column, expected):
+    lab.case(1, day(1), 100)
+    lab.case(2, day(8), 100, firstname=None)
+    lab.edit(MEASUREMENTS, 1, deleted=True)
+    main([*command.split(), lab.write(tmp_path / "source"), "--output", str(tmp_path / "output")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "output" / part)), column) == list(zip(expected))
