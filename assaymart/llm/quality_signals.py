@@ -28,7 +28,8 @@ def text_signals(text: Column) -> Column:
     def count_signals(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(_count, arrays.rebatched(batches))
 
-    return count_signals(text)
+    # Without the mark, Spark would count everything once more for each filter on a signal.
+    return count_signals.asNondeterministic()(text)
 
 
 def _count(texts: pa.Array) -> pa.StructArray:
