@@ -150,8 +150,9 @@ def _source_sizes(sized: DataFrame) -> dict[Source, int]:
 def _join_blocks(layout: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
     blocks = f"explode(sequence(offset DIV {block_words}, (offset + size - 1) DIV {block_words})) AS block"
     pieces = layout.where("size > 0").selectExpr("* EXCEPT (source_size, target)", blocks)
+    # Spark takes the slots for as few as the sections that they are made from, and would broadcast them.
     return (
-        pieces.join(slots, ["source_number", "block"])
+        pieces.join(slots.hint("merge"), ["source_number", "block"])
         .withColumn("start", F.expr(f"int(greatest(block * {block_words} - offset, 0))"))
         .withColumn("end", F.expr(f"int(least(block * {block_words} + length - offset, size))"))
         .where("start < end")

@@ -9,7 +9,7 @@ from assaymart.llm.mixing import mix_sources, source_targets
 from assaymart.llm.slots import deal, permute
 from tests.llm.brute_force import words
 from tests.llm.corpora import assert_clashing_columns_survive, corpus, odd_rows, with_clashing_columns
-from tests.support.tables import rows_of
+from tests.support.tables import executed_plan, rows_of
 
 WEIGHTS = {"a": 3, "b": 1, None: 2}
 
@@ -76,6 +76,10 @@ def test_the_seed_decides_and_not_the_partitioning(numbered, large_spark):
     assert first != rows_of(small_mix(numbered, seed=1).spans, *places)
 
 
+def test_the_slots_are_never_broadcast(numbered):
+    assert "Broadcast" not in executed_plan(small_mix(numbered).spans)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(*row, None, "x") for row in odd_rows()] + [(7, "same text", source, None) for source in "aab"]
     docs = with_clashing_columns(corpus(spark, [*rows, (8, "left out", "c", "x")], "source string, lang string"))
