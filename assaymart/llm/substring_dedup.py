@@ -31,6 +31,7 @@ from assaymart.session import shuffle_partitions
 from assaymart.sources.scratch import materialize
 
 SHARD_WORDS = 600_000
+_TASKS_PER_PARTITION = 4
 _PASSAGE = ["anchor", "digest"]
 
 
@@ -108,9 +109,11 @@ class _Search:
 
         window = self.window
         shards = math.ceil((passages.agg(F.sum("length")).first()[0] or 1) / self.shard_words)
-        sharded = _fetch_words(passages, texts).withColumn("shard", F.pmod(F.xxhash64("anchor"), shards)).drop("anchor")
-        by_shard = sharded.repartition(shuffle_partitions(texts.sparkSession), "shard").groupBy("shard")
-        return by_shard.applyInArrow(search_shard, "doc_id long, version long, start int, end int")
+        sharded = _fetch_words(passages, texts).withColumn("shard", F.pmod(F.hash("anchor"), shards)).drop("anchor")
+        # Shards are equal and slow to search. Hashing them into tasks would give some tasks several and others none.
+        tasks = min(shards, _TASKS_PER_PARTITION * shuffle_partitions(texts.sparkSession))
+        by_shard = sharded.repartitionById(tasks, "shard").groupBy("shard")
+        return materialize(by_shard.applyInArrow(search_shard, "doc_id long, version long, start int, end int"))
 
 
 def _cut_passages(texts: pa.RecordBatch, window: int, anchor_words: int) -> pa.RecordBatch:
