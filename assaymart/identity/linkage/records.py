@@ -52,7 +52,7 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
 
     That depends on the two records alone. With first and last name in either order, they resemble each other if
 
-    * three fields are equal, whatever the fourth is; or
+    * three fields are equal, whatever the fourth is, where having no middle name counts as a value; or
     * the three or four fields that one of them spells out are at most two edits apart in all; or
     * the only two fields that one of them spells out are equal.
 
@@ -130,7 +130,8 @@ def _views(records: DataFrame) -> DataFrame:
     ]
     spelled_out = F.array_compact(F.array(*(F.when(F.length(field) > 1, field) for field in IDENTITY_FIELDS)))
     return (
-        records.select("*", F.expr(f"inline(array({', '.join(views)}))"))
+        records.fillna("", ["middle"])
+        .select("*", F.expr(f"inline(array({', '.join(views)}))"))
         .dropna(subset="text")
         .withColumns(
             {
