@@ -17,7 +17,7 @@ _ITERATIONS = 30
 _SHARE_PRIOR_LINES = 20_000
 
 
-def forecast_lines(source: LabSource, start: date, horizon_days: int = 21, half_life_days: float = 42) -> DataFrame:
+def forecast_lines(source: LabSource, start: date, horizon_days: int = 21, half_life_days: float = 28) -> DataFrame:
     """Each assay's lines on every day from ``start`` on, forecast from all days before it, beside the true count.
 
     The laboratory's total follows a trend and a weekly rhythm, which are fitted so that holidays and rushes do not

@@ -188,7 +188,7 @@ def test_the_forecast_beats_the_mean_of_the_month_before(spark, data_dir):
 
 
 def test_a_day_of_years_ago_reaches_the_forecast_with_a_faded_weight(spark, lab):
-    for number, assay_id in [*((number, CBC) for number in range(-60, 1)), (-799, BIO), (-841, CONTROL)]:
+    for number, assay_id in [*((number, CBC) for number in range(-60, 1)), (-799, BIO), (-827, CONTROL)]:
         lab.order(number, day(number))
         lab.line(number, number, day(number), assay_id=assay_id)
     forecast = by_key(workload.forecast_lines(lab.source(spark), date(2026, 3, 1), 1), "assay_id", "predicted_lines")
