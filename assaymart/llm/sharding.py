@@ -1,9 +1,9 @@
 """Dividing a corpus into shards of nearly equal bytes, without parting copies of a text.
 
 The groups of equal texts are placed by the largest differencing method of Karmarkar and Karp (1982). So that no task
-sees them all, it is applied in rounds: groups are dealt into buckets, differencing turns each bucket into one bundle
-per shard, and the bundles are the items of the next round. A heavy group stays alone in its bundle and so reaches the
-last round as it is. So does one bucket's worth of small items, with which that round evens out the bundles.
+sees them all, it is applied in passes: groups are dealt into buckets, differencing turns each bucket into one bundle
+per shard, and the bundles are the items of the next pass. A heavy group stays alone in its bundle and so reaches the
+last pass as it is. So does one bucket's worth of small items, with which that pass evens out the bundles.
 """
 
 import heapq
@@ -22,7 +22,7 @@ from assaymart.sources.scratch import materialize
 
 ROW_OVERHEAD = 16
 BUCKET_ITEMS = 20_000
-# A bucket has at least this many items for each bundle that it yields, so that every round shrinks the table.
+# A bucket has at least this many items for each bundle that it yields, so that every pass shrinks the table.
 _LEAST_ITEMS_PER_BUNDLE = 8
 
 

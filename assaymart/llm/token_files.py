@@ -76,7 +76,10 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each written document's ``doc_id`` and ``token_ids``, and as ``start`` the number of ids before them."""
+    """Each written document's ``doc_id`` and ``token_ids``, and as ``start`` the number of ids before them.
+
+    Spark takes the result to be as small as the manifest, so give it a ``merge`` hint before joining it.
+    """
     return _one_file_per_task(spark, folder).mapInArrow(_read_files, "doc_id long, start long, token_ids array<int>")
 
 
