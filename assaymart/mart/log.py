@@ -27,7 +27,7 @@ LOCK_PERIOD = timedelta(hours=6)
 _LOCK_POLL_SECONDS = 0.5
 
 _TIME_FIELDS = ("last_watermark", "updated_at", "run_time", "locked_until")
-_LOADS = "array<struct<target: string, run_time: timestamp_ntz, inserted: bigint, updated: bigint>>"
+_LOADS = "array<struct<target: string, run_time: timestamp_ntz, inserted: bigint, updated: bigint, deleted: bigint>>"
 _MARKS = "map<string, struct<last_watermark: timestamp_ntz, updated_at: timestamp_ntz>>"
 _ENTRY_SCHEMA = f"entry bigint, committed {_LOADS}, marks {_MARKS}, loads {_LOADS}"
 
@@ -55,8 +55,14 @@ class Load:
     run_time: datetime
     inserted: int = 0
     updated: int = 0
+    deleted: int = 0
     rewritten: bool = False
 
+    @property
+    def size(self) -> int:
+        """The number of rows in the folder."""
+        return self.inserted + self.updated + self.deleted
+
 
 class LoadLog:
     """The log as of its last :meth:`reload` or own commit, so that reads of several tables are consistent."""
@@ -93,7 +99,7 @@ class LoadLog:
 
     def stored_rows(self, target: str) -> int:
         """The number of current rows of a target."""
-        return sum(load.inserted for load in self.loads_of(target))
+        return sum(load.inserted - load.deleted for load in self.loads_of(target))
 
     def load_window(self, target: str, run_time: datetime, overlap: timedelta = OVERLAP) -> LoadWindow:
         """The window of a run for ``target``."""
@@ -103,12 +109,13 @@ class LoadLog:
         """One row per seeded target, as stored: its watermark, where its next window starts and its row count."""
         marks = self._read_entries(_entry_name(self._entry)).select(F.explode("marks").alias("target", "mark"), "loads")
         own_loads = F.filter("loads", lambda load: load["target"] == F.col("target"))
+        gains = F.transform(own_loads, lambda load: load["inserted"] - F.zeroifnull(load["deleted"]))
         return marks.select(
             F.col("target").alias("target_table"),
             "mark.last_watermark",
             "mark.updated_at",
             (F.col("mark.last_watermark") - F.lit(OVERLAP)).alias("next_lower_bound"),
-            F.aggregate(own_loads["inserted"], F.lit(0).cast("long"), lambda rows, n: rows + n).alias("stored_rows"),
+            F.aggregate(gains, F.lit(0).cast("long"), lambda rows, n: rows + n).alias("stored_rows"),
         )
 
     def audit(self) -> DataFrame:
@@ -136,7 +143,7 @@ class LoadLog:
         """Add loads and marks in one step. The loads in ``replacing`` cease to count."""
         self._refuse_if_locked()
         kept = [load for load in self.loads if load not in replacing]
-        added = [load for load in loads if load.inserted or load.updated]
+        added = [load for load in loads if load.size]
         self._append({**self.marks, **(marks or {})}, kept + added, self._holds_lock, committed=loads)
 
     def adopt(self, other: LoadLog, subfolder: str, targets: Sequence[str]) -> None:

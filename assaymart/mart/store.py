@@ -2,10 +2,13 @@
 
 Every run writes only the rows it inserted or changed, into a folder of its own, so its cost follows the size of the
 change and not of the table. Nothing is overwritten. A table is the newest version of each key over the folders that
-the load log names.
+the load log names; a deletion is a version that holds only the key.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable, Sequence
+from copy import copy
 from dataclasses import replace
 from datetime import datetime
 from uuid import uuid4
@@ -18,7 +21,7 @@ from assaymart.mart.log import Load, LoadLog
 from assaymart.mart.tables import UPDATED_AT, Table
 from assaymart.operators.incremental import LoadWindow
 from assaymart.operators.joins import TouchedKeys, broadcast_if_few
-from assaymart.operators.merge import ACTION, INSERTED, UPDATED, upsert_changed, with_action
+from assaymart.operators.merge import ACTION, DELETED, INSERTED, UPDATED, upsert_changed, with_action, with_deletions
 from assaymart.sources.schemas import ddl
 
 SMALL_TABLE_SETTING = "spark.assaymart.mart.smallTableRows"
@@ -52,6 +55,17 @@ class Mart:
         """The rows of one load, committed or not."""
         return self._current(table, [load])
 
+    def keys_of(self, table: Table, load: Load) -> DataFrame:
+        """The keys that one load inserts, changes or deletes."""
+        return self._scan(table, [load]).select(*table.key)
+
+    def preview(self, *pending: Load) -> Mart:
+        """The mart as it will read once these loads are committed, for a job that commits several tables at once."""
+        future = copy(self)
+        future.log = copy(self.log)
+        future.log.loads = [*self.log.loads, *pending]
+        return future
+
     def changed_since(self, table: Table, window: LoadWindow, unseen_by: str | None = None) -> DataFrame:
         """The current rows whose ``updated_at`` lies in the window, optionally without those a target has seen."""
         return self._current(table, self._recent(table, window, unseen_by)).where(window.contains(F.col(UPDATED_AT)))
@@ -98,6 +112,11 @@ class Mart:
         stored = self.read_around(table, keys or TouchedKeys(incoming, table.key[0]), table.key[0])
         return self.write(table, upsert_changed(stored, incoming, table.key, table.mutable, version), run_time)
 
+    def delete(self, table: Table, keys: DataFrame, run_time: datetime) -> Load:
+        """Write the deletion of stored rows, each of whose keys must be given once."""
+        nothing = self._scan(table, [])
+        return self.write(table, with_deletions(nothing, keys.select(*table.key)), run_time)
+
     def write(self, table: Table, changes: DataFrame, run_time: datetime) -> Load:
         """Write rows that carry their ``action``, stamped with the run time."""
         latest = max((load.run_time for load in self.log.loads_of(table.target)), default=run_time)
@@ -112,12 +131,14 @@ class Mart:
     def fold(self, table: Table, loads: Sequence[Load]) -> Load:
         """Write one load that can take the place of a table's last ``loads``, sorted by key."""
         versions = Window.partitionBy(*table.key)
+        is_new, is_gone = F.col("first_action") == INSERTED, F.col(ACTION) == DELETED
         rows = (
             self._scan(table, loads)
             .repartitionByRange(*table.key)
             .withColumn("is_newest", F.col(_LOAD_NUMBER) == F.max(_LOAD_NUMBER).over(versions))
-            .withColumn(ACTION, F.min_by(ACTION, _LOAD_NUMBER).over(versions))
-            .where("is_newest")
+            .withColumn("first_action", F.min_by(ACTION, _LOAD_NUMBER).over(versions))
+            .where(F.col("is_newest") & ~(is_new & is_gone))
+            .withColumn(ACTION, F.when(is_new, INSERTED).when(is_gone, DELETED).otherwise(UPDATED))
         )
         return replace(self._write(table, rows, loads[-1].run_time), rewritten=True)
 
@@ -132,7 +153,7 @@ class Mart:
         writer.parquet(f"{self.location}/{load.folder}")
         # Counted from the files. An Observation would save this pass, but its metrics can be lost on a busy cluster,
         # and in Spark 4.1 it leaves the session unable to run MLlib classifiers.
-        counts = (f"count_if({ACTION} = '{action}') AS {action}" for action in (INSERTED, UPDATED))
+        counts = (f"count_if({ACTION} = '{action}') AS {action}" for action in (INSERTED, UPDATED, DELETED))
         return replace(load, **self._scan(table, [load]).selectExpr(*counts).collect()[0].asDict())
 
     def _recent(self, table: Table, window: LoadWindow, unseen_by: str | None) -> list[Load]:
@@ -141,12 +162,14 @@ class Mart:
     def _current(
         self, table: Table, loads: Sequence[Load], pick: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
-        """Only corrections supersede a row. They are few and the log has counted them, so the table is not shuffled."""
+        """Corrections and deletions are few and the log has counted them, so the table is not shuffled."""
         rows = pick(self._scan(table, loads))
-        correcting = [load for load in loads[1:] if load.updated]
+        if any(load.deleted for load in loads):
+            rows = rows.where(F.col(ACTION) != DELETED)
+        correcting = [load for load in loads[1:] if load.updated or load.deleted]
         if correcting:
-            newer = self._scan(table, correcting).where(F.col(ACTION) == UPDATED).select(*table.key, _LOAD_NUMBER)
-            newer = broadcast_if_few(newer, sum(load.updated for load in correcting))
+            newer = self._scan(table, correcting).where(F.col(ACTION) != INSERTED).select(*table.key, _LOAD_NUMBER)
+            newer = broadcast_if_few(newer, sum(load.updated + load.deleted for load in correcting))
             same_key = [rows[name].eqNullSafe(newer[name]) for name in table.key]
             rows = rows.join(newer, [*same_key, rows[_LOAD_NUMBER] < newer[_LOAD_NUMBER]], "left_anti")
         return rows.select(*table.columns, UPDATED_AT)

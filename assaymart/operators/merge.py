@@ -17,6 +17,7 @@ from assaymart.operators.joins import join_on
 ACTION = "action"
 INSERTED = "inserted"
 UPDATED = "updated"
+DELETED = "deleted"
 
 _OLD = "_old_"
 _IS_STORED = "_is_stored"
@@ -32,6 +33,11 @@ def insert_if_absent(stored: DataFrame, incoming: DataFrame, key: Sequence[str])
     return with_action(incoming.join(stored, list(key), "left_anti"), INSERTED)
 
 
+def with_deletions(changes: DataFrame, keys: DataFrame) -> DataFrame:
+    """``changes``, and for each of the ``keys`` a row that deletes it and holds nothing else."""
+    return changes.unionByName(with_action(keys, DELETED), allowMissingColumns=True)
+
+
 def upsert_changed(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], mutable: Sequence[str], version: Sequence[str] = ()
 ) -> DataFrame:

@@ -21,7 +21,8 @@ def rebuild(source: LabSource, live: Mart, run_time: datetime, since: datetime =
     """Repair a mart by loading it afresh, and return the report of the rows that had drifted.
 
     Incremental runs never retract a row and miss edits outside their window. The rebuild is made in an empty mart
-    beside the live tables, and readers are switched to it by one commit when it and the report are complete.
+    beside the live tables, and readers are switched to it by one commit when it and the report are complete. It
+    knows no merged patients, so a consolidation has to be repeated afterwards.
     """
     subfolder = f"rebuilds/{run_time:%Y%m%dT%H%M%S}-{uuid4().hex}"
     with live.log.exclusive():
@@ -52,7 +53,7 @@ def compact(mart: Mart, tables: Sequence[Table] = STORED_TABLES, fully: bool = F
     with mart.log.exclusive():
         for table in tables:
             loads = mart.log.loads_of(table.target)
-            sizes = [load.inserted + load.updated for load in loads]
+            sizes = [load.size for load in loads]
             first = next((i for i, size in enumerate(sizes) if fully or size <= 2 * sum(sizes[i + 1 :])), len(loads))
             if len(loads[first:]) > 1:
                 mart.log.commit([mart.fold(table, loads[first:])], replacing=loads[first:])

@@ -77,6 +77,25 @@ def test_compaction_leaves_a_large_old_load_alone(mart):
     assert rows_of(mart.read(SCORES)) == before
 
 
+@pytest.mark.parametrize("fully", [False, True])
+def test_deleted_rows_stay_away_through_a_compaction_unless_they_are_inserted_again(mart, fully):
+    load(mart, [(key, 0) for key in range(100)], 1)
+    load(mart, [(1, 1), (100, 1), (101, 1)], 2)
+    mart.log.commit([mart.delete(SCORES, table(mart.spark, "id bigint", zip([1, 2, 3, 100, 101])), day(3))])
+    assert load(mart, [(3, 4), (101, 4)], 4) == (2, 0)
+    expected = [(0, 0), (3, 4), *((key, 0) for key in range(4, 100)), (101, 4)]
+    for n_loads in (4, 1 if fully else 2):
+        assert len(mart.log.loads) == n_loads and rows_of(reopened(mart).read(SCORES), "id", "value") == expected
+        assert rows_of(mart.changed_since(SCORES, LoadWindow(day(1), day(9))), "id") == [(3,), (101,)]
+        assert rows_of(mart.log.status(), "stored_rows") == [(mart.log.stored_rows(SCORES.target),)] == [(99,)]
+        compact(mart, [SCORES], fully)
+
+
+def test_a_preview_shows_pending_loads_without_committing_them(filled):
+    assert rows_of(filled.preview(merged(filled, [(1, 11)], 10)).read(SCORES)) == [(1, 11, day(10)), *CURRENT[1:]]
+    assert rows_of(filled.read(SCORES)) == CURRENT
+
+
 def test_an_empty_run_still_advances_the_watermark(mart):
     assert load(mart, [], 3) == (0, 0)
     assert reopened(mart).log.load_window(SCORES.target, day(4)) == LoadWindow(day(2), day(4))
