@@ -1,6 +1,6 @@
 """Keeping the mart current from streams of source rows. The result does not depend on how a stream is cut."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,16 +12,15 @@ from assaymart.mart.measurements import denormalize, live_measurements, load_mea
 from assaymart.mart.patients import load_patients
 from assaymart.mart.results import SourceResults
 from assaymart.mart.store import Mart
-from assaymart.mart.tables import CASES, HISTORIES, LOG_TARGETS, MEASUREMENTS, ORDER_MAP, Table
+from assaymart.mart.tables import CASES, HISTORIES, MEASUREMENTS, ORDER_MAP, Table
 from assaymart.operators.grouping import first_per_key
 from assaymart.operators.incremental import LoadWindow
 from assaymart.operators.joins import TouchedKeys
 from assaymart.operators.merge import ACTION, INSERTED, UPDATED
-from assaymart.plans.refresh import run_step
 from assaymart.sources import schemas
 from assaymart.sources.lab import LabSource
 from assaymart.sources.scratch import materialize
-from assaymart.streaming.running import into_mart
+from assaymart.streaming.running import catch_up, into_mart, once_each
 
 _VERSION = ("version_at", "is_current")
 VERSIONED_MEASUREMENTS = Table(
@@ -44,10 +43,9 @@ def accumulate_patients(
     source.require_salt()
 
     def apply(batch: DataFrame, stamp: datetime) -> None:
-        mart.log.commit(load_patients(source.replacing({schemas.ORDERS: _once_each(batch)}), mart, window, stamp))
+        mart.log.commit(load_patients(source.replacing({schemas.ORDERS: once_each(batch)}), mart, window, stamp))
         if map_orders:
-            mart.log.seed(LOG_TARGETS, stamp)
-            run_step(ORDER_MAP, source, mart, stamp, overlap=timedelta(0))
+            catch_up([ORDER_MAP], source, mart, stamp)
 
     return into_mart(orders, mart, apply)
 
@@ -55,16 +53,13 @@ def accumulate_patients(
 def refresh_facts(lines: DataFrame, source: LabSource, mart: Mart, window: LoadWindow) -> DataStreamWriter:
     """Merge the measurements, cases and histories of each batch of lines that are ready within ``window``.
 
-    A line gets the patient that the order map holds when it arrives. Cases and histories follow their own watermarks,
-    so a batch that broke off between two tables is completed by the next. Commits to the mart are never late, so they
-    need no overlap.
+    A line gets the patient that the order map holds when it arrives. If its order may come later, use
+    :mod:`assaymart.streaming.pairing`.
     """
 
     def apply(batch: DataFrame, stamp: datetime) -> None:
-        mart.log.seed(LOG_TARGETS, stamp)
-        mart.log.commit(load_measurements(source.replacing({schemas.LINES: _once_each(batch)}), mart, window, stamp))
-        for table in (CASES, HISTORIES):
-            run_step(table, source, mart, stamp, overlap=timedelta(0))
+        mart.log.commit(load_measurements(source.replacing({schemas.LINES: once_each(batch)}), mart, window, stamp))
+        catch_up([CASES, HISTORIES], source, mart, stamp)
 
     return into_mart(lines, mart, apply)
 
@@ -129,8 +124,3 @@ def _around(source: LabSource, measurements: DataFrame) -> LabSource:
     lines = materialize(TouchedKeys(measurements, "measureorderline_id").rows_near(source.lines, "id"))
     orders = TouchedKeys(lines, "order_id").rows_near(source.orders, "id")
     return source.replacing({schemas.MEASUREMENTS: measurements, schemas.LINES: lines, schemas.ORDERS: orders})
-
-
-def _once_each(batch: DataFrame) -> DataFrame:
-    """A stream, unlike a table, may hold an id more than once."""
-    return first_per_key(batch, ["id"], [F.desc("committed_at")])
