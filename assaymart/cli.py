@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaymart.clinical import case_links, courses, deltas, intervals, populations
 from assaymart.estimates import patients, values
+from assaymart.identity.duplicates import elect_masters
 from assaymart.mart.log import utc_now
+from assaymart.mart.patients import pseudonymized_orders
 from assaymart.mart.results import Results, StoredResults
 from assaymart.mart.store import Mart
 from assaymart.mart.tables import STORED_TABLES
 from assaymart.models import age_curves, blood, mixups, patterns
 from assaymart.operations import analysers
 from assaymart.operators.incremental import LoadWindow
-from assaymart.plans import delivery, maintenance, publishing, refresh, rotation
+from assaymart.plans import consolidation, deletions, delivery, maintenance, publishing, refresh, rotation
 from assaymart.quality import mart_checks, result_checks, source_checks
 from assaymart.session import build_session
 from assaymart.settings import FIRST_WATERMARK, OVERLAP, RETRY_DELAY
@@ -27,6 +29,7 @@ from assaymart.sources.extract import extract_increment
 from assaymart.sources.lab import LabSource
 from assaymart.sources.queries import source_snapshot
 from assaymart.sources.staging import stage_sources
+from assaymart.streaming.pairing import ARRIVED_ORDERS, WAITING_LINES
 
 # The reports that need nothing but a stored mart.
 REPORTS: dict[str, Callable[[Results], DataFrame]] = {
@@ -101,6 +104,16 @@ def _rebuild(mart: Mart, options: argparse.Namespace) -> None:
     report.groupBy("mart_table", "drift").count().orderBy("mart_table", "drift").show(truncate=False)
 
 
+def _apply_deletions(mart: Mart, options: argparse.Namespace) -> None:
+    """Remove the measurements that the source marks as deleted, and renew their cases and histories."""
+    deletions.remove_deleted(_source(mart.spark, options), mart, options.run_time)
+
+
+def _consolidate(mart: Mart, options: argparse.Namespace) -> None:
+    """Merge the patients of an assignment into their masters, in all tables."""
+    consolidation.consolidate(mart, mart.spark.read.parquet(options.assignment), options.run_time)
+
+
 def _rotate_salt(mart: Mart, options: argparse.Namespace) -> None:
     """Copy the mart to the output location, with the pseudonyms of the salt that the source now holds."""
     source = _source(mart.spark, options)
@@ -136,7 +149,7 @@ def _deliver(mart: Mart, options: argparse.Namespace) -> None:
 
 def _compact(mart: Mart, options: argparse.Namespace) -> None:
     """Fold each table's recent loads into one."""
-    maintenance.compact(mart, fully=options.fully)
+    maintenance.compact(mart, (*STORED_TABLES, ARRIVED_ORDERS, WAITING_LINES), options.fully)
 
 
 def _status(mart: Mart, _: argparse.Namespace) -> None:
@@ -176,6 +189,12 @@ def _versions(spark: SparkSession, options: argparse.Namespace) -> None:
     source_checks.version_history(_source(spark, options)).write.parquet(options.output)
 
 
+def _masters(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a proposed master for every patient, to be reviewed and then passed to consolidate."""
+    orders = pseudonymized_orders(_source(spark, options), LoadWindow.after(options.since, options.run_time))
+    elect_masters(orders).write.parquet(options.output)
+
+
 def _source(spark: SparkSession, options: argparse.Namespace) -> LabSource:
     if options.source.startswith("jdbc:"):
         return _database(options.source).as_source(spark, dict(options.table))
@@ -200,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
         "--overlap": dict(type=lambda hours: timedelta(hours=float(hours)), default=OVERLAP, metavar="HOURS"),
         "--wait": dict(type=lambda minutes: timedelta(minutes=float(minutes)), default="0", metavar="MINUTES"),
         "--years": dict(type=int, nargs="+", help="publish only these years again"),
+        "--assignment": dict(required=True, help="a Parquet table of natural_key_hash and master_hash"),
         "--database": dict(required=True, help="a JDBC URL"),
         "--schema": dict(default="mart", help="where the database keeps the tables; default: %(default)s"),
         "--fully": dict(action="store_true", help="rewrite the whole tables"),
@@ -211,6 +231,8 @@ def _parser() -> argparse.ArgumentParser:
         _backfill: (*load, "--since"),
         _replay: (*load, "--since"),
         _rebuild: (*load, "--since"),
+        _apply_deletions: load,
+        _consolidate: ("--assignment", "--run-time"),
         _rotate_salt: ("--source", "--table", "--with-audit", "--output"),
         _publish: ("--run-time", "--years"),
         _export: ("--output",),
@@ -227,6 +249,7 @@ def _parser() -> argparse.ArgumentParser:
         _snapshot: ("--folder", "--run-time", "--output"),
         _quarantine: (*load, "--since", "--output"),
         _versions: ("--source", "--table", "--output"),
+        _masters: (*load, "--since", "--output"),
     }
     parser = argparse.ArgumentParser(prog="assaymart", description="Keep and use a laboratory data mart.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -58,6 +58,12 @@ def attach_demographics(rows: DataFrame, patients: DataFrame) -> DataFrame:
     return joined.withColumn("age_years", age_at_collection()).drop("birthdate")
 
 
+def patients_of(mart: Mart, rows: DataFrame) -> DataFrame:
+    """At least the stored patients whose pseudonyms occur in ``rows``."""
+    pseudonyms = TouchedKeys(rows.select("patient_pseudo_id").distinct(), "patient_pseudo_id")
+    return mart.read_around(PATIENTS, pseudonyms, "patient_pseudo_id")
+
+
 def unfold_panels(cases: DataFrame) -> DataFrame:
     """One row per stored case and panel entry."""
     header = [name for name in CASES.columns if name not in ("case_id", "indices_json")]
@@ -96,6 +102,5 @@ def load_cases(mart: Mart, window: LoadWindow) -> list[Load]:
     else:
         touched = TouchedKeys(materialize(touched_lines(mart, window)), "orderline_id")
         measurements = mart.read_touched(MEASUREMENTS, touched, "orderline_id")
-        pseudonyms = TouchedKeys(measurements.select("patient_pseudo_id").distinct(), "patient_pseudo_id")
-        patients = mart.read_around(PATIENTS, pseudonyms, "patient_pseudo_id")
+        patients = patients_of(mart, measurements)
     return [mart.merge(CASES, attach_demographics(build_panels(measurements), patients), window.end, touched)]

@@ -12,6 +12,7 @@ from assaymart.operators.asof import top_n_before
 from assaymart.operators.grouping import top_per_key
 from assaymart.operators.incremental import LoadWindow
 from assaymart.operators.joins import TouchedKeys, join_on, rows_of_touched
+from assaymart.operators.merge import upsert_changed, with_deletions
 from assaymart.operators.series import Series
 from assaymart.settings import HISTORY_DEPTH
 from assaymart.sources.scratch import materialize
@@ -87,6 +88,26 @@ def load_history(mart: Mart, window: LoadWindow) -> list[Load]:
     return [mart.merge(HISTORIES, affected.rows_of(histories, "case_id"), window.end, affected)]
 
 
+def renew_timelines(mart: Mart, case_changes: Load) -> Load:
+    """The changes to the histories that go with a load of changed and deleted cases, before that is committed.
+
+    A refresh renews only the successors of a case where it now stands. This renews the whole timeline of every patient
+    who held or now holds one of the cases, so that no history goes on showing a case that has left.
+    """
+    after = mart.preview(case_changes)
+    keys = mart.keys_of(CASES, case_changes)
+    changed = mart.read_load(CASES, case_changes)
+    held = mart.read_touched(CASES, TouchedKeys(keys, "case_id"), "case_id").union(changed)
+    patients = TouchedKeys(materialize(held.select("patient_pseudo_id").distinct()), "patient_pseudo_id")
+    theirs = after.read_touched(CASES, patients, "patient_pseudo_id")
+    cases = materialize(theirs.union(changed.where("patient_pseudo_id IS NULL")))
+
+    stored = mart.read_around(HISTORIES, TouchedKeys(cases.select("case_id").union(keys), "case_id"), "case_id")
+    renewed = upsert_changed(stored, with_history(cases).select(*HISTORIES.columns), HISTORIES.key, HISTORIES.mutable)
+    orphans = keys.join(changed, "case_id", "left_anti").join(stored, "case_id", "left_semi")
+    return mart.write(HISTORIES, with_deletions(renewed, orphans), case_changes.run_time)
+
+
 @built_once
 def history_summary() -> dict[str, Column]:
     """Flat figures that describe a history row."""

@@ -14,7 +14,7 @@ from assaymart.functions.reuse import built_once
 from assaymart.functions.rules import collection_time, has_identity, live_strict, order_identity
 from assaymart.mart.log import Load
 from assaymart.mart.store import Mart
-from assaymart.mart.tables import ORDER_MAP, PATIENT_ORDERS, PATIENTS, UPDATED_AT
+from assaymart.mart.tables import ORDER_MAP, PATIENT_ALIASES, PATIENT_ORDERS, PATIENTS, UPDATED_AT
 from assaymart.operators.grouping import first_per_key
 from assaymart.operators.incremental import LoadWindow
 from assaymart.operators.joins import TouchedKeys, join_on
@@ -77,7 +77,7 @@ def load_patients(source: LabSource, mart: Mart, window: LoadWindow, stamp: date
     """
     stamp = stamp or window.end
     claims = pseudonymized_orders(source, window).select(*PATIENT_ORDERS.key, "patient_pseudo_id", "birthdate", "sex")
-    claims = materialize(_new_claims(mart, claims))
+    claims = materialize(_new_claims(mart, _redirected(mart, claims)))
     # Listed keys show in query plans and logs, where the unsalted hash of a name does not belong.
     stored = mart.read_around(PATIENTS, TouchedKeys(claims, "natural_key_hash", listed=0), "natural_key_hash")
     changes = {
@@ -128,6 +128,17 @@ def patients_with_order_ids(mart: Mart) -> DataFrame:
     )
 
 
+def _redirected(mart: Mart, claims: DataFrame) -> DataFrame:
+    """The claims, with every identity that was merged into another patient replaced by that patient."""
+    if mart.is_empty(PATIENT_ALIASES):
+        return claims
+    identity = ("natural_key_hash", "patient_pseudo_id", "birthdate")
+    masters = mart.read(PATIENTS).selectExpr("natural_key_hash AS master_hash", f"struct({', '.join(identity)}) master")
+    aliases = join_on(mart.read(PATIENT_ALIASES), masters, ["master_hash"]).select("natural_key_hash", "master")
+    joined = join_on(claims, aliases, ["natural_key_hash"], "left")
+    return joined.withColumns({name: F.coalesce(f"master.{name}", name) for name in identity}).drop("master")
+
+
 def _new_claims(mart: Mart, claims: DataFrame) -> DataFrame:
     """The pairs of patient and order that are not stored yet, with ``is_contested``."""
     if mart.is_empty(PATIENT_ORDERS):

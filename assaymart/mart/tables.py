@@ -58,6 +58,13 @@ PATIENT_ORDERS = Table(
     columns={"natural_key_hash": "string", "order_id": "bigint", "is_contested": "boolean"},
 )
 
+# The identities that were merged into another patient. Their later orders go to that patient, too.
+PATIENT_ALIASES = Table(
+    "dim_patient_alias",
+    key=("natural_key_hash",),
+    columns={"natural_key_hash": "string", "master_hash": "string"},
+)
+
 ORDER_MAP = Table(
     "patient_order_map",
     key=("order_id",),
@@ -131,7 +138,7 @@ HISTORIES = Table(
 
 # The tables that a refresh fills, in dependency order.
 MART_TABLES = (PATIENTS, ORDER_MAP, MEASUREMENTS, CASES, HISTORIES)
-STORED_TABLES = (*MART_TABLES, PATIENT_ORDERS)
+STORED_TABLES = (*MART_TABLES, PATIENT_ORDERS, PATIENT_ALIASES)
 
 # The rows with which a load log starts: the five tables, and the current yearly editions of the last two.
 SEEDED_YEAR = 2026

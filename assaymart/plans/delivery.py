@@ -12,8 +12,8 @@ def deliver(mart: Mart, table: Table, database: Database, name: str) -> None:
     """Upsert the rows changed since the last delivery into the database table ``name``.
 
     Each destination has a watermark of its own in the load log, which moves only after the database has committed.
-    A delivery that broke off is thus repeated by the next, without harm. Like the mart, the copy loses no row; after
-    a rebuild, deliver to a new table.
+    A delivery that broke off is thus repeated by the next, without harm. The copy never loses a row; after a rebuild,
+    deletions or a consolidation, deliver to a new table.
     """
     destination = f"delivery.{name}"
     with mart.log.exclusive():

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assaymart.functions.documents import RESULT_FIELDS, null_field_count, panel_size
+from assaymart.functions.times import timestamp_literal
+from assaymart.identity.queries import master_patient_index
 from assaymart.mart.cases import unfold_panels
 from assaymart.mart.history import history_summary, unfold_deltas, with_history
 from assaymart.mart.log import Load
-from assaymart.mart.overview import case_overview
+from assaymart.mart.overview import HISTORY_FIGURES, case_overview, line_sizes
 from assaymart.mart.patients import patients_with_order_ids
 from assaymart.mart.results import first_load_results
 from assaymart.mart.store import Mart
@@ -28,9 +30,12 @@ from assaymart.mart.tables import (
 )
 from assaymart.operators.joins import join_on, salted_join
 from assaymart.plans import publishing
+from assaymart.plans.consolidation import consolidate
+from assaymart.plans.deletions import remove_deleted
 from assaymart.plans.maintenance import rebuild
 from assaymart.plans.refresh import StepFailedError, backfill, refresh, replay
 from assaymart.plans.rotation import repseudonymize
+from assaymart.session import concurrently
 from assaymart.settings import EXTRACT_TIME, PREVIOUS_RUN_TIME
 from assaymart.sources.lab import LabSource
 from assaymart.sources.scratch import materialize, scratch_path
@@ -39,6 +44,7 @@ FIRST_RUN_TIME = datetime(2026, 3, 20)
 INCREMENTAL_RUNS = (FIRST_RUN_TIME, PREVIOUS_RUN_TIME, EXTRACT_TIME)
 HOURLY_RUNS = (PREVIOUS_RUN_TIME, PREVIOUS_RUN_TIME + timedelta(hours=1), EXTRACT_TIME)
 BROKEN_RUN_TIME = datetime(2026, 3, 26)
+REPAIR_TIME = EXTRACT_TIME + timedelta(hours=1)
 START_OF_YEAR = datetime(2026, 1, 1)
 
 
@@ -179,6 +185,34 @@ def rebuild_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return rebuild(LabSource.from_folder(spark, source_dir), incremental_loads(spark, source_dir), EXTRACT_TIME)
 
 
+def apply_deletions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What becomes of each case of an incrementally kept mart when the source's deletions are carried into it."""
+    mart = incremental_loads(spark, source_dir)
+    before = mart.read(CASES).select("case_id").join(line_sizes(mart).toDF("case_id", "had"), "case_id")
+    remove_deleted(LabSource.from_folder(spark, source_dir), mart, REPAIR_TIME)
+    stamp = F.col("case_updated_at")
+    action = F.when(stamp.isNull(), "removed").when(stamp == timestamp_literal(REPAIR_TIME), "changed")
+    return before.join(line_sizes(mart), "case_id", "left").join(case_overview(mart), "case_id", "left").select(
+        "case_id",
+        action.otherwise("unchanged").alias("action"),
+        (F.col("had") - F.zeroifnull("measurements")).alias("removed_measurements"),
+        "panel_size",
+        *HISTORY_FIGURES,
+        "history_updated_at",
+    )
+
+
+def consolidate_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each case of a first load after all probable duplicates were merged, and whether its history has changed."""
+    builders = (first_load, master_patient_index)
+    mart, assignment = concurrently(spark, lambda build: build(spark, source_dir), builders)
+    before = mart.read(CASES).selectExpr("case_id", "patient_pseudo_id AS old_pseudo_id")
+    consolidate(mart, assignment, REPAIR_TIME)
+    changed = (F.col("history_updated_at") == timestamp_literal(REPAIR_TIME)).alias("history_changed")
+    header = ("case_id", "old_pseudo_id", "patient_pseudo_id", "age_years", "sex")
+    return case_overview(mart).join(before, "case_id", "left").select(*header, *HISTORY_FIGURES, changed)
+
+
 def rotate_salt(spark: SparkSession, source_dir: str, salt_suffix: str = "-2") -> DataFrame:
     """Each mapped order's pseudonym before and after a change of salt, and how many of its rows carry the new one."""
     source = LabSource.from_folder(spark, source_dir)

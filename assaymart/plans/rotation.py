@@ -10,7 +10,7 @@ from assaymart.functions.rules import has_identity, order_identity
 from assaymart.mart.history import with_history
 from assaymart.mart.log import Load
 from assaymart.mart.store import Mart
-from assaymart.mart.tables import CASES, HISTORIES, MEASUREMENTS, ORDER_MAP, PATIENT_ORDERS, PATIENTS, Table
+from assaymart.mart.tables import CASES, HISTORIES, PATIENT_ORDERS, PATIENTS, STORED_TABLES, Table
 from assaymart.operators.joins import join_on
 from assaymart.session import concurrently
 from assaymart.sources.scratch import materialize
@@ -46,7 +46,7 @@ def repseudonymize(old: Mart, new: Mart, orders: DataFrame, salt: Column) -> Non
             rows = rows.withColumn(_PSEUDONYM, F.coalesce("new_pseudo_id", "usual_pseudo_id"))
         return new.rewrite(table, rows, last_run)
 
-    filled = [table for table in (PATIENTS, PATIENT_ORDERS, ORDER_MAP, MEASUREMENTS, CASES) if not old.is_empty(table)]
+    filled = [table for table in STORED_TABLES if table != HISTORIES and not old.is_empty(table)]
     loads = dict(zip(filled, concurrently(new.spark, rewrite, filled)))
     if not old.is_empty(HISTORIES):
         loads[HISTORIES] = new.merge(HISTORIES, with_history(new.read_load(CASES, loads[CASES])), last_run)

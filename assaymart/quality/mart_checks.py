@@ -1,4 +1,4 @@
-"""Checks on an incrementally kept mart, whose tables can drift apart because nothing is ever retracted."""
+"""Checks on an incrementally kept mart, whose tables can drift apart because a refresh retracts nothing."""
 
 from functools import reduce
 
@@ -88,7 +88,7 @@ def outdated_histories(mart: Mart) -> DataFrame:
 def unretracted_measurements(mart: Mart, rejected: DataFrame) -> DataFrame:
     """The stored measurements that a load would now turn away, given the source's rejected measurements.
 
-    The mart never takes a row back, so a result that the laboratory has withdrawn stays visible until a rebuild.
+    A refresh never takes a row back, so a withdrawn result stays visible until deletions are applied or a rebuild.
     """
     stored = mart.read(MEASUREMENTS).select(
         "measurecontext_id", "orderline_id", "patient_pseudo_id", "parametr_name", "value", UPDATED_AT
