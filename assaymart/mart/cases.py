@@ -11,7 +11,7 @@ from assaymart.mart.tables import CASES, MEASUREMENTS, PATIENTS, UPDATED_AT
 from assaymart.operators.grouping import first_per_key, regroup
 from assaymart.operators.incremental import LoadWindow
 from assaymart.operators.joins import TouchedKeys, join_on
-from assaymart.sources.scratch import materialize
+from assaymart.sources.scratch import materialize_batch
 
 _HEADER = ("order_id", "patient_pseudo_id", "collected_at", "assay_id", "assay_name", "assay_standardcode")
 
@@ -100,7 +100,7 @@ def load_cases(mart: Mart, window: LoadWindow) -> list[Load]:
         measurements, patients = mart.read(MEASUREMENTS), mart.read(PATIENTS)
         touched = TouchedKeys(measurements.select("orderline_id").distinct(), "orderline_id")
     else:
-        touched = TouchedKeys(materialize(touched_lines(mart, window)), "orderline_id")
-        measurements = mart.read_touched(MEASUREMENTS, touched, "orderline_id")
+        touched = TouchedKeys(materialize_batch(touched_lines(mart, window)), "orderline_id")
+        measurements = materialize_batch(mart.read_touched(MEASUREMENTS, touched, "orderline_id"))
         patients = patients_of(mart, measurements)
     return [mart.merge(CASES, attach_demographics(build_panels(measurements), patients), window.end, touched)]

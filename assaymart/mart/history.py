@@ -15,7 +15,7 @@ from assaymart.operators.joins import TouchedKeys, join_on, rows_of_touched
 from assaymart.operators.merge import upsert_changed, with_deletions
 from assaymart.operators.series import Series
 from assaymart.settings import HISTORY_DEPTH
-from assaymart.sources.scratch import materialize
+from assaymart.sources.scratch import materialize_batch
 
 
 @built_once
@@ -56,7 +56,7 @@ def recomputation_scope(mart: Mart, window: LoadWindow, depth: int = HISTORY_DEP
     """
     unseen = mart.changed_since(CASES, window, unseen_by=HISTORIES.target)
     involved = rows_of_touched(mart.versions(CASES), unseen, "case_id").select("patient_pseudo_id").distinct()
-    first_changes = materialize(
+    first_changes = materialize_batch(
         mart.changed_since(CASES, window)
         .where(on_timeline())
         .groupBy("patient_pseudo_id")
@@ -64,8 +64,11 @@ def recomputation_scope(mart: Mart, window: LoadWindow, depth: int = HISTORY_DEP
         .join(involved, "patient_pseudo_id")
     )
     cases = mart.read_around(CASES, TouchedKeys(first_changes, "patient_pseudo_id"), "patient_pseudo_id")
-    theirs = join_on(cases, first_changes, ["patient_pseudo_id"]).withColumn(
-        "is_affected", window.contains(F.col(UPDATED_AT)) | F.expr("collected_at > first_change")
+    is_affected = window.contains(F.col(UPDATED_AT)) | F.expr("collected_at > first_change")
+    theirs = materialize_batch(
+        join_on(cases, first_changes, ["patient_pseudo_id"]).select(
+            "case_id", "patient_pseudo_id", "collected_at", "first_change", is_affected.alias("is_affected")
+        )
     )
     newest_first = [F.desc("collected_at"), F.desc("case_id")]
     earlier = top_per_key(theirs.where("collected_at < first_change"), ["patient_pseudo_id"], newest_first, depth, "n")
@@ -82,7 +85,7 @@ def load_history(mart: Mart, window: LoadWindow) -> list[Load]:
     if mart.is_all_changed(CASES, window, unseen_by=HISTORIES.target):
         cases = mart.read(CASES)
         return [mart.merge(HISTORIES, with_history(cases), window.end, TouchedKeys(cases, "case_id"))]
-    scope = materialize(recomputation_scope(mart, window))
+    scope = materialize_batch(recomputation_scope(mart, window))
     needed, affected = TouchedKeys(scope, "case_id"), TouchedKeys(scope.where("is_affected"), "case_id")
     histories = with_history(mart.read_touched(CASES, needed, "case_id"))
     return [mart.merge(HISTORIES, affected.rows_of(histories, "case_id"), window.end, affected)]
@@ -98,9 +101,9 @@ def renew_timelines(mart: Mart, case_changes: Load) -> Load:
     keys = mart.keys_of(CASES, case_changes)
     changed = mart.read_load(CASES, case_changes)
     held = mart.read_touched(CASES, TouchedKeys(keys, "case_id"), "case_id").union(changed)
-    patients = TouchedKeys(materialize(held.select("patient_pseudo_id").distinct()), "patient_pseudo_id")
+    patients = TouchedKeys(materialize_batch(held.select("patient_pseudo_id").distinct()), "patient_pseudo_id")
     theirs = after.read_touched(CASES, patients, "patient_pseudo_id")
-    cases = materialize(theirs.union(changed.where("patient_pseudo_id IS NULL")))
+    cases = materialize_batch(theirs.union(changed.where("patient_pseudo_id IS NULL")))
 
     stored = mart.read_around(HISTORIES, TouchedKeys(cases.select("case_id").union(keys), "case_id"), "case_id")
     renewed = upsert_changed(stored, with_history(cases).select(*HISTORIES.columns), HISTORIES.key, HISTORIES.mutable)

@@ -16,7 +16,7 @@ from assaymart.operators.incremental import LoadWindow
 from assaymart.operators.joins import TouchedKeys, join_on, rows_of_touched, salted_join
 from assaymart.sources import schemas
 from assaymart.sources.lab import LabSource, Part
-from assaymart.sources.scratch import materialize
+from assaymart.sources.scratch import materialize_batch
 
 
 def live_lines(lines: DataFrame) -> DataFrame:
@@ -129,8 +129,8 @@ def load_measurements(source: LabSource, mart: Mart, window: LoadWindow, stamp:
     measurements = live_measurements(source.part(Part.MEASUREMENTS_OF_LINES, window))
     if mart.is_large(MEASUREMENTS):
         # The batch is read several times from here on, and a live source might change in between.
-        lines = materialize(lines)
-        measurements = materialize(rows_of_touched(measurements, lines, "orderline_id"))
+        lines = materialize_batch(lines)
+        measurements = materialize_batch(rows_of_touched(measurements, lines, "orderline_id"))
         their_orders = TouchedKeys(lines, "order_id")
         orders = their_orders.rows_of(orders, "order_id")
         order_map = mart.read_around(ORDER_MAP, their_orders, "order_id")

@@ -21,7 +21,7 @@ from assaymart.operators.joins import TouchedKeys, join_on
 from assaymart.operators.merge import ACTION, INSERTED, UPDATED, insert_if_absent, with_action
 from assaymart.session import concurrently
 from assaymart.sources.lab import LabSource, Part
-from assaymart.sources.scratch import materialize
+from assaymart.sources.scratch import materialize_batch
 
 
 @built_once
@@ -77,7 +77,7 @@ def load_patients(source: LabSource, mart: Mart, window: LoadWindow, stamp: date
     """
     stamp = stamp or window.end
     claims = pseudonymized_orders(source, window).select(*PATIENT_ORDERS.key, "patient_pseudo_id", "birthdate", "sex")
-    claims = materialize(_new_claims(mart, _redirected(mart, claims)))
+    claims = materialize_batch(_new_claims(mart, _redirected(mart, claims)))
     # Listed keys show in query plans and logs, where the unsalted hash of a name does not belong.
     stored = mart.read_around(PATIENTS, TouchedKeys(claims, "natural_key_hash", listed=0), "natural_key_hash")
     changes = {
@@ -92,17 +92,18 @@ def load_order_map(mart: Mart, window: LoadWindow) -> list[Load]:
 
     An order whose identity was corrected is listed by several patients. The most recently updated one gets it, and
     among those the smallest pseudonym. Only such orders and new ones can change the map, so the many other orders of
-    a busy patient are left out once the tables are large.
+    a busy patient are left out.
     """
     changed = mart.changed_since(PATIENTS, window).select("natural_key_hash", "patient_pseudo_id", UPDATED_AT)
     claims = mart.read(PATIENT_ORDERS)
+    undecided = TouchedKeys(claims, "order_id")
     if not mart.is_all_changed(PATIENT_ORDERS, window, unseen_by=ORDER_MAP.target):
         new = mart.changed_since(PATIENT_ORDERS, window, unseen_by=ORDER_MAP.target)
         undecided = TouchedKeys(new.union(claims.where("is_contested")), "order_id")
-        claims = mart.read_around(PATIENT_ORDERS, undecided, "order_id")
+        claims = mart.read_touched(PATIENT_ORDERS, undecided, "order_id")
     pairs = join_on(claims.drop(UPDATED_AT), changed, ["natural_key_hash"])
     winners = first_per_key(pairs, ["order_id"], [F.desc(UPDATED_AT), "patient_pseudo_id"])
-    return [mart.merge(ORDER_MAP, winners, window.end, TouchedKeys(claims, "order_id"))]
+    return [mart.merge(ORDER_MAP, winners, window.end, undecided)]
 
 
 def patients_with_order_ids(mart: Mart) -> DataFrame:
@@ -145,8 +146,7 @@ def _new_claims(mart: Mart, claims: DataFrame) -> DataFrame:
         return with_action(claims, INSERTED).withColumn("is_contested", F.lit(False))
     if mart.is_large(PATIENT_ORDERS):
         # Picking out the stored rows reads the claims once more, and a live source might change in between.
-        claims = materialize(claims)
+        claims = materialize_batch(claims)
     known = mart.read_around(PATIENT_ORDERS, TouchedKeys(claims, "order_id"), "order_id")
-    listed = known.selectExpr("order_id", "true AS is_contested").distinct()
-    new = insert_if_absent(known, claims, PATIENT_ORDERS.key)
-    return new.join(listed, "order_id", "left").fillna(False, "is_contested")
+    listings = known.selectExpr("order_id AS listed_id").where(F.col("listed_id") == F.col("order_id").outer())
+    return insert_if_absent(known, claims, PATIENT_ORDERS.key).withColumn("is_contested", listings.exists())

@@ -22,6 +22,7 @@ from assaymart.mart.tables import UPDATED_AT, Table
 from assaymart.operators.incremental import LoadWindow
 from assaymart.operators.joins import TouchedKeys, broadcast_if_few
 from assaymart.operators.merge import ACTION, DELETED, INSERTED, UPDATED, upsert_changed, with_action, with_deletions
+from assaymart.sources.files import in_one_task_if_small
 from assaymart.sources.schemas import ddl
 
 SMALL_TABLE_SETTING = "spark.assaymart.mart.smallTableRows"
@@ -47,7 +48,7 @@ class Mart:
 
     def read_around(self, table: Table, touched: TouchedKeys, key: str) -> DataFrame:
         """At least the current rows whose ``key`` is touched, for a join that discards any others."""
-        if not self.is_large(table):
+        if not (touched.is_listed or self.is_large(table)):
             return self.read(table)
         return self._current(table, self.log.loads_of(table.target), lambda rows: touched.rows_near(rows, key))
 
@@ -109,8 +110,10 @@ class Mart:
         incoming = incoming.select(*table.columns)
         if self.is_empty(table):
             return self.write(table, with_action(incoming, INSERTED), run_time)
-        stored = self.read_around(table, keys or TouchedKeys(incoming, table.key[0]), table.key[0])
-        return self.write(table, upsert_changed(stored, incoming, table.key, table.mutable, version), run_time)
+        keys = keys or TouchedKeys(incoming, table.key[0])
+        stored = self.read_around(table, keys, table.key[0])
+        are_few = keys.is_listed and len(table.key) == 1
+        return self.write(table, upsert_changed(stored, incoming, table.key, table.mutable, version, are_few), run_time)
 
     def delete(self, table: Table, keys: DataFrame, run_time: datetime) -> Load:
         """Write the deletion of stored rows, each of whose keys must be given once."""
@@ -150,11 +153,13 @@ class Mart:
             stored = stored.sortWithinPartitions(*table.sorted_by)
         filters = {f"parquet.bloom.filter.enabled#{name}": True for name in table.looked_up_by}
         writer = stored.write.options(**filters).option("parquet.bloom.filter.adaptive.enabled", True)
-        writer.parquet(f"{self.location}/{load.folder}")
+        path = f"{self.location}/{load.folder}"
+        writer.parquet(path)
         # Counted from the files. An Observation would save this pass, but its metrics can be lost on a busy cluster,
         # and in Spark 4.1 it leaves the session unable to run MLlib classifiers.
         counts = (f"count_if({ACTION} = '{action}') AS {action}" for action in (INSERTED, UPDATED, DELETED))
-        return replace(load, **self._scan(table, [load]).selectExpr(*counts).collect()[0].asDict())
+        written = in_one_task_if_small(self._scan(table, [load]), path)
+        return replace(load, **written.selectExpr(*counts).collect()[0].asDict())
 
     def _recent(self, table: Table, window: LoadWindow, unseen_by: str | None) -> list[Load]:
         return [load for load in self.log.loads_of(table.target, unseen_by) if load.run_time > window.start]

@@ -67,6 +67,11 @@ class TouchedKeys:
         self._limit = limit
         self._listed = min(listed, limit)
 
+    @property
+    def is_listed(self) -> bool:
+        """Whether the keys have already been found to be few, so that picking their rows takes no further job."""
+        return vars(self).get("_list") is not None
+
     def rows_of(self, table: DataFrame, key: str) -> DataFrame:
         """The rows of ``table`` whose ``key`` is touched."""
         near = self.rows_near(table, key)

@@ -39,16 +39,22 @@ def with_deletions(changes: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def upsert_changed(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], mutable: Sequence[str], version: Sequence[str] = ()
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    mutable: Sequence[str],
+    version: Sequence[str] = (),
+    broadcast: bool = False,
 ) -> DataFrame:
     """The incoming rows that are new or differ from their stored row in a ``mutable`` column.
 
     A changed row takes all its mutable columns from ``incoming``, nulls included, and keeps the others as stored.
     If ``version`` columns are named, a stored row yields only to a higher version.
 
-    Keys must be unique on both sides. Parts of a composite key may be null.
+    Keys must be unique on both sides. Parts of a composite key may be null. Ask to ``broadcast`` the stored rows only
+    if they are known to be few.
     """
-    old = _renamed(stored.select(*incoming.columns), key)
+    old = _renamed(stored.select(*incoming.columns), key, "broadcast" if broadcast else "merge")
     paired = incoming.join(old, key[0], "left") if len(key) == 1 else join_on(incoming, old, key, "left")
     replaces = is_changed([incoming.schema[name] for name in mutable])
     if version:
@@ -83,7 +89,7 @@ def is_changed(compared: Sequence[StructField]) -> Column:
     return ~is_same
 
 
-def _renamed(stored: DataFrame, key: Sequence[str]) -> DataFrame:
+def _renamed(stored: DataFrame, key: Sequence[str], strategy: str = "merge") -> DataFrame:
     columns = (name if name in key else f"{name} AS {_OLD}{name}" for name in stored.columns)
     # Nested rows take far more memory than their files suggest, so Spark must not choose to broadcast them.
-    return stored.selectExpr(*columns, f"true AS {_IS_STORED}").hint("merge")
+    return stored.selectExpr(*columns, f"true AS {_IS_STORED}").hint(strategy)

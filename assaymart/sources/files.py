@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+ONE_TASK_BYTES = 256 * 2**10
 _NOTE_FILE = "entry.json"
 
 
@@ -74,3 +75,9 @@ def persist_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet to a folder that must not exist yet, and read them back."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def in_one_task_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """The rows of the folder ``path``, as one partition if it is tiny. Spark then needs no shuffle to group them."""
+    parent, _, name = path.rpartition("/")
+    return rows.coalesce(1) if Folder(rows.sparkSession, parent).size_of(name) <= ONE_TASK_BYTES else rows

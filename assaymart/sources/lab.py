@@ -103,7 +103,8 @@ class LabSource:
 
     def salt(self) -> Column:
         """The smallest salt. It is a subquery, so the secret appears in no query plan and no event log."""
-        return self.table(schemas.SALTS).select(F.coalesce(F.min("salt_value"), F.raise_error(_NO_SALT))).scalar()
+        salts = self.table(schemas.SALTS).coalesce(1)
+        return salts.select(F.coalesce(F.min("salt_value"), F.raise_error(_NO_SALT))).scalar()
 
     def require_salt(self) -> None:
         """Fail before any work is done if there is no salt."""

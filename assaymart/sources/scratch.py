@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaymart.sources.files import Folder, persist_table
+from assaymart.sources.files import Folder, in_one_task_if_small, persist_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -53,6 +53,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return persist_table(rows, scratch_path(rows.sparkSession, "rows"))
 
 
+def materialize_batch(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` for the rows of an incremental step, which are often too few to be worth a shuffle."""
+    path = scratch_path(rows.sparkSession, "batch")
+    return in_one_task_if_small(persist_table(rows, path), path)
+
+
 def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
