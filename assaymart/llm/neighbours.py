@@ -13,11 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaymart.llm import arrays
+from assaymart.llm.reranking import SCHEMA, Points, Ranking, matrix
 from assaymart.llm.stable_hashing import MAX_HASHES, MAX_PROBES, HashFamily
 from assaymart.llm.tiles import compare_by_cell
 from assaymart.operators.grouping import top_per_key
@@ -103,8 +103,7 @@ class _Search:
         cells = math.ceil(2 * self.rows * family.tables / self.tile_rows)
         entries = self._send(self.vectors, family.buckets, family.tables, cells)
         visitors = self._send(queries, family.probe_sequences, family.probes, cells)
-        schema = "query_id long, vec_id long, score double"
-        scored = compare_by_cell(entries, visitors, "vec_id", rerank, schema, self.tile_rows)
+        scored = compare_by_cell(entries, visitors, "vec_id", rerank, SCHEMA, self.tile_rows)
         merged = scored.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         best = top_per_key(merged, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
         return best.select("query_id", "rank", "vec_id", "score")
@@ -119,7 +118,7 @@ class _Search:
             return exhaustive
         asking, sample = probed.toArrow().sort_by("vec_id"), _sample(self.vectors, TUNING_ROWS).toArrow()
         asker = np.searchsorted(asking["vec_id"].to_numpy(), pairs["query_id"].to_numpy())
-        asked, true, some = (_matrix(table["embedding"], self.dimensions) for table in (asking, pairs, sample))
+        asked, true, some = (matrix(table["embedding"], self.dimensions) for table in (asking, pairs, sample))
         widest = HashFamily.draw(self.dimensions, tables, MAX_HASHES, MAX_PROBES)
         return widest.tuned(asked, asker, true, some, self.rows, recall)
 
@@ -131,7 +130,7 @@ class _Search:
         def hash_vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
                 for start in range(0, len(batch), step):
-                    yield _group_by_cell(keys_of(_matrix(batch[start : start + step], dimensions)), cells)
+                    yield _group_by_cell(keys_of(matrix(batch[start : start + step], dimensions)), cells)
 
         hashed = materialize(rows.withColumn("visits", hash_vectors("embedding")))
         return hashed.selectExpr("vec_id", "embedding", "inline(visits)")
@@ -141,12 +140,6 @@ def _sample(rows: DataFrame, size: int) -> DataFrame:
     return rows.orderBy(F.xxhash64("vec_id"), "vec_id", "embedding").limit(size)
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """Vectors as rows of doubles, scaled by powers of two so that no square overflows and no cosine changes."""
-    values = pc.list_flatten(vectors).cast(pa.float64()).to_numpy().reshape(-1, dimensions)
-    return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-
-
 def _group_by_cell(keys: np.ndarray, cells: int) -> pa.ListArray:
     """For each row of keys a list of (cell, its keys in their order)."""
     keys = np.take_along_axis(keys, np.argsort(keys % cells, axis=1, kind="stable"), axis=1)
@@ -157,33 +150,19 @@ def _group_by_cell(keys: np.ndarray, cells: int) -> pa.ListArray:
 
 
 def _rerank(entries: pa.Table, visitors: pa.Table, dimensions: int, k: int) -> pa.Table:
-    ids, vectors = entries["vec_id"].to_numpy(), _matrix(entries["embedding"], dimensions)
-    lengths = np.linalg.norm(vectors, axis=1)
-    buckets, offsets = arrays.values_of(entries["buckets"].combine_chunks())
-    by_bucket = np.argsort(buckets.to_numpy())
-    buckets, members = buckets.to_numpy()[by_bucket], arrays.owners_of(offsets)[by_bucket]
-
-    probes, offsets = arrays.values_of(visitors["buckets"].combine_chunks())
-    first, last = (np.searchsorted(buckets, probes.to_numpy(), side) for side in ("left", "right"))
-    query_ids, queries = visitors["vec_id"].to_numpy(), _matrix(visitors["embedding"], dimensions)
-    # With this many rows, the best are sure to hold k different ids.
-    enough = k + len(ids) - len(np.unique(ids))
-    askers, found, scores = [query_ids[:0]], [ids[:0]], [lengths[:0]]
-    for query_id, query, start, stop in zip(query_ids, queries, offsets, offsets[1:]):
-        merged = np.sort(members[arrays.ranges(first[start:stop], last[start:stop] - first[start:stop])])
-        rows = merged[(np.diff(merged, prepend=-1) > 0) & (ids[merged] != query_id)]
-        # Unlike a matrix product, einsum rounds alike in every row, so equal vectors tie exactly.
-        cosines = np.einsum("ij,j->i", vectors[rows], query) / (lengths[rows] * np.sqrt(np.sum(query * query)))
-        best = _best(cosines, ids[rows], enough)
-        askers.append(np.full(len(best), query_id))
-        found.append(ids[rows[best]])
-        scores.append(cosines[best])
-    return pa.table(list(map(np.concatenate, (askers, found, scores))), ["query_id", "vec_id", "score"])
-
-
-def _best(scores: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
-    """The places of the highest scores, with ties going to the smaller id."""
-    if len(scores) <= count:
-        return np.arange(len(scores))
-    contenders = np.flatnonzero(scores >= np.partition(scores, -count)[-count])
-    return contenders[np.lexsort((ids[contenders], -scores[contenders]))[:count]]
+    """The best of a tile for each query, from all the buckets that it probes there."""
+    ranking = Ranking(Points(visitors, dimensions), Points(entries, dimensions), k)
+    (filled, members, starts), (probed, askers, firsts) = _by_bucket(entries), _by_bucket(visitors)
+    _, own, theirs = np.intersect1d(filled, probed, assume_unique=True, return_indices=True)
+    for i, j in zip(own.tolist(), theirs.tolist()):
+        ranking.offer(askers[firsts[j] : firsts[j + 1]], members[starts[i] : starts[i + 1]])
+    return pa.table(ranking.result())
+
+
+def _by_bucket(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct buckets of some rows, the numbers of the rows in each, and the offsets that divide those."""
+    keys, offsets = arrays.values_of(rows["buckets"].combine_chunks())
+    order = np.argsort(keys.to_numpy())
+    keys = keys.to_numpy()[order]
+    runs = arrays.run_offsets(keys)
+    return keys[runs[:-1]], arrays.owners_of(offsets)[order], runs
