@@ -13,23 +13,27 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaymart.llm import arrays
+from assaymart.llm.documents import without_repeats
 from assaymart.llm.reranking import SCHEMA, Points, Ranking, matrix
 from assaymart.llm.stable_hashing import MAX_HASHES, MAX_PROBES, HashFamily
 from assaymart.llm.tiles import compare_by_cell
 from assaymart.operators.grouping import top_per_key
+from assaymart.operators.joins import broadcast_if_few, join_on
 from assaymart.session import shuffle_partitions
 from assaymart.sources.scratch import materialize
 
-TABLES = 8
+# Each table shuffles the vectors once. More probes make up for having few.
+TABLES = 3
 TUNING_QUERIES = 200
 TUNING_ROWS = 4_000
 # A tile holds about this many components on each side, whatever the length of the vectors.
 TILE_COMPONENTS = 1 << 21
 _KEYS_AT_ONCE = 1 << 17
+_DIGEST = ["high", "low"]
 
 
 def nearest_neighbours(
@@ -80,9 +84,14 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
-    """Of equal vectors only the ``k + 1`` smallest ids can be in any result, so those stand for them all."""
-    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    return vectors.withColumn("place", place).where(F.col("place") <= k + 1).drop("place").distinct()
+    """Of equal vectors only the ``k + 1`` smallest ids can be in any result. They are found by 128 bits of hash."""
+    hashed = vectors.withColumns({name: F.xxhash64(F.lit(seed), "embedding") for seed, name in enumerate(_DIGEST)})
+    listing = materialize(hashed.drop("embedding"))
+    ranked = top_per_key(listing.distinct(), _DIGEST, ["vec_id"], k + 2, "place")
+    limits = materialize(ranked.where(F.col("place") == k + 2).selectExpr(*_DIGEST, "vec_id AS first_surplus"))
+    marked = join_on(hashed, broadcast_if_few(limits, limits.count()), _DIGEST, "left")
+    needed = marked.where("first_surplus IS NULL OR vec_id < first_surplus")
+    return without_repeats(needed, listing.columns, listing).select("vec_id", "embedding")
 
 
 @dataclass(frozen=True)
@@ -101,29 +110,49 @@ class _Search:
 
         dimensions, k = self.dimensions, self.k
         cells = math.ceil(2 * self.rows * family.tables / self.tile_rows)
-        entries = self._send(self.vectors, family.buckets, family.tables, cells)
-        visitors = self._send(queries, family.probe_sequences, family.probes, cells)
-        scored = compare_by_cell(entries, visitors, "vec_id", rerank, SCHEMA, self.tile_rows)
-        merged = scored.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        best = top_per_key(merged, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-        return best.select("query_id", "rank", "vec_id", "score")
+        entries = self._with_visits(self.vectors, family.buckets, family.tables, cells)
+        # Both sides are read twice. Buckets are cheaper to compute again than to store, unlike probe sequences.
+        visitors = materialize(self._with_visits(queries, family.probe_sequences, family.probes, cells))
+        sent = (rows.selectExpr("vec_id", "embedding", "inline(visits)") for rows in (entries, visitors))
+        return self._best(compare_by_cell(*sent, "vec_id, embedding", rerank, SCHEMA, self.tile_rows))
 
     def tune(self, queries: DataFrame, tables: int, recall: float) -> HashFamily:
         """A family fitted to the true neighbours of a sample of the queries."""
-        exhaustive = HashFamily.exhaustive(self.dimensions)
-        probed = materialize(_sample(queries, TUNING_QUERIES).dropDuplicates(["vec_id"]))
-        truth = F.broadcast(materialize(self.run(probed, exhaustive)))
+        probed = _sample(queries, TUNING_QUERIES).dropDuplicates(["vec_id"]).toArrow().sort_by("vec_id")
+        asking = Points(probed, self.dimensions)
+        truth = F.broadcast(materialize(self._true_neighbours(asking)))
         pairs = self.vectors.join(truth, "vec_id").dropDuplicates(["query_id", "vec_id"]).toArrow()
         if pairs.num_rows == 0:
-            return exhaustive
-        asking, sample = probed.toArrow().sort_by("vec_id"), _sample(self.vectors, TUNING_ROWS).toArrow()
-        asker = np.searchsorted(asking["vec_id"].to_numpy(), pairs["query_id"].to_numpy())
-        asked, true, some = (matrix(table["embedding"], self.dimensions) for table in (asking, pairs, sample))
+            return HashFamily.exhaustive(self.dimensions)
+        sample = _sample(self.vectors, TUNING_ROWS).toArrow()
+        asker = np.searchsorted(asking.ids, pairs["query_id"].to_numpy())
+        true, some = (matrix(table["embedding"], self.dimensions) for table in (pairs, sample))
         widest = HashFamily.draw(self.dimensions, tables, MAX_HASHES, MAX_PROBES)
-        return widest.tuned(asked, asker, true, some, self.rows, recall)
+        return widest.tuned(asking.vectors, asker, true, some, self.rows, recall)
+
+    def _true_neighbours(self, queries: Points) -> DataFrame:
+        """Brute force for a few queries. They travel with the tasks, so no vector is shuffled."""
+
+        def scan_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, batch.num_rows, tile_rows):
+                    entries = Points(batch[start : start + tile_rows], dimensions)
+                    ranking = Ranking(queries, entries, k)
+                    ranking.offer(np.arange(len(queries)), np.arange(len(entries)))
+                    yield ranking.result()
+
+        dimensions, k, tile_rows = self.dimensions, self.k, self.tile_rows
+        return self._best(self.vectors.mapInArrow(scan_vectors, SCHEMA))
+
+    def _best(self, scored: DataFrame) -> DataFrame:
+        merged = scored.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        best = top_per_key(merged, ["query_id"], [F.desc("score"), "vec_id"], self.k, "rank")
+        return best.select("query_id", "rank", "vec_id", "score")
 
-    def _send(self, rows: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray], keys: int, cells: int) -> DataFrame:
-        """A copy of each row for each ``cell`` in which it has ``buckets``."""
+    def _with_visits(
+        self, rows: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray], keys: int, cells: int
+    ) -> DataFrame:
+        """Add the ``visits`` of each row: every ``cell`` in which it has ``buckets``."""
         dimensions, step = self.dimensions, max(_KEYS_AT_ONCE // keys, 1)
 
         @F.arrow_udf("array<struct<cell: long, buckets: array<long>>>")
@@ -132,8 +161,7 @@ class _Search:
                 for start in range(0, len(batch), step):
                     yield _group_by_cell(keys_of(matrix(batch[start : start + step], dimensions)), cells)
 
-        hashed = materialize(rows.withColumn("visits", hash_vectors("embedding")))
-        return hashed.selectExpr("vec_id", "embedding", "inline(visits)")
+        return rows.withColumn("visits", hash_vectors("embedding"))
 
 
 def _sample(rows: DataFrame, size: int) -> DataFrame:

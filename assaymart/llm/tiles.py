@@ -20,8 +20,9 @@ def compare_by_cell(
 ) -> DataFrame:
     """Call ``compare`` so that every left row meets every right row of its ``cell`` exactly once.
 
-    Where a cell has more than ``tile_rows`` rows on one side, that side is cut into slices by a hash of ``row_key``,
-    and each pair of slices becomes a call of its own. Both tables are read twice, so they should be cheap to compute.
+    Where a cell has more than ``tile_rows`` rows on one side, that side is cut into slices by a hash of the columns
+    that ``row_key`` lists, and each pair of slices becomes a call of its own. Both tables are read twice, so they
+    should be cheap to compute.
     """
     sides = left.select("cell", F.lit(True).alias("is_left")).union(right.select("cell", F.lit(False)))
     slices = [

@@ -3,15 +3,16 @@ from collections import defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from assaymart.llm import queries
+from assaymart.llm import queries, reranking
 from assaymart.llm.neighbours import nearest_neighbours
 from assaymart.llm.stable_hashing import HashFamily
 from tests.llm import brute_force
 from tests.llm.corpora import with_clashing_columns
-from tests.support.tables import assert_same_rows, rows_of, table
+from tests.support.tables import assert_same_rows, measured, rows_of, table
 
 
 def embeddings(spark, rows, kind="float"):
@@ -45,6 +46,35 @@ def test_probes_come_in_the_order_of_the_squared_distances_to_the_borders():
     assert [scores[key] for key in family.probe_sequences(query)[0]] == pytest.approx(sorted(scores.values())[:40])
 
 
+@pytest.mark.parametrize("values_at_once", [16, 1 << 19])
+@pytest.mark.parametrize("ids", [np.arange(120), np.arange(120) % 25], ids=["unique ids", "shared ids"])
+def test_overlapping_buckets_give_the_best_ids_of_their_union(monkeypatch, values_at_once, ids):
+    monkeypatch.setattr(reranking, "_VALUES_AT_ONCE", values_at_once)
+    random = np.random.default_rng(2)
+    directions, kinds = random.standard_normal((30, 7)), random.integers(30, size=120)
+    cosines = directions @ directions.T / np.outer(*[np.linalg.norm(directions, axis=1)] * 2)
+    points = reranking.Points(pa.table({"vec_id": ids, "embedding": list(directions[kinds])}), 7)
+    ranking, offered = reranking.Ranking(points, points, 3), defaultdict(dict)
+    for size in random.integers(1, 120, size=20):
+        askers, rows = random.permutation(25)[:5], random.permutation(120)[:size]
+        ranking.offer(askers, rows)
+        for asker, row in product(askers, rows):
+            offered[asker][ids[row]] = max(cosines[kinds[asker], kinds[row]], offered[asker].get(ids[row], -1))
+    expected = [
+        (asker, vec_id, scores[vec_id])
+        for asker, scores in offered.items()
+        for vec_id in sorted(scores.keys() - {asker}, key=lambda vec_id: (-scores[vec_id], vec_id))[:3]
+    ]
+    assert_same_rows(rows_of(pa.table(ranking.result())), sorted(expected))
+
+
+def test_a_row_that_is_repeated_throughout_is_reduced_before_any_shuffle(spark):
+    rows = spark.range(30_000).selectExpr("least(id, 20) AS vec_id", "array(1F, float(least(id, 20))) AS embedding")
+    with measured(spark) as cost:
+        found = by_query(nearest_neighbours(rows, rows.where("vec_id = 20"), 3))
+    assert [vec_id for vec_id, _ in found[20]] == [19, 18, 17] and cost.shuffled < 1_000
+
+
 def test_recall_holds_beyond_the_tuning_sample_and_in_crowded_cells(spark):
     random = np.random.default_rng(0)
     centres = random.standard_normal((150, 24))
