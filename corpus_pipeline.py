@@ -8,6 +8,7 @@ treated as the operator of each stage describes.
 """
 
 import argparse
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from assaymart.llm import recipe
 from assaymart.llm.documents import read_table
 from assaymart.llm.simhash import drop_near_duplicates
 from assaymart.session import build_session
-from assaymart.sources.files import persist_table
+from assaymart.sources.files import Folder, persist_table
 from assaymart.sources.scratch import scratch_path, scratch_scope
 
 
@@ -56,20 +57,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply all stages to the ``documents`` of ``sf_dir`` and return the result of the last.
 
     Each result is written as Parquet into a new subfolder of ``output_dir`` and read again by the next stage. Without
     ``output_dir`` they go to the shared checkpoint folder and last as long as the application.
+
+    To ``resume`` a run that broke off, pass its ``output_dir`` and the same documents. Finished stages are then only
+    read. What an unfinished one left behind stays untouched, and it starts again in a numbered subfolder beside that.
     """
-    folder = output_dir or scratch_path(spark, "corpus")
+    folder = Folder(spark, output_dir or scratch_path(spark, "corpus"))
+    if not resume and any(folder.has(name) for name, _ in STAGES):
+        raise FileExistsError(f"{folder.path} holds results already; resume that run, or choose another folder")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            docs = persist_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        place = _finished_or_unused(folder, name)
+        if folder.has(place):
+            docs = spark.read.parquet(f"{folder.path}/{place}")
+        else:
+            with scratch_scope(spark):
+                docs = persist_table(stage(spark, docs, sf_dir), f"{folder.path}/{place}")
     return docs
 
 
+def _finished_or_unused(folder: Folder, stage: str) -> str:
+    """The subfolder in which Spark has committed the result of a stage, or else the first that no attempt has used."""
+    attempts = chain([stage], (f"{stage}-{number}" for number in count(2)))
+    return next(name for name in attempts if folder.has(f"{name}/_SUCCESS") or not folder.has(name))
+
+
 def _set_aside_all_but(docs: DataFrame, *used: str) -> DataFrame:
     """The ``used`` columns, and the others under their numbers, so that no result of an operator replaces one."""
     return docs.toDF(*(name if name in used else f"column_{number}" for number, name in enumerate(docs.columns)))
@@ -88,5 +104,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Prepare a corpus for training a language model.")
     parser.add_argument("source", help="folder that holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that an earlier run has finished")
     arguments = parser.parse_args()
-    run(build_session(), arguments.source, arguments.output)
+    run(build_session(), arguments.source, arguments.output, arguments.resume)
