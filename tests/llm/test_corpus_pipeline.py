@@ -39,6 +39,25 @@ def test_each_stage_does_its_job_on_what_the_last_one_kept(spark, sample_dir, sa
     assert rows_of(encoded, "doc_id", "token_ids", "decoded_sha256") == expected
 
 
+def test_a_run_that_broke_off_resumes_at_the_unfinished_stage(spark, sample_dir, sample_texts, tmp_path, monkeypatch):
+    def run_stages(first: str, second: str, resume: bool):
+        stages = [
+            ("first", lambda _spark, docs, _folder: docs.selectExpr(f"{first} AS doc_id")),
+            ("second", lambda _spark, docs, _folder: docs.selectExpr(f"{second} AS doc_id")),
+        ]
+        monkeypatch.setattr("corpus_pipeline.STAGES", stages)
+        return run(spark, sample_dir, str(tmp_path), resume)
+
+    with pytest.raises(Exception, match="made-up failure"):
+        run_stages("doc_id + 1", "bigint(raise_error('made-up failure'))", resume=False)
+    with pytest.raises(FileExistsError):
+        run_stages("doc_id + 1", "2 * doc_id", resume=False)
+    expected = [(2 * (doc_id + 1),) for doc_id in sample_texts]
+    assert rows_of(run_stages("0", "2 * doc_id", resume=True)) == expected
+    assert rows_of(run_stages("0", "0", resume=True)) == expected
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["first", "second", "second-2"]
+
+
 def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, sample_dir):
     docs = with_clashing_columns(corpus(spark, [(*row, None, None, None) for row in odd_rows()], MORE_COLUMNS))
     docs = docs.withColumns(dict.fromkeys(["kept", "n_lines", "n_dropped"], F.lit("own")))
