@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaymart.mart.store import Mart
-from assaymart.mart.tables import MART_TABLES, PATIENT_ORDERS, PATIENTS, STORED_TABLES, Table
+from assaymart.mart.tables import MART_TABLES, PATIENT_ALIASES, PATIENT_ORDERS, PATIENTS, STORED_TABLES, Table
+from assaymart.operators.joins import TouchedKeys, join_on
 from assaymart.operators.merge import differences
+from assaymart.plans.consolidation import consolidate
 from assaymart.plans.refresh import backfill
 from assaymart.settings import FIRST_WATERMARK
 from assaymart.sources.files import persist_table
@@ -21,13 +23,15 @@ def rebuild(source: LabSource, live: Mart, run_time: datetime, since: datetime =
     """Repair a mart by loading it afresh, and return the report of the rows that had drifted.
 
     Incremental runs never retract a row and miss edits outside their window. The rebuild is made in an empty mart
-    beside the live tables, and readers are switched to it by one commit when it and the report are complete. It
-    knows no merged patients, so a consolidation has to be repeated afterwards.
+    beside the live tables, and readers are switched to it by one commit when it and the report are complete.
+    Merged patients stay merged, unless no order carries their master's identity any more.
     """
     subfolder = f"rebuilds/{run_time:%Y%m%dT%H%M%S}-{uuid4().hex}"
     with live.log.exclusive():
         rebuilt = Mart(live.spark, f"{live.location}/{subfolder}")
         backfill(source, rebuilt, since, run_time)
+        if not live.is_empty(PATIENT_ALIASES):
+            _repeat_merges(live, rebuilt, run_time)
         report = persist_table(drift_report(live, rebuilt), f"{rebuilt.location}/drift_report")
         live.log.adopt(rebuilt.log, subfolder, [table.target for table in STORED_TABLES])
     return report
@@ -59,6 +63,15 @@ def compact(mart: Mart, tables: Sequence[Table] = STORED_TABLES, fully: bool = F
                 mart.log.commit([mart.fold(table, loads[first:])], replacing=loads[first:])
 
 
+def _repeat_merges(live: Mart, rebuilt: Mart, run_time: datetime) -> None:
+    masters = rebuilt.read(PATIENTS).selectExpr("natural_key_hash AS master_hash")
+    aliases = join_on(live.read(PATIENT_ALIASES), masters, ["master_hash"], "left_semi")
+    consolidate(rebuilt, aliases, run_time)
+    # An alias that no order carries just now is no patient to be merged, but it must still catch the next such order.
+    hashes = TouchedKeys(aliases, "natural_key_hash", listed=0)
+    rebuilt.log.commit([rebuilt.merge(PATIENT_ALIASES, aliases, run_time, hashes)])
+
+
 def _row_drift(kept: Mart, expected: Mart, table: Table) -> DataFrame:
     return differences(kept.read(table), expected.read(table), table.key, list(table.columns))
 

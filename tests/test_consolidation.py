@@ -11,6 +11,7 @@ from assaymart.mart import patients
 from assaymart.mart.store import Mart
 from assaymart.mart.tables import CASES, HISTORIES, MEASUREMENTS, ORDER_MAP, PATIENTS
 from assaymart.plans.consolidation import consolidate
+from assaymart.plans.maintenance import rebuild
 from assaymart.plans.refresh import refresh
 from assaymart.sources.schemas import ORDERS
 from tests.support.labs import day
@@ -84,6 +85,22 @@ def test_later_refreshes_send_a_merged_identity_to_its_latest_master(spark, lab,
     assert rows_of(mart.read(ORDER_MAP), "patient_pseudo_id") == [("j",)] * 4
 
 
+def test_a_rebuild_keeps_the_merges_whose_master_still_has_an_order(spark, lab, mart):
+    for order_id, name in enumerate(["hanna", "anna", "ana", "ivan", "iwan"]):
+        lab.case(order_id, day(1 + order_id), 100 * (order_id + 1), firstname=name)
+    refresh(lab.source(spark), mart, day(6))
+    merge(mart, 7, ("anna", "hanna"), ("ana", "hanna"), ("iwan", "ivan"))
+    for order_id in (2, 3):
+        lab.edit(ORDERS, order_id, deleted=True)
+
+    drift = rebuild(lab.source(spark), mart, day(8)).where(F.col("mart_table") == CASES.name)
+    assert by_key(drift, "row_key", "drift") == {"2": "extra", "3": "extra", "4": "different"}
+    assert by_key(mart.read(HISTORIES), "case_id", "delta_check.HGB_delta_pct") == {0: None, 1: 100, 4: None}
+    lab.order(5, day(9), firstname="ana")
+    refresh(lab.source(spark), mart, day(9), DIMENSION)
+    assert order_sets(mart) == {hash_of("hanna"): [0, 1, 5], hash_of("iwan"): [4]}
+
+
 def test_an_assignment_without_one_surviving_master_for_each_member_is_refused(spark, lab, mart):
     for order_id, name in enumerate("abc"):
         lab.order(order_id, day(1), firstname=name)
