@@ -29,22 +29,24 @@ def latest_runs(named: DataFrame) -> DataFrame:
     return first_per_key(named, ["orderline_id", "parametr_name"], [F.desc("measurecontext_id")])
 
 
-def build_panels(measurements: DataFrame) -> DataFrame:
-    """One row per line of stored measurements, with its header and its panel ``indices_json``.
+def build_panels(named: DataFrame) -> DataFrame:
+    """The panel ``indices_json`` of each ``orderline_id``."""
+    panel = collect_panel(F.col("parametr_name"), result_record())
+    return regroup(latest_runs(named), "orderline_id").agg(panel.alias("indices_json"))
 
-    If the measurements disagree on the header, the most recently updated one supplies it.
+
+def build_cases(measurements: DataFrame, patients: DataFrame) -> DataFrame:
+    """One case per line of stored measurements. If they disagree on the header, the last updated one supplies it.
+
+    Only the narrow headers meet the patients, whose key may be hot. The wide panels stay partitioned by line.
     """
     named = named_parameters(measurements)
-    panels = regroup(latest_runs(named), "orderline_id").agg(
-        collect_panel(F.col("parametr_name"), result_record()).alias("indices_json")
-    )
     variants = named.groupBy("orderline_id", *_HEADER, UPDATED_AT).agg(
         F.max("measurecontext_id").alias("measurecontext_id")
     )
     headers = first_per_key(variants, ["orderline_id"], [F.desc(UPDATED_AT), F.desc("measurecontext_id")])
-    return panels.join(headers.hint("merge"), "orderline_id").selectExpr(
-        "orderline_id AS case_id", "orderline_id", *_HEADER, "indices_json"
-    )
+    cases = build_panels(named).join(attach_demographics(headers, patients).hint("merge"), "orderline_id")
+    return cases.withColumn("case_id", F.col("orderline_id")).select(*CASES.columns)
 
 
 def attach_demographics(rows: DataFrame, patients: DataFrame) -> DataFrame:
@@ -103,4 +105,4 @@ def load_cases(mart: Mart, window: LoadWindow) -> list[Load]:
         touched = TouchedKeys(materialize_batch(touched_lines(mart, window)), "orderline_id")
         measurements = materialize_batch(mart.read_touched(MEASUREMENTS, touched, "orderline_id"))
         patients = patients_of(mart, measurements)
-    return [mart.merge(CASES, attach_demographics(build_panels(measurements), patients), window.end, touched)]
+    return [mart.merge(CASES, build_cases(measurements, patients), window.end, touched)]

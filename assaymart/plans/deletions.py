@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from assaymart.mart.cases import attach_demographics, build_panels, patients_of
+from assaymart.mart.cases import build_cases, patients_of
 from assaymart.mart.history import renew_timelines
 from assaymart.mart.log import Load
 from assaymart.mart.store import Mart
@@ -56,8 +56,8 @@ def withdrawn_rows(source: LabSource, mart: Mart) -> DataFrame:
 
 def _case_changes(mart: Mart, lines: TouchedKeys) -> DataFrame:
     """What makes the cases of some lines follow from their measurements again."""
-    panels = materialize(build_panels(mart.read_touched(MEASUREMENTS, lines, "orderline_id")))
-    rebuilt = attach_demographics(panels, patients_of(mart, panels)).select(*CASES.columns)
+    measurements = mart.read_touched(MEASUREMENTS, lines, "orderline_id")
+    rebuilt = materialize(build_cases(measurements, patients_of(mart, measurements)))
     stored = mart.read_touched(CASES, lines, "case_id")
-    emptied = stored.select("case_id").join(panels, "case_id", "left_anti")
+    emptied = stored.select("case_id").join(rebuilt, "case_id", "left_anti")
     return with_deletions(upsert_changed(stored, rebuilt, CASES.key, CASES.mutable), emptied)
