@@ -144,7 +144,7 @@ def _report(mart: Mart, options: argparse.Namespace) -> None:
 def _deliver(mart: Mart, options: argparse.Namespace) -> None:
     """Upsert the rows changed since the last delivery into the tables of a relational database."""
     for table in STORED_TABLES:
-        delivery.deliver(mart, table, _database(options.database), f"{options.schema}.{table.name}")
+        delivery.deliver(mart, table, _database(options.database), f"{options.schema}.{table.name}", options.prune)
 
 
 def _compact(mart: Mart, options: argparse.Namespace) -> None:
@@ -222,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
         "--assignment": dict(required=True, help="a Parquet table of natural_key_hash and master_hash"),
         "--database": dict(required=True, help="a JDBC URL"),
         "--schema": dict(default="mart", help="where the database keeps the tables; default: %(default)s"),
+        "--prune": dict(action="store_true", help="also delete the rows that the mart does not hold"),
         "--fully": dict(action="store_true", help="rewrite the whole tables"),
         "--with-audit": dict(action="store_true", help="also look for identities in the orders' audit trail"),
     }
@@ -238,7 +239,7 @@ def _parser() -> argparse.ArgumentParser:
         _export: ("--output",),
         _validate: ("--output",),
         _report: ("name", "--output"),
-        _deliver: ("--database", "--schema"),
+        _deliver: ("--database", "--schema", "--prune"),
         _compact: ("--fully",),
         _status: (),
         _unlock: (),

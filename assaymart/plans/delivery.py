@@ -1,24 +1,37 @@
 """Keeping copies of mart tables in a relational database, for consumers that query them there."""
 
-from assaymart.mart.log import utc_now
+from assaymart.mart.log import Mark, utc_now
 from assaymart.mart.store import Mart
 from assaymart.mart.tables import Table
 from assaymart.settings import FIRST_WATERMARK
 from assaymart.sources.database import Database
-from assaymart.sources.database_sink import upsert_rows
+from assaymart.sources.database_sink import keep_only, upsert_rows
 
+_DESTINATION_PREFIX = "delivery."
 
-def deliver(mart: Mart, table: Table, database: Database, name: str) -> None:
+
+def deliver(mart: Mart, table: Table, database: Database, name: str, prune: bool = False) -> None:
     """Upsert the rows changed since the last delivery into the database table ``name``.
 
     Each destination has a watermark of its own in the load log, which moves only after the database has committed.
-    A delivery that broke off is thus repeated by the next, without harm. The copy never loses a row; after a rebuild,
-    deletions or a consolidation, deliver to a new table.
+    A delivery that broke off is thus repeated by the next, without harm.
+
+    Only with ``prune`` does the copy lose the rows that the mart does not hold. That sends all keys of the table, so
+    ask for it just after a rebuild, deletions or a consolidation.
     """
-    destination = f"delivery.{name}"
+    destination = _DESTINATION_PREFIX + name
     with mart.log.exclusive():
         mart.log.seed([destination], utc_now())
         newest = max([FIRST_WATERMARK, *(load.run_time for load in mart.log.loads_of(table.target))])
         changed = mart.changed_since(table, mart.log.load_window(destination, newest), unseen_by=destination)
         upsert_rows(changed, database, name, table.key)
         mart.log.advance_watermark(destination, newest, [])
+        if prune:
+            keep_only(mart.read(table).select(*table.key), database, name)
+
+
+def restart_deliveries(mart: Mart) -> None:
+    """Make the next delivery to each destination send all rows again."""
+    destinations = [name for name in mart.log.marks if name.startswith(_DESTINATION_PREFIX)]
+    if destinations:
+        mart.log.commit(marks=dict.fromkeys(destinations, Mark(FIRST_WATERMARK, utc_now())))

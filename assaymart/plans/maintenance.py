@@ -13,6 +13,7 @@ from assaymart.mart.tables import MART_TABLES, PATIENT_ALIASES, PATIENT_ORDERS,
 from assaymart.operators.joins import TouchedKeys, join_on
 from assaymart.operators.merge import differences
 from assaymart.plans.consolidation import consolidate
+from assaymart.plans.delivery import restart_deliveries
 from assaymart.plans.refresh import backfill
 from assaymart.settings import FIRST_WATERMARK
 from assaymart.sources.files import persist_table
@@ -33,6 +34,7 @@ def rebuild(source: LabSource, live: Mart, run_time: datetime, since: datetime =
         if not live.is_empty(PATIENT_ALIASES):
             _repeat_merges(live, rebuilt, run_time)
         report = persist_table(drift_report(live, rebuilt), f"{rebuilt.location}/drift_report")
+        restart_deliveries(live)
         live.log.adopt(rebuilt.log, subfolder, [table.target for table in STORED_TABLES])
     return report
 

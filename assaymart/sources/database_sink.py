@@ -23,22 +23,40 @@ def upsert_rows(rows: DataFrame, database: Database, name: str, key: Sequence[st
     The executors fill a staging table in parallel, and one statement then applies it, so readers of the database see
     all of the rows or none. Nested columns are stored as JSON text.
     """
-    staging = f"{name}_{uuid4().hex[:12]}"
     types = {field.name: _column_type(field, database) for field in rows.schema}
-    staged = rows.select(*map(_portable, rows.schema))
-    # Spark can bind a missing text only to the database's own type for long texts.
-    staged_types = types | {c: _long_text(database) for c, kind in staged.dtypes if kind == "string" and c not in key}
-    options = {"numPartitions": str(database.connections), "batchsize": "10000", **database.properties}
     with _statement(rows.sparkSession, database) as statement:
         if not _table_exists(statement, name):
             statement.execute(f"CREATE TABLE {name} ({ddl(types)}, PRIMARY KEY ({', '.join(key)}))")
-        statement.execute(f"CREATE TABLE {staging} (arrival BIGINT GENERATED ALWAYS AS IDENTITY, {ddl(staged_types)})")
-        try:
-            staged.write.jdbc(database.url, staging, "append", options)
-            _drop_repeats(statement, staging, key)
+        with _staged(rows, database, statement, name, key) as staging:
             statement.execute(_merge(database, staging, name, types, key))
-        finally:
-            statement.execute(f"DROP TABLE {staging}")
+
+
+def keep_only(keys: DataFrame, database: Database, name: str) -> None:
+    """Delete, in one statement, the rows of the table ``name`` whose key is not among the ``keys``."""
+    same_key = " AND ".join(f"wanted.{column} = {name}.{column}" for column in keys.columns)
+    with (
+        _statement(keys.sparkSession, database) as statement,
+        _staged(keys, database, statement, name, keys.columns) as staging,
+    ):
+        statement.execute(f"DELETE FROM {name} WHERE NOT EXISTS (SELECT 1 FROM {staging} wanted WHERE {same_key})")
+
+
+@contextmanager
+def _staged(rows: DataFrame, database: Database, statement: JavaObject, name: str, key: Sequence[str]) -> Iterator[str]:
+    """A new table beside ``name`` that holds each of the rows once, until the block ends."""
+    staging = f"{name}_{uuid4().hex[:12]}"
+    staged = rows.select(*map(_portable, rows.schema))
+    types = {field.name: _column_type(field, database) for field in rows.schema}
+    # Spark can bind a missing text only to the database's own type for long texts.
+    types |= {c: _long_text(database) for c, kind in staged.dtypes if kind == "string" and c not in key}
+    options = {"numPartitions": str(database.connections), "batchsize": "10000", **database.properties}
+    statement.execute(f"CREATE TABLE {staging} (arrival BIGINT GENERATED ALWAYS AS IDENTITY, {ddl(types)})")
+    try:
+        staged.write.jdbc(database.url, staging, "append", options)
+        _drop_repeats(statement, staging, key)
+        yield staging
+    finally:
+        statement.execute(f"DROP TABLE {staging}")
 
 
 def _drop_repeats(statement: JavaObject, staging: str, key: Sequence[str]) -> None:
