@@ -16,6 +16,7 @@ class Outcome(IntEnum):
     MISSING = 4
 
 
+_NEAR_DAYS = 31
 _NAME_OUTCOMES = (Outcome.SAME, Outcome.CLOSE, Outcome.INITIAL, Outcome.DIFFERENT)
 # The compared fields, each with the outcomes that it can have when it is present.
 FIELDS = {
@@ -36,7 +37,7 @@ def compare(a: Column, b: Column) -> Column:
         _compare_names(a["first"], F.when(is_swapped, b["last"]).otherwise(b["first"])),
         _compare_names(a["last"], F.when(is_swapped, b["first"]).otherwise(b["last"])),
         _compare_names(a["middle"], b["middle"]),
-        _outcome(a["birth"], b["birth"], {Outcome.CLOSE: _is_near_date(a["birth"], b["birth"])}),
+        _outcome(a["birth"], b["birth"], {Outcome.CLOSE: is_near_date(a["birth"], b["birth"])}),
         _outcome(a["sex"], b["sex"], {}),
         _outcome(is_swapped, F.lit(False), {}),
     )
@@ -50,11 +51,19 @@ def _compare_names(a: Column, b: Column) -> Column:
     return _outcome(a, b, {Outcome.CLOSE: (shorter > 2) & (starts_alike | is_mistyped), Outcome.INITIAL: starts_alike})
 
 
-def _is_near_date(a: Column, b: Column) -> Column:
+def is_near_date(a: Column, b: Column) -> Column:
     """The dates lie within a month, or differ in only one of year, month and day, or have the last two exchanged."""
     parts_a, parts_b = F.split(a, "-"), F.split(b, "-")
     differing = F.size(F.array_remove(F.zip_with(parts_a, parts_b, lambda x, y: x == y), True))
-    return (F.abs(F.datediff(a, b)) <= 31) | (differing == 1) | (F.sort_array(parts_a) == F.sort_array(parts_b))
+    is_exchanged = F.sort_array(parts_a) == F.sort_array(parts_b)
+    return (F.abs(F.datediff(a, b)) <= _NEAR_DAYS) | (differing == 1) | is_exchanged
+
+
+def near_date_keys(date: Column) -> Column:
+    """An array of keys, of which any two dates that meet :func:`is_near_date` share at least one."""
+    parts, period = F.split(date, "-"), F.floor(F.unix_date(date.cast("date")) / _NEAR_DAYS)
+    but_one = F.transform(parts, lambda _, gap: F.xxhash64(gap, F.filter(parts, lambda _, i: i != gap)))
+    return F.concat(F.array(period, period + 1, F.xxhash64(F.sort_array(parts))), but_one)
 
 
 def _outcome(a: Column, b: Column, in_between: dict[Outcome, Column]) -> Column:

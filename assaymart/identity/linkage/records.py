@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from assaymart.functions.identity import clean_name, modal_value, pseudonymize
 from assaymart.functions.rules import order_identity
+from assaymart.identity.linkage.fourth_field import SharedViews
 from assaymart.mart.patients import is_identified
 from assaymart.operators.incremental import LoadWindow
 from assaymart.operators.joins import join_on
@@ -56,15 +57,18 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     * the three or four fields that one of them spells out are at most two edits apart in all; or
     * the only two fields that one of them spells out are equal.
 
-    Patients who agree in those fields, in sex and in their initials are not paired one by one. The best established
-    stands for all. If ``own`` has nothing else to tell them apart by, the orders of the rest are its ``rival_orders``.
+    A patient who shares three fields is paired whenever the fourth is close to that of ``own``. Other patients who
+    agree in the shared fields, in sex and in their initials all compare alike with ``own``: the best established
+    stands for them, and the orders of the rest are its ``rival_orders``. Patients who are equal in every field and in
+    sex are paired as one, the best established.
     ``lookalikes`` counts the further patients who share all that the two have in common.
 
     Links that only ever lead to a better standing cannot form a cycle.
     """
     views = _views(records)
-    swapped = records.withColumns({"first": F.col("last"), "last": F.col("first")})
-    asked = materialize(views.union(_views(swapped)).select("record_id", "view", "fields", "text", "is_whole"))
+    swapped = _views(records.withColumns({"first": F.col("last"), "last": F.col("first")}))
+    kept = ("record_id", "standing", "view", "fields", "text", "fourth", "kind", "is_whole", "is_partial", "is_patient")
+    asked = materialize(views.union(swapped.withColumn("is_patient", F.lit(False))).select(*kept))
     kinds = materialize(
         views.where("is_patient")
         .groupBy("view", "is_whole", "kind")
@@ -72,29 +76,35 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
         .select(
             "view",
             F.col("is_whole").alias("shows_all"),
-            F.col("best.record_id").alias("other_id"),
+            "best",
             F.expr("IF(is_whole, 0, orders + best.rarity) AS others"),
             F.sum("patients").over(Window.partitionBy("view")).alias("patients"),
         )
     )
     is_telling = F.col("is_whole") | (F.size("fields") > 2)
     matches = [
-        join_on(askers.select("record_id", "view", "is_whole"), answers, ["view"])
+        join_on(askers.select("standing", "view", "is_whole"), answers, ["view"]).selectExpr(
+            "standing", "best", "patients", "IF(is_whole, others, NULL) AS rivals"
+        )
         for askers, answers in (
-            (asked.where(is_telling), kinds),
+            (asked.where(is_telling & ~F.col("is_partial")), kinds),
             (asked.where(~is_telling), kinds.where("shows_all")),
             (_near_views(asked), kinds),
         )
     ]
-    pairs = reduce(DataFrame.union, matches).where("record_id != other_id")
-    pairs = pairs.groupBy(F.col("record_id").alias("own_id"), "other_id").agg(
-        F.expr("zeroifnull(min(others) FILTER (WHERE is_whole)) AS rival_orders"),
-        F.expr("greatest(min(patients) - 2, 0) AS lookalikes"),
+    shared = SharedViews.of(asked)
+    paired = materialize(
+        reduce(DataFrame.union, matches)
+        .union(shared.alike().selectExpr("standing", "best", "patients", "NULL"))
+        .where("best < standing")
+        .groupBy(F.col("standing.record_id").alias("own_id"), F.col("best.record_id").alias("other_id"))
+        .agg(F.zeroifnull(F.min("rivals")).alias("rival_orders"), F.min("patients").alias("patients"))
     )
+    pairs = paired.unionByName(shared.stand_ins(paired))
     for side in ("own", "other"):
         details = records.select(F.col("record_id").alias(f"{side}_id"), F.struct("*").alias(side))
         pairs = join_on(pairs, details, [f"{side}_id"])
-    return pairs.where("other.standing < own.standing").select("own", "other", "rival_orders", "lookalikes")
+    return pairs.selectExpr("own", "other", "rival_orders", "greatest(patients - 2, 0) AS lookalikes")
 
 
 def random_pairs(records: DataFrame, record_count: int) -> DataFrame:
@@ -122,13 +132,20 @@ def _folded(name: str) -> Column:
 
 
 def _views(records: DataFrame) -> DataFrame:
-    """A row for every two or more ``fields`` that a record has. The view ``is_whole`` if it spells out just those."""
+    """A row for every two or more ``fields`` that a record has. The view ``is_whole`` if it spells out just those.
+
+    A view of three fields leaves out a ``fourth``, and ``is_partial`` unless it contains the record's whole view.
+    """
     views = [
         f"named_struct('fields', array{fields}, 'text', concat({_SEPARATOR.join(fields)}))"
         for size in (2, 3, 4)
         for fields in combinations(IDENTITY_FIELDS, size)
     ]
     spelled_out = F.array_compact(F.array(*(F.when(F.length(field) > 1, field) for field in IDENTITY_FIELDS)))
+    contains_whole = (F.size(spelled_out) > 1) & (F.size(F.array_except(spelled_out, "fields")) == 0)
+    left_out = F.coalesce(*(F.when(~F.array_contains("fields", field), F.col(field)) for field in IDENTITY_FIELDS))
+    has_three = F.size("fields") == 3
+    initials = "left(first, 1), left(last, 1), left(middle, 1)"
     return (
         records.fillna("", ["middle"])
         .select("*", F.expr(f"inline(array({', '.join(views)}))"))
@@ -137,8 +154,11 @@ def _views(records: DataFrame) -> DataFrame:
             {
                 "view": F.xxhash64("fields", "text"),
                 "is_whole": F.col("fields") == spelled_out,
+                "is_partial": has_three & ~contains_whole,
+                "fourth": F.when(has_three & (left_out != ""), left_out),
                 "is_patient": F.isnotnull("pseudonym"),
-                "kind": F.expr("array(string(sex), left(first, 1), left(last, 1), left(middle, 1))"),
+                # A patient whose first and last name are equal is never compared crosswise.
+                "kind": F.expr(f"array(string(sex), {initials}, string(first <=> last))"),
             }
         )
     )

@@ -1,6 +1,7 @@
 """Duplicate patients and probabilistic linkage. All names are made up."""
 
 import random
+from collections import Counter
 from datetime import date, timedelta
 from itertools import combinations
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaymart.identity import queries
+from assaymart.identity.linkage.comparison import Outcome, compare
 from assaymart.identity.linkage.model import Linkage
 from assaymart.identity.linkage.records import candidate_pairs, record_id, typed_records
 from assaymart.mart.patients import identified_orders
@@ -166,6 +168,53 @@ def test_candidates_grow_in_proportion_where_a_crowd_shares_three_fields(spark):
     assert candidates(1_200) < 5 * candidates(300)
 
 
+def test_a_date_slip_of_three_edits_is_linked_beside_a_better_established_namesake(spark, lab):
+    for order_id, person in enumerate(add_strangers(lab, 900)[:100], 100):
+        lab.order(order_id, day(1), **person | {"birthdate": person["birthdate"] + timedelta(1)})
+    # Each of the three names is common, so that sharing them does not alone make two patients one person.
+    rng, common = random.Random(4), dict(firstname="Ivan", lastname="Petrov", middlename="Ilyich")
+    for number, (field, name) in enumerate(list(common.items()) * 40):
+        names = {other: random_name(rng) for other in common} | {field: name}
+        lab.order(1_000 + number, day(1), birthdate=date(1930, 1, 1) + timedelta(rng.randrange(30_000)), **names)
+    for order_id, born in enumerate([date(1960, 9, 16)] + [date(1960, 8, 27)] * 2 + [date(1985, 3, 4)] * 5):
+        lab.order(order_id, day(1), birthdate=born, **common)
+    linked = by_key(Linkage.fit(lab.source(spark), FIRST_LOAD).links(), "order_id", "patient_pseudo_id")
+    assert linked[0] == linked[1] != linked[3]
+
+
+def test_candidates_that_share_three_fields_weigh_as_much_as_all_their_pairs(spark, lab):
+    rng = random.Random(3)
+    dates = [date(1960, 1, 1) + timedelta(rng.randrange(1_500)) for _ in range(40)]
+    dates += [date(1960, 12, 20), date(1961, 1, 20), date(1961, 1, 21), date(2004, 12, 20)]
+    dates += [date(1970, 3, 12), date(1970, 12, 3)]
+    names = ["ко", "кот", "кит", "котов", "китав", "котовская", "катовская", "катавская", "котов" + "ъ" * 300, "крылов"]
+    people = [dict(birthdate=born) for born in dates]
+    for number, field in enumerate(("firstname", "lastname", "middlename")):
+        shared = {name: random_name(rng) for name in ("firstname", "lastname", "middlename")}
+        people += [{**shared, "birthdate": date(1930 + number, 5, 5), field: name} for name in names]
+    people += [dict(firstname="а", middlename=None, lastname=name) for name in names]
+    people += [dict(firstname="б", middlename="в", lastname="г", birthdate=born) for born in dates]
+    for number, person in enumerate(people):
+        for copy in range(rng.randint(1, 4)):
+            lab.order(10 * number + copy, day(1), sex=1 + (number % 5 == 0), **person)
+    orders = lab.source(spark).orders.withColumn("record_id", record_id())
+    records = materialize(typed_records(orders, FIRST_LOAD, F.lit("salt")))
+
+    own, other = (records.select(F.struct("*").alias(side)) for side in ("own", "other"))
+    equal_fields = " + ".join(f"int(own.{field} <=> other.{field})" for field in ("first", "last", "middle", "birth"))
+    all_pairs = own.crossJoin(other).where(f"other.standing < own.standing AND {equal_fields} >= 3")
+
+    def summary(pairs) -> tuple[set, Counter]:
+        alike, weighed = set(), Counter()
+        for pair in pairs.withColumn("outcomes", compare(F.col("own"), F.col("other"))).collect():
+            weighed[pair.own.record_id, *pair.outcomes] += pair.other.orders + pair.rival_orders
+            if Outcome.DIFFERENT not in pair.outcomes[:4]:
+                alike.add((pair.own.record_id, pair.other.record_id))
+        return alike, weighed
+
+    assert summary(candidate_pairs(records)) == summary(all_pairs.withColumn("rival_orders", F.lit(0)))
+
+
 def test_the_rate_of_changed_first_names_is_learned_although_they_bar_a_link(spark, lab):
     rng = random.Random(2)
     for order_id, person in enumerate(add_strangers(lab, 900)[:100]):
