@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -53,28 +54,27 @@ def nearest_neighbours(
     Unless a ``family`` is given, the numbers of hashes and probes are tuned to reach ``recall`` against brute force on
     up to ``TUNING_QUERIES`` queries, at the least cost as estimated on up to ``TUNING_ROWS`` vectors.
 
-    Rows take no part if their id or vector is null, if the vector is zero or has a null or non-finite component, or if
-    its length is not the most common one in the index. Rows that share an id count as one, with their best score.
+    Only vectors of equal length have a cosine, so each length is indexed, tuned and searched on its own. A given
+    ``family`` serves the length that it was drawn for.
+
+    Rows take no part if their id or vector is null, or if the vector is zero or has a null or non-finite component.
+    Rows that share an id count as one, with their best score.
     """
     spark = vectors.sparkSession
     candidates = materialize(_without_surplus_copies(_usable(vectors), k))
-    lengths = candidates.groupBy(F.size("embedding").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    if commonest is None:
+    queries = materialize(_usable(queries).distinct().repartition(shuffle_partitions(spark), "vec_id"))
+    length = F.size("embedding")
+    indexed, asked = (dict(rows.groupBy(length).count().collect()) for rows in (candidates, queries))
+
+    found = []
+    for dimensions in sorted(indexed.keys() & asked.keys()):
+        entries, askers = (rows.where(length == dimensions) for rows in (candidates, queries))
+        search = _Search(entries, indexed[dimensions], dimensions, k, max(tile_components // dimensions, 1))
+        is_given = family is not None and family.dimensions == dimensions
+        found.append(search.answer(askers, family if is_given else search.tune(askers, tables, recall)))
+    if not found:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    dimensions, rows = commonest
-
-    fits = F.size("embedding") == dimensions
-    queries = materialize(_usable(queries).where(fits).distinct().repartition(shuffle_partitions(spark), "vec_id"))
-    search = _Search(candidates.where(fits), rows, dimensions, k, max(tile_components // dimensions, 1))
-    found = materialize(search.run(queries, family or search.tune(queries, tables, recall)))
-
-    satisfied = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
-    starved = materialize(queries.join(satisfied, "vec_id", "left_anti"))
-    if starved.isEmpty():
-        return found
-    complete = found.join(satisfied.toDF("query_id"), "query_id", "left_semi")
-    return complete.union(search.run(starved, HashFamily.exhaustive(dimensions)))
+    return found[0] if len(found) == 1 else _best(reduce(DataFrame.union, found), k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -94,6 +94,12 @@ def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
     return without_repeats(needed, listing.columns, listing).select("vec_id", "embedding")
 
 
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    merged = scored.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    best = top_per_key(merged, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
 @dataclass(frozen=True)
 class _Search:
     vectors: DataFrame
@@ -102,6 +108,16 @@ class _Search:
     k: int
     tile_rows: int
 
+    def answer(self, queries: DataFrame, family: HashFamily) -> DataFrame:
+        """The best ``k`` of each query: from its probes, or from all vectors if those yield too few."""
+        found = materialize(self.run(queries, family))
+        satisfied = found.where(F.col("rank") == self.k).select(F.col("query_id").alias("vec_id"))
+        starved = materialize(queries.join(satisfied, "vec_id", "left_anti"))
+        if starved.isEmpty():
+            return found
+        complete = found.join(satisfied.toDF("query_id"), "query_id", "left_semi")
+        return complete.union(self.run(starved, HashFamily.exhaustive(self.dimensions)))
+
     def run(self, queries: DataFrame, family: HashFamily) -> DataFrame:
         """The best ``k`` in the buckets that each query probes."""
 
@@ -114,7 +130,7 @@ class _Search:
         # Both sides are read twice. Buckets are cheaper to compute again than to store, unlike probe sequences.
         visitors = materialize(self._with_visits(queries, family.probe_sequences, family.probes, cells))
         sent = (rows.selectExpr("vec_id", "embedding", "inline(visits)") for rows in (entries, visitors))
-        return self._best(compare_by_cell(*sent, "vec_id, embedding", rerank, SCHEMA, self.tile_rows))
+        return _best(compare_by_cell(*sent, "vec_id, embedding", rerank, SCHEMA, self.tile_rows), k)
 
     def tune(self, queries: DataFrame, tables: int, recall: float) -> HashFamily:
         """A family fitted to the true neighbours of a sample of the queries."""
@@ -142,12 +158,7 @@ class _Search:
                     yield ranking.result()
 
         dimensions, k, tile_rows = self.dimensions, self.k, self.tile_rows
-        return self._best(self.vectors.mapInArrow(scan_vectors, SCHEMA))
-
-    def _best(self, scored: DataFrame) -> DataFrame:
-        merged = scored.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        best = top_per_key(merged, ["query_id"], [F.desc("score"), "vec_id"], self.k, "rank")
-        return best.select("query_id", "rank", "vec_id", "score")
+        return _best(self.vectors.mapInArrow(scan_vectors, SCHEMA), k)
 
     def _with_visits(
         self, rows: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray], keys: int, cells: int

@@ -57,6 +57,11 @@ class HashFamily:
         """The number of tables."""
         return len(self.salts)
 
+    @property
+    def dimensions(self) -> int:
+        """The length of the vectors that it hashes."""
+        return self.directions.shape[2]
+
     def shortened(self, hashes: int, probes: int) -> HashFamily:
         """The family of the first hashes of each table."""
         first = {name: getattr(self, name)[:hashes] for name in ("directions", "shifts", "strides")}

@@ -98,6 +98,23 @@ def test_a_query_whose_probes_find_too_few_is_compared_with_all(spark):
     assert recall(by_query(found), brute_force.nearest(np.arange(40), vectors, range(40), 5)) == 1
 
 
+@pytest.mark.parametrize("family", [None, HashFamily.exhaustive(8)], ids=["tuned", "given for one length"])
+def test_every_query_is_answered_from_the_vectors_of_its_own_length(spark, family):
+    random, rows, expected = np.random.default_rng(3), [], {}
+    for dimensions, count in ((8, 60), (5, 30), (13, 3)):
+        ids, vectors = np.arange(count) + len(rows), random.standard_normal((count, dimensions)).astype(np.float32)
+        rows += zip(ids.tolist(), vectors.tolist())
+        expected |= brute_force.nearest(ids, vectors, ids.tolist(), 5)
+    rows = embeddings(spark, rows)
+    assert recall(by_query(nearest_neighbours(rows, rows, 5, family=family)), expected) >= 0.96
+
+
+def test_an_id_with_vectors_of_two_lengths_has_one_ranking(spark):
+    short = [(0, [1.0, 0.0]), (1, [3.0, 4.0]), (2, [0.0, 1.0])]
+    rows = embeddings(spark, [*short, (0, [1.0, 0.0, 0.0]), (2, [4.0, 3.0, 0.0]), (3, [0.0, 0.0, 1.0])])
+    assert_same_rows(rows_of(nearest_neighbours(rows, rows.where("vec_id = 0"), 2)), [(0, 1, 2, 0.8), (0, 2, 1, 0.6)])
+
+
 def test_odd_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [3e200, 4e200]), (2, [0.0, 1.0]), (2, [4e-200, 3e-200])]
