@@ -1,9 +1,9 @@
 """An exact self-join of texts that are at most two edits apart.
 
-Cut the shorter text of such a pair into segments. Two edits spoil at most two of them, so the text before, between
-and after those two also stands in the longer text: the first part at its start, the last at its end, and the middle
-at most one place off. Each text is therefore filed under one signature per choice of two segments, looks up the
-signatures that it could complete, and is compared only with what it finds.
+Cut one text of such a pair into segments. Two edits spoil at most two of them, so the text before, between and after
+those two also stands in the other text: the first part at its start, the last at its end, and the middle at most one
+place off. Each text is therefore filed under one signature per choice of two segments. A wanted text looks up the
+signatures that it could complete, and is compared only with those of its finds that have nearly the same bigrams.
 
 Many texts may share a signature, such as all who have the same first name. A crowded signature is never expanded into
 pairs. It becomes a block of its own, in which only the two free segments of its texts are left, less what they all
@@ -11,19 +11,25 @@ have in common at either end, and those are searched in the same way. Every pass
 remains of a true pair are still at most two edits apart, so none is lost however long the texts are.
 """
 
+from collections.abc import Sequence
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaymart.operators.joins import join_on
+from assaymart.operators.joins import broadcast_if_few, join_on
 from assaymart.sources.scratch import materialize
 
 MAX_EDITS = 2
-CROWD = 32
+# Pairs are sifted inside the join, so a signature must be this crowded before another pass costs less than they do.
+CROWD = 1024
+_PROBES_PER_CROWD = 32
 _SEGMENTS = 4
-# How much longer the longer text is, and how far its middle part can then have moved.
-_SHIFTS = ((0, -1), (0, 0), (0, 1), (1, 0), (1, 1), (2, 1))
+# An edit takes away two bigrams at most, and adds two.
+_MAX_BIGRAMS = 4 * MAX_EDITS
+# How much longer a text is than the filed one, and how far its middle part can then have moved.
+_SHIFTS = tuple((shift + rest, shift) for shift in (-1, 0, 1) for rest in (-1, 0, 1))
 
 
 def similar_texts(
@@ -46,44 +52,53 @@ def candidate_keys(
     rows: DataFrame, key: str, block: str, text: str, crowd: int = CROWD, wanted: str = "true"
 ) -> DataFrame:
     """The pairs that :func:`similar_texts` compares."""
-    pending = rows.select(key, block, text, F.expr(wanted), F.lit(True))
+    # If all texts are wanted, the longer one of each pair finds the other.
+    shifts = [(extra, shift) for extra, shift in _SHIFTS if extra >= 0 or wanted != "true"]
+    pending = rows.select(key, F.xxhash64(block), text, _bigrams(F.col(text)), F.expr(wanted), F.lit(True))
     found = []
     while True:
-        pending = pending.toDF("key", "block", "text", "is_wanted", "may_be_filed")
-        signatures = _shared_signatures(pending)
-        # Where only two characters are free, all who are filed under a signature are true pairs.
-        is_crowded = (F.col("filed") > crowd) & (F.col("free_length") > MAX_EDITS)
-        found.append(_candidates(signatures.where(~is_crowded)))
-        crowded = signatures.where(is_crowded)
-        if crowded.isEmpty():
-            return reduce(DataFrame.union, found).distinct()
-        members = _signatures(pending.join(crowded, "key", "left_semi"))
-        pending = _remains(join_on(members, crowded.select("signature").distinct(), ["signature"], "left_semi"))
-
-
-def _shared_signatures(texts: DataFrame) -> DataFrame:
-    """The signatures that can pair two texts, each with the number of texts ``filed`` under it."""
-    signatures = _signatures(texts).drop("free")
-    sizes = signatures.groupBy("signature").agg(
-        F.count_if("is_filed").alias("filed"),
-        (F.min("tag") < F.max("tag")).alias("is_shared"),
-        F.bool_or("is_wanted").alias("has_wanted"),
-    )
-    shared = sizes.where("has_wanted AND (filed > 1 OR filed = 1 AND is_shared)").select("signature", "filed")
-    # Spark's size estimate overlooks that every text has many signatures, and it might broadcast them.
-    return materialize(join_on(signatures.drop("tag"), shared.hint("merge"), ["signature"]))
+        pending = pending.toDF("key", "block", "text", "bigrams", "asks", "is_filed")
+        signatures = _filed_and_asked(pending, shifts)
+        crowded = materialize(_crowded_signatures(pending, shifts, crowd))
+        if not (count := crowded.count()):
+            return reduce(DataFrame.union, found, _candidates(signatures)).distinct()
+        crowded = broadcast_if_few(crowded, count)
+        found.append(_candidates(join_on(signatures, crowded, ["signature"], "left_anti")))
+        pending = _remains(join_on(signatures, crowded, ["signature"], "left_semi"))
+
+
+def _bigrams(text: Column) -> Column:
+    """64 bits, of which each two adjacent characters flip one. Similar texts differ in ``_MAX_BIGRAMS`` at most."""
+    letters = F.split(text, "")
+    places = F.zip_with(letters, F.slice(letters, 2, F.length(text)), lambda a, b: F.pmod(F.hash(a, b), F.lit(64)))
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    flipped = F.aggregate(places, none, lambda bits, place: bits.bitwiseXOR(F.call_function("shiftleft", one, place)))
+    return F.coalesce(flipped, none)
+
+
+def _crowded_signatures(texts: DataFrame, shifts: Sequence[tuple[int, int]], crowd: int) -> DataFrame:
+    """The signatures under which about a ``crowd`` of texts or more are filed, and that as many look up.
+
+    Their sizes are estimated from probes. A signature gives the same similar texts whether it is listed or not.
+    """
+    stride = max(crowd // _PROBES_PER_CROWD, 1)
+    probes = _filed_and_asked(texts.where(f"pmod(xxhash64(key), {stride}) = 0"), shifts)
+    size = F.expr(f"least(count_if(is_filed), count_if(NOT is_filed)) * {stride} AS size")
+    # Where only two characters are free, all who are filed under a signature are true pairs.
+    sizes = probes.where(F.col("free_length") > MAX_EDITS).groupBy("signature").agg(size)
+    return sizes.where(F.col("size") > crowd).select("signature")
 
 
 def _remains(members: DataFrame) -> DataFrame:
     """The free parts of the texts of crowded signatures, without the start and the end that all of one share."""
-    members = materialize(members.select("key", "signature", "free", "is_wanted", "is_filed").distinct())
+    members = materialize(members.select("key", "signature", "free", "bigrams", "is_filed").distinct())
     shortest = F.min(F.length("free"))
     head = F.least(_common_start(F.col("free")), shortest)
     tail = F.least(_common_start(F.reverse("free")), shortest - head)
     ends = members.groupBy("signature").agg(head.alias("head"), tail.alias("tail"))
     remain = F.expr("substr(free, head + 1, length(free) - head - tail) AS text")
-    trimmed = join_on(members, ends, ["signature"]).select("key", "signature", remain, "is_wanted", "is_filed")
-    return materialize(trimmed)
+    trimmed = join_on(members, ends, ["signature"])
+    return materialize(trimmed.select("key", "signature", remain, "bigrams", F.expr("NOT is_filed asks"), "is_filed"))
 
 
 def _common_start(text: Column) -> Column:
@@ -92,42 +107,50 @@ def _common_start(text: Column) -> Column:
     return F.array_position(F.array_append(alike, False), False).cast("int") - 1
 
 
-def _signatures(texts: DataFrame) -> DataFrame:
-    """One row per text and way in which it could be the longer of a pair. With no shift at all, it is filed too.
+def _filed_and_asked(texts: DataFrame, shifts: Sequence[tuple[int, int]]) -> DataFrame:
+    """The signatures under which a text ``is_filed``, and those that it looks up."""
+    filed = _signatures(texts.where("is_filed"), [(0, 0)]).withColumn("is_filed", F.lit(True))
+    return filed.union(_signatures(texts.where("asks"), shifts).withColumn("is_filed", F.lit(False)))
+
+
+def _signatures(texts: DataFrame, shifts: Sequence[tuple[int, int]]) -> DataFrame:
+    """One row per text and way in which it could match a filed text, given one of the ``shifts``.
 
     ``first`` and ``second`` are the spoilt segments. If they are adjacent there is no middle part to shift.
     """
-    laid_out = (
-        texts.withColumns({"length": F.length("text"), "tag": F.xxhash64("key")})
-        .selectExpr("*", f"explode(sequence(0, {_SEGMENTS - 2})) AS first")
-        .selectExpr("*", f"explode(sequence(first + 1, {_SEGMENTS - 1})) AS second")
-        .selectExpr("*", f"inline(array{_SHIFTS}) AS (extra, shift)")
-        .where("second > first + 1 OR shift = extra div 2")
+    layouts = tuple(
+        (first, second, extra, shift)
+        for first, second in combinations(range(_SEGMENTS), 2)
+        for extra, shift in shifts
+        if second > first + 1 or shift == extra // 2
+    )
+    laid_out = texts.withColumn("length", F.length("text")).selectExpr(
+        "*", f"inline(array{layouts}) AS (first, second, extra, shift)"
     )
-    shorter = F.col("length") - F.col("extra")
+    filed_length = F.col("length") - F.col("extra")
     first_start, first_end, second_start, second_end = (
-        F.floor(shorter * (F.col(segment) + end) / _SEGMENTS).cast("int")
+        F.floor(filed_length * (F.col(segment) + end) / _SEGMENTS).cast("int")
         for segment in ("first", "second")
         for end in (0, 1)
     )
     head = F.left("text", first_start)
     middle = F.substr("text", first_end + F.col("shift") + 1, second_start - first_end)
-    tail = F.right("text", shorter - second_end)
+    tail = F.right("text", filed_length - second_end)
     first_free = F.substr("text", first_start + 1, first_end + F.col("shift") - first_start)
     middle_end = second_start + F.col("shift")
     second_free = F.substr("text", middle_end + 1, second_end + F.col("extra") - middle_end)
-    return laid_out.where(shorter >= 0).select(
+    return laid_out.where(filed_length >= 0).select(
         "key",
-        "tag",
-        "is_wanted",
-        F.xxhash64("block", shorter, "first", "second", head, middle, tail).alias("signature"),
-        F.expr("may_be_filed AND shift = 0 AND extra = 0").alias("is_filed"),
+        "bigrams",
+        F.xxhash64("block", filed_length, "first", "second", head, middle, tail).alias("signature"),
         F.concat(first_free, second_free).alias("free"),
         (first_end - first_start + second_end - second_start).alias("free_length"),
     )
 
 
 def _candidates(signatures: DataFrame) -> DataFrame:
-    filed = signatures.where("is_filed").selectExpr("signature", "key AS other", "is_wanted AS other_is_wanted")
-    matches = join_on(signatures, filed, ["signature"]).where("key != other AND (is_wanted OR other_is_wanted)")
+    filed = signatures.where("is_filed").selectExpr("signature", "key AS other", "bigrams AS other_bigrams")
+    # Spark's size estimate overlooks that every text has many signatures, and it might broadcast them.
+    matches = join_on(signatures.where("NOT is_filed"), filed.hint("merge"), ["signature"])
+    matches = matches.where(f"bit_count(bigrams ^ other_bigrams) <= {_MAX_BIGRAMS} AND key != other")
     return matches.select(F.least("key", "other").alias("key_a"), F.greatest("key", "other").alias("key_b"))
