@@ -31,14 +31,14 @@ class SharedViews:
 
     @classmethod
     def of(cls, views: DataFrame) -> SharedViews:
-        """Pick them out of the stored views of all records."""
+        """Pick them out of the stored views in which records can meet."""
         views = views.where(F.size("fields") == 3)
         sizes = views.groupBy("view").agg(
             F.count("*").alias("records"),
             F.count_if("is_patient").alias("patients"),
             F.collect_set(F.length("fourth")).alias("lengths"),
         )
-        shared = join_on(views.drop("text"), sizes.where("records > 1 AND patients > 0"), ["view"])
+        shared = join_on(views, sizes.where("records > 1 AND patients > 0"), ["view"])
         shared = materialize(shared.withColumn("value", F.xxhash64("view", "fourth")))
         members = (
             shared.where("is_patient")

@@ -10,6 +10,7 @@ from assaymart.functions.identity import clean_name, modal_value, pseudonymize
 from assaymart.functions.rules import order_identity
 from assaymart.identity.linkage.fourth_field import SharedViews
 from assaymart.mart.patients import is_identified
+from assaymart.operators.grouping import regroup
 from assaymart.operators.incremental import LoadWindow
 from assaymart.operators.joins import join_on
 from assaymart.operators.similarity import similar_texts
@@ -65,12 +66,11 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
 
     Links that only ever lead to a better standing cannot form a cycle.
     """
-    views = _views(records)
-    swapped = _views(records.withColumns({"first": F.col("last"), "last": F.col("first")}))
-    kept = ("record_id", "standing", "view", "fields", "text", "fourth", "kind", "is_whole", "is_partial", "is_patient")
-    asked = materialize(views.union(swapped.withColumn("is_patient", F.lit(False))).select(*kept))
+    near = _near_views(records)
+    kept = ("record_id", "standing", "orders", "view", "fields", "fourth", "kind")
+    asked = materialize(_meeting_views(records, near).select(*kept, "is_whole", "is_partial", "is_patient"))
     kinds = materialize(
-        views.where("is_patient")
+        asked.where("is_patient")
         .groupBy("view", "is_whole", "kind")
         .agg(F.min("standing").alias("best"), F.sum("orders").alias("orders"), F.count("*").alias("patients"))
         .select(
@@ -81,7 +81,7 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
             F.sum("patients").over(Window.partitionBy("view")).alias("patients"),
         )
     )
-    is_telling = F.col("is_whole") | (F.size("fields") > 2)
+    is_telling = _is_telling()
     matches = [
         join_on(askers.select("standing", "view", "is_whole"), answers, ["view"]).selectExpr(
             "standing", "best", "patients", "IF(is_whole, others, NULL) AS rivals"
@@ -89,7 +89,7 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
         for askers, answers in (
             (asked.where(is_telling & ~F.col("is_partial")), kinds),
             (asked.where(~is_telling), kinds.where("shows_all")),
-            (_near_views(asked), kinds),
+            (join_on(asked, near, ["view"]).withColumn("view", F.col("near_view")), kinds),
         )
     ]
     shared = SharedViews.of(asked)
@@ -141,13 +141,15 @@ def _views(records: DataFrame) -> DataFrame:
         for size in (2, 3, 4)
         for fields in combinations(IDENTITY_FIELDS, size)
     ]
-    spelled_out = F.array_compact(F.array(*(F.when(F.length(field) > 1, field) for field in IDENTITY_FIELDS)))
+    in_full = F.array_compact(F.array(*(F.when(F.length(field) > 1, field) for field in IDENTITY_FIELDS)))
+    spelled_out = F.col("spelled_out")
     contains_whole = (F.size(spelled_out) > 1) & (F.size(F.array_except(spelled_out, "fields")) == 0)
     left_out = F.coalesce(*(F.when(~F.array_contains("fields", field), F.col(field)) for field in IDENTITY_FIELDS))
     has_three = F.size("fields") == 3
     initials = "left(first, 1), left(last, 1), left(middle, 1)"
     return (
         records.fillna("", ["middle"])
+        .withColumn("spelled_out", in_full)
         .select("*", F.expr(f"inline(array({', '.join(views)}))"))
         .dropna(subset="text")
         .withColumns(
@@ -164,9 +166,30 @@ def _views(records: DataFrame) -> DataFrame:
     )
 
 
-def _near_views(asked: DataFrame) -> DataFrame:
-    """Each view of three or four fields again, once with the ``view`` of every other that is within two edits."""
-    distinct = asked.where(F.size("fields") > 2).groupBy("view", "fields", "text").agg(F.max("is_whole").alias("whole"))
-    near = materialize(similar_texts(materialize(distinct), "view", "fields", "text", wanted="whole"))
-    both_ways = near.select("key_a", "key_b").union(near.select("key_b", "key_a")).toDF("view", "near_view")
-    return join_on(asked, both_ways, ["view"]).withColumn("view", F.col("near_view"))
+def _views_in_both_orders(records: DataFrame) -> DataFrame:
+    """The views of each record as typed, and with its first and last name swapped. Only the former show a patient."""
+    swapped = _views(records.withColumns({"first": F.col("last"), "last": F.col("first")}))
+    return _views(records).union(swapped.withColumn("is_patient", F.lit(False)))
+
+
+def _is_telling() -> Column:
+    return F.col("is_whole") | (F.size("fields") > 2)
+
+
+def _near_views(records: DataFrame) -> DataFrame:
+    """Each ``view`` of three or four fields beside every ``near_view`` within two edits, if either of them is whole."""
+    views = _views_in_both_orders(records).where(F.size("fields") > 2)
+    distinct = views.groupBy("view", F.xxhash64("fields").alias("block"), "text").agg(F.max("is_whole").alias("whole"))
+    near = materialize(similar_texts(materialize(distinct), "view", "block", "text", wanted="whole"))
+    return near.select("key_a", "key_b").union(near.select("key_b", "key_a")).toDF("view", "near_view")
+
+
+def _meeting_views(records: DataFrame, near: DataFrame) -> DataFrame:
+    """The views in which a record can meet another. Most views lead to no pair, which is found from hashes alone."""
+    records = records.withColumn("tag", F.xxhash64("record_id"))
+    views = _views_in_both_orders(records)
+    shared = views.groupBy("view").agg(((F.count("*") > 1) & F.bool_or(_is_telling())).alias("is_shared"))
+    meeting = shared.where("is_shared").select("view").union(near.select("view"))
+    held = join_on(views.select("view", "tag"), meeting.hint("merge"), ["view"], "left_semi")
+    lists = regroup(held, "tag").agg(F.collect_set("view").alias("meeting"))
+    return _views_in_both_orders(materialize(records.join(lists, "tag"))).where("array_contains(meeting, view)")

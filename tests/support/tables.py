@@ -90,7 +90,7 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """After the block: the ``jobs`` that it ran, and the rows that they ``read`` from files and ``shuffled``."""
+    """After the block: the ``jobs`` that it ran, and the rows that they have ``read``, ``shuffled`` and ``written``."""
     context, cost = spark.sparkContext._jsc.sc(), SimpleNamespace()
     scheduler = context.dagScheduler()
     first_job, first_stage = scheduler.nextJobId(), scheduler.nextStageId()
@@ -100,3 +100,5 @@ def measured(spark: SparkSession) -> Iterator[SimpleNamespace]:
     cost.jobs = scheduler.nextJobId() - first_job
     cost.read = sum(stage.inputRecords() for stage in stages)
     cost.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    cost.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
+    cost.written = sum(stage.outputRecords() for stage in stages)
