@@ -8,7 +8,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from assaymart.functions.numbers import PERCENT_TYPE, VALUE_TYPE, percent_change
 from assaymart.settings import DELTA_SUFFIX
@@ -92,6 +92,15 @@ def delta_check(current: Column, previous: Column) -> Column:
     return F.transform_keys(deltas, lambda name, _: F.concat(name, F.lit(DELTA_SUFFIX)))
 
 
+def fingerprint(fields: Iterable[StructField]) -> Column:
+    """A 64-bit hash of all that the columns hold, by which wide rows are compared without moving them. Never null.
+
+    The place of every null and the order of an array count; the order of a map's entries does not.
+    """
+    terms = (_hashed_terms(f"`{field.name}`", field.dataType) for field in fields)
+    return F.expr(f"xxhash64({', '.join(['0', *terms])})")
+
+
 def comparable(value: Column, data_type: DataType) -> Column:
     """``value`` with every map turned into its sorted entries, because Spark cannot compare maps."""
     if not holds_map(data_type):
@@ -113,3 +122,20 @@ def holds_map(data_type: DataType) -> bool:
     if isinstance(data_type, StructType):
         return any(holds_map(field.dataType) for field in data_type)
     return isinstance(data_type, MapType)
+
+
+def _hashed_terms(value: str, data_type: DataType, depth: int = 0) -> str:
+    """Spark's hashes pass over nulls and over the bounds of an array, so both are spelled out."""
+    key, item = f"_key{depth}", f"_item{depth}"
+    if isinstance(data_type, StructType):
+        content = ", ".join(_hashed_terms(f"{value}.`{field.name}`", field.dataType, depth) for field in data_type)
+    elif isinstance(data_type, ArrayType):
+        terms = _hashed_terms(item, data_type.elementType, depth + 1)
+        content = f"xxhash64(transform({value}, {item} -> xxhash64({terms})))"
+    elif isinstance(data_type, MapType):
+        terms = _hashed_terms(item, data_type.valueType, depth + 1)
+        entries = f"transform_values({value}, ({key}, {item}) -> xxhash64({key}, {terms}))"
+        content = f"xxhash64(sort_array(map_values({entries})))"
+    else:
+        content = f"CAST({value} AS {data_type.simpleString()})"
+    return f"isnull({value}), {content}"

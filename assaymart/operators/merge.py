@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from assaymart.functions.documents import comparable, holds_map
+from assaymart.functions.documents import fingerprint, holds_map
 from assaymart.functions.labels import first_that_applies
 from assaymart.operators.joins import join_on
 
@@ -54,9 +54,11 @@ def upsert_changed(
     Keys must be unique on both sides. Parts of a composite key may be null. Ask to ``broadcast`` the stored rows only
     if they are known to be few.
     """
-    old = _renamed(stored.select(*incoming.columns), key, "broadcast" if broadcast else "merge")
+    compared = [incoming.schema[name] for name in mutable]
+    prints = {field.name: fingerprint([field]) for field in compared if holds_map(field.dataType)}
+    old = _renamed(stored.select(*incoming.columns).withColumns(prints), key, "broadcast" if broadcast else "merge")
     paired = incoming.join(old, key[0], "left") if len(key) == 1 else join_on(incoming, old, key, "left")
-    replaces = is_changed([incoming.schema[name] for name in mutable])
+    replaces = is_changed(compared)
     if version:
         replaces &= F.struct(*version) > F.struct(*(F.col(_OLD + name).alias(name) for name in version))
     values = (
@@ -68,28 +70,33 @@ def upsert_changed(
 
 
 def differences(kept: DataFrame, expected: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
-    """The keys on which two tables disagree, with ``drift``: ``missing`` from ``kept``, ``extra`` or ``different``."""
-    paired = expected.withColumn("_is_expected", F.lit(True)).join(_renamed(kept, key), list(key), "full")
+    """The keys on which two tables disagree, with ``drift``: ``missing`` from ``kept``, ``extra`` or ``different``.
+
+    Of each row, only the key and a fingerprint are shuffled.
+    """
+    content = fingerprint(expected.schema[name] for name in compared if name not in key)
+    old = kept.select(*key, content.alias("_kept")).hint("merge")
+    paired = expected.select(*key, content.alias("_expected")).join(old, list(key), "full")
     drift = first_that_applies(
-        missing=F.isnull(_IS_STORED),
-        extra=F.isnull("_is_expected"),
-        different=is_changed([expected.schema[name] for name in compared if name not in key]),
+        missing=F.isnull("_kept"), extra=F.isnull("_expected"), different=F.expr("_kept != _expected")
     )
     return paired.select(*key, drift.alias("drift")).dropna(subset="drift")
 
 
 def is_changed(compared: Sequence[StructField]) -> Column:
-    """Whether a row differs from the stored one beside it in any field. Nulls are equal; map order does not count."""
+    """Whether a row differs in any field from the stored one beside it, which holds fingerprints for its documents.
+
+    Nulls are equal; map order does not count.
+    """
     plain = [f"{field.name} <=> {_OLD}{field.name}" for field in compared if not holds_map(field.dataType)]
     is_same = F.expr(" AND ".join(["true", *plain]))
     for field in compared:
         if holds_map(field.dataType):
-            new, old = (comparable(F.col(prefix + field.name), field.dataType) for prefix in ("", _OLD))
-            is_same &= new.eqNullSafe(old)
+            is_same &= fingerprint([field]).eqNullSafe(F.col(_OLD + field.name))
     return ~is_same
 
 
-def _renamed(stored: DataFrame, key: Sequence[str], strategy: str = "merge") -> DataFrame:
+def _renamed(stored: DataFrame, key: Sequence[str], strategy: str) -> DataFrame:
     columns = (name if name in key else f"{name} AS {_OLD}{name}" for name in stored.columns)
-    # Nested rows take far more memory than their files suggest, so Spark must not choose to broadcast them.
+    # Stored rows take far more memory than their files suggest, so Spark must not choose to broadcast them.
     return stored.selectExpr(*columns, f"true AS {_IS_STORED}").hint(strategy)
