@@ -101,20 +101,6 @@ def fingerprint(fields: Iterable[StructField]) -> Column:
     return F.expr(f"xxhash64({', '.join(['0', *terms])})")
 
 
-def comparable(value: Column, data_type: DataType) -> Column:
-    """``value`` with every map turned into its sorted entries, because Spark cannot compare maps."""
-    if not holds_map(data_type):
-        return value
-    if isinstance(data_type, ArrayType):
-        return F.transform(value, lambda item: comparable(item, data_type.elementType))
-    if isinstance(data_type, StructType):
-        fields = (comparable(value[field.name], field.dataType).alias(field.name) for field in data_type)
-        return F.when(value.isNotNull(), F.struct(*fields))
-    if holds_map(data_type.valueType):
-        value = F.transform_values(value, lambda _, item: comparable(item, data_type.valueType))
-    return F.sort_array(F.map_entries(value))
-
-
 def holds_map(data_type: DataType) -> bool:
     """Whether a type is a map or has one nested in it."""
     if isinstance(data_type, ArrayType):

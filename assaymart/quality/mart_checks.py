@@ -2,11 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaymart.functions.documents import comparable
-from assaymart.mart.history import with_history
+from assaymart.mart.history import beside_stored_history
 from assaymart.mart.store import Mart
 from assaymart.mart.tables import CASES, HISTORIES, MEASUREMENTS, ORDER_MAP, PATIENT_ORDERS, PATIENTS, UPDATED_AT
 from assaymart.operators.joins import join_on
@@ -71,18 +70,8 @@ def outdated_histories(mart: Mart) -> DataFrame:
     A refresh renews the successors of a changed case where it now stands. If it moved to another patient or to a
     later time, its former successors go on showing it. ``deltas_differ`` says that their delta check is wrong, too.
     """
-    expected = with_history(mart.read(CASES))
-    stored = mart.read(HISTORIES).selectExpr("case_id", "historical_results AS stored_history", "delta_check AS stored")
-
-    def differs(column: str, stored_column: str) -> Column:
-        one, other = (comparable(F.col(name), expected.schema[column].dataType) for name in (column, stored_column))
-        return ~one.eqNullSafe(other)
-
-    return (
-        expected.join(stored.hint("merge"), "case_id")
-        .where(differs("historical_results", "stored_history"))
-        .select("case_id", "patient_pseudo_id", "collected_at", differs("delta_check", "stored").alias("deltas_differ"))
-    )
+    histories = beside_stored_history(mart.read(CASES), mart.read(HISTORIES))
+    return histories.where("history_differs").select("case_id", "patient_pseudo_id", "collected_at", "deltas_differ")
 
 
 def unretracted_measurements(mart: Mart, rejected: DataFrame) -> DataFrame:
