@@ -8,7 +8,7 @@ from assaymart.functions.rules import age_at_collection
 from assaymart.mart.log import Load
 from assaymart.mart.store import Mart
 from assaymart.mart.tables import CASES, MEASUREMENTS, PATIENTS, UPDATED_AT
-from assaymart.operators.grouping import first_per_key, regroup
+from assaymart.operators.grouping import first_per_key, first_per_member
 from assaymart.operators.incremental import LoadWindow
 from assaymart.operators.joins import TouchedKeys, join_on
 from assaymart.sources.scratch import materialize_batch
@@ -29,10 +29,15 @@ def latest_runs(named: DataFrame) -> DataFrame:
     return first_per_key(named, ["orderline_id", "parametr_name"], [F.desc("measurecontext_id")])
 
 
+def latest_runs_by_line(named: DataFrame) -> DataFrame:
+    """:func:`latest_runs` of stored measurements, partitioned by line so that they are shuffled only once."""
+    return first_per_member(named, "orderline_id", "parametr_name", [F.desc("measurecontext_id")])
+
+
 def build_panels(named: DataFrame) -> DataFrame:
     """The panel ``indices_json`` of each ``orderline_id``."""
     panel = collect_panel(F.col("parametr_name"), result_record())
-    return regroup(latest_runs(named), "orderline_id").agg(panel.alias("indices_json"))
+    return latest_runs_by_line(named).groupBy("orderline_id").agg(panel.alias("indices_json"))
 
 
 def build_cases(measurements: DataFrame, patients: DataFrame) -> DataFrame:

@@ -1,10 +1,16 @@
 """Grouping rows by key: the leading rows of each group, and groups that are gathered into one row."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from assaymart.operators.frequencies import heavy_keys
+from assaymart.session import shuffle_partitions
+
+_TASK_ROWS = 500_000
+
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
     """The first ``n`` rows of each key in the given order, numbered from 1 in the column ``rank``.
@@ -20,6 +26,24 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def first_per_member(rows: DataFrame, group: str, member: str, order: Sequence[Column | str]) -> DataFrame:
+    """:func:`first_per_key` for an id ``group`` and a ``member``, in one shuffle that leaves each group in one task.
+
+    Gathering or joining the groups then takes no further shuffle. Those that would fill half a partition are found with
+    a sketch and reduced beforehand. ``rows`` are read more than once, so pass stored ones.
+    """
+    spark, keys = rows.sparkSession, [group, member]
+    partitions = shuffle_partitions(spark)
+    heaviest = heavy_keys(rows, F.col(group), share=1 / (2 * partitions)).collect()
+    tasks = math.ceil((heaviest[0].total_rows if heaviest else rows.count()) / _TASK_ROWS)
+    is_hot = F.isnull(group) | F.col(group).isin([found.key_value for found in heaviest])
+    rows = rows.where(~is_hot).union(first_per_key(rows.where(is_hot), keys, order))
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return first_per_key(rows.repartition(group), keys, order)
+    # Adaptive execution sizes a task by compressed bytes, which are a fraction of what the rows take in a sort.
+    return first_per_key(rows.repartition(max(tasks, partitions), group), keys, order)
+
+
 def regroup(reduced: DataFrame, *keys: str) -> GroupedData:
     """Group the output of a finer aggregation, which has already cut every group down to a few rows.
 
