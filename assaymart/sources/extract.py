@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from assaymart.functions.rules import is_ready_in, ready_time
 from assaymart.operators.incremental import LoadWindow
-from assaymart.operators.joins import join_on, rows_of_touched
+from assaymart.operators.joins import TouchedKeys, rows_of_touched, salted_join
 from assaymart.settings import OVERLAP
 from assaymart.sources.files import persist_table
 from assaymart.sources.lab import LabSource, Part, table_file
@@ -31,9 +31,13 @@ def extract_increment(
     older_orders = source.part(Part.ORDERS_OF_LINES, window).where(~is_new | is_new.isNull())
     owners = rows_of_touched(older_orders, lines.selectExpr("order_id AS id"), "id")
     line_ids = lines.selectExpr("id AS measureorderline_id")
+    touched = TouchedKeys(line_ids, "measureorderline_id")
+    measurements = touched.rows_near(source.part(Part.MEASUREMENTS_OF_LINES, window), "measureorderline_id")
+    if not touched.need_no_shuffle:
+        measurements = salted_join(measurements, line_ids.distinct(), "measureorderline_id", "id")
     others = {
         ORDERS: source.part(Part.NEW_ORDERS, window).where(is_new).unionByName(owners),
-        MEASUREMENTS: rows_of_touched(source.part(Part.MEASUREMENTS_OF_LINES, window), line_ids, "measureorderline_id"),
+        MEASUREMENTS: measurements,
     }
     return source.replacing({LINES: lines, **write_tables(lines.sparkSession, others, folder)})
 
@@ -47,7 +51,7 @@ def list_extract(extract: LabSource, window: LoadWindow) -> DataFrame:
         for table, rows in (
             (ORDERS, extract.orders.withColumn("load_time", F.col("creationtimestamp"))),
             (LINES, lines),
-            (MEASUREMENTS, join_on(extract.measurements, line_times, ["measureorderline_id"])),
+            (MEASUREMENTS, salted_join(extract.measurements, line_times, "measureorderline_id", "id")),
         )
     ]
     in_window = F.coalesce(window.contains(F.col("load_time")), F.lit(False))
