@@ -65,9 +65,12 @@ def read_published(mart: Mart, table: Table) -> DataFrame:
     return mart.spark.read.schema(ddl(yearly_table(table, None).columns)).parquet(*folders)
 
 
-def export_documents(cases: DataFrame, folder: str) -> None:
-    """Write cases that carry their history as UTF-8 JSON lines, losing no null, digit or microsecond."""
-    cases.select(*_DOCUMENT_COLUMNS).write.options(**JSON_OPTIONS).json(folder)
+def export_documents(cases: DataFrame, folder: str, compression: str | None = None) -> None:
+    """Write cases that carry their history as UTF-8 JSON lines, losing no null, digit or microsecond.
+
+    Every entry repeats its field names, so a ``compression`` such as ``gzip`` saves most of the space.
+    """
+    cases.select(*_DOCUMENT_COLUMNS).write.options(**JSON_OPTIONS).json(folder, compression=compression)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -254,7 +254,7 @@ def export_case_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         "case_id", "patient_pseudo_id", "collected_at", panel=RESULT_FIELDS
     )
     folder = scratch_path(spark, "documents")
-    publishing.export_documents(with_history(materialize(cases)), folder)
+    publishing.export_documents(with_history(materialize(cases)), folder, compression="gzip")
     return (
         publishing.read_documents(spark, folder)
         .withColumns(history_summary())
