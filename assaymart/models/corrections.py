@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from assaymart.models.learning import TRAIN, fit_logistic, probability, split_by_time
 from assaymart.operators.grouping import first_per_key
-from assaymart.operators.joins import join_on
+from assaymart.operators.joins import broadcast_if_few, join_on
 from assaymart.sources import schemas
 from assaymart.sources.lab import LabSource
 from assaymart.sources.scratch import materialize
@@ -24,16 +24,17 @@ def correction_risk(source: LabSource, cutoff: datetime) -> DataFrame:
     of a version are a few categories, so the regression runs on their counted combinations and not on the rows.
     """
     traits = _traits()
-    version = F.struct("numericvalue", "committed_at", *(trait.alias(name) for name, trait in traits.items()))
+    split = split_by_time(F.col("committed_at"), cutoff).alias("split")
+    version = F.struct("numericvalue", split, *(trait.alias(name) for name, trait in traits.items()))
     earliest = first_per_key(source.audit_trail(schemas.MEASUREMENTS), ["id"], ["committed_at"])
-    rows = (
-        source.measurements.join(materialize(earliest.select("id", version.alias("first"))), "id", "left")
-        .withColumn("first", F.coalesce("first", version))
+    rows = materialize(
+        source.measurements.select("id", version.alias("latest"))
+        .join(materialize(earliest.select("id", version.alias("first"))).hint("merge"), "id", "left")
+        .withColumn("first", F.coalesce("first", "latest"))
         .select(
             F.col("id").alias("measurecontext_id"),
-            (~F.col("first.numericvalue").eqNullSafe(F.col("numericvalue"))).alias("corrected"),
-            split_by_time(F.col("first.committed_at"), cutoff).alias("split"),
-            *(f"first.{name}" for name in traits),
+            (~F.col("first.numericvalue").eqNullSafe(F.col("latest.numericvalue"))).alias("corrected"),
+            *(f"first.{name}" for name in ("split", *traits)),
         )
     )
     is_training = F.col("split") == TRAIN
@@ -48,7 +49,7 @@ def correction_risk(source: LabSource, cutoff: datetime) -> DataFrame:
     intercept, coefficients = fit_logistic(encoder.transform(examples), penalty=3.0)
     effects = F.from_json(F.lit(json.dumps(dict(zip(encoder.vocabulary, coefficients)))), "map<string, double>")
     log_odds = F.aggregate("terms", F.lit(intercept), lambda sum_, term: sum_ + F.zeroifnull(effects[term]))
-    scores = kinds.select(*traits, probability(log_odds).alias("score"))
+    scores = broadcast_if_few(kinds.select(*traits, probability(log_odds).alias("score")), kinds.count())
     return join_on(rows, scores, list(traits), "left").select("measurecontext_id", "corrected", "split", "score")
 
 
