@@ -10,11 +10,10 @@ from assaymart.functions.documents import collect_panel, result_record
 from assaymart.functions.identity import pseudonymize
 from assaymart.functions.rules import is_ready_in, order_identity
 from assaymart.mart import measurements as fact
-from assaymart.mart.cases import attach_demographics, named_parameters, unfold_panels
+from assaymart.mart.cases import attach_demographics, latest_runs_by_line, named_parameters, unfold_panels
 from assaymart.mart.patients import is_identified, pseudonymized_orders, resolve_patients
 from assaymart.mart.store import Mart
 from assaymart.mart.tables import CASES, MEASUREMENTS
-from assaymart.operators.grouping import regroup
 from assaymart.operators.incremental import FIRST_LOAD, LoadWindow
 from assaymart.sources.lab import LabSource, Part
 
@@ -71,7 +70,7 @@ class SourceResults:
         if not panel:
             with_results = self._named().select("orderline_id").distinct()
             return self.headers(columns).join(with_results, "orderline_id").select(*columns)
-        panels = regroup(self._describe(self._latest(), panel), "orderline_id").agg(
+        panels = self._describe(self._latest(), panel).groupBy("orderline_id").agg(
             collect_panel(F.col("parametr_name"), result_record(panel)).alias("indices_json")
         )
         return panels.join(self.headers(columns), "orderline_id").select(*columns, "indices_json")
@@ -94,9 +93,7 @@ class SourceResults:
 
     def _latest(self) -> DataFrame:
         """The last measurement of each line and parameter. Reducing first makes a hot line small before any join."""
-        rows, keys = self._named(), ("orderline_id", "parametr_name")
-        winners = (F.expr(f"max_by({name}, measurecontext_id) {name}") for name in rows.columns if name not in keys)
-        return rows.groupBy(*keys).agg(*winners)
+        return latest_runs_by_line(self._named())
 
     def _describe(self, rows: DataFrame, columns: Collection[str]) -> DataFrame:
         if _needs(columns, "unit"):
