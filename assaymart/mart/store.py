@@ -189,7 +189,7 @@ class Mart:
         filters = {f"parquet.bloom.filter.enabled#{name}": True for name in table.looked_up_by}
         writer = stored.write.options(**filters).option("parquet.bloom.filter.adaptive.enabled", True)
         path = f"{self.location}/{load.folder}"
-        writer.parquet(path)
+        writer.parquet(path, compression="zstd")
         # Counted from the files. An Observation would save this pass, but its metrics can be lost on a busy cluster,
         # and in Spark 4.1 it leaves the session unable to run MLlib classifiers.
         counts = (f"count_if({ACTION} = '{action}') AS {action}" for action in (INSERTED, UPDATED, DELETED))
