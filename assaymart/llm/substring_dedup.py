@@ -65,7 +65,7 @@ class _Search:
     shard_words: int
 
     def spans(self, texts: DataFrame) -> DataFrame:
-        """A row of ``doc_id``, ``version``, ``start`` and ``end`` for each repeat."""
+        """A row of ``doc_id``, ``version``, ``start`` and ``end`` for each passage that holds a repeat."""
         copies = materialize(self._shared_passages(texts))
         passages = materialize(
             copies.groupBy(*_PASSAGE, "length", "is_crowded")
@@ -82,7 +82,9 @@ class _Search:
 
         holders = passages.select(*_PASSAGE, F.col("doc_id").alias("first_id"), "last_id")
         readers = join_on(copies, holders, _PASSAGE).selectExpr("*", "IF(doc_id = first_id, doc_id, last_id) AS reader")
-        repeats = join_on(readers, found.toDF("reader", "digest", "low", "high"), ["reader", "digest"])
+        # A passage is shorter than two windows, so all its matches overlap, and each copy needs only their union.
+        covered = found.groupBy(*DOCUMENT_KEY).agg(F.min("start"), F.max("end")).toDF("reader", "digest", "low", "high")
+        repeats = join_on(readers, covered, ["reader", "digest"])
         return repeats.selectExpr(*DOCUMENT_KEY, "start + low AS start", "start + high AS end")
 
     def _shared_passages(self, texts: DataFrame) -> DataFrame:

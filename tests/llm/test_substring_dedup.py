@@ -43,6 +43,14 @@ def test_many_shards_and_crowded_anchors_lose_no_match(spark, window, vocabulary
     assert outcome(result) == brute_force.substring_dedup(rows, window)
 
 
+def test_each_of_many_copies_gets_one_span_per_passage_and_not_one_per_window(spark):
+    docs = corpus(spark, [(i, prose(1, 300)) for i in range(40)])
+    spans = by_key(repeated_spans(docs, shard_words=3_000), "doc_id", "spans")
+    assert set(spans) == set(range(1, 40))
+    for found in spans.values():
+        assert {word for start, end in found for word in range(start, end)} == set(range(300)) and len(found) < 40
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*odd_rows(), (200, "ha " * 70), (201, "ha " * 49)]
     result = cleaned(with_clashing_columns(corpus(spark, rows)))
