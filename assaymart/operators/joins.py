@@ -53,6 +53,12 @@ def broadcast_if_few(keys: DataFrame, count: int, limit: int = BROADCAST_KEYS) -
     return F.broadcast(keys) if count <= limit else keys.hint("merge")
 
 
+def without_ids(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """An anti join on an id against a far larger table, whose ids are shuffled as words of up to 64."""
+    words = _bitmap_words(others, key).hint("merge")
+    return rows.join(words, _is_in_word(key), "left_anti")
+
+
 class TouchedKeys:
     """The keys that a batch touches, ready to pick their rows out of large tables without shuffling those whole.
 
@@ -99,8 +105,7 @@ class TouchedKeys:
         if not are_ids:
             return table
         if self._bitmap is not None:
-            is_set = F.expr(f"shiftright({key}, 6) = _word AND getbit(_bits, int({key} & 63)) = 1")
-            return table.join(F.broadcast(self._bitmap), is_set, "left_semi")
+            return table.join(F.broadcast(self._bitmap), _is_in_word(key), "left_semi")
         blocks = self._keys.select(self._block("_key", self._limit).alias("_block")).distinct()
         return table.join(F.broadcast(blocks), self._block(key, self._limit) == F.col("_block"), "left_semi")
 
@@ -124,8 +129,7 @@ class TouchedKeys:
         _, low, high = self._extent
         if not isinstance(low, int):
             return None
-        bits = F.expr("bit_or(shiftleft(1L, int(_key & 63))) AS _bits")
-        words = self._keys.groupBy(F.shiftright("_key", 6).alias("_word")).agg(bits)
+        words = _bitmap_words(self._keys, "_key")
         return words if (high >> 6) - (low >> 6) < self._limit or words.count() <= self._limit else None
 
     @cached_property
@@ -148,6 +152,15 @@ def rows_of_touched(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return TouchedKeys(batch, key).rows_of(table, key)
 
 
+def _bitmap_words(rows: DataFrame, key: str) -> DataFrame:
+    bits = F.expr(f"bit_or(shiftleft(1L, int({key} & 63))) AS _bits")
+    return rows.groupBy(F.shiftright(key, 6).alias("_word")).agg(bits)
+
+
+def _is_in_word(key: str) -> Column:
+    return F.expr(f"shiftright({key}, 6) = _word AND getbit(_bits, int({key} & 63)) = 1")
+
+
 def _constant(key: int | str) -> str:
     """An id or a text in SQL. A text is given by its bytes, which need no escaping."""
     return f"{key}L" if isinstance(key, int) else f"string(X'{key.encode().hex()}')"

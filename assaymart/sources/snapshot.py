@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from assaymart.functions.times import timestamp_literal
 from assaymart.operators.grouping import first_per_key
+from assaymart.operators.joins import without_ids
 
 
 def rows_as_of(current: DataFrame, audit: DataFrame, moment: datetime) -> DataFrame:
     """One row per id that existed at ``moment``, with ``from_audit`` telling where the version was found.
 
     An id shows its current row if that was committed by then, and otherwise its latest audit row that was. The
-    current rows are only filtered; of them, nothing but the ids takes part in a join.
+    current rows are only filtered; of them, nothing but a bitmap of the ids takes part in a join.
     """
     visible = F.col("committed_at") <= timestamp_literal(moment)
     settled = current.where(visible)
     earlier = first_per_key(audit.where(visible), ["id"], [F.desc("committed_at")])
-    since_edited = earlier.join(settled.select("id"), "id", "left_anti")
+    since_edited = without_ids(earlier, settled, "id")
     return settled.withColumn("from_audit", F.lit(False)).unionByName(
         since_edited.withColumn("from_audit", F.lit(True))
     )
