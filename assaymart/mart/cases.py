@@ -10,7 +10,7 @@ from assaymart.mart.store import Mart
 from assaymart.mart.tables import CASES, MEASUREMENTS, PATIENTS, UPDATED_AT
 from assaymart.operators.grouping import first_per_key, first_per_member
 from assaymart.operators.incremental import LoadWindow
-from assaymart.operators.joins import TouchedKeys, join_on
+from assaymart.operators.joins import TouchedKeys, join_on, rows_of_touched
 from assaymart.sources.scratch import materialize_batch
 
 _HEADER = ("order_id", "patient_pseudo_id", "collected_at", "assay_id", "assay_name", "assay_standardcode")
@@ -97,7 +97,7 @@ def touched_lines(mart: Mart, window: LoadWindow) -> DataFrame:
     """
     unseen = mart.changed_since(MEASUREMENTS, window, unseen_by=CASES.target)
     new_patients = mart.inserted_since(PATIENTS, window, unseen_by=CASES.target).select("patient_pseudo_id")
-    theirs = join_on(mart.changed_since(MEASUREMENTS, window), new_patients, ["patient_pseudo_id"], "left_semi")
+    theirs = rows_of_touched(mart.changed_since(MEASUREMENTS, window), new_patients, "patient_pseudo_id")
     return unseen.union(theirs).select("orderline_id").distinct()
 
 

@@ -57,11 +57,10 @@ def recomputation_scope(mart: Mart, window: LoadWindow, depth: int = HISTORY_DEP
     unseen = mart.changed_since(CASES, window, unseen_by=HISTORIES.target)
     involved = rows_of_touched(mart.versions(CASES), unseen, "case_id").select("patient_pseudo_id").distinct()
     first_changes = materialize_batch(
-        mart.changed_since(CASES, window)
+        rows_of_touched(mart.changed_since(CASES, window), materialize_batch(involved), "patient_pseudo_id")
         .where(on_timeline())
         .groupBy("patient_pseudo_id")
         .agg(F.min("collected_at").alias("first_change"))
-        .join(involved, "patient_pseudo_id")
     )
     cases = mart.read_around(CASES, TouchedKeys(first_changes, "patient_pseudo_id"), "patient_pseudo_id")
     is_affected = window.contains(F.col(UPDATED_AT)) | F.expr("collected_at > first_change")
