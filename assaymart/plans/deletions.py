@@ -15,7 +15,7 @@ from assaymart.operators.merge import upsert_changed, with_deletions
 from assaymart.session import concurrently
 from assaymart.sources import schemas
 from assaymart.sources.lab import LabSource
-from assaymart.sources.scratch import materialize, scratch_scope
+from assaymart.sources.scratch import materialize, materialize_batch, scratch_scope
 
 # The source rows on which a stored measurement rests, by the column that names them.
 _FOUNDATIONS = {"measurecontext_id": schemas.MEASUREMENTS, "orderline_id": schemas.LINES, "order_id": schemas.ORDERS}
@@ -57,7 +57,7 @@ def withdrawn_rows(source: LabSource, mart: Mart) -> DataFrame:
 def _case_changes(mart: Mart, lines: TouchedKeys) -> DataFrame:
     """What makes the cases of some lines follow from their measurements again."""
     measurements = mart.read_touched(MEASUREMENTS, lines, "orderline_id")
-    rebuilt = materialize(build_cases(measurements, patients_of(mart, measurements)))
+    rebuilt = materialize_batch(build_cases(measurements, patients_of(mart, measurements)))
     stored = mart.read_touched(CASES, lines, "case_id")
     emptied = stored.select("case_id").join(rebuilt, "case_id", "left_anti")
     return with_deletions(upsert_changed(stored, rebuilt, CASES.key, CASES.mutable), emptied)

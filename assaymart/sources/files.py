@@ -71,9 +71,9 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
 
-def persist_table(rows: DataFrame, path: str) -> DataFrame:
+def persist_table(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet to a folder that must not exist yet, and read them back."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -56,7 +56,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_batch(rows: DataFrame) -> DataFrame:
     """:func:`materialize` for the rows of an incremental step, which are often too few to be worth a shuffle."""
     path = scratch_path(rows.sparkSession, "batch")
-    return in_one_task_if_small(persist_table(rows, path), path)
+    return in_one_task_if_small(persist_table(rows, path, compression="zstd"), path)
 
 
 def _application_folder(spark: SparkSession) -> str:
