@@ -17,6 +17,9 @@ from assaymart.operators.series import Series
 from assaymart.settings import HISTORY_DEPTH
 from assaymart.sources.scratch import materialize_batch
 
+# A typical panel takes about as much memory as this many flat rows.
+_PANEL_WEIGHT = 2
+
 
 @built_once
 def on_timeline() -> Column:
@@ -24,9 +27,9 @@ def on_timeline() -> Column:
     return F.col("patient_pseudo_id").isNotNull() & F.col("collected_at").isNotNull()
 
 
-def timelines(rows: DataFrame, *within: str) -> Series:
+def timelines(rows: DataFrame, *within: str, weight: int = 0) -> Series:
     """Stored cases or results as one series per patient and any ``within`` columns, by time and then case."""
-    return Series.of(rows.where(on_timeline()), ["patient_pseudo_id", *within], ["collected_at", "case_id"])
+    return Series.of(rows.where(on_timeline()), ["patient_pseudo_id", *within], ["collected_at", "case_id"], weight)
 
 
 def with_history(cases: DataFrame, depth: int = HISTORY_DEPTH) -> DataFrame:
@@ -35,7 +38,7 @@ def with_history(cases: DataFrame, depth: int = HISTORY_DEPTH) -> DataFrame:
     The history holds the latest strictly earlier cases of any assay, newest first. The deltas compare the panel with
     the newest of them. Either is null rather than empty.
     """
-    series = timelines(cases.withColumnRenamed("indices_json", "indices"))
+    series = timelines(cases.withColumnRenamed("indices_json", "indices"), weight=_PANEL_WEIGHT * (1 + depth))
     placed = (
         top_n_before(series, "historical_results", ["collected_at", "indices"], depth)
         .withColumnRenamed("indices", "indices_json")

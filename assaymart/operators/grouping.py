@@ -3,12 +3,13 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assaymart.operators.frequencies import heavy_keys
 from assaymart.session import shuffle_partitions
 
+TASK_ROWS_SETTING = "spark.assaymart.shuffle.taskRows"
 _TASK_ROWS = 500_000
 
 
@@ -32,16 +33,26 @@ def first_per_member(rows: DataFrame, group: str, member: str, order: Sequence[C
     Gathering or joining the groups then takes no further shuffle. Those that would fill half a partition are found with
     a sketch and reduced beforehand. ``rows`` are read more than once, so pass stored ones.
     """
-    spark, keys = rows.sparkSession, [group, member]
-    partitions = shuffle_partitions(spark)
+    keys, partitions = [group, member], shuffle_partitions(rows.sparkSession)
     heaviest = heavy_keys(rows, F.col(group), share=1 / (2 * partitions)).collect()
-    tasks = math.ceil((heaviest[0].total_rows if heaviest else rows.count()) / _TASK_ROWS)
+    tasks = tasks_for(rows.sparkSession, heaviest[0].total_rows if heaviest else rows.count())
     is_hot = F.isnull(group) | F.col(group).isin([found.key_value for found in heaviest])
     rows = rows.where(~is_hot).union(first_per_key(rows.where(is_hot), keys, order))
+    return first_per_key(spread(rows, [group], tasks), keys, order)
+
+
+def tasks_for(spark: SparkSession, flat_rows: int) -> int:
+    """How many tasks it takes to sort or group this many rows of a few plain columns in memory."""
+    return math.ceil(flat_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(_TASK_ROWS))))
+
+
+def spread(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Shuffle ``rows`` by their keys into at least ``tasks`` partitions, or as Spark sees fit if it has more cores."""
+    spark = rows.sparkSession
     if tasks <= spark.sparkContext.defaultParallelism:
-        return first_per_key(rows.repartition(group), keys, order)
+        return rows.repartition(*keys)
     # Adaptive execution sizes a task by compressed bytes, which are a fraction of what the rows take in a sort.
-    return first_per_key(rows.repartition(max(tasks, partitions), group), keys, order)
+    return rows.repartition(max(tasks, shuffle_partitions(spark)), *keys)
 
 
 def regroup(reduced: DataFrame, *keys: str) -> GroupedData:

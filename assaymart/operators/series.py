@@ -15,7 +15,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from assaymart.operators.grouping import top_per_key
+from assaymart.operators.grouping import spread, tasks_for, top_per_key
 from assaymart.operators.joins import join_on
 from assaymart.session import shuffle_partitions
 
@@ -123,14 +123,20 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     has_cuts: bool
+    tasks: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-        """Find the long series in ``rows`` and cut them. The rows are read more than once, so pass stored ones."""
-        cuts, most_cuts = _find_cuts(rows, keys, order)
-        if cuts is None:
-            return cls(rows, tuple(keys), tuple(order), has_cuts=False)
-        return cls(_number_slices(rows, keys, order, cuts, most_cuts), tuple(keys), tuple(order), has_cuts=True)
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: int = 0) -> Series:
+        """Find the long series in ``rows`` and cut them. The rows are read more than once, so pass stored ones.
+
+        If :meth:`look_back` is to make wide rows, give as ``weight`` how many flat rows take the memory of one. It then
+        runs in as many tasks as keep those rows in memory.
+        """
+        count = rows.count()
+        tasks = tasks_for(rows.sparkSession, count * weight)
+        cuts, most_cuts = _find_cuts(rows, keys, order, count, tasks)
+        sliced = rows if cuts is None else _number_slices(rows, keys, order, cuts, most_cuts)
+        return cls(sliced, tuple(keys), tuple(order), has_cuts=cuts is not None, tasks=tasks)
 
     @classmethod
     def whole(cls, rows: DataFrame, order: Sequence[str]) -> Series:
@@ -180,10 +186,9 @@ class Series:
 
         With ``skip_ties``, rows that equal the current one in the first order column are passed over.
         """
-        if not self.has_cuts:
-            return _look_back(self.sliced, self.keys, self.order, name, columns, n, skip_ties)
-        looked = _look_back(self._with_borders(n), self._partition, self.order, name, columns, n, skip_ties)
-        return looked.where("_copy = 0").drop("_copy", *_HELPERS)
+        rows = self._with_borders(n) if self.has_cuts else self.sliced
+        looked = _look_back(rows, self._partition, self.order, name, columns, n, skip_ties, self.tasks)
+        return looked.where("_copy = 0").drop("_copy", *_HELPERS) if self.has_cuts else looked
 
     def _with_borders(self, n: int) -> DataFrame:
         """The rows, with a copy in each slice of the earlier rows that it can look back on.
@@ -226,13 +231,22 @@ class Series:
 
 
 def _look_back(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, columns: Sequence[str], n: int, strict: bool
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    columns: Sequence[str],
+    n: int,
+    strict: bool,
+    tasks: int = 0,
 ) -> DataFrame:
     # The columns travel only inside the item, or a wide one would be shuffled and sorted twice.
     packed = [column for column in columns if column not in (*keys, *order)]
     frame = Window.partitionBy(*keys).orderBy(*order)
     items = F.reverse(F.collect_list("_item").over(frame.rowsBetween(-n, -1)))
     looked = rows.withColumn("_item", F.struct(*columns)).drop(*packed)
+    if tasks > 1:
+        looked = spread(looked, keys, tasks)
     if strict:
         leads_tie = ~F.lag(order[0]).over(frame).eqNullSafe(F.col(order[0]))
         looked = looked.withColumn(name, F.when(leads_tie, items))
@@ -244,15 +258,16 @@ def _last_present(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame | None, int]:
+def _find_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, tasks: int
+) -> tuple[DataFrame | None, int]:
     """The sorted cut positions ``_cuts`` of each long series, and the most that one series has.
 
     As in range partitioning, the positions come from probing a fixed number of random rows per slice. The number of
-    slices follows the number of shuffle partitions and not the data, which bounds everything that is broadcast.
+    slices follows the number of shuffle partitions or of ``tasks``, which bounds everything that is broadcast.
     """
     spark = rows.sparkSession
-    count = rows.count()
-    half_a_partition = count // (2 * shuffle_partitions(spark))
+    half_a_partition = count // (2 * max(shuffle_partitions(spark), tasks))
     long_rows = max(half_a_partition, int(spark.conf.get(LONG_SERIES_SETTING, str(_LONG_SERIES_ROWS))))
     if count <= long_rows:
         return None, 0
