@@ -28,15 +28,16 @@ def inconsistencies(mart: Mart) -> DataFrame:
         .groupBy("orderline_id", "order_id", "patient_pseudo_id", "collected_at", "assay_name", "assay_standardcode")
         .agg(F.count("*").alias("measurements"))
     )
-    mapped = join_on(headers, order_map, ["order_id"], "left")
-    stale = mapped.where("NOT patient_pseudo_id <=> mapped_pseudo_id")
+    is_stale, is_unmapped = F.expr("NOT patient_pseudo_id <=> mapped_pseudo_id"), F.isnull("mapped_pseudo_id")
+    mapped = join_on(headers.select("order_id", "patient_pseudo_id", "measurements"), order_map, ["order_id"], "left")
+    offending = materialize(mapped.where(is_stale | is_unmapped))
     in_use = order_map.select(F.col("mapped_pseudo_id").alias("patient_pseudo_id")).distinct()
     orphans = patients.join(in_use, "patient_pseudo_id", "left_anti")
     violations = {
         "shared_pseudonym": patients.groupBy("patient_pseudo_id").count().where("count > 1"),
         "mixed_line": headers.groupBy("orderline_id").count().where("count > 1"),
-        "stale_patient": stale.groupBy("order_id").sum("measurements"),
-        "unmapped_order": mapped.where("mapped_pseudo_id IS NULL").groupBy("order_id").sum("measurements"),
+        "stale_patient": offending.where(is_stale).groupBy("order_id").sum("measurements"),
+        "unmapped_order": offending.where(is_unmapped).groupBy("order_id").sum("measurements"),
         "orphan_patient": orphans.select("natural_key_hash", "orders_matched_count"),
     }
     named = [
