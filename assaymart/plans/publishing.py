@@ -12,11 +12,15 @@ from assaymart.functions.documents import DELTAS_TYPE, HISTORY_TYPE, JSON_OPTION
 from assaymart.mart.log import Load, Mark
 from assaymart.mart.store import Mart
 from assaymart.mart.tables import CASES, HISTORIES, UPDATED_AT, Table
+from assaymart.operators.joins import TouchedKeys
 from assaymart.session import concurrently
 from assaymart.sources.schemas import ddl
 
 YEAR = "collection_year"
 _UNDATED = "undated"
+# A year with more than this many cases, and this share of the mart's, is worth a pass of its own over the tables.
+_LARGE_YEAR_CASES = 1_000
+_LARGE_YEAR_SHARE = 0.05
 
 _DOCUMENT_COLUMNS = {
     "case_id": "bigint",
@@ -41,7 +45,8 @@ def yearly_table(table: Table, year: int | None) -> Table:
 def publish_years(mart: Mart, run_time: datetime, years: Sequence[int | None] | None = None) -> None:
     """Publish cases and histories as one table per collection year, or publish only some ``years`` again.
 
-    The new tables replace the old ones in one commit, and other years are not touched.
+    The new tables replace the old ones in one commit, and other years are not touched. Each large year is picked out
+    of the stored files and written as it is read. Only the small years are shuffled, all of them together.
     """
     with mart.log.exclusive():
         cases = mart.read(CASES).withColumn(YEAR, F.year("collected_at"))
@@ -51,10 +56,14 @@ def publish_years(mart: Mart, run_time: datetime, years: Sequence[int | None] |
             editions = [_edition(year) for year in years]
             cases = cases.where(F.col("edition").isin(editions))
             outdated = [load for load in outdated if load.target.rpartition("_")[2] in editions]
-        histories = mart.read(HISTORIES).join(cases.select("case_id", YEAR, "edition").hint("merge"), "case_id")
-        written = concurrently(
-            mart.spark, lambda job: _write_years(mart, *job, run_time), [(CASES, cases), (HISTORIES, histories)]
-        )
+        sizes = dict(cases.groupBy(YEAR).count().collect())
+        least = max(_LARGE_YEAR_CASES, _LARGE_YEAR_SHARE * mart.log.stored_rows(CASES.target))
+        large = [year for year, size in sizes.items() if size > least]
+        jobs = [(*part, _edition(year)) for year in large for part in _large_year(mart, cases, year).items()]
+        if len(large) < len(sizes):
+            rest = cases.where(~F.col("edition").isin([_edition(year) for year in large]))
+            jobs += _small_years(mart, rest).items()
+        written = concurrently(mart.spark, lambda job: _write_years(mart, run_time, *job), jobs)
         loads = [load for of_table in written for load in of_table]
         mart.log.commit(loads, {load.target: Mark(run_time, run_time) for load in loads}, replacing=outdated)
 
@@ -78,11 +87,26 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(ddl(_DOCUMENT_COLUMNS)).options(**JSON_OPTIONS, mode="FAILFAST").json(folder)
 
 
-def _write_years(mart: Mart, table: Table, rows: DataFrame, run_time: datetime) -> list[Load]:
+def _large_year(mart: Mart, cases: DataFrame, year: int | None) -> dict[Table, DataFrame]:
+    cases = cases.where(F.col("edition") == _edition(year)).drop("edition")
+    histories = mart.read_touched(HISTORIES, TouchedKeys(cases, "case_id", listed=0), "case_id")
+    return {CASES: cases, HISTORIES: histories.withColumn(YEAR, F.lit(year).cast("int"))}
+
+
+def _small_years(mart: Mart, cases: DataFrame) -> dict[Table, DataFrame]:
+    histories = mart.read_touched(HISTORIES, TouchedKeys(cases, "case_id"), "case_id")
+    return {CASES: cases, HISTORIES: histories.join(cases.select("case_id", YEAR, "edition").hint("merge"), "case_id")}
+
+
+def _write_years(mart: Mart, run_time: datetime, table: Table, rows: DataFrame, only: str | None = None) -> list[Load]:
+    """Write rows that carry their ``edition``, or that all belong to the edition ``only``."""
     folder = f"published/{table.name}/{run_time:%Y%m%dT%H%M%S}-{uuid4().hex}"
     path = f"{mart.location}/{folder}"
-    # Ranges give a small year one file and spread a large one over many tasks.
-    rows.repartitionByRange("edition", "case_id").write.partitionBy("edition").parquet(path)
+    if only:
+        rows.write.parquet(f"{path}/edition={only}", compression="zstd")
+    else:
+        # Ranges give a tiny year one file and spread a larger one over many tasks.
+        rows.repartitionByRange("edition", "case_id").write.partitionBy("edition").parquet(path, compression="zstd")
     sizes = mart.spark.read.schema(f"{YEAR} int").parquet(path).groupBy(YEAR).count()
     whole = Load(table.target, folder, mart.log.last_number + 1, run_time, rewritten=True)
     return [
