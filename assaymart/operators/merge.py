@@ -60,7 +60,7 @@ def upsert_changed(
     paired = incoming.join(old, key[0], "left") if len(key) == 1 else join_on(incoming, old, key, "left")
     replaces = is_changed(compared)
     if version:
-        replaces &= F.struct(*version) > F.struct(*(F.col(_OLD + name).alias(name) for name in version))
+        replaces &= _is_newer(version)
     values = (
         name if name in (*key, *mutable) else f"IF({_IS_STORED}, {_OLD}{name}, {name}) AS {name}"
         for name in incoming.columns
@@ -69,6 +69,16 @@ def upsert_changed(
     return paired.where(F.isnull(_IS_STORED) | replaces).selectExpr(*values, action)
 
 
+def newer_versions(stored: DataFrame, incoming: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+    """The incoming rows that are new or have a higher ``version`` than their stored row, which they replace whole.
+
+    Only the key and the version of the stored rows are read, so ``incoming`` may still lack the table's other columns.
+    """
+    paired = incoming.join(_renamed(stored.select(key, *version), [key], "merge"), key, "left")
+    action = f"IF({_IS_STORED}, '{UPDATED}', '{INSERTED}') AS {ACTION}"
+    return paired.where(F.isnull(_IS_STORED) | _is_newer(version)).selectExpr(*incoming.columns, action)
+
+
 def differences(kept: DataFrame, expected: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """The keys on which two tables disagree, with ``drift``: ``missing`` from ``kept``, ``extra`` or ``different``.
 
@@ -96,6 +106,10 @@ def is_changed(compared: Sequence[StructField]) -> Column:
     return ~is_same
 
 
+def _is_newer(version: Sequence[str]) -> Column:
+    return F.struct(*version) > F.struct(*(F.col(_OLD + name).alias(name) for name in version))
+
+
 def _renamed(stored: DataFrame, key: Sequence[str], strategy: str) -> DataFrame:
     columns = (name if name in key else f"{name} AS {_OLD}{name}" for name in stored.columns)
     # Stored rows take far more memory than their files suggest, so Spark must not choose to broadcast them.

@@ -15,11 +15,11 @@ from assaymart.mart.store import Mart
 from assaymart.mart.tables import CASES, HISTORIES, MEASUREMENTS, ORDER_MAP, Table
 from assaymart.operators.grouping import first_per_key
 from assaymart.operators.incremental import LoadWindow
-from assaymart.operators.joins import TouchedKeys
-from assaymart.operators.merge import ACTION, INSERTED, UPDATED
+from assaymart.operators.joins import TouchedKeys, rows_of_touched
+from assaymart.operators.merge import ACTION, INSERTED, UPDATED, newer_versions
 from assaymart.sources import schemas
 from assaymart.sources.lab import LabSource
-from assaymart.sources.scratch import materialize
+from assaymart.sources.scratch import materialize, materialize_batch
 from assaymart.streaming.running import catch_up, into_mart, once_each
 
 _VERSION = ("version_at", "is_current")
@@ -73,14 +73,19 @@ def upsert_versions(versions: DataFrame, source: LabSource, mart: Mart, window:
     """Keep the latest loadable version of each measurement from a :func:`change_feed` that arrives in any order.
 
     On equal commit times the current row wins. A version that is not loadable, such as a deletion, retracts nothing.
+    The winners are chosen before they are widened, so no row of the fact is shuffled, be it new or stored.
     """
+    (key,) = VERSIONED_MEASUREMENTS.key
 
     def apply(batch: DataFrame, stamp: datetime) -> None:
         live = live_measurements(batch, "committed_at AS version_at", "is_current")
         headers = SourceResults(_around(source, batch), window).headers(MEASUREMENTS.columns)
-        loadable = denormalize(source, live, headers)
-        newest = first_per_key(loadable, MEASUREMENTS.key, [F.desc(name) for name in _VERSION])
-        mart.log.commit([mart.merge(VERSIONED_MEASUREMENTS, newest, stamp, TouchedKeys(batch, "id"), _VERSION)])
+        headers = materialize_batch(headers.select(*(name for name in headers.columns if name in MEASUREMENTS.columns)))
+        loadable = rows_of_touched(live, headers, "orderline_id")
+        newest = first_per_key(loadable, [key], [F.desc(name) for name in _VERSION])
+        stored = mart.read_around(VERSIONED_MEASUREMENTS, TouchedKeys(batch, "id"), key)
+        winners = materialize_batch(newer_versions(stored, newest, key, _VERSION))
+        mart.log.commit([mart.write(VERSIONED_MEASUREMENTS, denormalize(source, winners, headers), stamp)])
 
     return into_mart(versions, mart, apply)
 
