@@ -102,7 +102,9 @@ def assemble_panels(measurements: DataFrame, source: LabSource, mart: Mart, wind
         old = F.col("stored")
         merged = F.map_zip_with(old, "indices_json", lambda _, kept, new: F.greatest(kept, new))
         changes = (
-            arrived.cases("case_id", panel=_LIVE_FIELDS)
+            # The panels are partitioned by their line, and meet the stored ones under that id without another shuffle.
+            arrived.cases("orderline_id", panel=_LIVE_FIELDS)
+            .withColumnRenamed("orderline_id", "case_id")
             .join(stored.selectExpr("case_id", "indices_json AS stored").hint("merge"), "case_id", "left")
             .withColumn("indices_json", F.coalesce(merged, "indices_json"))
             .where(~F.map_entries(old).eqNullSafe(F.map_entries("indices_json")))
