@@ -11,6 +11,7 @@ from assaymart.functions.times import DAY, HOUR, elapsed, timestamp_literal
 from assaymart.mart.history import on_timeline, timelines
 from assaymart.mart.results import Results
 from assaymart.operators.asof import latest_before
+from assaymart.operators.grouping import spread, tasks_for
 from assaymart.operators.series import Reach, Series, nearest, next_row, previous_row
 from assaymart.operators.trailing import trailing_statistics
 from assaymart.settings import EXTRACT_TIME
@@ -54,9 +55,11 @@ def trends(results: Results) -> DataFrame:
     # last. Multiplied out, it saves the second shuffle that counting distinct dates would need.
     first, last = F.min(day), F.max(day)
     has_third_date = (first + last) * F.sum(day) > F.sum(day * day) + F.count("*") * first * last
+    known, series = known_results(results, "unit"), (*_COURSE, "unit")
+    # The results of a series lie in different tasks, so partial aggregates would only fill a hash table in each.
     return (
-        known_results(results, "unit")
-        .groupBy(*_COURSE, "unit")
+        spread(known, series, tasks_for(known.sparkSession, results.most_rows()))
+        .groupBy(*series)
         .agg(
             F.count("*").alias("results"),
             F.min("collected_at").alias("first_at"),

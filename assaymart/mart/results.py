@@ -30,6 +30,9 @@ class Results(Protocol):
     def cases(self, *columns: str, panel: Sequence[str] = ()) -> DataFrame:
         """One row per case. If record fields are named in ``panel``, ``indices_json`` holds at least those."""
 
+    def most_rows(self) -> int:
+        """A cheap upper bound on the number of rows at any grain."""
+
 
 class StoredResults:
     """The results in a stored mart."""
@@ -46,6 +49,9 @@ class StoredResults:
     def cases(self, *columns: str, panel: Sequence[str] = ()) -> DataFrame:
         return self._mart.read(CASES).select(*columns, *(["indices_json"] if panel else []))
 
+    def most_rows(self) -> int:
+        return self._mart.log.stored_rows(MEASUREMENTS.target)
+
 
 class SourceResults:
     """The results that a first load would store, computed on demand.
@@ -75,6 +81,9 @@ class SourceResults:
         )
         return panels.join(self.headers(columns), "orderline_id").select(*columns, "indices_json")
 
+    def most_rows(self) -> int:
+        return self._source.measurements.count()
+
     def headers(self, columns: Collection[str]) -> DataFrame:
         """One row per loadable line, with at least those of ``columns`` that belong to a line or its order."""
         source, window = self._source, self._window
