@@ -12,8 +12,9 @@ from assaymart.functions.rules import abnormal_flag, collection_time, is_ready_i
 from assaymart.mart.log import Load
 from assaymart.mart.store import Mart
 from assaymart.mart.tables import MEASUREMENTS, ORDER_MAP
+from assaymart.operators.grouping import GroupSizes, group_sizes
 from assaymart.operators.incremental import LoadWindow
-from assaymart.operators.joins import TouchedKeys, join_on, rows_of_touched, salted_join
+from assaymart.operators.joins import TouchedKeys, bucketed_join, join_on, rows_of_touched, salted_join
 from assaymart.sources import schemas
 from assaymart.sources.lab import LabSource, Part
 from assaymart.sources.scratch import materialize, materialize_batch
@@ -103,13 +104,16 @@ def attach_analyser(source: LabSource, measurements: DataFrame) -> DataFrame:
     return measurements.join(analysers, "analyser_id", "left")
 
 
-def attach_header(measurements: DataFrame, headers: DataFrame) -> DataFrame:
+def attach_header(measurements: DataFrame, headers: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
     """Join measurements to the header of their line, dropping those without one.
 
     A standing control line can own a large share of all measurements. A sort-merge join also leaves the rows ordered
-    by line, which later runs use to skip row groups.
+    by line, which later runs use to skip row groups. Pass the ``sizes`` of the lines if they are known already.
     """
-    return salted_join(measurements, headers.hint("merge"), "orderline_id", "measurecontext_id")
+    sizes = sizes or group_sizes(measurements, "orderline_id")
+    if sizes.buckets:
+        return bucketed_join(measurements, headers, "measurecontext_id", sizes)
+    return salted_join(measurements, headers.hint("merge"), "orderline_id", "measurecontext_id", sizes=sizes)
 
 
 def denormalize(source: LabSource, measurements: DataFrame, headers: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from assaymart.functions.times import timestamp_literal
 from assaymart.mart.log import Load, LoadLog
 from assaymart.mart.tables import UPDATED_AT, Table
 from assaymart.operators.incremental import LoadWindow
-from assaymart.operators.joins import TouchedKeys, broadcast_if_few
+from assaymart.operators.joins import TouchedKeys, without_superseded
 from assaymart.operators.merge import (
     ACTION,
     DELETED,
@@ -208,10 +208,9 @@ class Mart:
             rows = rows.where(F.col(ACTION) != DELETED)
         correcting = [load for load in loads[1:] if load.updated or load.deleted]
         if correcting:
-            newer = self._scan(table, correcting).where(F.col(ACTION) != INSERTED).select(*table.key, _LOAD_NUMBER)
-            newer = broadcast_if_few(newer, sum(load.updated + load.deleted for load in correcting))
-            same_key = [rows[name].eqNullSafe(newer[name]) for name in table.key]
-            rows = rows.join(newer, [*same_key, rows[_LOAD_NUMBER] < newer[_LOAD_NUMBER]], "left_anti")
+            newer = self._scan(table, correcting).where(F.col(ACTION) != INSERTED)
+            count = sum(load.updated + load.deleted for load in correcting)
+            rows = without_superseded(rows, newer, table.key, _LOAD_NUMBER, count)
         return rows.select(*table.columns, UPDATED_AT)
 
     def _scan(self, table: Table, loads: Sequence[Load]) -> DataFrame:

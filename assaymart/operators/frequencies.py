@@ -14,9 +14,18 @@ def heavy_keys(rows: DataFrame, key: Column, share: float) -> DataFrame:
     are all of them for a share of half a percent or more.
     """
     return (
-        rows.select(key.alias("key"))
-        .dropna()
-        .selectExpr(f"approx_top_k(key, {_MOST_KEYS}, {_COUNTERS}) AS top", "count(*) AS total_rows")
+        _sketch(rows, key)
         .selectExpr("inline(top) AS (key_value, estimated_rows)", "total_rows")
         .where(f"estimated_rows >= total_rows * {share}D")
     )
+
+
+def key_counts(rows: DataFrame, key: Column) -> tuple[int, dict]:
+    """The number of rows that have a key, and the estimated rows of the heaviest 200 keys, from one such pass."""
+    ((top, total_rows),) = _sketch(rows, key).collect()
+    return total_rows, dict(top)
+
+
+def _sketch(rows: DataFrame, key: Column) -> DataFrame:
+    keys = rows.select(key.alias("key")).dropna()
+    return keys.selectExpr(f"approx_top_k(key, {_MOST_KEYS}, {_COUNTERS}) AS top", "count(*) AS total_rows")

@@ -1,16 +1,42 @@
 """Grouping rows by key: the leading rows of each group, and groups that are gathered into one row."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from assaymart.operators.frequencies import heavy_keys
+from assaymart.operators.frequencies import key_counts
 from assaymart.session import shuffle_partitions
 
 TASK_ROWS_SETTING = "spark.assaymart.shuffle.taskRows"
 _TASK_ROWS = 500_000
+_FEWEST_BUCKETS = 4
+
+
+@dataclass(frozen=True)
+class GroupSizes:
+    """The ``total`` rows that have an id ``key``, and the estimated rows of its ``heaviest`` values.
+
+    ``buckets`` is into how many parts the id must be hashed for each to fit one task, or 0 if the rows are few.
+    """
+
+    key: str
+    total: int
+    heaviest: Mapping[int, int]
+    buckets: int
+
+    def hot(self, partitions: int) -> dict[int, int]:
+        """The ids that would fill half of one of so many partitions, with their rows."""
+        return {value: rows for value, rows in self.heaviest.items() if 2 * partitions * rows >= self.total}
+
+
+def group_sizes(rows: DataFrame, key: str) -> GroupSizes:
+    """Size up the groups of an id in one pass, with a sketch of fixed size."""
+    total, heaviest = key_counts(rows, F.col(key))
+    tasks, cores = tasks_for(rows.sparkSession, total), rows.sparkSession.sparkContext.defaultParallelism
+    return GroupSizes(key, total, heaviest, max(tasks, cores) if tasks >= _FEWEST_BUCKETS else 0)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
@@ -33,10 +59,9 @@ def first_per_member(rows: DataFrame, group: str, member: str, order: Sequence[C
     Gathering or joining the groups then takes no further shuffle. Those that would fill half a partition are found with
     a sketch and reduced beforehand. ``rows`` are read more than once, so pass stored ones.
     """
-    keys, partitions = [group, member], shuffle_partitions(rows.sparkSession)
-    heaviest = heavy_keys(rows, F.col(group), share=1 / (2 * partitions)).collect()
-    tasks = tasks_for(rows.sparkSession, heaviest[0].total_rows if heaviest else rows.count())
-    is_hot = F.isnull(group) | F.col(group).isin([found.key_value for found in heaviest])
+    keys, sizes = [group, member], group_sizes(rows, group)
+    tasks = tasks_for(rows.sparkSession, sizes.total)
+    is_hot = F.isnull(group) | F.col(group).isin(list(sizes.hot(shuffle_partitions(rows.sparkSession))))
     rows = rows.where(~is_hot).union(first_per_key(rows.where(is_hot), keys, order))
     return first_per_key(spread(rows, [group], tasks), keys, order)
 

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from assaymart.operators.frequencies import heavy_keys
+from assaymart.operators.grouping import GroupSizes, group_sizes
 from assaymart.session import shuffle_partitions
 
 BROADCAST_KEYS = 1_000_000
@@ -28,24 +28,42 @@ def join_on(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "in
     return many.join(one.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def salted_join(many: DataFrame, one: DataFrame, key: str, row_id: str, how: str = "inner") -> DataFrame:
+def join_within(rows: DataFrame, one: DataFrame, key: str, others: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on an id and on ``others``, which may be null, so that rows partitioned by the id stay where they are."""
+    # As an equality, the others would become part of the key by which both sides are shuffled.
+    agree = F.struct(*others).between(F.col("_others"), F.col("_others"))
+    one = one.withColumn("_others", F.struct(*others)).drop(*others).withColumnRenamed(key, "_other_id")
+    return rows.join(one, (F.col(key) == F.col("_other_id")) & agree, how).drop("_other_id", "_others")
+
+
+def salted_join(
+    many: DataFrame, one: DataFrame, key: str, row_id: str, how: str = "inner", sizes: GroupSizes | None = None
+) -> DataFrame:
     """An inner or left join on an id, with the rows of each hot id spread over many tasks by ``row_id``.
 
     Adaptive execution splits a task by the bytes it reads, which comes far too late when narrow rows are about to be
     widened and written. So the ids that would fill half a partition are found first, with a sketch of fixed size.
     A null id matches nothing: an inner join drops it before the shuffle, and a left join spreads it like a hot one.
     """
-    partitions = shuffle_partitions(many.sparkSession)
-    hot = heavy_keys(many, F.col(key), share=1 / (2 * partitions)).collect()
+    partitions, sizes = shuffle_partitions(many.sparkSession), sizes or group_sizes(many, key)
     many, one = many.dropna(subset=key) if how == "inner" else many, one.dropna(subset=key)
-    if not hot and how == "inner":
+    if not sizes.hot(partitions) and how == "inner":
         return join_on(many, one, [key])
-    most = _SALTS_PER_PARTITION * partitions
-    cases = (f"WHEN {key} = {value} THEN {math.ceil(most * rows / all_rows)}" for value, rows, all_rows in hot)
-    salts = f"CASE WHEN {key} IS NULL THEN {most} {' '.join(cases)} ELSE 1 END"
-    salted = many.withColumn("_salt", F.expr(f"pmod(hash({row_id}), {salts})"))
-    copied = one.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
-    return join_on(salted, copied, [key, "_salt"], how).drop("_salt")
+    return join_on(*_salted(many, one, row_id, sizes, partitions), [key, "_salt"], how).drop("_salt")
+
+
+def bucketed_join(many: DataFrame, one: DataFrame, row_id: str, sizes: GroupSizes) -> DataFrame:
+    """An inner :func:`salted_join` with one task per bucket of ``many``, so that its sort stays in memory at any size.
+
+    Apart from the rows of hot ids, each task gives the rows of its own bucket of the id, ordered by that id.
+    """
+    key = sizes.key
+    # The salt of an id that is not hot is 0, so its route is the id itself.
+    salted, copied = (
+        side.dropna(subset=key).withColumn("_route", F.expr(f"{key} ^ _salt")).repartition(sizes.buckets, "_route")
+        for side in _salted(many, one, row_id, sizes, sizes.buckets)
+    )
+    return join_within(salted.drop(key), copied.hint("merge"), "_route", ["_salt"]).drop("_route", "_salt")
 
 
 def broadcast_if_few(keys: DataFrame, count: int, limit: int = BROADCAST_KEYS) -> DataFrame:
@@ -59,6 +77,26 @@ def without_ids(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return rows.join(words, _is_in_word(key), "left_anti")
 
 
+def without_superseded(
+    rows: DataFrame, newer: DataFrame, key: Sequence[str], version: str, count: int, limit: int = BROADCAST_KEYS
+) -> DataFrame:
+    """The rows whose key has no higher ``version`` among the ``count`` rows of ``newer``.
+
+    Ids that are too many to broadcast one by one go as a bitmap of up to ``limit`` words. Only if they are too
+    scattered for that, or the key is not an id, are ``rows`` shuffled.
+    """
+    newer = newer.select(*key, version).toDF(*(f"_newer_{name}" for name in key), "_version")
+    is_older = F.col(version) < F.col("_version")
+    if count > limit and rows.select(*key).dtypes == [(key[0], "bigint")]:
+        words = _bitmap_words(newer, f"_newer_{key[0]}", "_version")
+        if words.count() <= limit:
+            bit = f"getbit(_bits, int({key[0]} & 63))"
+            is_listed = F.expr(f"shiftright({key[0]}, 6) <=> _word AND (_word IS NULL OR {bit} = 1)")
+            return rows.join(F.broadcast(words), is_listed & is_older, "left_anti")
+    same_key = F.expr(" AND ".join(f"{name} <=> _newer_{name}" for name in key))
+    return rows.join(broadcast_if_few(newer, count, limit), same_key & is_older, "left_anti")
+
+
 class TouchedKeys:
     """The keys that a batch touches, ready to pick their rows out of large tables without shuffling those whole.
 
@@ -152,9 +190,20 @@ def rows_of_touched(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return TouchedKeys(batch, key).rows_of(table, key)
 
 
-def _bitmap_words(rows: DataFrame, key: str) -> DataFrame:
+def _salted(
+    many: DataFrame, one: DataFrame, row_id: str, sizes: GroupSizes, partitions: int
+) -> tuple[DataFrame, DataFrame]:
+    """``many`` with a ``_salt`` that spreads the rows of hot and null ids, and ``one`` with a copy for each salt."""
+    key, most, hot = sizes.key, _SALTS_PER_PARTITION * partitions, sizes.hot(partitions)
+    cases = (f"WHEN {key} = {value} THEN {math.ceil(most * rows / sizes.total)}" for value, rows in hot.items())
+    salts = f"CASE WHEN {key} IS NULL THEN {most} {' '.join(cases)} ELSE 1 END"
+    salted = many.withColumn("_salt", F.expr(f"pmod(hash({row_id}), {salts})"))
+    return salted, one.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
+
+
+def _bitmap_words(rows: DataFrame, key: str, *within: str) -> DataFrame:
     bits = F.expr(f"bit_or(shiftleft(1L, int({key} & 63))) AS _bits")
-    return rows.groupBy(F.shiftright(key, 6).alias("_word")).agg(bits)
+    return rows.groupBy(F.shiftright(key, 6).alias("_word"), *within).agg(bits)
 
 
 def _is_in_word(key: str) -> Column:
