@@ -4,9 +4,9 @@ A panel maps each parameter name to a result record. Its size is bounded by the
 measurements a line has.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
@@ -20,6 +20,12 @@ PANEL_TYPE = (
 )
 HISTORY_TYPE = f"array<struct<collected_at: timestamp_ntz, indices: {PANEL_TYPE}>>"
 DELTAS_TYPE = f"map<string, {PERCENT_TYPE}>"
+# Texts are packed as their bytes, of which JSON would otherwise replace any that are not valid UTF-8.
+_PACKED_FIELDS = {
+    "value": f"array<{VALUE_TYPE}>",
+    **dict.fromkeys(("flag", "name", "unit", "method", "analyzer"), "array<binary>"),
+    "ref_range": f"array<array<{VALUE_TYPE}>>",
+}
 
 # By default Spark leaves null fields out of JSON and cuts times to milliseconds.
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -92,6 +98,27 @@ def delta_check(current: Column, previous: Column) -> Column:
     return F.transform_keys(deltas, lambda name, _: F.concat(name, F.lit(DELTA_SUFFIX)))
 
 
+def with_panels_packed(rows: DataFrame, move: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``move`` makes of ``rows``, whose whole panels pass through its shuffles as text, field by field.
+
+    A nested row is mostly offsets and padding. The text takes about half as much, and gives back the same panel.
+    """
+    panels = [name for name, kind in rows.dtypes if kind == PANEL_TYPE.replace(" ", "")]
+    schema = ", ".join(f"{field} {kind}" for field, kind in _PACKED_FIELDS.items())
+
+    def packed(panel: str) -> Column:
+        arrays = {"name": F.map_keys(panel), **{field: F.map_values(panel)[field] for field in RESULT_FIELDS}}
+        return F.to_json(F.struct(*(arrays[field].cast(kind).alias(field) for field, kind in _PACKED_FIELDS.items())))
+
+    def restored(arrays: str) -> Column:
+        records = F.arrays_zip(*(f"{arrays}.{field}" for field in RESULT_FIELDS))
+        return F.map_from_arrays(f"{arrays}.name", records).cast(PANEL_TYPE)
+
+    moved = move(rows.withColumns({name: packed(name) for name in panels}))
+    parsed = moved.withColumns({name: F.from_json(name, schema, {"mode": "FAILFAST"}) for name in panels})
+    return parsed.withColumns({name: restored(name) for name in panels})
+
+
 def fingerprint(fields: Iterable[StructField]) -> Column:
     """A 64-bit hash of all that the columns hold, by which wide rows are compared without moving them. Never null.
 

@@ -7,8 +7,8 @@ from assaymart.functions.identity import natural_key_hash
 from assaymart.functions.rules import has_identity, order_identity
 from assaymart.mart.patients import resolve_patients
 from assaymart.operators.components import connected_components
-from assaymart.operators.joins import join_on
-from assaymart.operators.similarity import similar_texts
+from assaymart.operators.joins import join_on, rows_hashed_like
+from assaymart.operators.similarity import similar_texts_of_many_blocks
 from assaymart.sources.scratch import materialize
 
 _PATIENT = "natural_key_hash"
@@ -28,18 +28,19 @@ def elect_masters(orders: DataFrame) -> DataFrame:
     """For each patient of the pseudonymised orders, the member with most orders in their chain of duplicates."""
     patients = _patients(orders, "patient_pseudo_id")
     groups = connected_components(materialize(_similar_pairs(patients)), "key_a", "key_b").toDF(_PATIENT, "group")
-    members = patients.join(groups, _PATIENT, "left").withColumn("group", F.coalesce("group", _PATIENT))
+    members = rows_hashed_like(patients, _PATIENT, groups.select(_PATIENT)).join(groups, _PATIENT)
     masters = members.groupBy("group").agg(
         F.min(F.struct(-F.col("orders_matched_count"), _PATIENT, "patient_pseudo_id")).alias("master"),
         F.count("*").alias("group_patients"),
         F.sum("orders_matched_count").alias("group_orders"),
     )
-    return join_on(members, masters, ["group"]).select(
+    # Most patients have no duplicate, and are their own master without an election.
+    return patients.join(join_on(groups, masters, ["group"]), _PATIENT, "left").select(
         _PATIENT,
-        F.col(f"master.{_PATIENT}").alias("master_hash"),
-        F.col("master.patient_pseudo_id").alias("master_pseudo_id"),
-        "group_patients",
-        "group_orders",
+        F.coalesce(f"master.{_PATIENT}", _PATIENT).alias("master_hash"),
+        F.coalesce("master.patient_pseudo_id", "patient_pseudo_id").alias("master_pseudo_id"),
+        F.coalesce("group_patients", F.lit(1)).alias("group_patients"),
+        F.coalesce("group_orders", "orders_matched_count").alias("group_orders"),
     )
 
 
@@ -92,4 +93,4 @@ def _patients(orders: DataFrame, *attributes: str) -> DataFrame:
 def _similar_pairs(patients: DataFrame) -> DataFrame:
     # Keys of one birth date end alike, so the names alone decide the distance and make sharper signatures.
     names = F.left("identity_key", F.length("identity_key") - F.length(F.col("birthdate").cast("string")) - 1)
-    return similar_texts(patients.withColumn("names", names), _PATIENT, "birthdate", "names")
+    return similar_texts_of_many_blocks(patients.withColumn("names", names), _PATIENT, "birthdate", "names")

@@ -1,5 +1,7 @@
 """The case fact: one nested result panel per order line, with the patient's age and sex."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,23 +36,28 @@ def latest_runs_by_line(named: DataFrame) -> DataFrame:
     return first_per_member(named, "orderline_id", "parametr_name", [F.desc("measurecontext_id")])
 
 
-def build_panels(named: DataFrame) -> DataFrame:
-    """The panel ``indices_json`` of each ``orderline_id``."""
+def build_panels(named: DataFrame, bucketed: bool = False) -> DataFrame:
+    """The panel ``indices_json`` of each ``orderline_id``. Rows that are ``bucketed`` by it are not shuffled."""
     panel = collect_panel(F.col("parametr_name"), result_record())
-    return latest_runs_by_line(named).groupBy("orderline_id").agg(panel.alias("indices_json"))
+    latest = latest_runs(named) if bucketed else latest_runs_by_line(named)
+    return latest.groupBy("orderline_id").agg(panel.alias("indices_json"))
 
 
-def build_cases(measurements: DataFrame, patients: DataFrame) -> DataFrame:
+def build_cases(measurements: DataFrame, patients: DataFrame, bucketed: bool = False) -> DataFrame:
     """One case per line of stored measurements. If they disagree on the header, the last updated one supplies it.
 
-    Only the narrow headers meet the patients, whose key may be hot. The wide panels stay partitioned by line.
+    Only the narrow headers meet the patients, whose key may be hot. The wide panels stay partitioned by line. If the
+    measurements are ``bucketed`` by line, all that moves is what decides a case's age and sex.
     """
     named = named_parameters(measurements)
     variants = named.groupBy("orderline_id", *_HEADER, UPDATED_AT).agg(
         F.max("measurecontext_id").alias("measurecontext_id")
     )
     headers = first_per_key(variants, ["orderline_id"], [F.desc(UPDATED_AT), F.desc("measurecontext_id")])
-    cases = build_panels(named).join(attach_demographics(headers, patients).hint("merge"), "orderline_id")
+    described = attach_demographics(headers, patients)
+    if bucketed:
+        described = headers.join(described.select("orderline_id", "age_years", "sex").hint("merge"), "orderline_id")
+    cases = build_panels(named, bucketed).join(described.hint("shuffle_hash" if bucketed else "merge"), "orderline_id")
     return cases.withColumn("case_id", F.col("orderline_id")).select(*CASES.columns)
 
 
@@ -104,6 +111,9 @@ def touched_lines(mart: Mart, window: LoadWindow) -> DataFrame:
 def load_cases(mart: Mart, window: LoadWindow) -> list[Load]:
     """Rebuild the whole panel of every touched line."""
     if mart.is_all_changed(MEASUREMENTS, window, unseen_by=CASES.target):
+        # A later load could hold further measurements of a line in the buckets.
+        if (buckets := mart.buckets_of(MEASUREMENTS)) and len(mart.log.loads_of(MEASUREMENTS.target)) == 1:
+            return [_load_bucketed_cases(mart, buckets, window.end)]
         measurements, patients = mart.read(MEASUREMENTS), mart.read(PATIENTS)
         touched = TouchedKeys(measurements.select("orderline_id").distinct(), "orderline_id")
     else:
@@ -111,3 +121,11 @@ def load_cases(mart: Mart, window: LoadWindow) -> list[Load]:
         measurements = materialize_batch(mart.read_touched(MEASUREMENTS, touched, "orderline_id"))
         patients = patients_of(mart, measurements)
     return [mart.merge(CASES, build_cases(measurements, patients), window.end, touched)]
+
+
+def _load_bucketed_cases(mart: Mart, buckets: int, run_time: datetime) -> Load:
+    """Build and write the cases of each bucket of measurements in the task that reads it."""
+    usual, hot = mart.read_bucketed(MEASUREMENTS)
+    cases = build_cases(usual, mart.read(PATIENTS), bucketed=True).union(build_cases(hot, patients_of(mart, hot)))
+    touched = TouchedKeys(mart.read(MEASUREMENTS).select("orderline_id").distinct(), "orderline_id")
+    return mart.merge(CASES, cases, run_time, touched, buckets=buckets)

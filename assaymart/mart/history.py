@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaymart.functions.documents import delta_check, fingerprint, item_count, null_if_empty
+from assaymart.functions.documents import delta_check, fingerprint, item_count, null_if_empty, with_panels_packed
 from assaymart.functions.reuse import built_once
 from assaymart.mart.log import Load
 from assaymart.mart.store import Mart
@@ -91,7 +91,8 @@ def beside_stored_history(cases: DataFrame, stored: DataFrame, *extra: str) -> D
     history, deltas = (fingerprint([stored.schema[name]]) for name in HISTORIES.mutable)
     prints = stored.select("case_id", history.alias("stored_history"), deltas.alias("stored_deltas"))
     cases = cases.select("case_id", "patient_pseudo_id", "collected_at", "indices_json", *extra)
-    built = with_history(materialize_batch(cases.join(prints.hint("merge"), "case_id", "left")))
+    paired = with_panels_packed(cases, lambda compact: compact.join(prints.hint("merge"), "case_id", "left"))
+    built = with_history(materialize_batch(paired))
     return built.withColumns(
         {"history_differs": F.col("stored_history") != history, "deltas_differ": F.col("stored_deltas") != deltas}
     )

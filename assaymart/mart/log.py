@@ -47,7 +47,10 @@ class Mark:
 
 @dataclass(frozen=True)
 class Load:
-    """One folder of rows of a target. All are stamped ``run_time``, unless they were ``rewritten`` from older loads."""
+    """One folder of rows of a target. All are stamped ``run_time``, unless they were ``rewritten`` from older loads.
+
+    A large folder may be divided into ``buckets`` by an id that its table names.
+    """
 
     target: str
     folder: str
@@ -57,6 +60,7 @@ class Load:
     updated: int = 0
     deleted: int = 0
     rewritten: bool = False
+    buckets: int = 0
 
     @property
     def size(self) -> int:

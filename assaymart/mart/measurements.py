@@ -12,6 +12,7 @@ from assaymart.functions.rules import abnormal_flag, collection_time, is_ready_i
 from assaymart.mart.log import Load
 from assaymart.mart.store import Mart
 from assaymart.mart.tables import MEASUREMENTS, ORDER_MAP
+from assaymart.operators.codes import CodeBook
 from assaymart.operators.grouping import GroupSizes, group_sizes
 from assaymart.operators.incremental import LoadWindow
 from assaymart.operators.joins import TouchedKeys, bucketed_join, join_on, rows_of_touched, salted_join
@@ -19,6 +20,20 @@ from assaymart.sources import schemas
 from assaymart.sources.lab import LabSource, Part
 from assaymart.sources.scratch import materialize, materialize_batch
 
+# What most measurements have in common with many others, and from how many of them the usual values are learned.
+_CONTEXT = (
+    "measureparameter_id",
+    "ref_min",
+    "ref_max",
+    "lessflag",
+    "moreflag",
+    "resultrefcharstatus_raw",
+    "was_entered_manually",
+    "method_id",
+    "unit_id",
+)
+_CONTEXT_PROBES = 200_000
+
 
 def live_lines(lines: DataFrame) -> DataFrame:
     """The live lines, with the mart's column names and ``ready_at``."""
@@ -116,9 +131,18 @@ def attach_header(measurements: DataFrame, headers: DataFrame, sizes: GroupSizes
     return salted_join(measurements, headers.hint("merge"), "orderline_id", "measurecontext_id", sizes=sizes)
 
 
-def denormalize(source: LabSource, measurements: DataFrame, headers: DataFrame) -> DataFrame:
-    """Widen live measurements to rows of the fact."""
-    rows = attach_flag(attach_parameter(source, attach_header(measurements, headers)))
+def denormalize(
+    source: LabSource, measurements: DataFrame, headers: DataFrame, sizes: GroupSizes | None = None
+) -> DataFrame:
+    """Widen live measurements to rows of the fact. If they are many, what they repeat is shuffled as a code."""
+    sizes = sizes or group_sizes(measurements, "orderline_id")
+    if sizes.buckets:
+        probes = measurements.select(*_CONTEXT).sample(min(_CONTEXT_PROBES / sizes.total, 1.0), seed=0)
+        contexts, names = CodeBook(probes, "context"), CodeBook(assays(source), "assay")
+        rows = names.decode(contexts.decode(attach_header(contexts.encode(measurements), names.encode(headers), sizes)))
+    else:
+        rows = attach_header(measurements, headers, sizes)
+    rows = attach_flag(attach_parameter(source, rows))
     return attach_analyser(source, attach_method(source, attach_unit(source, rows)))
 
 
@@ -134,8 +158,9 @@ def load_measurements(source: LabSource, mart: Mart, window: LoadWindow, stamp:
     stamp = stamp or window.end
     if not mart.is_large(MEASUREMENTS):
         headers = join_order_chain(source, lines, attach_patient(orders, mart.read(ORDER_MAP)))
-        rows = denormalize(source, measurements, headers)
-        return [mart.merge(MEASUREMENTS, rows, stamp, TouchedKeys(measurements, "measurecontext_id"))]
+        sizes, keys = group_sizes(measurements, "orderline_id"), TouchedKeys(measurements, "measurecontext_id")
+        rows = denormalize(source, measurements, headers, sizes)
+        return [mart.merge(MEASUREMENTS, rows, stamp, keys, buckets=sizes.buckets)]
     # The batch is read several times from here on, and a live source might change in between.
     lines = materialize_batch(lines)
     their_orders = TouchedKeys(lines, "order_id")

@@ -51,11 +51,16 @@ def resolve_patients(orders: DataFrame, *attributes: str, **aggregates: Column)
 
     ``attributes`` names columns to keep that follow from the identity, such as the birth date or the pseudonym.
     """
-    return orders.groupBy("natural_key_hash", *attributes).agg(
+    # The hash is longer than the key and does not compress, so it is taken after the shuffle where the key is kept.
+    has_key = "identity_key" in attributes
+    patients = orders.groupBy(*([] if has_key else ["natural_key_hash"]), *attributes).agg(
         F.count("*").alias("orders_matched_count"),
         modal_value(F.col("sex")).cast("string").alias("sex_normalized"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
+    if not has_key:
+        return patients
+    return patients.select(natural_key_hash(F.col("identity_key")).alias("natural_key_hash"), "*")
 
 
 def upsert_accumulate(stored: DataFrame, gained: DataFrame) -> DataFrame:

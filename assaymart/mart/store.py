@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from assaymart.functions.times import timestamp_literal
 from assaymart.mart.log import Load, LoadLog
 from assaymart.mart.tables import UPDATED_AT, Table
+from assaymart.operators.grouping import group_sizes
 from assaymart.operators.incremental import LoadWindow
 from assaymart.operators.joins import TouchedKeys, without_superseded
 from assaymart.operators.merge import (
@@ -31,6 +32,7 @@ from assaymart.operators.merge import (
     with_action,
     with_deletions,
 )
+from assaymart.sources.buckets import read_buckets, write_buckets
 from assaymart.sources.files import in_one_task_if_small
 from assaymart.sources.schemas import ddl
 from assaymart.sources.scratch import materialize
@@ -62,6 +64,25 @@ class Mart:
             return self.read(table)
         return self._current(table, self.log.loads_of(table.target), lambda rows: touched.rows_near(rows, key))
 
+    def buckets_of(self, table: Table) -> int:
+        """Into how many buckets the table's first load is divided, 0 if it is not."""
+        return next((load.buckets for load in self.log.loads_of(table.target)), 0)
+
+    def read_bucketed(self, table: Table) -> tuple[DataFrame, DataFrame]:
+        """The current rows of a table that has buckets: those that are read with one task per bucket, and the others.
+
+        The others are those of later loads, and those of ids so hot that their bucket would not fit a task.
+        """
+        first, *later = loads = self.log.loads_of(table.target)
+        key, plain = table.bucketed_by, self._scan(table, [first])
+        hot = [] if table.key == (key,) else list(group_sizes(plain, key).hot(first.buckets))
+        is_hot = F.col(key).isin(hot) if hot else F.lit(False)
+        bucketed = read_buckets(self.spark, f"{self.location}/{first.folder}", plain.schema.toDDL(), key, first.buckets)
+        return (
+            self._current(table, loads, lambda _: bucketed.where(~is_hot)),
+            self._current(table, loads, lambda _: plain.where(is_hot).union(self._scan(table, later))),
+        )
+
     def read_load(self, table: Table, load: Load) -> DataFrame:
         """The rows of one load, committed or not."""
         return self._current(table, [load])
@@ -112,14 +133,16 @@ class Mart:
         run_time: datetime,
         keys: TouchedKeys | None = None,
         version: Sequence[str] = (),
+        buckets: int = 0,
     ) -> Load:
         """Write the incoming rows that are new or changed. They stay invisible until the load is committed.
 
-        ``keys`` must cover the first key column of ``incoming``. Pass it where it is cheaper to compute.
+        ``keys`` must cover the first key column of ``incoming``. Pass it where it is cheaper to compute. If the rows
+        come partitioned into ``buckets`` by the id that the table names, a first load keeps that layout.
         """
         incoming = incoming.select(*table.columns)
         if self.is_empty(table):
-            return self.write(table, with_action(incoming, INSERTED), run_time)
+            return self.write(table, with_action(incoming, INSERTED), run_time, buckets)
         keys = keys or TouchedKeys(incoming, table.key[0])
         stored = self.read_around(table, keys, table.key[0])
         are_few = keys.is_listed and len(table.key) == 1
@@ -155,12 +178,12 @@ class Mart:
         nothing = self._scan(table, [])
         return self.write(table, with_deletions(nothing, keys.select(*table.key)), run_time)
 
-    def write(self, table: Table, changes: DataFrame, run_time: datetime) -> Load:
+    def write(self, table: Table, changes: DataFrame, run_time: datetime, buckets: int = 0) -> Load:
         """Write rows that carry their ``action``, stamped with the run time."""
         latest = max((load.run_time for load in self.log.loads_of(table.target)), default=run_time)
         if run_time < latest:
             raise ValueError(f"{table.name} was last changed at {latest}, after the run time {run_time}")
-        return self._write(table, changes.withColumn(UPDATED_AT, timestamp_literal(run_time)), run_time)
+        return self._write(table, changes.withColumn(UPDATED_AT, timestamp_literal(run_time)), run_time, buckets)
 
     def rewrite(self, table: Table, rows: DataFrame, run_time: datetime) -> Load:
         """Write a whole table anew, keeping each row's ``updated_at``, of which none may be after ``run_time``."""
@@ -180,16 +203,18 @@ class Mart:
         )
         return replace(self._write(table, rows, loads[-1].run_time), rewritten=True)
 
-    def _write(self, table: Table, rows: DataFrame, run_time: datetime) -> Load:
+    def _write(self, table: Table, rows: DataFrame, run_time: datetime, buckets: int = 0) -> Load:
         number = self.log.last_number + 1
-        load = Load(table.target, f"{table.name}/{run_time:%Y%m%dT%H%M%S}-{uuid4().hex}", number, run_time)
+        folder = f"{table.name}/{run_time:%Y%m%dT%H%M%S}-{uuid4().hex}"
+        load, path = Load(table.target, folder, number, run_time, buckets=buckets), f"{self.location}/{folder}"
         stored = rows.selectExpr(*table.columns, UPDATED_AT, ACTION, f"{number} AS {_LOAD_NUMBER}")
-        if table.sorted_by:
-            stored = stored.sortWithinPartitions(*table.sorted_by)
         filters = {f"parquet.bloom.filter.enabled#{name}": True for name in table.looked_up_by}
-        writer = stored.write.options(**filters).option("parquet.bloom.filter.adaptive.enabled", True)
-        path = f"{self.location}/{load.folder}"
-        writer.parquet(path, compression="zstd")
+        options = {**filters, "parquet.bloom.filter.adaptive.enabled": True, "compression": "zstd"}
+        if buckets:
+            write_buckets(stored, path, table.bucketed_by, buckets, table.key, **options)
+        else:
+            ordered = stored.sortWithinPartitions(*table.sorted_by) if table.sorted_by else stored
+            ordered.write.options(**options).parquet(path)
         # Counted from the files. An Observation would save this pass, but its metrics can be lost on a busy cluster,
         # and in Spark 4.1 it leaves the session unable to run MLlib classifiers.
         counts = (f"count_if({ACTION} = '{action}') AS {action}" for action in (INSERTED, UPDATED, DELETED))

@@ -14,7 +14,8 @@ class Table:
     """A keyed table. Besides its ``columns`` it has ``updated_at``, the time of the run that last changed a row.
 
     ``frozen`` columns keep the values with which the row was inserted. Each file is sorted by the ids ``sorted_by``,
-    and has a Bloom filter for each column that is ``looked_up_by``, so that a run can skip most of it.
+    and has a Bloom filter for each column that is ``looked_up_by``, so that a run can skip most of it. A large first
+    load is ``bucketed_by`` an id that is never null, so that its rows can be grouped and joined where they lie.
     """
 
     name: str
@@ -23,6 +24,7 @@ class Table:
     frozen: tuple[str, ...] = ()
     sorted_by: tuple[str, ...] = ()
     looked_up_by: tuple[str, ...] = ()
+    bucketed_by: str | None = None
 
     @property
     def target(self) -> str:
@@ -106,6 +108,7 @@ MEASUREMENTS = Table(
         "assay_standardcode",
         "parametr_name",
     ),
+    bucketed_by="orderline_id",
 )
 
 CASES = Table(
@@ -127,6 +130,7 @@ CASES = Table(
     frozen=("order_id", "orderline_id", "assay_id", "assay_name", "assay_standardcode"),
     sorted_by=("case_id",),
     looked_up_by=("patient_pseudo_id",),
+    bucketed_by="case_id",
 )
 
 HISTORIES = Table(

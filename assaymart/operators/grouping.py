@@ -13,6 +13,8 @@ from assaymart.session import shuffle_partitions
 TASK_ROWS_SETTING = "spark.assaymart.shuffle.taskRows"
 _TASK_ROWS = 500_000
 _FEWEST_BUCKETS = 4
+# Spark accepts no more for a table.
+_MOST_BUCKETS = 100_000
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ def group_sizes(rows: DataFrame, key: str) -> GroupSizes:
     """Size up the groups of an id in one pass, with a sketch of fixed size."""
     total, heaviest = key_counts(rows, F.col(key))
     tasks, cores = tasks_for(rows.sparkSession, total), rows.sparkSession.sparkContext.defaultParallelism
-    return GroupSizes(key, total, heaviest, max(tasks, cores) if tasks >= _FEWEST_BUCKETS else 0)
+    return GroupSizes(key, total, heaviest, min(max(tasks, cores), _MOST_BUCKETS) if tasks >= _FEWEST_BUCKETS else 0)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:

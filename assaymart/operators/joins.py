@@ -97,6 +97,16 @@ def without_superseded(
     return rows.join(broadcast_if_few(newer, count, limit), same_key & is_older, "left_anti")
 
 
+def rows_hashed_like(table: DataFrame, key: str, keys: DataFrame, words: int = BROADCAST_KEYS) -> DataFrame:
+    """At least the rows whose ``key`` is among ``keys``, which has one column of the same type, and few others.
+
+    However long and many the keys are, only a bitmap of their hashes is broadcast, of at most so many ``words``.
+    """
+    slots = keys.select(F.pmod(F.xxhash64(*keys.columns), F.lit(64 * words)).alias("_slot"))
+    is_marked = _is_in_word(f"pmod(xxhash64({key}), {64 * words})")
+    return table.join(F.broadcast(_bitmap_words(slots, "_slot")), is_marked, "left_semi")
+
+
 class TouchedKeys:
     """The keys that a batch touches, ready to pick their rows out of large tables without shuffling those whole.
 
@@ -104,6 +114,7 @@ class TouchedKeys:
     are broadcast, and ids then get two more filters. The ranges in which they lie are pushed into the scan. And if they
     are too many to broadcast one by one, they go as a bitmap of up to ``limit`` words. Should they be too scattered for
     that, their span is divided into about ``limit`` blocks at most, and only the rows of touched blocks are shuffled.
+    Texts that are too many to broadcast go as a bitmap of their hashes, which lets few other rows into the shuffle.
     """
 
     def __init__(self, batch: DataFrame, key: str, limit: int = BROADCAST_KEYS, listed: int = LISTED_KEYS):
@@ -141,7 +152,7 @@ class TouchedKeys:
         if size <= self._limit:
             return table.join(F.broadcast(self._keys), F.expr(f"{key} <=> _key"), "left_semi")
         if not are_ids:
-            return table
+            return rows_hashed_like(table, key, self._keys, max(self._limit, 1))
         if self._bitmap is not None:
             return table.join(F.broadcast(self._bitmap), _is_in_word(key), "left_semi")
         blocks = self._keys.select(self._block("_key", self._limit).alias("_block")).distinct()

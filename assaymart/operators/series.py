@@ -15,6 +15,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from assaymart.functions.documents import with_panels_packed
 from assaymart.operators.grouping import spread, tasks_for, top_per_key
 from assaymart.operators.joins import join_on
 from assaymart.session import shuffle_partitions
@@ -244,9 +245,9 @@ def _look_back(
     packed = [column for column in columns if column not in (*keys, *order)]
     frame = Window.partitionBy(*keys).orderBy(*order)
     items = F.reverse(F.collect_list("_item").over(frame.rowsBetween(-n, -1)))
-    looked = rows.withColumn("_item", F.struct(*columns)).drop(*packed)
     if tasks > 1:
-        looked = spread(looked, keys, tasks)
+        rows = with_panels_packed(rows, lambda compact: spread(compact, keys, tasks))
+    looked = rows.withColumn("_item", F.struct(*columns)).drop(*packed)
     if strict:
         leads_tie = ~F.lag(order[0]).over(frame).eqNullSafe(F.col(order[0]))
         looked = looked.withColumn(name, F.when(leads_tie, items))

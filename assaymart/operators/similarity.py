@@ -9,6 +9,8 @@ Many texts may share a signature, such as all who have the same first name. A cr
 pairs. It becomes a block of its own, in which only the two free segments of its texts are left, less what they all
 have in common at either end, and those are searched in the same way. Every pass halves the texts at least, and the
 remains of a true pair are still at most two edits apart, so none is lost however long the texts are.
+
+A block that is no crowd needs no signatures at all. Its texts are shuffled once, and sifted by their bigrams.
 """
 
 from collections.abc import Sequence
@@ -48,6 +50,19 @@ def similar_texts(
     return pairs.where("block_a = block_b").select("key_a", "key_b", edits.alias("edits")).where("edits >= 0")
 
 
+def similar_texts_of_many_blocks(rows: DataFrame, key: str, block: str, text: str, crowd: int = CROWD) -> DataFrame:
+    """:func:`similar_texts` for blocks that are mostly small. Only those larger than a ``crowd`` get signatures."""
+    crowded = materialize(rows.groupBy(block).count().where(F.col("count") > crowd).select(block))
+    crowded = broadcast_if_few(crowded, crowded.count())
+    few = join_on(rows, crowded, [block], "left_anti").select(key, block, text, _bigrams(F.col(text)))
+    a, b = (few.toDF(f"key_{side}", block, f"text_{side}", f"bigrams_{side}") for side in "ab")
+    is_candidate = f"bit_count(bigrams_a ^ bigrams_b) <= {_MAX_BIGRAMS} AND key_a < key_b"
+    edits = F.when(F.expr(is_candidate), F.levenshtein("text_a", "text_b", MAX_EDITS))
+    pairs = a.join(b.hint("merge"), block).select("key_a", "key_b", edits.alias("edits")).where("edits >= 0")
+    crowds = materialize(join_on(rows.select(key, block, text), crowded, [block], "left_semi"))
+    return pairs.union(similar_texts(crowds, key, block, text, crowd))
+
+
 def candidate_keys(
     rows: DataFrame, key: str, block: str, text: str, crowd: int = CROWD, wanted: str = "true"
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from assaymart.mart.log import Load
 from assaymart.mart.patients import upsert_accumulate
 from assaymart.mart.store import Mart
 from assaymart.mart.tables import CASES, MEASUREMENTS, ORDER_MAP, PATIENT_ALIASES, PATIENT_ORDERS, PATIENTS, Table
-from assaymart.operators.joins import TouchedKeys, join_on, salted_join
+from assaymart.operators.joins import TouchedKeys, broadcast_if_few, join_on, rows_hashed_like, salted_join
 from assaymart.operators.merge import UPDATED, insert_if_absent, upsert_changed, with_action, with_deletions
 from assaymart.session import concurrently
 from assaymart.sources.scratch import materialize, scratch_scope
@@ -35,12 +35,13 @@ def consolidate(mart: Mart, assignment: DataFrame, run_time: datetime) -> list[L
         if members.isEmpty():
             return []
         _require_final_masters(members)
-        claims = materialize(join_on(mart.read(PATIENT_ORDERS), members, [_PATIENT]))
+        listed = rows_hashed_like(mart.read(PATIENT_ORDERS), _PATIENT, members.select(_PATIENT))
+        claims = materialize(join_on(listed, members, [_PATIENT]))
         owners = materialize(_owners(mart, claims))
-        orders = TouchedKeys(owners, "order_id")
+        orders, heirs = TouchedKeys(owners, "order_id"), broadcast_if_few(owners, owners.count())
         changes = {PATIENT_ALIASES: _alias_changes(mart, members), **_patient_changes(mart, members, claims)}
         for table in (ORDER_MAP, MEASUREMENTS):
-            rows = salted_join(mart.read_touched(table, orders, "order_id"), owners, "order_id", table.key[0])
+            rows = salted_join(mart.read_touched(table, orders, "order_id"), heirs, "order_id", table.key[0])
             moved = rows.where(f"NOT {_PSEUDONYM} <=> owner").withColumn(_PSEUDONYM, F.col("owner"))
             changes[table] = with_action(moved, UPDATED)
         loads = concurrently(mart.spark, lambda table: mart.write(table, changes[table], run_time), changes)
@@ -52,14 +53,14 @@ def consolidate(mart: Mart, assignment: DataFrame, run_time: datetime) -> list[L
 
 def _members(mart: Mart, assignment: DataFrame) -> DataFrame:
     """The stored patients who are to go, with their own and their master's pseudonym. A master may be an alias."""
-    patients = mart.read(PATIENTS).select(_PATIENT, _PSEUDONYM)
-    aliases = mart.read(PATIENT_ALIASES).select(_PATIENT, _MASTER).toDF(_MASTER, "successor")
-    pairs = (
-        join_on(assignment.select(_PATIENT, _MASTER), aliases, [_MASTER], "left")
-        .select(_PATIENT, F.coalesce("successor", _MASTER).alias(_MASTER))
-        .where(f"NOT {_PATIENT} <=> {_MASTER}")
-        .distinct()
-    )
+    pairs = assignment.select(_PATIENT, _MASTER)
+    if not mart.is_empty(PATIENT_ALIASES):
+        aliases = mart.read(PATIENT_ALIASES).select(_PATIENT, _MASTER).toDF(_MASTER, "successor")
+        successor = F.coalesce("successor", _MASTER).alias(_MASTER)
+        pairs = join_on(pairs, aliases, [_MASTER], "left").select(_PATIENT, successor)
+    pairs = materialize(pairs.where(f"NOT {_PATIENT} <=> {_MASTER}").distinct())
+    named = pairs.select(F.explode(F.array(_PATIENT, _MASTER)))
+    patients = rows_hashed_like(mart.read(PATIENTS).select(_PATIENT, _PSEUDONYM), _PATIENT, named)
     return join_on(pairs.join(patients, _PATIENT), patients.toDF(_MASTER, "master_pseudo_id"), [_MASTER], "left")
 
 

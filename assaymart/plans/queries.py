@@ -273,8 +273,8 @@ def export_case_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 class _MartThatLosesMeasurements(Mart):
     """Breaks the measurement step off between its write and its commit."""
 
-    def write(self, table: Table, changes: DataFrame, run_time: datetime) -> Load:
-        load = super().write(table, changes, run_time)
+    def write(self, table: Table, changes: DataFrame, run_time: datetime, buckets: int = 0) -> Load:
+        load = super().write(table, changes, run_time, buckets)
         if table == MEASUREMENTS:
             raise OSError("recovery drill: the step is stopped before its commit")
         return load

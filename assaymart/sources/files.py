@@ -18,6 +18,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def full_path(self) -> str:
+        """The absolute path with its file system, which means the same in a catalogue as it does to a reader."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
         return self._files.exists(self._child(name))
