@@ -185,9 +185,9 @@ class Mart:
             raise ValueError(f"{table.name} was last changed at {latest}, after the run time {run_time}")
         return self._write(table, changes.withColumn(UPDATED_AT, timestamp_literal(run_time)), run_time, buckets)
 
-    def rewrite(self, table: Table, rows: DataFrame, run_time: datetime) -> Load:
+    def rewrite(self, table: Table, rows: DataFrame, run_time: datetime, buckets: int = 0) -> Load:
         """Write a whole table anew, keeping each row's ``updated_at``, of which none may be after ``run_time``."""
-        return replace(self._write(table, with_action(rows, INSERTED), run_time), rewritten=True)
+        return replace(self._write(table, with_action(rows, INSERTED), run_time, buckets), rewritten=True)
 
     def fold(self, table: Table, loads: Sequence[Load]) -> Load:
         """Write one load that can take the place of a table's last ``loads``, sorted by key."""

@@ -1,5 +1,6 @@
 """Re-pseudonymising a filled mart under a new salt."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +12,13 @@ from assaymart.mart.history import with_history
 from assaymart.mart.log import Load
 from assaymart.mart.store import Mart
 from assaymart.mart.tables import CASES, HISTORIES, PATIENT_ORDERS, PATIENTS, STORED_TABLES, Table
-from assaymart.operators.joins import join_on
+from assaymart.operators.joins import join_on, join_within, rows_hashed_like
 from assaymart.session import concurrently
 from assaymart.sources.scratch import materialize
 
 _PSEUDONYM = "patient_pseudo_id"
+_OWNER = ("order_id", _PSEUDONYM)
+_BROADCAST_OWNERS = 100_000
 
 
 def repseudonymize(old: Mart, new: Mart, orders: DataFrame, salt: Column) -> None:
@@ -24,33 +27,62 @@ def repseudonymize(old: Mart, new: Mart, orders: DataFrame, salt: Column) -> Non
     The mart holds no names, so ``orders`` must carry the identity of every stored patient; add the audit trail if
     names have been corrected. Patients who shared a pseudonym are told apart by their orders, and histories are
     computed again for that reason. The copy appears in one commit and holds no old pseudonym.
+
+    Measurements and cases that are stored in buckets stay there. Only the pseudonym of each line is shuffled.
     """
     if new.log.marks:
         raise ValueError(f"{new.location} holds a mart already")
     patients = _with_new_pseudonyms(old.read(PATIENTS), orders, salt)
-    usual = patients.groupBy(_PSEUDONYM).agg(F.min_by("new_pseudo_id", "natural_key_hash").alias("usual_pseudo_id"))
-    unusual = patients.join(usual, _PSEUDONYM).where(F.col("new_pseudo_id") != F.col("usual_pseudo_id"))
-    exceptions = materialize(
-        join_on(old.read(PATIENT_ORDERS), unusual, PATIENTS.key)
-        .groupBy("order_id", _PSEUDONYM)
-        .agg(F.min("new_pseudo_id").alias("new_pseudo_id"))
-    )
+    usual, exceptions = _replacements(patients, old.read(PATIENT_ORDERS))
     last_run = max((load.run_time for load in old.log.loads), default=None)
 
-    def rewrite(table: Table) -> Load:
-        rows = old.read(table)
-        if table == PATIENTS:
-            rows = patients.withColumn(_PSEUDONYM, F.col("new_pseudo_id"))
-        elif _PSEUDONYM in table.columns:
-            rows = join_on(join_on(rows, usual, [_PSEUDONYM], "left"), exceptions, ["order_id", _PSEUDONYM], "left")
-            rows = rows.withColumn(_PSEUDONYM, F.coalesce("new_pseudo_id", "usual_pseudo_id"))
-        return new.rewrite(table, rows, last_run)
+    def with_new_pseudonym(rows: DataFrame) -> DataFrame:
+        rows = join_on(join_on(rows, usual, [_PSEUDONYM], "left"), exceptions, _OWNER, "left")
+        return rows.withColumn("new_pseudo_id", F.coalesce("new_pseudo_id", "usual_pseudo_id")).drop("usual_pseudo_id")
+
+    def store(table: Table, rows: DataFrame, buckets: int = 0) -> Load:
+        return new.rewrite(table, rows.withColumn(_PSEUDONYM, F.col("new_pseudo_id")), last_run, buckets)
+
+    def rewrite(table: Table) -> list[Load]:
+        if _PSEUDONYM not in table.columns:
+            return [new.rewrite(table, old.read(table), last_run)]
+        if not table.bucketed_by:
+            return [store(table, patients if table == PATIENTS else with_new_pseudonym(old.read(table)))]
+        if not (buckets := old.buckets_of(table)):
+            return [store(table, _by_owner(old.read(table), with_new_pseudonym))]
+        bucketed, others = old.read_bucketed(table)
+        lines = with_new_pseudonym(bucketed.select(table.bucketed_by, *_OWNER).distinct())
+        in_place = join_within(bucketed, lines.hint("shuffle_hash"), table.bucketed_by, _OWNER, "left")
+        return [store(table, in_place, buckets), store(table, _by_owner(others, with_new_pseudonym))]
 
     filled = [table for table in STORED_TABLES if table != HISTORIES and not old.is_empty(table)]
-    loads = dict(zip(filled, concurrently(new.spark, rewrite, filled)))
+    loads = [load for written in concurrently(new.spark, rewrite, filled) for load in written]
     if not old.is_empty(HISTORIES):
-        loads[HISTORIES] = new.merge(HISTORIES, with_history(new.read_load(CASES, loads[CASES])), last_run)
-    new.log.commit(list(loads.values()), {name: replace(mark, seen=0) for name, mark in old.log.marks.items()})
+        loads.append(new.merge(HISTORIES, with_history(new.preview(*loads).read(CASES)), last_run))
+    new.log.commit(loads, {name: replace(mark, seen=0) for name, mark in old.log.marks.items()})
+
+
+def _replacements(patients: DataFrame, claims: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usual successor of each old pseudonym, and the orders that get another because their patient shared it."""
+    first = F.min_by("new_pseudo_id", "natural_key_hash").alias("usual_pseudo_id")
+    usual = materialize(patients.groupBy(_PSEUDONYM).agg(first, F.count("*").alias("holders")))
+    shared = usual.where("holders > 1")
+    sharing = rows_hashed_like(patients, _PSEUDONYM, shared.select(_PSEUDONYM)).join(shared, _PSEUDONYM)
+    unusual = sharing.where(F.col("new_pseudo_id") != F.col("usual_pseudo_id"))
+    exceptions = materialize(
+        join_on(rows_hashed_like(claims, "natural_key_hash", unusual.select(*PATIENTS.key)), unusual, PATIENTS.key)
+        .groupBy(*_OWNER)
+        .agg(F.min("new_pseudo_id").alias("new_pseudo_id"))
+    )
+    return usual.drop("holders"), exceptions
+
+
+def _by_owner(wide: DataFrame, with_new_pseudonym: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Wide rows with their new pseudonym. They are not shuffled if they have few orders, as a control line's do."""
+    owners = materialize(wide.select(*_OWNER).distinct())
+    if owners.count() > _BROADCAST_OWNERS:
+        return with_new_pseudonym(wide)
+    return join_on(wide, F.broadcast(with_new_pseudonym(owners)), _OWNER, "left")
 
 
 def _with_new_pseudonyms(patients: DataFrame, orders: DataFrame, salt: Column) -> DataFrame:
