@@ -50,15 +50,24 @@ def _staged(rows: DataFrame, database: Database, statement: JavaObject, name: st
     # Spark can bind a missing text only to the database's own type for long texts.
     types |= {c: _long_text(database) for c, kind in staged.dtypes if kind == "string" and c not in key}
     options = {"numPartitions": str(database.connections), "batchsize": "10000", **database.properties}
-    statement.execute(f"CREATE TABLE {staging} (arrival BIGINT GENERATED ALWAYS AS IDENTITY, {ddl(types)})")
+    statement.execute(f"CREATE TABLE {staging} (arrival VARCHAR(64), {ddl(types)})")
     try:
-        staged.write.jdbc(database.url, staging, "append", options)
+        staged.select(_arrival(), "*").write.jdbc(database.url, staging, "append", options)
         _drop_repeats(statement, staging, key)
         yield staging
     finally:
         statement.execute(f"DROP TABLE {staging}")
 
 
+def _arrival() -> Column:
+    """A mark that follows the order of the rows and is new each time a row is written.
+
+    Parallel writers would contend for an identity column, and Spark's ``uuid`` repeats itself when a task runs again.
+    """
+    unique = F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID"))
+    return F.format_string("%019d%s", F.monotonically_increasing_id(), unique).alias("arrival")
+
+
 def _drop_repeats(statement: JavaObject, staging: str, key: Sequence[str]) -> None:
     """A task that is lost just after its commit runs again, and stages its rows a second time."""
     same_key = " AND ".join(f"earlier.{column} = {staging}.{column}" for column in key)

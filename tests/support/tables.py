@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -92,11 +93,21 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 def measured(spark: SparkSession) -> Iterator[SimpleNamespace]:
     """After the block: the ``jobs`` that it ran, and the rows that they have ``read``, ``shuffled`` and ``written``."""
     context, cost = spark.sparkContext._jsc.sc(), SimpleNamespace()
-    scheduler = context.dagScheduler()
+    scheduler, store = context.dagScheduler(), context.statusStore()
+    marker = scheduler.nextStageId()
+    spark.range(1, numPartitions=1).collect()
     first_job, first_stage = scheduler.nextJobId(), scheduler.nextStageId()
     yield cost
     context.listenerBus().waitUntilEmpty()
-    stages = [context.statusStore().lastStageAttempt(stage) for stage in range(first_stage, scheduler.nextStageId())]
+    stages = []
+    for stage in range(first_stage, scheduler.nextStageId()):
+        try:
+            stages.append(store.lastStageAttempt(stage))
+        except Py4JJavaError as error:
+            if error.java_exception.getMessage() != f"No stage with id {stage}":
+                raise
+    # Spark forgets skipped stages first and then the oldest, so no work is missing while it still knows the marker.
+    assert store.lastStageAttempt(marker).status().name() == "COMPLETE"
     cost.jobs = scheduler.nextJobId() - first_job
     cost.read = sum(stage.inputRecords() for stage in stages)
     cost.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
